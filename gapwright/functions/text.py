@@ -28,13 +28,23 @@ def drop_first_dot(text: Column | str) -> Column:
     return F.regexp_replace(text, r"^([^.]*)\.", "$1")
 
 
-def normal_ticker(text: Column | str) -> Column:
+def normal_ticker(text: Column) -> Column:
     """The spelling on which tables are joined: trimmed, without the share-class dot.
 
-    It runs on every bar, so the few dotted tickers are the only ones that pay for a regex.
+    It runs on every bar, so a few comparisons spare plain tickers the trimming and the regex.
     """
-    trimmed = strip_whitespace(text)
-    return F.when(F.contains(text, F.lit(".")), drop_first_dot(trimmed)).otherwise(trimmed)
+    is_plain = _starts_solid(text) & _starts_solid(F.substring(text, -1, 1)) & ~text.contains(".")
+    return F.when(is_plain, text).otherwise(drop_first_dot(strip_whitespace(text)))
+
+
+def names_ticker(text: Column) -> Column:
+    """Whether anything is left of ``text`` in its normal spelling."""
+    return _starts_solid(text) | ~strip_whitespace(text).isin("", ".")
+
+
+def _starts_solid(text: Column) -> Column:
+    """True only if the first character is neither white space nor a dot."""
+    return text.between("A", "z")
 
 
 def ticker_stem(text: Column | str) -> Column:

@@ -21,7 +21,7 @@ def logged_actions(raw_changes: DataFrame) -> DataFrame:
 
     Tickers stay exactly as stored, because a stray blank is one of the faults to be found.
     """
-    return split_changes(dated_changes(raw_changes, spelling=F.col)).distinct()
+    return split_changes(dated_changes(raw_changes, spelling=lambda stored: stored)).distinct()
 
 
 def audit_alternation(actions: DataFrame) -> DataFrame:

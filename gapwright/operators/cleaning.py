@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from gapwright.functions.dates import parse_long_date
 from gapwright.functions.numbers import finite
-from gapwright.functions.text import blank_to_null, first_year, normal_ticker, strip_whitespace
+from gapwright.functions.text import (
+    blank_to_null,
+    first_year,
+    names_ticker,
+    normal_ticker,
+    strip_whitespace,
+)
 from gapwright.schemas import BAR_FIELDS, BAR_KEY, CHANGE_TABLE, PAGE_FIELDS, PRICE_FIELDS
 
 CHANGE_KEY = ["effective_date", "added_ticker", "removed_ticker"]
@@ -37,7 +43,8 @@ def first_per_key(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
 
 def with_normal_ticker(rows: DataFrame, source: str = "ticker") -> DataFrame:
     """Set ``ticker`` to the normal spelling of ``source``, and drop the rows that have none."""
-    return rows.withColumn("ticker", normal_ticker(source)).where(F.col("ticker") != "")
+    text = F.col(source)
+    return rows.where(names_ticker(text)).withColumn("ticker", normal_ticker(text))
 
 
 def listed_tickers(raw_companies: DataFrame) -> DataFrame:
@@ -63,14 +70,14 @@ def company_attribute(companies: DataFrame, name: str) -> DataFrame:
 
 
 def dated_changes(
-    raw_changes: DataFrame, spelling: Callable[[str], Column] = normal_ticker
+    raw_changes: DataFrame, spelling: Callable[[Column], Column] = normal_ticker
 ) -> DataFrame:
     """The log rows with a readable date, now typed, and with null for an absent ticker."""
     return raw_changes.withColumns(
         {
             "effective_date": parse_long_date("effective_date"),
-            "added_ticker": blank_to_null(spelling("added_ticker")),
-            "removed_ticker": blank_to_null(spelling("removed_ticker")),
+            "added_ticker": blank_to_null(spelling(F.col("added_ticker"))),
+            "removed_ticker": blank_to_null(spelling(F.col("removed_ticker"))),
         }
     ).where(F.col("effective_date").isNotNull())
 

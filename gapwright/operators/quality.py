@@ -28,7 +28,7 @@ def check_bars(raw_prices: DataFrame, holidays: DataFrame) -> DataFrame:
         .drop("rows")
     )
     closed_days = holidays.select(F.col("holiday_date").alias("date"), F.lit(True).alias("holiday"))
-    bars = raw_prices.withColumn("key_ticker", blank_to_null(normal_ticker("ticker")))
+    bars = raw_prices.withColumn("key_ticker", blank_to_null(normal_ticker(F.col("ticker"))))
     broken = (F.when(condition, name) for name, condition in _rules().items())
     return (
         salted_join(bars, repeated_keys, key, "left", spread_by="id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,10 +12,13 @@ from gapwright.jobs.loads import adopt_stored_prices
 from gapwright.lookback import DEFAULT_LOOKBACK, Lookback
 from gapwright.operators import cleaning, gaps, membership, pages, requests, vendor
 from gapwright.operators.calendar import Calendar, trading_sessions
+from gapwright.operators.holidays import FIRST_YEAR, exchange_holidays
 from gapwright.operators.skew import spread_scan
-from gapwright.sources.inputs import read_input
+from gapwright.sources.inputs import has_input, read_input
 from gapwright.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class MarketData:
@@ -28,19 +32,27 @@ class MarketData:
         return read_input(self.spark, self.folder, name)
 
     def seeded_warehouse(self, folder: str | None) -> Warehouse:
-        """A warehouse whose price table, if it has none yet, starts as the clean stored prices."""
+        """A warehouse whose price table, if it is new, starts as the clean stored prices, if any."""
         warehouse = Warehouse(self.spark, folder)
-        if not warehouse.prices.exists():
+        if not warehouse.prices.exists() and has_input(self.spark, self.folder, "stock_prices"):
             adopt_stored_prices(warehouse.prices, self.raw("stock_prices"))
         return warehouse
 
+    @cached_property
+    def holidays(self) -> DataFrame:
+        """The holiday table, or without one the New York Stock Exchange's holidays by rule."""
+        if has_input(self.spark, self.folder, "market_holidays"):
+            return self.raw("market_holidays")
+        logger.warning("No market_holidays in %s; using the built-in rules", self.folder)
+        return exchange_holidays(self.spark, FIRST_YEAR, self.lookback.run_date.year + 1)
+
     @cached_property
     def calendar(self) -> Calendar:
-        return Calendar.load(self.raw("market_holidays"), self.lookback)
+        return Calendar.load(self.holidays, self.lookback)
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return trading_sessions(self.raw("market_holidays"), self.lookback)
+        return trading_sessions(self.holidays, self.lookback)
 
     @cached_property
     def companies(self) -> DataFrame:

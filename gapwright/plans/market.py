@@ -17,7 +17,7 @@ def price_bar_validation(
 ) -> DataFrame:
     """Split the stored bars into valid and quarantined ones, and return every broken rule."""
     data, target = MarketData(spark, folder), Warehouse(spark, warehouse)
-    _, broken = split_valid_bars(target, data.raw("stock_prices"), data.raw("market_holidays"))
+    _, broken = split_valid_bars(target, data.raw("stock_prices"), data.holidays)
     return broken.select("id", F.explode("rules").alias("rule"))
 
 

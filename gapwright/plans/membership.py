@@ -22,7 +22,7 @@ def calendar_summary(
     spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
 ) -> DataFrame:
     """Count, mean, extremes and quartiles of the window's sessions, as a sanity check."""
-    return summarize_sessions(MarketData(spark, folder).raw("market_holidays"), lookback)
+    return summarize_sessions(MarketData(spark, folder, lookback).holidays, lookback)
 
 
 def changes_in_window(

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gapwright.schemas import INPUT_TABLES
+from gapwright.sources.folders import entries
+
+
+def has_input(spark: SparkSession, folder: str, name: str) -> bool:
+    return f"{name}.parquet" in entries(spark, folder)
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,8 +20,8 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_arrivals(
     spark: SparkSession, landing: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files that arrive in ``landing``, as a stream of rows of the input table ``name``."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    """The files that arrive under ``landing``, as a stream of rows of the input table ``name``."""
+    reader = spark.readStream.schema(INPUT_TABLES[name]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)

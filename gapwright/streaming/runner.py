@@ -40,15 +40,16 @@ def replay(
 ) -> None:
     """Build a job's tables from the input table ``name`` as it is archived in ``folder``.
 
-    The rows land under ``landing/<name>`` in instalments, in the order of their first column, and
-    the job is started afresh for each. Live files can follow in the same folder.
+    The rows land under ``landing/<name>`` in instalments, in the order of their ids, and the job is
+    started afresh for each. A later replay lands only the rows beyond the last id landed.
     """
     archive = read_input(warehouse.spark, folder, name)
-    landing = f"{warehouse.folder}/landing/{name}"
-    order = F.col(archive.columns[0])
-    least, greatest = (bound or 0 for bound in archive.agg(F.min(order), F.max(order)).first())
+    landing = warehouse.table(f"landing/{name}", archive.schema)
+    row_id = F.col(archive.columns[0])
+    if landing.exists() and (landed := landing.read().agg(F.max(row_id)).first()[0]) is not None:
+        archive = archive.where(row_id > landed)
+    least, greatest = (bound or 0 for bound in archive.agg(F.min(row_id), F.max(row_id)).first())
     step = (greatest - least) // instalments + 1
     for first in range(least, greatest + 1, step):
-        instalment = archive.where(order.between(first, min(first + step - 1, greatest)))
-        instalment.write.parquet(landing, mode="append")
-        catch_up(job(read_arrivals(warehouse.spark, landing, name), warehouse))
+        landing.append(archive.where(row_id.between(first, min(first + step - 1, greatest))))
+        catch_up(job(read_arrivals(warehouse.spark, landing.path, name), warehouse))
