@@ -80,7 +80,8 @@ def _run(options: argparse.Namespace) -> None:
         "lookback": Lookback(options.run_date, options.months),
         "warehouse": options.warehouse,
     }
-    accepted = {name: offered[name] for name in offered.keys() & inspect.signature(query).parameters}
+    parameters = inspect.signature(query).parameters
+    accepted = {name: value for name, value in offered.items() if name in parameters}
     result = query(build_session(), options.inputs, **accepted)
     if options.output:
         result.write.parquet(options.output)

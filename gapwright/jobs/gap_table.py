@@ -41,7 +41,8 @@ class GapTable:
         calendar, touched = self._calendar, F.col("touched")
         with Scratch(self.table.spark) as scratch:
             redo = scratch.keep(self._touched_sessions(loaded))
-            rivals = masks.within(gaps.session_bars(keyed_bars(raw_prices), calendar), redo, touched)
+            bars = gaps.session_bars(keyed_bars(raw_prices), calendar)
+            rivals = masks.within(bars, redo, touched)
             winners = first_per_key(rivals.select(*BAR_KEY, "id", "open"), BAR_KEY, "id")
             state = masks.overlay(self._stored_layer(), redo, gaps.price_layers(winners, calendar))
             missing = masks.without(F.col("missing").bitwiseOR(touched), F.col("priced"))

@@ -59,9 +59,12 @@ def merge_corrections(prices: Table, vendor_bars: DataFrame) -> None:
 
 
 def keep_usable_window(raw_table: Table, lookback: Lookback) -> DataFrame:
-    """Replace a raw price table's content by its clean bars in the window that have an open.
+    """Replace the raw price table's content by its clean bars in the window that have an open.
 
-    That frees the keys of empty bars, which would otherwise block every backfill.
+    That frees the keys of empty bars, which would otherwise block every backfill. Each row keeps
+    its first ``spelling``, or a ticker with several dots would lose one more on every run.
     """
+    spelling = F.coalesce("spelling", "ticker")
+    rows = raw_table.read().withColumns({"ticker": spelling, "spelling": spelling})
     usable = F.col("open").isNotNull() & lookback.contains(F.col("date"))
-    return raw_table.load(first_stored_bars(raw_table.read()).where(usable), mode="replace")
+    return raw_table.load(first_stored_bars(rows).where(usable), mode="replace").drop("spelling")

@@ -55,7 +55,7 @@ def seat_successions(changes: DataFrame) -> DataFrame:
 
 
 def _next_seatings(replacements: DataFrame) -> DataFrame:
-    """Link each ``(ticker, date)`` on which a ticker took a seat to the seating that displaced it."""
+    """Link each seating, a ticker and the date it came in, to the one that displaced it."""
     day = F.col("effective_date").alias("date")
     entries = replacements.select(
         F.col("added_ticker").alias("ticker"), day, F.lit(True).alias("seated")

@@ -60,7 +60,7 @@ def arrival_lags(deliveries: DataFrame) -> DataFrame:
 
 
 def frequent_tickers(raw_bars: DataFrame, share: float = 0.01) -> DataFrame:
-    """The tickers that have about ``share`` of the feed's rows or more, without a shuffle by ticker.
+    """The tickers with about ``share`` of the feed's rows or more, without a shuffle by ticker.
 
     The cut is made a tenth below ``share``, so that the sketch's error cannot hide a ticker.
     """

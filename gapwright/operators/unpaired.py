@@ -29,7 +29,8 @@ def unpaired_spans(
     """One span per event, and one over the whole window per listed ticker without events."""
     changes = dated_changes(raw_changes, strip_whitespace).select(CHANGE_KEY).distinct()
     events = change_events(changes, calendar)
-    listed = raw_companies.select(normal_ticker(F.col("symbol")).alias("ticker")).dropna().distinct()
+    symbols = raw_companies.select(normal_ticker(F.col("symbol")).alias("ticker"))
+    listed = symbols.dropna().distinct()
     uneventful = listed.join(events.select("ticker").distinct(), "ticker", "left_anti")
     return session_spans(
         events.unionByName(uneventful, allowMissingColumns=True),

@@ -52,7 +52,8 @@ CLEAN_CHANGES = f"""
 def first_stored_bars(source: str) -> str:
     return f"""
         SELECT * FROM (
-            SELECT id, {normal_ticker("ticker")} AS ticker, date, {FINITE_PRICES}, volume, created_at
+            SELECT id, {normal_ticker("ticker")} AS ticker, date, {FINITE_PRICES}, volume,
+                   created_at
             FROM {source})
         WHERE ticker <> '' AND date IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY id) = 1"""

@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MarketData:
-    """Lazy DataFrames over the tables in ``folder``. Only ``calendar`` runs a job when asked for."""
+    """Lazy DataFrames over the tables in ``folder``. Only ``calendar`` runs a job at once."""
 
     spark: SparkSession
     folder: str
@@ -32,7 +32,7 @@ class MarketData:
         return read_input(self.spark, self.folder, name)
 
     def seeded_warehouse(self, folder: str | None) -> Warehouse:
-        """A warehouse whose price table, if it is new, starts as the clean stored prices, if any."""
+        """A warehouse whose price table, if new, starts as the clean stored prices, if any."""
         warehouse = Warehouse(self.spark, folder)
         if not warehouse.prices.exists() and has_input(self.spark, self.folder, "stock_prices"):
             adopt_stored_prices(warehouse.prices, self.raw("stock_prices"))

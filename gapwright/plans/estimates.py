@@ -69,5 +69,5 @@ def bar_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def change_reason_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """The kind of each logged change, such as takeover or size review, from its free-text reason."""
+    """The kind of each logged change, such as takeover or size review, read from its reason."""
     return reasons.reason_kinds(MarketData(spark, folder).raw("index_changes"))

@@ -47,17 +47,17 @@ COLD_START_RANGES = f"""
     FROM ({MEMBER_SESSIONS}) GROUP BY ticker"""
 
 BATCHED_RANGES = f"""
-    SELECT *, ((row_number() OVER (
-               PARTITION BY first_missing_date, last_missing_date ORDER BY ticker) - 1) // 50)::INTEGER
-           AS batch_no
-    FROM ({MISSING_PRICE_RANGES})"""
+    SELECT *, ((row_number() OVER same_range - 1) // 50)::INTEGER AS batch_no
+    FROM ({MISSING_PRICE_RANGES})
+    WINDOW same_range AS (PARTITION BY first_missing_date, last_missing_date ORDER BY ticker)"""
 
 FETCH_BATCHES = f"""
     SELECT first_missing_date::VARCHAR AS first_missing_date,
            last_missing_date::VARCHAR AS last_missing_date, batch_no,
            string_agg(ticker, ', ' ORDER BY ticker) AS tickers, count(*)::INTEGER AS ticker_count,
            missing_count,
-           row_number() OVER (ORDER BY missing_count DESC, r.first_missing_date, batch_no) AS priority
+           row_number() OVER (ORDER BY missing_count DESC, r.first_missing_date, batch_no)
+               AS priority
     FROM ({BATCHED_RANGES}) r
     GROUP BY r.first_missing_date, r.last_missing_date, batch_no, missing_count"""
 

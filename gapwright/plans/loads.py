@@ -13,7 +13,7 @@ from gapwright.lookback import DEFAULT_LOOKBACK, Lookback
 from gapwright.operators import panels, vendor
 from gapwright.operators.gaps import RANGE
 from gapwright.plans.data import MarketData
-from gapwright.schemas import BAR_FIELDS, BAR_KEY, INPUT_TABLES
+from gapwright.schemas import BAR_FIELDS, BAR_KEY
 from gapwright.sources.warehouse import CORRECTED, FETCHED, Warehouse
 
 _BAR = [*BAR_KEY, *BAR_FIELDS]
@@ -82,7 +82,7 @@ def backfill_resume(
     warehouse: str | None = None,
     share_per_run: float = 0.5,
 ) -> DataFrame:
-    """Work through the fetch plan in runs that each start from the ledger, and return the ledger."""
+    """Work through the fetch plan in runs that each resume from the ledger; return the ledger."""
     data = MarketData(spark, folder, lookback)
     job = PlannedBackfill(data.seeded_warehouse(warehouse), data.calendar)
     job.make_plan(data.spans)
@@ -140,7 +140,7 @@ def replace_price_table(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Reduce the warehouse's copy of the raw prices to the usable bars of the window."""
-    table = Warehouse(spark, warehouse).table("stock_prices", INPUT_TABLES["stock_prices"])
+    table = Warehouse(spark, warehouse).raw_prices
     if not table.exists():
         table.load(MarketData(spark, folder).raw("stock_prices"), mode="append")
     return loads.keep_usable_window(table, lookback)

@@ -58,7 +58,8 @@ BACKFILL_RESUME = f"""
            count(DISTINCT r.ticker)::INTEGER AS ticker_count, count(date) AS bars_found,
            count(*) FILTER (is_new) AS bars_appended
     FROM ({BATCHED_RANGES}) r
-    LEFT JOIN bars b ON b.ticker = r.ticker AND date BETWEEN first_missing_date AND last_missing_date
+    LEFT JOIN bars b
+        ON b.ticker = r.ticker AND date BETWEEN first_missing_date AND last_missing_date
     GROUP BY 1, 2, 3"""
 
 INITIAL_PRICE_LOAD = f"""

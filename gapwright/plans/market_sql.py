@@ -35,7 +35,8 @@ PRICE_JUMP_ALERTS = f"""
            CASE WHEN {_near("next_close", "previous_close")} THEN 'spike'
                 WHEN {_near("close_before", "close")} THEN 'recovery' ELSE 'shift' END AS kind
     FROM (
-        SELECT *, lag(date) OVER history AS previous_date, lag(close) OVER history AS previous_close,
+        SELECT *, lag(date) OVER history AS previous_date,
+               lag(close) OVER history AS previous_close,
                lag(close, 2) OVER history AS close_before, lead(close) OVER history AS next_close
         FROM ({CLEAN_PRICES}) WHERE close > 0 WINDOW history AS (PARTITION BY ticker ORDER BY date))
     WHERE NOT {_near("close", "previous_close")}"""
@@ -79,13 +80,15 @@ _ORDINARY_RETURNS = f"FROM ({MEMBER_DAILY_RETURNS}) WHERE {_near('close', 'previ
 EQUAL_WEIGHT_INDEX = f"""
     SELECT *, 100 * product(1 + coalesce(mean_return, 0)) OVER (ORDER BY date) AS level
     FROM (
-        SELECT date, count(ticker) AS tickers, count(*) FILTER (close > previous_close) AS advancers,
+        SELECT date, count(ticker) AS tickers,
+               count(*) FILTER (close > previous_close) AS advancers,
                count(*) FILTER (close < previous_close) AS decliners,
                avg(daily_return) AS mean_return
         FROM ({TRADING_CALENDAR}) LEFT JOIN ({_ORDINARY_RETURNS}) USING (date) GROUP BY date)"""
 
 TICKER_MARKET_MODEL = f"""
-    SELECT ticker, count(*) AS observations, regr_intercept(y, x) AS alpha, regr_slope(y, x) AS beta,
+    SELECT ticker, count(*) AS observations, regr_intercept(y, x) AS alpha,
+           regr_slope(y, x) AS beta,
            CASE WHEN count(DISTINCT y) > 1 THEN regr_r2(y, x) END AS r_squared
     FROM (SELECT ticker, daily_return AS y, avg(daily_return) OVER (PARTITION BY date) AS x
           FROM ({_ORDINARY_RETURNS}))

@@ -21,7 +21,8 @@ CALENDAR_SUMMARY = f"""
     UNION ALL SELECT 'mean', (DATE '1970-01-01' + mean)::VARCHAR FROM totals
     UNION ALL
     SELECT name, (SELECT dates[1 + round((n - 1) * q)::INTEGER]::VARCHAR FROM totals)
-    FROM (VALUES ('min', 0), ('25%', 0.25), ('50%', 0.5), ('75%', 0.75), ('max', 1)) AS t(name, q)"""
+    FROM (VALUES ('min', 0), ('25%', 0.25), ('50%', 0.5), ('75%', 0.75), ('max', 1))
+        AS quantiles(name, q)"""
 
 CHANGES_IN_WINDOW = f"SELECT * FROM ({CLEAN_CHANGES}) WHERE effective_date >= {FIRST_SESSION}"
 
@@ -67,7 +68,8 @@ MEMBERSHIP_SPELLS = f"""
 
 MEMBER_SESSIONS = f"""
     SELECT date, ticker, session_no
-    FROM ({MEMBERSHIP_SPELLS}) JOIN ({TRADING_CALENDAR}) ON date >= valid_from AND date < valid_to"""
+    FROM ({MEMBERSHIP_SPELLS})
+    JOIN ({TRADING_CALENDAR}) ON date >= valid_from AND date < valid_to"""
 
 MEMBERSHIP_TIMELINE = f"SELECT date, ticker FROM ({MEMBER_SESSIONS})"
 

@@ -29,7 +29,7 @@ def html_table_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def html_table_records(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Cells paired with their headers as named fields. Rows of the wrong length go to quarantine."""
+    """Cells paired with their headers as fields. Rows of the wrong length go to quarantine."""
     rows = materialize(pages.data_rows(_tables(spark, folder)))
     quarantine(Warehouse(spark, warehouse), "page_rows", pages.rejected_rows(rows))
     return pages.record_fields(rows)

@@ -18,7 +18,8 @@ STREAM_LATEST_QUOTES = f"""
 STREAM_GAP_MONITOR = f"""
     SELECT ticker, count(*) AS missing, count(closed_at) AS closed,
            count(*) - count(closed_at) AS still_open,
-           min(date) FILTER (closed_at IS NULL) AS oldest_open_date, max(closed_at) AS last_closed_at
+           min(date) FILTER (closed_at IS NULL) AS oldest_open_date,
+           max(closed_at) AS last_closed_at
     FROM ({MISSING_SESSIONS})
     LEFT JOIN (SELECT ticker, date, min(fetched_at) AS closed_at
                FROM ({USABLE_DELIVERIES}) GROUP BY ALL) USING (ticker, date)

@@ -4,7 +4,8 @@ from gapwright.plans.cleaning_sql import CLEAN_PRICES, FINITE_PRICES, VALUES, no
 
 USABLE_DELIVERIES = f"""
     SELECT DISTINCT * FROM (
-        SELECT {normal_ticker("ticker")} AS ticker, date, {FINITE_PRICES}, volume, bar_id, fetched_at
+        SELECT {normal_ticker("ticker")} AS ticker, date, {FINITE_PRICES}, volume,
+               bar_id, fetched_at
         FROM vendor_bars)
     WHERE ticker <> '' AND date IS NOT NULL AND open IS NOT NULL"""
 
@@ -32,8 +33,8 @@ VENDOR_REVISION_HISTORY = f"""
 VENDOR_STORE_RECONCILIATION = f"""
     SELECT ticker, year(date)::INTEGER AS year,
            count(*) FILTER (ours IS NOT DISTINCT FROM theirs) AS equal_bars,
-           count(*) FILTER (ours IS NOT NULL AND theirs IS NOT NULL AND ours IS DISTINCT FROM theirs)
-               AS differing_bars,
+           count(*) FILTER (ours IS NOT NULL AND theirs IS NOT NULL
+                            AND ours IS DISTINCT FROM theirs) AS differing_bars,
            count(*) FILTER (theirs IS NULL) AS only_stored,
            count(*) FILTER (ours IS NULL) AS only_vendor,
            max(abs(ours.close - theirs.close)) AS max_close_diff

@@ -54,6 +54,11 @@ class Warehouse:
         """One row per ticker and date."""
         return self.table("prices", PRICES, yearly_by="date", clustered_by=BAR_KEY)
 
+    @cached_property
+    def raw_prices(self) -> Table:
+        """Bars as another system stored them, with any spelling and any number of repeats."""
+        return self.table("raw_prices", f"{INPUT_TABLES['stock_prices']}, spelling string")
+
     @cached_property
     def members(self) -> Table:
         """The member list as scraped, with the page that each row came from."""

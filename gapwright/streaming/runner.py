@@ -16,7 +16,7 @@ from gapwright.sources.warehouse import Warehouse
 def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, Scratch], None]
 ) -> DataStreamWriter:
-    """A writer that gives ``apply`` each batch and scratch space, saving progress under ``name``."""
+    """A writer that gives ``apply`` each batch and scratch space; ``name`` is its checkpoint."""
 
     def handle(batch: DataFrame, _: int) -> None:
         with Scratch(warehouse.spark) as scratch:

@@ -11,9 +11,10 @@ NO_BREAK_SPACE, EM_SPACE = "\N{NO-BREAK SPACE}", "\N{EM SPACE}"
 PLAIN_TICKERS = ["AAA", "BBB", "XB", "CCC", "DD", "E", "FFF", "GG"]
 ODD_TICKERS = [
     *("X.B", " X.B\t", "X-B", "xb", "A.B.C", "AB.C", ".AAA", "BBB.", "7UP", "C C"),
-    *(f"{NO_BREAK_SPACE}AAA", f"CCC{EM_SPACE}", "DD\n", "\N{LATIN CAPITAL LETTER A WITH RING ABOVE}"),
+    *(f"{NO_BREAK_SPACE}AAA", f"CCC{EM_SPACE}", "DD\n", "\N{ANGSTROM SIGN}"),
     *("\N{FULLWIDTH LATIN CAPITAL LETTER Z}", "\N{ROCKET}", "", " ", ".", " . ", "..", None),
 ]
+PLAIN_PRICES = [10.0, 10.0, 10.0, 11.0, 12.5, 15.0]
 ODD_PRICES = [None, NAN, INFINITY, -INFINITY, 0.0, -3.0, 1500.0]
 HOLIDAYS = ["2020-11-06", "2020-11-26", "2025-07-04", "2025-09-01", "2025-10-18", "2026-01-01"]
 
@@ -92,10 +93,8 @@ def _bars(dice, density):
     ]
     keys += [(_ticker(dice), dice.choice([*DAYS, None, day("1987-10-19")])) for _ in range(500)]
     for key in keys:
-        prices = [
-            dice.choice(ODD_PRICES if dice.random() < 0.06 else [10.0, 10.0, 10.0, 11.0, 12.5, 15.0])
-            for _ in range(4)
-        ]
+        pools = (ODD_PRICES if dice.random() < 0.06 else PLAIN_PRICES for _ in range(4))
+        prices = [dice.choice(pool) for pool in pools]
         yield (*key, *prices, dice.choice([100, 100, 0, -1, None, 2**40]))
 
 
@@ -129,7 +128,8 @@ def _requests(dice):
 
 
 def _panels(dice):
-    fields = ["Open", "OPEN", "High", "Low", "Close", "Adj Close", "Adj.-Close", "Volume", "X", None]
+    fields = ["Open", "OPEN", "High", "Low", "Close", "Adj Close", "Adj.-Close", "Volume"]
+    fields += ["X", None]
     points = [1.5, 2.5, 3.5, -7.9, 2.0**63, -(2.0**63), 1e30, *ODD_PRICES]
 
     def some(make, most):
@@ -171,7 +171,8 @@ def _table(dice, start_tag, headers, cells):
     for _ in range(dice.randrange(6)):
         texts = cells() + dice.choice([[]] * 9 + [["extra"]])
         row = "".join(dice.choice(shapes).format(text or "") for text in texts)
-        rows.append(dice.choice([f"<tr>{row}</tr>\n"] * 6 + [f"<tr><th>x{row}", "<tr>", "<tr><td>"]))
+        odd_rows = [f"<tr><th>x{row}", "<tr>", "<tr><td>"]
+        rows.append(dice.choice([f"<tr>{row}</tr>\n"] * 6 + odd_rows))
     return f"{start_tag}{dice.choice(headers)}<tbody>{''.join(rows)}</tbody></table>"
 
 

@@ -116,7 +116,8 @@ def test_refresh_loads_the_changed_pages_and_moves_their_markers(spark, folder,
         if page["fetch_id"] in {row["fetch_id"] for row in changed}
         for row_no, record in table.records.items()
     ]
-    markers = {row["url"]: row["last_modified"] for row in input_rows(folder, "page_state") + changed}
+    old_markers = input_rows(folder, "page_state")
+    markers = {row["url"]: row["last_modified"] for row in old_markers + changed}
     for _ in range(2):
         assert_same_rows(pages.refresh_index_tables(spark, folder, warehouse.folder), expected)
         assert_same_rows(warehouse.page_markers.read(), list(markers.items()))
