@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gapwright.functions.constants import constant
-from gapwright.functions.text import strip_whitespace
+from gapwright.functions.text import blank_to_null, strip_whitespace
 
 _NAME_END = r"(?=[\s/>])"
 _TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
@@ -86,11 +86,15 @@ def decode_entities(text: Column) -> Column:
     return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
 
 
+def _found(text: Column, pattern: str, group: int = 1) -> Column:
+    """A group of the first match, or null, which spares the casts and lookups that follow."""
+    return blank_to_null(F.regexp_extract(text, pattern, group))
+
+
 def _decode_leading_entity(piece: Column) -> Column:
-    entity = F.regexp_extract(piece, r"(?i)^&((?:#[0-9]+|#x[0-9a-f]+|[a-z][a-z0-9]*);?)", 1)
-    hexadecimal = F.conv(F.regexp_extract(piece, r"(?i)^&#x0*([0-9a-f]{1,7})", 1), 16, 10)
-    decimal = F.regexp_extract(piece, r"^&#0*([0-9]{1,8})", 1)
-    code = F.coalesce(decimal.try_cast("int"), hexadecimal.try_cast("int"))
+    entity = _found(piece, r"(?i)^&((?:#[0-9]+|#x[0-9a-f]+|[a-z][a-z0-9]*);?)")
+    hexadecimal = F.conv(_found(piece, r"(?i)^&#x0*([0-9a-f]{1,7})"), 16, 10)
+    code = F.coalesce(_found(piece, r"^&#0*([0-9]{1,8})"), hexadecimal).cast("int")
     known = F.try_element_at(
         constant(_ENTITIES, "map<string, string>"),
         F.coalesce(F.concat(F.lit("#"), code.cast("string")), entity),
@@ -100,7 +104,8 @@ def _decode_leading_entity(piece: Column) -> Column:
         .when(~code.between(1, 0x10FFFF) | code.between(0xD800, 0xDFFF), "\ufffd")
         .otherwise(F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
     )
-    return F.coalesce(F.concat(character, F.substr(piece, F.length(entity) + 2)), piece)
+    decoded = F.concat(character, F.substr(piece, F.length(entity) + 2))
+    return F.coalesce(F.when(piece.startswith("&"), decoded), piece)
 
 
 def _header_cells(row: Column, top: Column) -> Column:
@@ -119,7 +124,7 @@ def _header_cells(row: Column, top: Column) -> Column:
 
 def _span(cell: Column, name: str) -> Column:
     number = r"""(?:(["'])\s*+(?=[0-9]++\s*+\1)|(?=[0-9]++[\s>]))([0-9]++)"""
-    value = F.regexp_extract(cell, rf"(?i)^<t[dh](?:{_ATTRIBUTE})*?\s*+{name}\s*+=\s*+{number}", 2)
+    value = _found(cell, rf"(?i)^<t[dh](?:{_ATTRIBUTE})*?\s*+{name}\s*+=\s*+{number}", 2)
     return F.greatest(value.try_cast("int"), F.lit(1)).cast("bigint")
 
 

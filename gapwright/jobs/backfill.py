@@ -106,8 +106,7 @@ def _holes(prices: Table, spans: DataFrame, calendar: Calendar) -> DataFrame:
 def _fillings(holes: DataFrame, deliveries: DataFrame, calendar: Calendar) -> DataFrame:
     """Bars for the missing sessions that have no row at all, so none can clash with the table."""
     vacant = masks.without(F.col("missing"), F.col("blocked"))
-    offered = vendor.deliveries_for(deliveries, holes, vacant, calendar)
-    return as_fetched(vendor.latest_bars(offered))
+    return as_fetched(gaps.pick_bars(deliveries, vendor.latest_bars, holes, vacant, calendar))
 
 
 def load_history(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +41,10 @@ class GapTable:
         too, since a new row may lose to one of them, or displace a price by an empty bar.
         """
         calendar, touched = self._calendar, F.col("touched")
+        first_stored = partial(first_per_key, keys=BAR_KEY, order="id")
         with Scratch(self.table.spark) as scratch:
             redo = scratch.keep(self._touched_sessions(loaded))
-            bars = gaps.session_bars(keyed_bars(raw_prices), calendar)
-            rivals = masks.within(bars, redo, touched)
-            winners = first_per_key(rivals.select(*BAR_KEY, "id", "open"), BAR_KEY, "id")
+            winners = gaps.pick_bars(keyed_bars(raw_prices), first_stored, redo, touched, calendar)
             state = masks.overlay(self._stored_layer(), redo, gaps.price_layers(winners, calendar))
             missing = masks.without(F.col("missing").bitwiseOR(touched), F.col("priced"))
             return self._store(state.withColumn("missing", missing))

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.jobs.loads import as_fetched
-from gapwright.operators import gaps, vendor
+from gapwright.operators import gaps
 from gapwright.operators.calendar import Calendar
-from gapwright.operators.fetch_plan import BATCH_SIZE, fetch_batches
+from gapwright.operators.fetch_plan import BATCH_SIZE, bars_for_batches, fetch_batches
 from gapwright.schemas import BAR_KEY
 from gapwright.sources.scratch import Scratch
 from gapwright.sources.warehouse import Warehouse
@@ -59,12 +59,8 @@ class PlannedBackfill:
         return total - last
 
     def _fetch(self, batches: DataFrame, deliveries: DataFrame) -> None:
-        ranges = batches.select(*gaps.RANGE, "priority", F.explode("tickers").alias("ticker"))
-        inside = F.col("date").between(F.col("first_missing_date"), F.col("last_missing_date"))
         with Scratch(self._prices.spark) as scratch:
-            # A ticker's ranges are disjoint, so a delivery belongs to at most one batch.
-            offered = deliveries.join(ranges, "ticker").where(inside)
-            found = scratch.keep(vendor.latest_bars(offered, priority=F.min("priority")))
+            found = scratch.keep(bars_for_batches(deliveries, batches))
             stored = self._prices.matching(found, BAR_KEY).select(
                 *BAR_KEY, F.col("plan_id").eqNullSafe(self._plan_id).alias("by_this_plan")
             )

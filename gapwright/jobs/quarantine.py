@@ -33,6 +33,6 @@ def split_valid_bars(
 ) -> tuple[DataFrame, DataFrame]:
     """Put every bar either in ``valid_prices`` or, with its rules, in quarantine; return both."""
     checked = check_bars(raw_prices, holidays)
-    is_valid = F.size("rules") == 0
+    is_valid = F.col("rules").isNull()
     valid = warehouse.publish("valid_prices", checked.where(is_valid).drop("rules"))
     return valid, quarantine(warehouse, "prices", checked.where(~is_valid))

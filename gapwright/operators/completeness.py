@@ -144,51 +144,75 @@ def gap_causes(
         masks.layers(session_bars(deliveries, calendar), "fillable"),
         masks.layers(masks.from_spans(asked), "asked", vendor_has_none=F.col("outcome") == NO_DATA),
     )
-    causes, unexplained = [], F.col("missing")
-    for cause in ("blocked", "fillable", "vendor_has_none", "asked"):
-        causes.append(unexplained.bitwiseAND(F.col(cause)).alias(cause))
-        unexplained = masks.without(unexplained, F.col(cause))
-    mask = F.col("mask")
-    return (
-        evidence.select(*masks.BLOCK_KEY, *causes, unexplained.alias("never_asked"))
-        .unpivot(masks.BLOCK_KEY, None, "cause", "mask")
-        .where(mask != 0)
-        .groupBy("ticker", "cause")
-        .agg(
-            F.sum(masks.size(mask)).alias("sessions"),
-            calendar.date_of(F.min(masks.first_session(mask))).alias("first_date"),
-            calendar.date_of(F.max(masks.last_session(mask))).alias("last_date"),
-        )
+    causes = {name: F.col(name) for name in ("blocked", "fillable", "vendor_has_none", "asked")}
+    totals = _attribute(evidence, F.col("missing"), causes, otherwise="never_asked")
+    return totals.select(
+        "ticker",
+        F.col("label").alias("cause"),
+        F.col("size").alias("sessions"),
+        calendar.date_of(F.col("first_no")).alias("first_date"),
+        calendar.date_of(F.col("last_no")).alias("last_date"),
     )
 
 
-def unexpected_prices(bars: DataFrame, spans: DataFrame, calendar: Calendar) -> DataFrame:
+def unexpected_prices(
+    bars: DataFrame, spans: DataFrame, sessions: DataFrame, calendar: Calendar
+) -> DataFrame:
     """Per ticker and reason, the days that have a bar although membership calls for none.
 
     Bars may lie on any day, so the masks here count calendar days and not sessions. They also drop
     repeated keys, so ``bars`` need not be deduplicated.
     """
-    stored = masks.overlay(masks.layers(masks.from_sessions(bars, F.unix_date("date")), "stored"))
-    spells = spans.groupBy("ticker").agg(
-        F.collect_list(F.struct("first_no", "last_no")).alias("spans")
+    day_no = F.unix_date("date")
+    in_days = {end: F.unix_date(calendar.date_of(F.col(end))) for end in ("first_no", "last_no")}
+    open_days = masks.from_sessions(sessions, day_no).groupBy("block").agg(F.bit_or("mask"))
+    ever_member = F.max("member").over(Window.partitionBy("ticker")) != 0
+    days = (
+        masks.overlay(
+            masks.layers(masks.from_sessions(bars, day_no), "stored"),
+            masks.layers(masks.from_spans(spans.withColumns(in_days)), "member"),
+        )
+        .withColumn("ever_member", ever_member)
+        .join(F.broadcast(open_days.toDF("block", "open")), "block", "left")
+        .fillna(0, "open")
     )
-    day, session_no = F.col("date"), F.col("session_no")
-    is_member = F.exists("spans", lambda span: session_no.between(span.first_no, span.last_no))
-    reason = (
-        F.when(~calendar.lookback.contains(day), "outside_window")
-        .when(session_no.isNull(), "closed_day")
-        .when(F.col("spans").isNull(), "never_member")
-        .when(~is_member, "not_member_then")
+    stored, lookback = F.col("stored"), calendar.lookback
+    first_day, last_day = (F.unix_date(F.lit(d)) for d in (lookback.first_day, lookback.last_day))
+    reasons = {
+        "outside_window": masks.without(stored, masks.mask_between(first_day, last_day)),
+        "closed_day": masks.without(stored, F.col("open")),
+        "never_member": F.when(F.col("ever_member"), 0).otherwise(stored),
+    }
+    unexpected = masks.without(stored, F.col("member").bitwiseAND(F.col("open")))
+    return _attribute(days, unexpected, reasons, otherwise="not_member_then").select(
+        "ticker",
+        F.col("label").alias("reason"),
+        F.col("size").alias("bars"),
+        F.date_from_unix_date("first_no").alias("first_date"),
+        F.date_from_unix_date("last_no").alias("last_date"),
     )
+
+
+def _attribute(
+    blocks: DataFrame, whole: Column, parts: dict[str, Column], otherwise: str
+) -> DataFrame:
+    """Give each bit of ``whole`` the ``label`` of the first of ``parts`` that holds it.
+
+    Returns the ``size``, ``first_no`` and ``last_no`` of each ticker's bits under each label.
+    """
+    shares, rest = [], whole
+    for label, part in parts.items():
+        shares.append(rest.bitwiseAND(part).alias(label))
+        rest = masks.without(rest, part)
+    mask = F.col("mask")
     return (
-        masks.to_sessions(stored.join(spells, "ticker", "left"), F.col("stored"))
-        .withColumn("date", F.date_from_unix_date(session_no))
-        .withColumn("session_no", calendar.session_no(day))
-        .groupBy("ticker", reason.alias("reason"))
+        blocks.select(*masks.BLOCK_KEY, *shares, rest.alias(otherwise))
+        .unpivot(masks.BLOCK_KEY, None, "label", "mask")
+        .where(mask != 0)
+        .groupBy("ticker", "label")
         .agg(
-            F.count("*").alias("bars"),
-            F.min(day).alias("first_date"),
-            F.max(day).alias("last_date"),
+            F.sum(masks.size(mask)).alias("size"),
+            F.min(masks.first_session(mask)).alias("first_no"),
+            F.max(masks.last_session(mask)).alias("last_no"),
         )
-        .where(F.col("reason").isNotNull())
     )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwright.operators.gaps import RANGE
-from gapwright.operators.skew import Sequencer, scan_groups
+from gapwright.operators.skew import Sequencer, fits_broadcast, scan_groups
+from gapwright.operators.vendor import latest_bars
 from gapwright.sources.scratch import materialize
 
 # The most tickers that the vendor is asked for in one request.
@@ -67,3 +68,17 @@ def _batches_ahead(ranges: DataFrame, batch_size: int) -> DataFrame:
     return per_range.join(F.broadcast(per_length), "missing_count").select(
         *RANGE, "missing_count", ahead.alias("ahead")
     )
+
+
+def bars_for_batches(deliveries: DataFrame, batches: DataFrame) -> DataFrame:
+    """The vendor's current bars that stored ``batches`` ask for, each with its batch's priority.
+
+    A ticker's ranges are disjoint, so a bar answers at most one batch.
+    """
+    ranges = batches.select(*RANGE, "priority", F.explode("tickers").alias("asked"))
+    inside = F.col("date").between(F.col("first_missing_date"), F.col("last_missing_date"))
+    answers = (F.col("ticker") == F.col("asked")) & inside
+    if fits_broadcast(ranges):
+        offered = deliveries.join(F.broadcast(ranges), answers)
+        return latest_bars(offered, priority=F.min("priority"))
+    return latest_bars(deliveries).join(ranges.hint("merge"), answers).drop(*RANGE, "asked")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwright.operators import masks
 from gapwright.operators.calendar import Calendar
+from gapwright.operators.skew import fits_broadcast
 from gapwright.operators.spans import span_length
+from gapwright.schemas import BAR_KEY
 from gapwright.session import task_slots
 
 RANGE = ["first_missing_date", "last_missing_date"]
@@ -109,6 +113,31 @@ def missing_days(gaps: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def pick_bars(
+    bars: DataFrame,
+    pick: Callable[[DataFrame], DataFrame],
+    blocks: DataFrame,
+    mask: Column,
+    calendar: Calendar,
+) -> DataFrame:
+    """Let ``pick`` reduce ``bars`` to one row per key, for the sessions in ``mask`` only.
+
+    ``blocks`` should be stored. If they are few, they filter the bars during the scan and hardly
+    anything is shuffled. Otherwise the bars are reduced first, which absorbs hot keys, and the join
+    reuses that shuffle.
+    """
+    blocks = blocks.where(mask != 0)
+    if fits_broadcast(blocks):
+        wanted = F.broadcast(blocks.select(*masks.BLOCK_KEY, mask.alias("wanted")))
+        candidates = session_bars(bars, calendar).join(wanted, masks.BLOCK_KEY)
+        hits = candidates.where(masks.holds("wanted", F.col("session_no")))
+        return pick(hits.select(bars.columns))
+    day = calendar.date_of(F.col("session_no")).alias("date")
+    sessions = masks.to_sessions(blocks, mask).select("ticker", day)
+    in_window = bars.where(calendar.lookback.contains(F.col("date")))
+    return pick(in_window).join(sessions.hint("merge"), BAR_KEY)
+
+
 def whole_history_ranges(spans: DataFrame, calendar: Calendar) -> DataFrame:
     """One range per ticker, from its first session to its last: the plan for an empty table."""
     return spans.groupBy("ticker").agg(

@@ -42,7 +42,7 @@ def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lesser end on to that end's own least neighbour."""
     moved = salted_join(links, _least_neighbours(links, "root"), ["root"], "left", "node")
-    return moved.select("node", F.coalesce("least", "root").alias("root"))
+    return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -88,18 +88,6 @@ def overlay(*layered: DataFrame) -> DataFrame:
     )
 
 
-def within(masked: DataFrame, blocks: DataFrame, mask: Column) -> DataFrame:
-    """The rows made by ``from_sessions`` whose session is in ``mask`` of ``blocks``.
-
-    The packed key gives both sides a shuffle of their own, without which Spark can neither measure
-    ``blocks`` for a broadcast nor split a skewed partition.
-    """
-    key = F.struct(*BLOCK_KEY)
-    sets = blocks.where(mask != 0).select(key.alias("set_key"), mask.alias("set"))
-    is_inside = (key == F.col("set_key")) & (F.col("mask").bitwiseAND(F.col("set")) != 0)
-    return masked.join(sets, is_inside, "left_semi")
-
-
 def to_sessions(blocks: DataFrame, mask: Column) -> DataFrame:
     """One row per session in ``mask``, with its ``session_no``."""
     candidates = F.explode(F.sequence(first_session(mask), last_session(mask)))

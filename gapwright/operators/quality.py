@@ -18,7 +18,7 @@ MIN_STALE_SESSIONS = 3
 
 
 def check_bars(raw_prices: DataFrame, holidays: DataFrame) -> DataFrame:
-    """The stored rows, unchanged, with the names of the ``rules`` that each one breaks."""
+    """The stored rows, unchanged, with the names of the ``rules`` that each breaks, or null."""
     key = ["key_ticker", "date"]
     repeated_keys = materialize(
         keyed_bars(raw_prices)
@@ -29,11 +29,11 @@ def check_bars(raw_prices: DataFrame, holidays: DataFrame) -> DataFrame:
     )
     closed_days = holidays.select(F.col("holiday_date").alias("date"), F.lit(True).alias("holiday"))
     bars = raw_prices.withColumn("key_ticker", blank_to_null(normal_ticker(F.col("ticker"))))
-    broken = (F.when(condition, name) for name, condition in _rules().items())
+    broken = F.concat_ws(",", *(F.when(condition, name) for name, condition in _rules().items()))
     return (
         salted_join(bars, repeated_keys, key, "left", spread_by="id")
         .join(F.broadcast(closed_days.distinct()), "date", "left")
-        .select(*raw_prices.columns, F.array_compact(F.array(*broken)).alias("rules"))
+        .select(*raw_prices.columns, F.when(broken != "", F.split(broken, ",")).alias("rules"))
     )
 
 

@@ -18,6 +18,8 @@ from gapwright.sources.scratch import materialize
 # A group below this size is quick work for one task, whatever its share of the rows.
 MIN_HOT_ROWS = 50_000
 _SAMPLED_PER_HOT_KEY = 100
+# The most rows of a few narrow columns that are sent to every executor: some 50 MB in memory.
+MAX_BROADCAST_ROWS = 500_000
 
 
 class Sequencer(Protocol):
@@ -31,6 +33,11 @@ class Sequencer(Protocol):
         """
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether narrow ``rows``, which should be stored or cheap, are few enough to broadcast."""
+    return rows.count() <= MAX_BROADCAST_ROWS
+
+
 def find_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
     """A test for the keys that have more rows than a task's fair share, or None without any.
 
@@ -67,12 +74,16 @@ def salted_join(
 def scan_groups(
     rows: DataFrame, keys: list[str], scan: Callable[[DataFrame, Sequencer], DataFrame]
 ) -> DataFrame:
-    """Run ``scan`` on the groups of ``keys``, handing it the sequencer that suits their size."""
+    """Run ``scan`` on the groups of ``keys``, handing it the sequencer that suits their size.
+
+    ``scan`` must not care about exact copies of a row. No order can tell them apart, so those of
+    hot groups are merged.
+    """
     is_hot = find_hot_keys(rows, keys)
     if is_hot is None:
         return scan(rows, sequence_in_one_task)
     ordinary = scan(rows.where(~is_hot), sequence_in_one_task)
-    return ordinary.unionByName(scan(rows.where(is_hot), sequence_in_slices))
+    return ordinary.unionByName(scan(rows.where(is_hot).distinct(), sequence_in_slices))
 
 
 def sequence_in_one_task(

@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwright.operators import masks
-from gapwright.operators.calendar import Calendar
 from gapwright.operators.cleaning import first_per_key, keyed_bars
-from gapwright.operators.gaps import session_bars
 from gapwright.operators.requests import forward_ranges
 from gapwright.operators.skew import Sequencer, salted_join, scan_groups
 from gapwright.schemas import BAR_FIELDS, BAR_KEY
@@ -47,17 +44,6 @@ def counted_latest_bars(deliveries: DataFrame) -> DataFrame:
     return latest_bars(deliveries, deliveries=F.count_distinct("bar_id"))
 
 
-def deliveries_for(
-    deliveries: DataFrame, blocks: DataFrame, mask: Column, calendar: Calendar
-) -> DataFrame:
-    """The deliveries for the sessions in ``mask``.
-
-    Holes are rare, so this comes before any aggregate over the feed. Spark broadcasts ``blocks`` if
-    they are small enough, and otherwise splits the partition of a hot ticker at run time.
-    """
-    return masks.within(session_bars(deliveries, calendar), blocks, mask).select(deliveries.columns)
-
-
 def bars_for_ranges(deliveries: DataFrame, ranges: DataFrame, range_id: str) -> DataFrame:
     """Each ``(ticker, first_date, last_date)`` row beside every current bar inside it.
 

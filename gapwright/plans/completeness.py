@@ -84,4 +84,4 @@ def unexpected_prices(
     """The stored bars that index membership does not call for, per ticker and reason."""
     data = MarketData(spark, folder, lookback)
     bars = keyed_bars(data.raw("stock_prices"))
-    return completeness.unexpected_prices(bars, data.spans, data.calendar)
+    return completeness.unexpected_prices(bars, data.spans, data.sessions, data.calendar)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gapwright.operators.calendar import Calendar
-from gapwright.operators.gaps import missing_sessions
-from gapwright.operators.vendor import deliveries_for, usable_deliveries
+from gapwright.operators.gaps import missing_sessions, pick_bars
+from gapwright.operators.vendor import usable_deliveries
 from gapwright.schemas import BAR_KEY
 from gapwright.sources.scratch import Scratch
 from gapwright.sources.table import Table
@@ -41,8 +41,9 @@ def monitor_gaps(
         status.replace(_status(holes, closings.read(), calendar))
 
     def update(batch: DataFrame, scratch: Scratch) -> None:
-        hits = deliveries_for(usable_deliveries(batch), watched.read(), F.col("missing"), calendar)
-        closed = closings.append(hits.groupBy(BAR_KEY).agg(F.min("fetched_at").alias("closed_at")))
+        arrivals = usable_deliveries(batch).withColumnRenamed("fetched_at", "closed_at")
+        hits = pick_bars(arrivals, _earliest, watched.read(), F.col("missing"), calendar)
+        closed = closings.append(hits)
         holes, history = (table.matching(closed, ["ticker"]) for table in (watched, closings))
         status.upsert(scratch.keep(_status(holes, history, calendar)), ["ticker"])
 
@@ -54,13 +55,15 @@ def _folder(calendar: Calendar) -> str:
     return f"gap_monitor/{calendar.lookback.label}_{calendar.lookback.months}m"
 
 
+def _earliest(closings: DataFrame) -> DataFrame:
+    return closings.groupBy(BAR_KEY).agg(F.min("closed_at").alias("closed_at"))
+
+
 def _status(holes: DataFrame, closings: DataFrame, calendar: Calendar) -> DataFrame:
     is_open = F.col("closed_at").isNull()
+    sessions = missing_sessions(holes, calendar)
     return (
-        missing_sessions(holes, calendar)
-        .unionByName(closings, allowMissingColumns=True)
-        .groupBy(BAR_KEY)
-        .agg(F.min("closed_at").alias("closed_at"))
+        _earliest(sessions.unionByName(closings, allowMissingColumns=True))
         .groupBy("ticker")
         .agg(
             F.count("*").alias("missing"),

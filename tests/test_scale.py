@@ -7,10 +7,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapwright.operators import skew
-from gapwright.operators.vendor import deliveries_for, latest_bars
-from gapwright.plans import audit, completeness, gaps, market, membership, pages, vendor
+from gapwright.operators.gaps import pick_bars
+from gapwright.operators.vendor import latest_bars
+from gapwright.plans import (
+    audit,
+    completeness,
+    gaps,
+    loads,
+    market,
+    membership,
+    pages,
+    streams,
+    vendor,
+)
 from gapwright.plans.data import MarketData
-from tests.support import assert_same_rows, day, in_order, run_sql, sql_of
+from gapwright.sources.scratch import materialize
+from tests.support import assert_same_rows, in_order, run_sql, sql_of
 
 SKEW_AWARE = [
     audit.flag_changes,
@@ -23,6 +35,13 @@ SKEW_AWARE = [
     vendor.repeated_failed_requests,
     vendor.vendor_revision_history,
 ]
+SIZE_AWARE = [
+    gaps.incremental_gap_update,
+    loads.backfill_polling_rounds,
+    loads.backfill_prices,
+    loads.backfill_resume,
+    streams.stream_gap_monitor,
+]
 
 
 @contextmanager
@@ -90,25 +109,20 @@ def test_hot_keys_do_not_change_the_result(spark, awkward, monkeypatch, uncoales
     assert_same_rows(query(spark, awkward), expected)
 
 
-def test_spark_can_split_a_hot_bar_when_matching_deliveries_to_holes(spark, sample, plan_of):
+@pytest.mark.parametrize("query", SIZE_AWARE, ids=lambda query: query.__name__)
+def test_too_many_holes_to_broadcast_do_not_change_the_result(spark, awkward, monkeypatch, query):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    with settings(spark, autoBroadcastJoinThreshold=-1):
+        assert_same_rows(query(spark, awkward), run_sql(awkward, sql_of(query)))
+
+
+def test_without_a_broadcast_deliveries_are_shuffled_once(spark, sample, monkeypatch, plan_of):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     data = MarketData(spark, sample)
-    is_hot = F.col("bar_id") % 3 == 0
-    deliveries = data.deliveries.repartition(8).withColumns(
-        {
-            "ticker": F.when(is_hot, "HOT").otherwise(F.col("ticker")),
-            "date": F.when(is_hot, day("2024-01-02")).otherwise(F.col("date")),
-        }
-    )
-    small_cluster = {
-        "autoBroadcastJoinThreshold": -1,
-        "adaptive.skewJoin.skewedPartitionFactor": 2,
-        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(spark, **small_cluster):
-        bars = latest_bars(deliveries_for(deliveries, data.gaps, F.col("missing"), data.calendar))
-        bars.collect()
-    assert "skew=true" in plan_of(bars)
+    holes = materialize(data.gaps)
+    plan = plan_of(pick_bars(data.deliveries, latest_bars, holes, F.col("missing"), data.calendar))
+    assert "Broadcast" not in plan and "partial_max" in plan
+    assert plan.count("hashpartitioning") == 2, "one for the deliveries and one for the holes"
 
 
 def test_gap_detection_has_no_join_and_reads_little(spark, sample, plan_of):
