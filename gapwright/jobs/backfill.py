@@ -54,7 +54,7 @@ def backfill(
     with Scratch(warehouse.spark) as scratch:
         holes = scratch.keep(_holes(prices, spans, calendar))
         prices.append(_fillings(holes, deliveries, calendar))
-        left = gaps.gap_map(gaps.missing_spans(holes), prices.read(), calendar)
+        left = gaps.still_missing(holes, prices.read(), calendar)
         log_unfilled(warehouse, gaps.missing_ranges(left, calendar, 1), calendar.lookback)
 
 
@@ -74,17 +74,15 @@ def poll_until_filled(
     prices = warehouse.prices
     with Scratch(warehouse.spark) as scratch:
         holes = scratch.keep(_holes(prices, spans, calendar))
-        blocked = holes.where(F.col("blocked") != 0).select(*masks.BLOCK_KEY, "blocked")
-        wanted = scratch.keep(gaps.missing_spans(holes, min_length))
+        holes = scratch.keep(gaps.narrow_to(holes, gaps.missing_spans(holes, min_length)))
         for round_no, deliveries in enumerate(polls, 1):
-            if wanted.isEmpty():
+            if holes.isEmpty():
                 break
-            asked = masks.overlay(masks.layers(masks.from_spans(wanted), "missing"), blocked)
-            bars = _fillings(asked, deliveries, calendar).withColumn("round_no", F.lit(round_no))
-            left = gaps.gap_map(wanted, prices.append(bars), calendar)
-            wanted = scratch.keep(gaps.missing_spans(left, min_length))
+            bars = _fillings(holes, deliveries, calendar).withColumn("round_no", F.lit(round_no))
+            left = gaps.still_missing(holes, prices.append(bars), calendar)
+            holes = scratch.keep(gaps.narrow_to(holes, gaps.missing_spans(left, min_length)))
             logger.info("Poll %d is stored", round_no)
-        log_unfilled(warehouse, gaps.as_ranges(wanted, calendar), calendar.lookback)
+        log_unfilled(warehouse, gaps.missing_ranges(holes, calendar, min_length), calendar.lookback)
 
 
 def daily_polls(

@@ -15,6 +15,9 @@ from gapwright.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# Each run adds a folder of small files to the price table. A year is merged beyond this many.
+MAX_FOLDERS_PER_YEAR = 30
+
 
 def run_daily(
     warehouse: Warehouse, snapshots: DataFrame, deliveries: DataFrame, calendar: Calendar
@@ -30,3 +33,4 @@ def run_daily(
     listed = listed_tickers(warehouse.members.read())
     spans = member_spans(listed, dated_changes(warehouse.changes.read()), calendar)
     backfill(warehouse, spans, deliveries, calendar)
+    warehouse.prices.compact(MAX_FOLDERS_PER_YEAR)

@@ -40,22 +40,22 @@ class GapTable:
         Only the member sessions that the load touches are decided anew. That takes their older rows
         too, since a new row may lose to one of them, or displace a price by an empty bar.
         """
-        calendar, touched = self._calendar, F.col("touched")
+        calendar, bars = self._calendar, keyed_bars(raw_prices)
         first_stored = partial(first_per_key, keys=BAR_KEY, order="id")
         with Scratch(self.table.spark) as scratch:
-            redo = scratch.keep(self._touched_sessions(loaded))
-            winners = gaps.pick_bars(keyed_bars(raw_prices), first_stored, redo, touched, calendar)
-            state = masks.overlay(self._stored_layer(), redo, gaps.price_layers(winners, calendar))
-            missing = masks.without(F.col("missing").bitwiseOR(touched), F.col("priced"))
-            return self._store(state.withColumn("missing", missing))
+            reopened = scratch.keep(self._touched_sessions(loaded))
+            winners = gaps.pick_bars(bars, first_stored, reopened, F.col("missing"), calendar)
+            holes = self._stored_layer().unionByName(reopened)
+            return self._store(gaps.still_missing(holes, winners, calendar))
 
     def _touched_sessions(self, loaded: DataFrame) -> DataFrame:
+        """The member sessions that ``loaded`` has a row for, as missing until shown otherwise."""
         layers = masks.overlay(
             masks.layers(masks.from_spans(self._spans), "expected"),
             masks.layers(gaps.session_bars(keyed_bars(loaded), self._calendar), "loaded"),
         )
         touched = F.col("expected").bitwiseAND(F.col("loaded"))
-        return layers.where(touched != 0).select(*masks.BLOCK_KEY, touched.alias("touched"))
+        return layers.where(touched != 0).select(*masks.BLOCK_KEY, touched.alias("missing"))
 
     def _stored_layer(self) -> DataFrame:
         start, stop = F.col("first_missing_date"), F.date_add("last_missing_date", 1)

@@ -24,7 +24,8 @@ def score_requests(raw_requests: DataFrame, cutoff: dt.date) -> DataFrame:
     """Train on the finished requests before ``cutoff``, and score all requests from then on.
 
     Throttling depends on size and time of day, and refusals on the tickers and the age of the
-    range. A random forest can tell these causes apart, and its mean of labels is a probability.
+    range. A random forest can tell these causes apart, and its mean of labels is a probability. Its
+    trees differ by their features and not by resampling, which would depend on the order of rows.
     """
     requests = typed_requests(raw_requests).withColumns(
         {"is_past": F.col("requested_at") < midnight(cutoff), "failed": F.col("outcome") != OK}
@@ -53,7 +54,12 @@ def score_requests(raw_requests: DataFrame, cutoff: dt.date) -> DataFrame:
         scored = scored.withColumn("prediction", F.lit(0.5))
     else:
         forest = RandomForestRegressor(
-            numTrees=40, maxDepth=5, minInstancesPerNode=10, featureSubsetStrategy="3", seed=0
+            numTrees=40,
+            maxDepth=5,
+            minInstancesPerNode=10,
+            featureSubsetStrategy="2",
+            bootstrap=False,
+            seed=0,
         )
         labelled = training.withColumn("label", F.col("failed").cast("double"))
         scored = forest.fit(labelled).transform(scored)

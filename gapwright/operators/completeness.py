@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwright.functions.dates import iso_month
 from gapwright.functions.numbers import share_present
+from gapwright.functions.text import ticker_stem
 from gapwright.lookback import Lookback
 from gapwright.operators import masks
 from gapwright.operators.calendar import Calendar
 from gapwright.operators.cleaning import company_attribute
 from gapwright.operators.gaps import missing_spans, session_bars
-from gapwright.operators.requests import NO_DATA, forward_ranges
-from gapwright.operators.spans import session_spans, span_length
+from gapwright.operators.requests import NO_DATA, requested_spans
+from gapwright.operators.spans import span_length
 
 UNKNOWN_SECTOR = "Unknown"
 LOOKBACK_MONTHS = (1, 3, 12, 36, 60)
 
+# In an outage, completeness is below this part of its median over so many sessions either side.
+OUTAGE_SHARE = 0.5
+OUTAGE_CONTEXT = 30
+
 
 def by_ticker(spans: DataFrame, gaps: DataFrame, calendar: Calendar) -> DataFrame:
     """Each member's expected and missing sessions, its number of holes and the longest one."""
@@ -68,6 +73,33 @@ def by_session(gaps: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def outages(session_report: DataFrame) -> DataFrame:
+    """The runs of sessions in a ``by_session`` report on which most of the usual prices are absent.
+
+    They point at a failed load or an unlisted holiday rather than at any one ticker.
+    """
+    in_order = Window.orderBy("date")
+    nearby = F.collect_list("completeness").over(
+        in_order.rowsBetween(-OUTAGE_CONTEXT, OUTAGE_CONTEXT)
+    )
+    usual = F.get(F.sort_array("nearby"), F.shiftright(F.size("nearby"), 1))
+    return (
+        session_report.withColumn("nearby", nearby)
+        .withColumn("is_out", (F.col("completeness") < usual * OUTAGE_SHARE).eqNullSafe(True))
+        .withColumn("run", F.count_if(~F.col("is_out")).over(in_order))
+        .where("is_out")
+        .groupBy("run")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").alias("sessions"),
+            F.sum("missing").alias("missing"),
+            F.min("completeness").alias("lowest_completeness"),
+        )
+        .drop("run")
+    )
+
+
 def by_sector_and_month(gaps: DataFrame, companies: DataFrame, sessions: DataFrame) -> DataFrame:
     """Completeness per sector and month, per sector, and in total, told apart by ``level``."""
     month_masks = (
@@ -136,22 +168,34 @@ def gap_causes(
     In order: an empty stored bar blocks the key, the vendor has delivered a bar, the vendor said it
     has none, a request went out all the same, or nobody asked.
     """
-    asked = session_spans(
-        forward_ranges(requested), calendar, F.col("first_date"), F.date_add("last_date", 1)
-    )
+    asked = requested_spans(requested, calendar)
     evidence = masks.overlay(
         gaps.where(F.col("missing") != 0).drop("expected"),
         masks.layers(session_bars(deliveries, calendar), "fillable"),
         masks.layers(masks.from_spans(asked), "asked", vendor_has_none=F.col("outcome") == NO_DATA),
     )
     causes = {name: F.col(name) for name in ("blocked", "fillable", "vendor_has_none", "asked")}
-    totals = _attribute(evidence, F.col("missing"), causes, otherwise="never_asked")
-    return totals.select(
-        "ticker",
-        F.col("label").alias("cause"),
-        F.col("size").alias("sessions"),
-        calendar.date_of(F.col("first_no")).alias("first_date"),
-        calendar.date_of(F.col("last_no")).alias("last_date"),
+    return (
+        _attribute(evidence, F.col("missing"), "cause", causes, otherwise="never_asked")
+        .groupBy("ticker", "cause")
+        .agg(*_extent(F.col("mask"), "sessions", calendar.date_of))
+    )
+
+
+def fillable_by_respelling(gaps: DataFrame, deliveries: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per ticker, the rowless sessions that the vendor delivered only under another spelling."""
+    same_stem = Window.partitionBy(ticker_stem("ticker"), "block")
+    vacant = masks.without(F.col("missing"), F.col("blocked"))
+    mask = masks.without(vacant.bitwiseAND(F.col("any_spelling")), F.col("delivered"))
+    return (
+        masks.overlay(
+            gaps.where(vacant != 0).drop("expected"),
+            masks.layers(session_bars(deliveries, calendar), "delivered"),
+        )
+        .withColumn("any_spelling", F.bit_or("delivered").over(same_stem))
+        .where(mask != 0)
+        .groupBy("ticker", ticker_stem("ticker").alias("stem"))
+        .agg(*_extent(mask, "sessions", calendar.date_of))
     )
 
 
@@ -184,35 +228,32 @@ def unexpected_prices(
         "never_member": F.when(F.col("ever_member"), 0).otherwise(stored),
     }
     unexpected = masks.without(stored, F.col("member").bitwiseAND(F.col("open")))
-    return _attribute(days, unexpected, reasons, otherwise="not_member_then").select(
-        "ticker",
-        F.col("label").alias("reason"),
-        F.col("size").alias("bars"),
-        F.date_from_unix_date("first_no").alias("first_date"),
-        F.date_from_unix_date("last_no").alias("last_date"),
+    return (
+        _attribute(days, unexpected, "reason", reasons, otherwise="not_member_then")
+        .groupBy("ticker", "reason")
+        .agg(*_extent(F.col("mask"), "bars", F.date_from_unix_date))
     )
 
 
 def _attribute(
-    blocks: DataFrame, whole: Column, parts: dict[str, Column], otherwise: str
+    blocks: DataFrame, whole: Column, label: str, parts: dict[str, Column], otherwise: str
 ) -> DataFrame:
-    """Give each bit of ``whole`` the ``label`` of the first of ``parts`` that holds it.
-
-    Returns the ``size``, ``first_no`` and ``last_no`` of each ticker's bits under each label.
-    """
+    """Split ``whole`` into a ``mask`` per ``label``; a bit goes to the first part that has it."""
     shares, rest = [], whole
-    for label, part in parts.items():
-        shares.append(rest.bitwiseAND(part).alias(label))
+    for name, part in parts.items():
+        shares.append(rest.bitwiseAND(part).alias(name))
         rest = masks.without(rest, part)
-    mask = F.col("mask")
     return (
         blocks.select(*masks.BLOCK_KEY, *shares, rest.alias(otherwise))
-        .unpivot(masks.BLOCK_KEY, None, "label", "mask")
-        .where(mask != 0)
-        .groupBy("ticker", "label")
-        .agg(
-            F.sum(masks.size(mask)).alias("size"),
-            F.min(masks.first_session(mask)).alias("first_no"),
-            F.max(masks.last_session(mask)).alias("last_no"),
-        )
+        .unpivot(masks.BLOCK_KEY, None, label, "mask")
+        .where(F.col("mask") != 0)
     )
+
+
+def _extent(mask: Column, count_name: str, to_date: Callable[[Column], Column]) -> list[Column]:
+    """Aggregates for the number of days in a group's masks, and the first and last of them."""
+    return [
+        F.sum(masks.size(mask)).alias(count_name),
+        to_date(F.min(masks.first_session(mask))).alias("first_date"),
+        to_date(F.max(masks.last_session(mask))).alias("last_date"),
+    ]

@@ -14,6 +14,13 @@ from gapwright.sources.scratch import materialize
 BATCH_SIZE = 50
 
 
+def shared_ranges(ranges: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Each distinct range, with the number of tickers that miss it and of batches they fill."""
+    return ranges.groupBy(*RANGE, "missing_count").agg(
+        F.count("*").alias("ticker_count"), F.ceil(F.count("*") / batch_size).alias("batches")
+    )
+
+
 def fetch_batches(ranges: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Group the tickers that miss exactly the same range into requests of ``batch_size``.
 
@@ -54,9 +61,7 @@ def _batches_ahead(ranges: DataFrame, batch_size: int) -> DataFrame:
     sees more rows than there are sessions.
     """
     batches = F.col("batches")
-    per_range = ranges.groupBy(*RANGE, "missing_count").agg(
-        F.ceil(F.count("*") / batch_size).alias("batches")
-    )
+    per_range = shared_ranges(ranges, batch_size)
     longer = F.sum(batches).over(Window.orderBy(F.desc("missing_count"))) - batches
     per_length = (
         per_range.groupBy("missing_count")

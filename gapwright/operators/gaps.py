@@ -56,6 +56,20 @@ def gap_map(spans: DataFrame, prices: DataFrame, calendar: Calendar) -> DataFram
     )
 
 
+def still_missing(gaps: DataFrame, prices: DataFrame, calendar: Calendar) -> DataFrame:
+    """The ``missing`` masks of a gap map, less the sessions that clean ``prices`` fill."""
+    both = masks.overlay(gaps.select(*masks.BLOCK_KEY, "missing"), price_layers(prices, calendar))
+    missing = masks.without(F.col("missing"), F.col("priced"))
+    return both.select(*masks.BLOCK_KEY, missing.alias("missing"))
+
+
+def narrow_to(gaps: DataFrame, spans: DataFrame) -> DataFrame:
+    """The gap map in which only ``spans``, a part of its holes, still count as missing."""
+    blocked = gaps.where(F.col("blocked") != 0).select(*masks.BLOCK_KEY, "blocked")
+    narrowed = masks.overlay(masks.layers(masks.from_spans(spans), "missing"), blocked)
+    return narrowed.where(F.col("missing") != 0)
+
+
 def missing_spans(gaps: DataFrame, min_length: int = 1) -> DataFrame:
     """The runs of at least ``min_length`` missing sessions in a gap map, as spans."""
     return masks.to_spans(gaps, F.col("missing")).where(span_length() >= min_length)
@@ -65,12 +79,7 @@ def missing_ranges(
     gaps: DataFrame, calendar: Calendar, min_length: int = MIN_GAP_LENGTH
 ) -> DataFrame:
     """Each run's ticker, first and last date, and length. Closed days do not break a run."""
-    return as_ranges(missing_spans(gaps, min_length), calendar)
-
-
-def as_ranges(spans: DataFrame, calendar: Calendar) -> DataFrame:
-    """Spans of missing sessions in terms of dates."""
-    return spans.select(
+    return missing_spans(gaps, min_length).select(
         "ticker",
         calendar.date_of(F.col("first_no")).alias("first_missing_date"),
         calendar.date_of(F.col("last_no")).alias("last_missing_date"),

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from gapwright.functions import markup
 from gapwright.functions.constants import constant
-from gapwright.functions.text import snake_case
-from gapwright.operators.cleaning import first_per_key
+from gapwright.functions.text import blank_to_null, snake_case, strip_whitespace
+from gapwright.operators.cleaning import first_per_key, with_normal_ticker
 from gapwright.operators.skew import Sequencer, scan_groups
 from gapwright.schemas import MEMBER_TABLE, PAGE_FIELDS
 from gapwright.sources.scratch import materialize
@@ -139,6 +139,36 @@ def parse_records(pages: DataFrame, table_ids: Iterable[str] = tuple(PAGE_FIELDS
     return rows.where(_is_record()).select("table_id", *PAGE, "row_no", *fields)
 
 
+def newest_records(records: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The ``records`` of the version that is the newest of its url and table among ``rivals``."""
+    newest = rivals.groupBy("table_id", "url").agg(F.max(version()).fetch_id.alias("fetch_id"))
+    return records.join(newest, ["table_id", "fetch_id"], "left_semi")
+
+
+def member_list_drift(pages: DataFrame, raw_companies: DataFrame) -> DataFrame:
+    """How the newest member lists on the pages differ from the stored one.
+
+    A ticker has ``appeared``, has ``vanished``, or has ``changed`` in the listed ``fields``.
+    """
+    names = [name for name in PAGE_FIELDS[MEMBER_TABLE] if name != "symbol"]
+
+    def described(members: DataFrame, side: str) -> DataFrame:
+        values = (blank_to_null(strip_whitespace(name)).alias(name) for name in names)
+        by_ticker = with_normal_ticker(members, "symbol").groupBy("ticker")
+        return by_ticker.agg(F.max(F.struct(*values)).alias(side))
+
+    records = materialize(parse_records(pages, [MEMBER_TABLE]))
+    old, new = F.col("old"), F.col("new")
+    change = F.when(old.isNull(), "appeared").when(new.isNull(), "vanished").otherwise("changed")
+    fields = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in names))
+    return (
+        described(raw_companies, "old")
+        .join(described(newest_records(records, records), "new"), "ticker", "full")
+        .where(~old.eqNullSafe(new))
+        .select("ticker", change.alias("change"), F.when(old != new, fields).alias("fields"))
+    )
+
+
 def parse_report(tables: DataFrame) -> DataFrame:
     """Per page and table: headers that are lacking or unknown, and rows read and rejected."""
     expected = constant(PAGE_FIELDS, "map<string, array<string>>")[F.col("table_id")]

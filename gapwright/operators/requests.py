@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.functions.dates import hour_start, parse_iso_date
 from gapwright.functions.text import normal_ticker
+from gapwright.operators.calendar import Calendar
+from gapwright.operators.gaps import session_bars
 from gapwright.operators.skew import salted_join
-from gapwright.operators.spans import merge_spans
+from gapwright.operators.spans import merge_spans, session_spans, span_length
 
 OK, NO_DATA, RATE_LIMITED, ERROR = "ok", "no_data", "rate_limited", "error"
 
+# Ranges meet bars in buckets of this many days.
+_BUCKET_DAYS = 32
+
 
 def typed_requests(raw_requests: DataFrame) -> DataFrame:
     """The log with distinct, normal ``tickers``, dates that are typed or null, and ``days``."""
@@ -43,6 +48,59 @@ def forward_ranges(requested: DataFrame) -> DataFrame:
     return requested.where(F.col("first_date") <= F.col("last_date"))
 
 
+def requested_spans(requested: DataFrame, calendar: Calendar) -> DataFrame:
+    """The ranges that cover a session of the window, as spans."""
+    start, stop = F.col("first_date"), F.date_add("last_date", 1)
+    return session_spans(forward_ranges(requested), calendar, start, stop)
+
+
+def answer_requests(requested: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each requested range beside every one of ``bars``, which have unique keys, that it covers.
+
+    Ranges are cut into buckets of about a month and joined on those, so that a bar meets only the
+    ranges near it. They are first cut to the dates that have bars, or a mistyped year would become
+    thousands of buckets.
+    """
+    known = bars.agg(F.struct(F.min("date").alias("first"), F.max("date").alias("last")))
+    first = F.greatest("first_date", "known.first")
+    last = F.least("last_date", "known.last")
+    bucketed = (
+        forward_ranges(requested)
+        .withColumn("known", known.scalar())
+        .where(F.col("known.first").isNotNull() & (first <= last))
+        .withColumn("bucket", F.explode(F.sequence(_bucket(first), _bucket(last))))
+        .drop("known")
+    )
+    bars = bars.withColumn("bucket", _bucket(F.col("date")))
+    return (
+        salted_join(bucketed, bars, ["ticker", "bucket"], "inner", spread_by="request_id")
+        .where(F.col("date").between(F.col("first_date"), F.col("last_date")))
+        .drop("bucket")
+    )
+
+
+def _bucket(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / _BUCKET_DAYS)
+
+
+def redundant_requests(requested: DataFrame, stored: DataFrame, calendar: Calendar) -> DataFrame:
+    """The requests that asked for sessions whose price was ``stored`` already at the time."""
+    priced = session_bars(stored.where(F.col("open").isNotNull()), calendar)
+    had = (
+        answer_requests(requested, priced)
+        .where(F.col("created_at") < F.col("requested_at"))
+        .groupBy("request_id")
+        .agg(F.count("*").alias("bars_stored"))
+    )
+    return (
+        requested_spans(requested, calendar)
+        .groupBy("request_id")
+        .agg(F.min("requested_at").alias("requested_at"), F.sum(span_length()).alias("bars_asked"))
+        .join(had, "request_id")
+        .withColumn("redundancy", F.col("bars_stored") / F.col("bars_asked"))
+    )
+
+
 def repeated_failures(requested: DataFrame, min_failures: int = 2) -> DataFrame:
     """The ticker ranges that have failed ``min_failures`` times since they last succeeded."""
     key = ["ticker", "first_date", "last_date"]

@@ -1,6 +1,6 @@
 """The audits in DuckDB's SQL, for the default look-back."""
 
-from gapwright.plans.cleaning_sql import CLEAN_CHANGES, CLEAN_COMPANIES, long_date
+from gapwright.plans.cleaning_sql import CLEAN_CHANGES, CLEAN_COMPANIES, long_date, stem
 from gapwright.plans.membership_sql import FIRST_DAY, RUN_DATE, actions_of
 
 _STORED_CHANGES = f"""
@@ -47,16 +47,14 @@ SNAPSHOT_LOG_CONFLICTS = f"""
         FROM last_actions a)
     SELECT * FROM judged WHERE conflict IS NOT NULL"""
 
-TICKER_SPELLING_CONFLICTS = r"""
+TICKER_SPELLING_CONFLICTS = f"""
     WITH mentions AS (
         SELECT 'index_companies' AS source, symbol AS spelling FROM index_companies
         UNION ALL SELECT 'index_changes', unnest([added_ticker, removed_ticker]) FROM index_changes
         UNION ALL SELECT 'stock_prices', ticker FROM stock_prices
         UNION ALL SELECT 'vendor_bars', ticker FROM vendor_bars),
     counted AS (
-        SELECT translate(regexp_replace(spelling, '[\t-\r\x{85}\pZ.-]', '', 'g'),
-                         'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS stem,
-               source, spelling, count(*) AS occurrences
+        SELECT {stem("spelling")} AS stem, source, spelling, count(*) AS occurrences
         FROM mentions GROUP BY source, spelling)
     SELECT * FROM counted WHERE stem <> ''
     QUALIFY count(DISTINCT spelling) OVER (PARTITION BY stem) > 1"""

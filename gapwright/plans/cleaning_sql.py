@@ -1,5 +1,7 @@
 """The cleaning queries in DuckDB's SQL, and the expressions that the other statements share."""
 
+_SPACE = r"\t-\r\x{85}\pZ"
+
 PRICES = "open, high, low, close"
 VALUES = f"{PRICES}, volume"
 FINITE_PRICES = ", ".join(
@@ -8,14 +10,19 @@ FINITE_PRICES = ", ".join(
 
 
 def trimmed(text: str) -> str:
-    space = r"[\t-\r\x{85}\pZ]+"
-    return f"regexp_replace({text}, '^{space}|{space}$', '', 'g')"
+    return f"regexp_replace({text}, '^[{_SPACE}]+|[{_SPACE}]+$', '', 'g')"
 
 
 def normal_ticker(text: str) -> str:
     return f"regexp_replace({trimmed(text)}, '[.]', '')"
 
 
+def stem(text: str) -> str:
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    bare = f"regexp_replace({text}, '[{_SPACE}.-]', '', 'g')"
+    return f"translate({bare}, '{letters}', '{letters.upper()}')"
+
+
 def long_date(text: str) -> str:
     months = "january|february|march|april|may|june|july|august|september|october|november|december"
     return f"""

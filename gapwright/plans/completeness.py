@@ -54,6 +54,13 @@ def session_completeness(
     return completeness.by_session(data.gaps, data.sessions)
 
 
+def price_outages(
+    spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
+) -> DataFrame:
+    """The periods in which most members lack a price at once, as after a failed load."""
+    return completeness.outages(session_completeness(spark, folder, lookback))
+
+
 def sector_month_completeness(
     spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
 ) -> DataFrame:
@@ -78,6 +85,14 @@ def gap_causes(
     return completeness.gap_causes(data.gaps, data.deliveries, data.requested, data.calendar)
 
 
+def gaps_under_other_spellings(
+    spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
+) -> DataFrame:
+    """The holes that stay open only because the vendor spells the ticker differently."""
+    data = MarketData(spark, folder, lookback)
+    return completeness.fillable_by_respelling(data.gaps, data.deliveries, data.calendar)
+
+
 def unexpected_prices(
     spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The completeness reports in DuckDB's SQL, for the default look-back."""
 
-from gapwright.plans.cleaning_sql import CLEAN_COMPANIES, CLEAN_PRICES
+from gapwright.plans.cleaning_sql import CLEAN_COMPANIES, CLEAN_PRICES, stem
 from gapwright.plans.gaps_sql import MISSING_SESSIONS, ranges_of
 from gapwright.plans.membership_sql import (
     FIRST_DAY,
@@ -53,6 +53,17 @@ SESSION_COMPLETENESS = f"""
     FROM (SELECT date, count(ticker) AS members, count(*) FILTER (is_missing) AS missing
           FROM ({TRADING_CALENDAR}) LEFT JOIN ({_EXPECTED}) USING (date) GROUP BY date)"""
 
+PRICE_OUTAGES = f"""
+    WITH compared AS (
+        SELECT *, list_sort(list(completeness) FILTER (completeness IS NOT NULL) OVER (
+                   ORDER BY date ROWS BETWEEN 30 PRECEDING AND 30 FOLLOWING)) AS nearby
+        FROM ({SESSION_COMPLETENESS}) JOIN ({TRADING_CALENDAR}) USING (date))
+    SELECT min(date) AS first_date, max(date) AS last_date, count(*) AS sessions,
+           sum(missing)::BIGINT AS missing, min(completeness) AS lowest_completeness
+    FROM (SELECT *, session_no - row_number() OVER (ORDER BY date) AS run
+          FROM compared WHERE completeness < nearby[len(nearby) // 2 + 1] / 2)
+    GROUP BY run"""
+
 SECTOR_MONTH_COMPLETENESS = f"""
     WITH sectors AS (
         SELECT ticker, min(nullif(sector, '')) AS sector FROM ({CLEAN_COMPANIES}) GROUP BY ticker),
@@ -90,6 +101,14 @@ GAP_CAUSES = f"""
     SELECT ticker, cause, count(*) AS sessions, min(date) AS first_date, max(date) AS last_date
     FROM explained GROUP BY ticker, cause"""
 
+GAPS_UNDER_OTHER_SPELLINGS = f"""
+    WITH bars AS (SELECT ticker, date, {stem("ticker")} AS stem FROM ({LATEST_VENDOR_BARS})),
+    unfillable AS (
+        SELECT ticker, date, {stem("ticker")} AS stem
+        FROM ({MISSING_SESSIONS}) ANTI JOIN bars USING (ticker, date) WHERE NOT has_row)
+    SELECT ticker, stem, count(*) AS sessions, min(date) AS first_date, max(date) AS last_date
+    FROM unfillable SEMI JOIN bars USING (stem, date) GROUP BY ticker, stem"""
+
 UNEXPECTED_PRICES = f"""
     WITH timeline AS ({MEMBERSHIP_TIMELINE}),
     explained AS (

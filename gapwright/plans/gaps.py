@@ -48,6 +48,14 @@ def cold_start_ranges(
     return gaps.whole_history_ranges(data.spans, data.calendar)
 
 
+def tickers_by_range(
+    spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
+) -> DataFrame:
+    """How many tickers share each missing range, and so how many requests it takes."""
+    data = MarketData(spark, folder, lookback)
+    return fetch_plan.shared_ranges(gaps.missing_ranges(data.gaps, data.calendar))
+
+
 def fetch_batches(
     spark: SparkSession,
     folder: str,

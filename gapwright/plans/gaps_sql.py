@@ -51,6 +51,11 @@ BATCHED_RANGES = f"""
     FROM ({MISSING_PRICE_RANGES})
     WINDOW same_range AS (PARTITION BY first_missing_date, last_missing_date ORDER BY ticker)"""
 
+TICKERS_BY_RANGE = f"""
+    SELECT first_missing_date, last_missing_date, missing_count, count(*) AS ticker_count,
+           count(DISTINCT batch_no) AS batches
+    FROM ({BATCHED_RANGES}) GROUP BY ALL"""
+
 FETCH_BATCHES = f"""
     SELECT first_missing_date::VARCHAR AS first_missing_date,
            last_missing_date::VARCHAR AS last_missing_date, batch_no,

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from gapwright.jobs.quarantine import split_valid_bars
 from gapwright.lookback import DEFAULT_LOOKBACK, Lookback
-from gapwright.operators import market, quality
+from gapwright.operators import market, quality, splits
 from gapwright.plans.data import MarketData
+from gapwright.sources.scratch import materialize
 from gapwright.sources.warehouse import Warehouse
 
 
@@ -26,6 +27,17 @@ def price_jump_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.price_jumps(MarketData(spark, folder).prices)
 
 
+def detected_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """The lasting jumps in the closes that look like share splits, with their likely terms."""
+    return splits.detect_splits(MarketData(spark, folder).prices)
+
+
+def split_adjusted_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean bars restated in today's shares, so that a split does not look like a crash."""
+    prices = MarketData(spark, folder).prices
+    return splits.adjust_for_splits(prices, materialize(splits.detect_splits(prices)))
+
+
 def stale_price_runs(
     spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
 ) -> DataFrame:

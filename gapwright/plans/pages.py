@@ -50,6 +50,12 @@ def constituent_history(spark: SparkSession, folder: str) -> DataFrame:
     return pages.constituent_history(MarketData(spark, folder).pages)
 
 
+def member_list_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The tickers on which the newest pages differ from the stored member list."""
+    data = MarketData(spark, folder)
+    return pages.member_list_drift(data.pages, data.raw("index_companies"))
+
+
 def refresh_index_tables(
     spark: SparkSession, folder: str, warehouse: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,14 @@
 """The queries on deliveries, downloads and requests in DuckDB's SQL."""
 
-from gapwright.plans.cleaning_sql import CLEAN_PRICES, FINITE_PRICES, VALUES, normal_ticker, trimmed
+from gapwright.plans.cleaning_sql import (
+    CLEAN_PRICES,
+    FINITE_PRICES,
+    VALUES,
+    first_stored_bars,
+    normal_ticker,
+    trimmed,
+)
+from gapwright.plans.membership_sql import TRADING_CALENDAR
 
 USABLE_DELIVERIES = f"""
     SELECT DISTINCT * FROM (
@@ -97,6 +105,15 @@ FETCH_BARS = f"""
     FROM ({REQUESTED_RANGES}) JOIN ({LATEST_VENDOR_BARS}) USING (ticker)
     WHERE date BETWEEN first_date AND last_date"""
 
+REDUNDANT_REQUESTS = f"""
+    SELECT request_id, requested_at, count(*) AS bars_asked,
+           count(open) FILTER (created_at < requested_at) AS bars_stored,
+           bars_stored / bars_asked AS redundancy
+    FROM ({REQUESTED_RANGES})
+    JOIN ({TRADING_CALENDAR}) ON date BETWEEN first_date AND last_date
+    LEFT JOIN ({first_stored_bars("stock_prices")}) USING (ticker, date)
+    GROUP BY request_id, requested_at HAVING bars_stored > 0"""
+
 REPEATED_FAILED_REQUESTS = f"""
     SELECT ticker, first_date, last_date, count(*) AS failures,
            min(requested_at) AS first_failed_at, max(requested_at) AS last_failed_at,

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,16 +98,25 @@ class Table:
         """
         if not rows.isEmpty():
             others = self._years_of(rows).join(rows.select(keys).distinct(), keys, "left_anti")
-            merged = others.unionByName(aligned(rows, self.schema))
-            self._write(merged, _REWRITE_YEARS if self.yearly_by else _REPLACE)
+            self._rewrite(others.unionByName(aligned(rows, self.schema)))
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite each year, or a flat table, that appends have spread over more folders."""
+        crowded = (folders for folders in self._live().values() if len(folders) > max_folders)
+        if folders := list(chain.from_iterable(crowded)):
+            self._rewrite(self._scan(folders))
 
     def live_folders(self, years: Collection[int] | None = None) -> list[str]:
         """The folders that hold the current rows. All others may be removed to free space."""
+        live = self._live()
+        return [folder for year in live if years is None or year in years for folder in live[year]]
+
+    def _live(self) -> dict[int | None, list[str]]:
         live = defaultdict(list)
         for kind, folders in self._finished_writes():
             for year, folder in folders.items():
                 live[year] = [*live[year], folder] if kind == _APPEND else [folder]
-        return [folder for year in live if years is None or year in years for folder in live[year]]
+        return live
 
     def _finished_writes(self) -> list[tuple[str, dict[int | None, str]]]:
         """Kind and folders of each finished write, from the last replacement on."""
@@ -140,6 +150,9 @@ class Table:
             return empty_rows(self.spark, self.schema)
         return self.spark.read.load(folders, self.file_format, self.schema)
 
+    def _rewrite(self, rows: DataFrame) -> None:
+        self._write(rows, _REWRITE_YEARS if self.yearly_by else _REPLACE)
+
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         numbers = [int(name.partition("-")[0]) for name in self._write_names()]
         folder = f"{self.path}/{max(numbers, default=0) + 1:09d}-{kind}"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gapwright.jobs.refresh import store_records, stored_records
@@ -22,12 +21,7 @@ def refresh_pages(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWrite
 
     def update(batch: DataFrame, scratch: Scratch) -> None:
         records = scratch.keep(pages.parse_records(spread_scan(pages.fetched_pages(batch))))
-        winners = (
-            records.unionByName(stored_records(warehouse))
-            .groupBy("table_id", "url")
-            .agg(F.max(pages.version()).fetch_id.alias("fetch_id"))
-        )
-        newer = records.join(winners, ["table_id", "fetch_id"], "left_semi")
+        newer = pages.newest_records(records, records.unionByName(stored_records(warehouse)))
         store_records(warehouse, scratch.keep(newer))
 
     return for_each_batch(snapshots, warehouse, "page_refresh", update)

@@ -96,6 +96,9 @@ def _bars(dice, density):
         pools = (ODD_PRICES if dice.random() < 0.06 else PLAIN_PRICES for _ in range(4))
         prices = [dice.choice(pool) for pool in pools]
         yield (*key, *prices, dice.choice([100, 100, 0, -1, None, 2**40]))
+    # A 3-for-1 split, a 1-for-2 split, a jump that is no split, and a change of unit.
+    for number, date in enumerate(DAYS[-50:]):
+        yield ("SPLIT", date, *[[60.0, 20.5, 40.0, 100.0, 1.0][number // 10]] * 4, 101)
 
 
 def _stored_bars(dice):

@@ -150,6 +150,23 @@ def test_a_page_that_lost_a_table_keeps_its_rows(spark, inputs, warehouse):
     assert rows_of(stored.select("symbol", "reason")) == [("NEW", None), (None, "Spin-off")]
 
 
+def test_drift_compares_the_newest_lists_with_the_stored_one(spark, inputs):
+    def snapshot(month, rows):
+        markup = f"<table id=constituents><tr><th>Symbol<th>Security<th>CIK{rows}</table>"
+        return (month, "page", 200, dt.datetime(2025, month, 1), markup, moment("2025-10-01"))
+
+    current = "<tr><td>X.B<td>Acme<td><tr><td>NEW<td>Cog<td>3<tr><td>BBB<td>Bolt & Co<td>2"
+    folder = inputs(
+        page_snapshots=[snapshot(1, "<tr><td>OLD<td><td>"), snapshot(2, current), snapshot(3, "")],
+        index_companies=[("XB", " Acme "), ("BBB", "Bolt"), ("OLD",), (" ",)],
+    )
+    assert rows_of(pages.member_list_drift(spark, folder)) == [
+        ("BBB", "changed", "security,cik"),
+        ("NEW", "appeared", None),
+        ("OLD", "vanished", None),
+    ]
+
+
 def test_spanning_headers_name_the_fields(spark, one_page):
     folder = one_page("""
         <table id="changes">

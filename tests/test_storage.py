@@ -84,6 +84,17 @@ def test_upsert_rewrites_only_the_years_it_touches(spark, table):
     assert table.live_folders([OLD.year]) == untouched
 
 
+def test_compaction_merges_only_what_is_crowded(spark, table):
+    table.append(frame(spark, SCHEMA, [("c", NEW, 3)]))
+    before, untouched = table.live_folders(), table.live_folders([OLD.year])
+    table.compact(max_folders=2)
+    assert table.live_folders() == before
+    table.compact()
+    assert len(table.live_folders()) == len(before) - 1
+    assert table.live_folders([OLD.year]) == untouched
+    assert values(table) == [("a", 1), ("b", 2), ("c", 3)]
+
+
 def test_scratch_lives_in_the_shared_folder_until_its_block_ends(spark):
     with Scratch(spark) as scratch:
         file = Path(scratch.keep(spark.range(3)).inputFiles()[0].removeprefix("file:"))
