@@ -16,7 +16,7 @@ from gapwright.operators.calendar import Calendar
 from gapwright.operators.cleaning import company_attribute
 from gapwright.operators.gaps import missing_spans, session_bars
 from gapwright.operators.requests import NO_DATA, requested_spans
-from gapwright.operators.spans import span_length
+from gapwright.operators.spans import day_spans, span_length
 
 UNKNOWN_SECTOR = "Unknown"
 LOOKBACK_MONTHS = (1, 3, 12, 36, 60)
@@ -199,35 +199,26 @@ def fillable_by_respelling(gaps: DataFrame, deliveries: DataFrame, calendar: Cal
     )
 
 
-def unexpected_prices(
-    bars: DataFrame, spans: DataFrame, sessions: DataFrame, calendar: Calendar
-) -> DataFrame:
+def unexpected_prices(bars: DataFrame, spans: DataFrame, calendar: Calendar) -> DataFrame:
     """Per ticker and reason, the days that have a bar although membership calls for none.
 
     Bars may lie on any day, so the masks here count calendar days and not sessions. They also drop
     repeated keys, so ``bars`` need not be deduplicated.
     """
-    day_no = F.unix_date("date")
-    in_days = {end: F.unix_date(calendar.date_of(F.col(end))) for end in ("first_no", "last_no")}
-    open_days = masks.from_sessions(sessions, day_no).groupBy("block").agg(F.bit_or("mask"))
-    ever_member = F.max("member").over(Window.partitionBy("ticker")) != 0
-    days = (
-        masks.overlay(
-            masks.layers(masks.from_sessions(bars, day_no), "stored"),
-            masks.layers(masks.from_spans(spans.withColumns(in_days)), "member"),
-        )
-        .withColumn("ever_member", ever_member)
-        .join(F.broadcast(open_days.toDF("block", "open")), "block", "left")
-        .fillna(0, "open")
-    )
-    stored, lookback = F.col("stored"), calendar.lookback
-    first_day, last_day = (F.unix_date(F.lit(d)) for d in (lookback.first_day, lookback.last_day))
+    stored, member, open_days = F.col("stored"), F.col("member"), F.col("open_days")
+    ever_member = F.max(member).over(Window.partitionBy("ticker")) != 0
+    days = masks.overlay(
+        masks.layers(masks.from_days(bars), "stored"),
+        masks.layers(masks.from_spans(day_spans(spans, calendar)), "member"),
+    ).withColumns({"ever_member": ever_member, "open_days": masks.open_days(calendar)})
+    window = (calendar.lookback.first_day, calendar.lookback.last_day)
+    in_window = masks.mask_between(*(F.unix_date(F.lit(day)) for day in window))
     reasons = {
-        "outside_window": masks.without(stored, masks.mask_between(first_day, last_day)),
-        "closed_day": masks.without(stored, F.col("open")),
+        "outside_window": F.bitwise_not(in_window),
+        "closed_day": F.bitwise_not(open_days),
         "never_member": F.when(F.col("ever_member"), 0).otherwise(stored),
     }
-    unexpected = masks.without(stored, F.col("member").bitwiseAND(F.col("open")))
+    unexpected = masks.without(stored, member.bitwiseAND(open_days))
     return (
         _attribute(days, unexpected, "reason", reasons, otherwise="not_member_then")
         .groupBy("ticker", "reason")

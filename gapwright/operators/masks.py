@@ -8,16 +8,21 @@ day-level rows. The aggregate combines before the shuffle, which absorbs repeats
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapwright.functions.constants import constant
+from gapwright.operators.calendar import Calendar
 from gapwright.operators.spans import merge_spans
 
 # Fewer than 63, so that arithmetic on a mask cannot overflow a bigint.
 BLOCK_SIZE = 60
 BLOCK_KEY = ["ticker", "block"]
+_EPOCH = dt.date(1970, 1, 1)
 
 
 def block_of(session_no: Column) -> Column:
@@ -98,15 +103,29 @@ def to_sessions(blocks: DataFrame, mask: Column) -> DataFrame:
     )
 
 
-def to_spans(blocks: DataFrame, mask: Column) -> DataFrame:
-    """Each ticker's maximal runs of consecutive sessions in ``mask``."""
+def to_spans(blocks: DataFrame, mask: Column, *totals: Column) -> DataFrame:
+    """Each ticker's maximal runs of sessions in ``mask``, with ``totals`` over their pieces."""
     first_no = F.col("session_no")
     from_start = F.call_function("shiftright", mask, first_no - _block_start())
     trailing_ones = F.bit_count(without(from_start, from_start + 1))
-    runs_in_blocks = to_sessions(blocks, without(mask, F.shiftleft(mask, 1))).select(
-        "ticker", first_no.alias("first_no"), (first_no + trailing_ones - 1).alias("last_no")
-    )
-    return merge_spans(runs_in_blocks)
+    starts = to_sessions(blocks, without(mask, F.shiftleft(mask, 1)))
+    pieces = starts.withColumns({"first_no": first_no, "last_no": first_no + trailing_ones - 1})
+    return merge_spans(pieces, *totals)
+
+
+def from_days(rows: DataFrame) -> DataFrame:
+    """``from_sessions`` for masks that count calendar days since 1970, closed ones included."""
+    return from_sessions(rows, F.unix_date("date"))
+
+
+def open_days(calendar: Calendar) -> Column:
+    """Among masks that count calendar days, the days of the row's block that are sessions."""
+    by_block = defaultdict(int)
+    for day in calendar.dates:
+        block, bit = divmod((day - _EPOCH).days, BLOCK_SIZE)
+        by_block[block] |= 1 << bit
+    lookup = constant(by_block, "map<string, bigint>").cast("map<int, bigint>")
+    return F.coalesce(F.try_element_at(lookup, "block"), F.lit(0))
 
 
 def _block_start() -> Column:

@@ -24,6 +24,12 @@ def session_spans(rows: DataFrame, calendar: Calendar, start: Column, stop: Colu
     ).where(F.col("first_no") <= F.col("last_no"))
 
 
+def day_spans(spans: DataFrame, calendar: Calendar) -> DataFrame:
+    """The same spans, numbered in calendar days since 1970 instead of in sessions."""
+    ends = ("first_no", "last_no")
+    return spans.withColumns({end: F.unix_date(calendar.date_of(F.col(end))) for end in ends})
+
+
 def merge_spans(spans: DataFrame, *totals: Column) -> DataFrame:
     """Fuse each ticker's spans that overlap or adjoin, with ``totals`` over the fused rows."""
     in_order = Window.partitionBy("ticker").orderBy("first_no")

@@ -15,9 +15,9 @@ from gapwright.functions.text import normal_ticker, strip_whitespace
 from gapwright.operators import masks
 from gapwright.operators.calendar import Calendar
 from gapwright.operators.cleaning import CHANGE_KEY, dated_changes, first_per_key
-from gapwright.operators.gaps import price_layers, whole_history_ranges
+from gapwright.operators.gaps import whole_history_ranges
 from gapwright.operators.membership import change_events
-from gapwright.operators.spans import expand_spans, session_spans
+from gapwright.operators.spans import day_spans, expand_spans, session_spans, span_length
 from gapwright.schemas import BAR_KEY
 from gapwright.session import task_slots
 from gapwright.sources.scratch import materialize
@@ -59,28 +59,43 @@ def unpaired_missing_ranges(
         ranges = whole_history_ranges(spans, calendar)
         return ranges.withColumn("missing_count", F.lit(None).cast("bigint"))
 
-    priced = masks.overlay(price_layers(first_per_key(keyed, BAR_KEY, "id"), calendar))
-    missing = masks.without(F.col("mask"), F.coalesce("priced", F.lit(0)))
-    holes = materialize(
-        masks.from_spans(_level_stretches(copies=spans).where(F.col("copies") > 0))
-        .join(priced, masks.BLOCK_KEY, "left")
-        .select(*masks.BLOCK_KEY, "copies", missing.alias("missing"))
-        .where(F.col("missing") != 0)
+    holes = materialize(_holes(spans, keyed, calendar))
+    first_no, copies = F.col("first_no"), F.col("copies")
+    least = holes.agg(F.min(F.struct("ticker", masks.first_session(F.col("missing"))))).first()[0]
+    lost_ticker, lost_no = map(F.lit, least or ("", 0))
+    on_lost_ticker = F.col("ticker") == lost_ticker
+    # A sole copy takes its day out of the run; one of several only lowers the count.
+    lost_day = F.when(on_lost_ticker & (copies == 1), masks.mask_between(lost_no, lost_no))
+    missing = masks.without(F.col("missing"), lost_day.otherwise(0))
+    rows = span_length() * copies - (on_lost_ticker & (first_no == lost_no)).cast("bigint")
+    by_ticker = holes.withColumn("missing", missing).repartition(
+        task_slots(holes.sparkSession), "ticker"
     )
-    day = F.col("date")
-    run = F.unix_date(day) - F.row_number().over(Window.partitionBy("ticker").orderBy(day))
     return (
-        _sessions_but_the_first(holes)
-        .withColumn("date", calendar.date_of(F.col("session_no")))
-        .withColumn("run", run)
-        .groupBy("ticker", "run")
-        .agg(
-            F.min(day).alias("first_missing_date"),
-            F.max(day).alias("last_missing_date"),
-            F.sum("copies").alias("missing_count"),
-        )
+        masks.to_spans(by_ticker, F.col("missing"), F.sum(rows).alias("missing_count"))
         .where(F.col("missing_count") >= 2)
-        .drop("run")
+        .select(
+            "ticker",
+            F.date_from_unix_date(first_no).alias("first_missing_date"),
+            F.date_from_unix_date("last_no").alias("last_missing_date"),
+            "missing_count",
+        )
+    )
+
+
+def _holes(spans: DataFrame, bars: DataFrame, calendar: Calendar) -> DataFrame:
+    """The ``missing`` sessions as masks of calendar days, with the ``copies`` of each."""
+    in_window = bars.where(calendar.lookback.contains(F.col("date")))
+    prices = first_per_key(in_window, BAR_KEY, "id").where(F.col("open").isNotNull())
+    priced = masks.overlay(masks.layers(masks.from_days(prices), "priced"))
+    covered = day_spans(_level_stretches(copies=spans).where(F.col("copies") > 0), calendar)
+    expected = F.col("mask").bitwiseAND(masks.open_days(calendar))
+    return (
+        masks.from_spans(covered)
+        .join(priced, masks.BLOCK_KEY, "left")
+        .withColumn("missing", masks.without(expected, F.coalesce("priced", F.lit(0))))
+        .where(F.col("missing") != 0)
+        .select(*masks.BLOCK_KEY, "copies", "missing")
     )
 
 
@@ -125,16 +140,3 @@ def _level_stretches(**span_sets: DataFrame) -> DataFrame:
         )
         .where(F.col("last_no").isNotNull())
     )
-
-
-def _sessions_but_the_first(holes: DataFrame) -> DataFrame:
-    """The missing sessions with their ``copies``, less one copy of the least of them all."""
-    first_no = masks.first_session(F.col("missing")).alias("session_no")
-    least = holes.agg(F.min(F.struct("ticker", first_no))).scalar()
-    is_least = F.struct("ticker", "session_no") == least
-    by_ticker = holes.repartition(task_slots(holes.sparkSession), "ticker")
-    return (
-        masks.to_sessions(by_ticker, F.col("missing"))
-        .withColumn("copies", F.col("copies") - is_least.cast("bigint"))
-        .where(F.col("copies") > 0)
-    )

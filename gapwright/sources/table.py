@@ -67,7 +67,7 @@ class Table:
 
     def matching(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         """The stored rows that share a key with ``rows``."""
-        return self._years_of(rows).join(rows.select(keys).distinct(), keys, "left_semi")
+        return self._years_of(rows).join(rows.select(keys), keys, "left_semi")
 
     def load(self, rows: DataFrame, mode: str) -> DataFrame:
         """``append`` or ``replace``, by name. Guessing at any other mode could lose rows."""
@@ -97,7 +97,7 @@ class Table:
         keys must include the date.
         """
         if not rows.isEmpty():
-            others = self._years_of(rows).join(rows.select(keys).distinct(), keys, "left_anti")
+            others = self._years_of(rows).join(rows.select(keys), keys, "left_anti")
             self._rewrite(others.unionByName(aligned(rows, self.schema)))
 
     def compact(self, max_folders: int = 1) -> None:
