@@ -65,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--warehouse", required=True)
     sync.add_argument("--url", required=True, help="JDBC url")
     sync.add_argument("--properties", type=Path, help="JSON file with user, password and the like")
+    sync.add_argument("--output", required=True, help="new folder for a copy of the database")
     sync.set_defaults(command=_sync)
     return parser
 
@@ -104,4 +105,4 @@ def _sync(options: argparse.Namespace) -> None:
     properties = json.loads(options.properties.read_text()) if options.properties else {}
     warehouse = Warehouse(spark, options.warehouse)
     tables = (table.read() for table in (warehouse.members, warehouse.changes, warehouse.prices))
-    synchronize(Database(spark, options.url, properties), warehouse, *tables).show()
+    synchronize(Database(spark, options.url, properties), *tables, options.output).show()

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from gapwright.functions.constants import constant
 from gapwright.functions.text import blank_to_null, strip_whitespace
 
+# Building blocks: the end of a tag name, the rest of a tag (a quoted value may hold ">"), one
+# attribute, and text up to the next tag (a "<" that opens no tag is text).
 _NAME_END = r"(?=[\s/>])"
 _TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
 _ATTRIBUTE = r"""\s*+[^\s>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
@@ -24,6 +26,7 @@ _DATA_CELL = f"(?i)<td{_NAME_END}{_TAG_REST}({_TEXT})"
 _UNRENDERED = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
 _INNER_TABLE = rf"table{_NAME_END}.*?(?:</table\s*>|\z)"
 _GRID_TAGS = "td|th|tr|thead|tbody|tfoot|caption"
+# Whatever is markup inside a table but not part of its grid: links, footnote tags, inner tables.
 _DECORATION = rf"(?is)<(?:{_INNER_TABLE}|/?+(?!(?:{_GRID_TAGS}){_NAME_END})[a-z!?]{_TAG_REST})"
 
 # What follows the ampersand of an entity, and the text it stands for. Browsers read the numbers
@@ -32,6 +35,9 @@ _ENTITIES = {
     **dict(sorted(html.entities.html5.items(), key=lambda entity: entity[1])),
     **{f"#{code}": bytes([code]).decode("cp1252", "replace") for code in range(128, 160)},
 }
+
+# The HTML standard reads a greater colspan as this one.
+_MAX_COLSPAN = 1000
 _PLACED_CELLS = "array<struct<left bigint, width bigint, top bigint, bottom bigint, text string>>"
 
 
@@ -112,7 +118,7 @@ def _header_cells(row: Column, top: Column) -> Column:
     def describe(cell: Column) -> Column:
         text = F.regexp_replace(cell, f"^<{_TAG_REST}", "")
         return F.struct(
-            _span(cell, "colspan").alias("width"),
+            F.least(_span(cell, "colspan"), F.lit(_MAX_COLSPAN)).alias("width"),
             top.cast("bigint").alias("top"),
             (top + _span(cell, "rowspan")).alias("bottom"),
             strip_whitespace(decode_entities(text)).alias("text"),

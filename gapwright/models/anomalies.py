@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapwright.schemas import BAR_KEY
+from gapwright.schemas import BAR_FIELDS, BAR_KEY
 from gapwright.sources.scratch import materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 # A ticker's spread is blended with that of the typical ticker, which weighs as this many bars.
 _PRIOR_BARS = 20
+# Each value that a bar lacks counts as this many standard deviations.
+_ABSENT_DEVIATIONS = 6
 # Keeps logarithms and quotients finite where a measure does not vary at all.
 _FLOOR = 1e-4
 
@@ -20,38 +22,37 @@ def score_bars(prices: DataFrame) -> DataFrame:
     """Every clean bar with a ``score``, the measure that stands out most, and its rank.
 
     The score is the length of the vector of the bar's measures, each in robust standard deviations
-    from its ticker's median. Medians and quartiles are not moved by the outliers being sought. A
-    bar without any values has a null score.
+    from its ticker's median. Medians and quartiles are not moved by the outliers being sought.
     """
     measures = _measures()
+    absent = sum(F.isnull(name).cast("double") for name in BAR_FIELDS).alias("absent")
     measured = materialize(
-        prices.select(*BAR_KEY, "close", *(value.alias(name) for name, value in measures.items()))
-    )
-    deviations = F.array(
-        *(
-            F.struct(
-                (F.abs(F.col(name) - F.col(f"{name}_median")) / F.col(f"{name}_spread")).alias("z"),
-                F.lit(name).alias("measure"),
-            )
-            for name in measures
+        prices.select(
+            *BAR_KEY, "close", absent, *(value.alias(name) for name, value in measures.items())
         )
     )
-    squares = sum(F.coalesce(F.col("deviations")[i].z ** 2, F.lit(0)) for i in range(len(measures)))
-    largest = F.array_max("deviations")
+    deviations = {name: _deviation(name) for name in measures}
+    deviations["absent_values"] = F.col("absent") * _ABSENT_DEVIATIONS
+    named = (F.struct(F.col(name).alias("z"), F.lit(name).alias("measure")) for name in deviations)
     worst_first = Window.partitionBy("ticker").orderBy(F.desc("score"), "date")
     return (
         measured.join(_norms(measured, list(measures)), "ticker")
-        .withColumn("deviations", deviations)
+        .withColumns(deviations)
         .select(
             *BAR_KEY,
             "close",
-            F.when(largest.z.isNotNull(), F.sqrt(squares)).alias("score"),
-            F.when(largest.z.isNotNull(), largest.measure).alias("main_measure"),
+            F.sqrt(sum(F.col(name) * F.col(name) for name in deviations)).alias("score"),
+            F.greatest(*named).measure.alias("main_measure"),
         )
         .withColumn("rank_in_ticker", F.row_number().over(worst_first))
     )
 
 
+def _deviation(name: str) -> Column:
+    distance = F.abs(F.col(name) - F.col(f"{name}_median"))
+    return F.coalesce(distance / F.col(f"{name}_spread"), F.lit(0.0))
+
+
 def _measures() -> dict[str, Column]:
     in_order = Window.partitionBy("ticker").orderBy("date")
     open_, close = F.col("open"), F.col("close")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gapwright.functions.constants import constant
 from gapwright.functions.dates import parse_long_date
+from gapwright.functions.text import blank_to_null, normal_ticker
 from gapwright.sources.scratch import materialize
 
 # Words that mark each kind of reason.
@@ -32,6 +33,7 @@ CUES = {
 }
 UNSTATED, OTHER = "unstated", "other"
 
+_TICKERS = ["added_ticker", "removed_ticker"]
 _VOCABULARY_SIZE = 5_000
 # The model decides only if it is this sure, and knows this share of the reason's words.
 _MIN_CONFIDENCE = 0.6
@@ -39,7 +41,10 @@ _MIN_KNOWN_WORDS = 0.5
 
 
 def reason_kinds(raw_changes: DataFrame, cues: Mapping[str, str] = CUES) -> DataFrame:
-    """Every log row's ``kind``, whether a ``cue`` or the ``model`` gave it, and how surely."""
+    """Every log row's ``kind``, whether a ``cue`` or the ``model`` gave it, and how surely.
+
+    Date and tickers come cleaned, ready to be joined to turnover and gap reports.
+    """
     words, label = F.col("words"), F.col("label")
     cued = (
         F.when(F.arrays_overlap(words, F.split(F.lit(cue_words), " ")), number)
@@ -49,6 +54,7 @@ def reason_kinds(raw_changes: DataFrame, cues: Mapping[str, str] = CUES) -> Data
         raw_changes.select(
             "id",
             parse_long_date("effective_date").alias("effective_date"),
+            *(blank_to_null(normal_ticker(F.col(name))).alias(name) for name in _TICKERS),
             _words(F.coalesce("reason", F.lit(""))).alias("words"),
         )
         .withColumn("label", F.array_compact(F.array(*cued)))
@@ -59,6 +65,7 @@ def reason_kinds(raw_changes: DataFrame, cues: Mapping[str, str] = CUES) -> Data
     return _with_guess(reasons).select(
         "id",
         "effective_date",
+        *_TICKERS,
         F.coalesce(F.get(F.lit(list(cues)), number), fallback).alias("kind"),
         F.when(label.isNotNull(), "cue").when(number.isNotNull(), "model").alias("basis"),
         F.when(number == F.col("guess"), F.col("confidence")).alias("confidence"),

@@ -49,10 +49,8 @@ def stack_panels(panels: DataFrame) -> DataFrame:
 
 def _blank_earlier_repeats(dates: Column) -> Column:
     def if_last(day: Column, position: Column) -> Column:
-        return F.when(~F.array_contains(F.array_compact(later(position)), day), day)
-
-    def later(position: Column) -> Column:
-        return F.slice(dates, position + 2, F.size(dates))
+        later = F.slice(dates, position + 2, F.size(dates))
+        return F.when(F.array_position(later, day) == 0, day)
 
     has_repeats = F.size(F.array_distinct(dates)) < F.size(dates)
     return F.when(has_repeats, F.transform(dates, if_last)).otherwise(dates)

@@ -84,11 +84,12 @@ def backfill_resume(
 ) -> DataFrame:
     """Work through the fetch plan in runs that each resume from the ledger; return the ledger."""
     data = MarketData(spark, folder, lookback)
-    job = PlannedBackfill(data.seeded_warehouse(warehouse), data.calendar)
-    job.make_plan(data.spans)
-    batches_left = True
-    while batches_left:
-        batches_left = job.run(data.deliveries, share_per_run) > 0
+    target = data.seeded_warehouse(warehouse)
+    while True:
+        job = PlannedBackfill(target, data.calendar)
+        job.make_plan(data.spans)
+        if job.run(data.deliveries, share_per_run) == 0:
+            break
     return job.ledger.read().drop("priority").withColumns({name: iso_date(name) for name in RANGE})
 
 

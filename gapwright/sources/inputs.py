@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gapwright.schemas import INPUT_TABLES
-from gapwright.sources.folders import entries
+from gapwright.sources.folders import exists
 
 
 def has_input(spark: SparkSession, folder: str, name: str) -> bool:
-    return f"{name}.parquet" in entries(spark, folder)
+    return exists(spark, f"{folder}/{name}.parquet")
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,6 +17,12 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def write_input(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store ``rows`` as an input table that does not exist yet, and return it."""
+    rows.write.parquet(f"{folder}/{name}.parquet")
+    return read_input(rows.sparkSession, folder, name)
+
+
 def read_arrivals(
     spark: SparkSession, landing: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

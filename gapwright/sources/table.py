@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gapwright.sources.folders import entries
+from gapwright.sources.folders import entries, exists
 
 _APPEND, _REPLACE, _REWRITE_YEARS = "append", "replace", "rewrite"
 
@@ -107,10 +107,23 @@ class Table:
             self._rewrite(self._scan(folders))
 
     def live_folders(self, years: Collection[int] | None = None) -> list[str]:
-        """The folders that hold the current rows. All others may be removed to free space."""
+        """The folders that hold the current rows, or those of some ``years``."""
         live = self._live()
         return [folder for year in live if years is None or year in years for folder in live[year]]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders whose rows were replaced or never took effect, for a retention job.
+
+        The newest write is never among them, because it may still be running.
+        """
+        live = set(self.live_folders())
+        return [
+            folder
+            for name in self._write_names()[:-1]
+            for folder in self._by_year(f"{self.path}/{name}").values()
+            if folder not in live
+        ]
+
     def _live(self) -> dict[int | None, list[str]]:
         live = defaultdict(list)
         for kind, folders in self._finished_writes():
@@ -123,9 +136,8 @@ class Table:
         writes = []
         for name in reversed(self._write_names()):
             folder, kind = f"{self.path}/{name}", name.partition("-")[2]
-            content = entries(self.spark, folder)
-            if "_SUCCESS" in content:
-                writes.append((kind, self._by_year(folder, content)))
+            if exists(self.spark, f"{folder}/_SUCCESS"):
+                writes.append((kind, self._by_year(folder)))
                 if kind == _REPLACE:
                     break
         return writes[::-1]
@@ -133,10 +145,10 @@ class Table:
     def _write_names(self) -> list[str]:
         return [name for name in entries(self.spark, self.path) if name.partition("-")[0].isdigit()]
 
-    def _by_year(self, folder: str, content: list[str]) -> dict[int | None, str]:
+    def _by_year(self, folder: str) -> dict[int | None, str]:
         if not self.yearly_by:
             return {None: folder}
-        names = (name for name in content if name.startswith("year="))
+        names = (name for name in entries(self.spark, folder) if name.startswith("year="))
         return {int(name.removeprefix("year=")): f"{folder}/{name}" for name in names}
 
     def _years_of(self, rows: DataFrame) -> DataFrame:
@@ -166,4 +178,4 @@ class Table:
             rows = rows.sortWithinPartitions(*partitions, *self.clustered_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, self.file_format, partitionBy=partitions or None)
-        return self._scan(list(self._by_year(folder, entries(self.spark, folder)).values()))
+        return self._scan(list(self._by_year(folder).values()))

@@ -146,7 +146,7 @@ def test_planted_faults_rank_first_and_calm_tickers_are_held_to_their_own_norm(s
 def test_every_awkward_bar_gets_a_finite_score(spark, awkward):
     scored = estimates.bar_anomaly_scores(spark, awkward).toArrow()
     assert scored.num_rows == run_sql(awkward, CLEAN_PRICES).num_rows
-    assert all(math.isfinite(score) for score in scored["score"].drop_null().to_pylist())
+    assert all(math.isfinite(score) for score in scored["score"].to_pylist())
 
 
 def test_reasons_without_a_cue_are_placed_by_their_other_words(spark, inputs):

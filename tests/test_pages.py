@@ -185,6 +185,11 @@ def test_spanning_headers_name_the_fields(spark, one_page):
     }
 
 
+def test_an_absurd_colspan_is_read_as_browsers_do(spark, one_page):
+    folder = one_page("<table id=changes><tr><th colspan=2000000000>Wide")
+    assert pages.html_table_headers(spark, folder).count() == 1000
+
+
 def test_styles_and_inner_tables_do_not_disturb_the_rows(spark, one_page):
     inner = "<style>td{}</style><table><tr><td>note</td></tr></table>"
     folder = one_page(f"<table id=changes><tr><td>a{inner}<td>b<tr><td>c")

@@ -1,3 +1,5 @@
+import shutil
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -95,6 +97,18 @@ def test_compaction_merges_only_what_is_crowded(spark, table):
     assert values(table) == [("a", 1), ("b", 2), ("c", 3)]
 
 
+def test_a_table_does_without_its_superseded_folders(spark, table, tmp_path):
+    assert table.superseded_folders() == []
+    table.upsert(frame(spark, SCHEMA, [("b", NEW, 8)]), ["key", "date"])
+    (superseded,) = map(Path, table.superseded_folders())
+
+    def left_out(folder, _):
+        return [superseded.name] if Path(folder) == superseded.parent else []
+
+    copy = shutil.copytree(table.path, tmp_path / "copy", ignore=left_out)
+    assert values(replace(table, path=str(copy))) == [("a", 1), ("b", 8)]
+
+
 def test_scratch_lives_in_the_shared_folder_until_its_block_ends(spark):
     with Scratch(spark) as scratch:
         file = Path(scratch.keep(spark.range(3)).inputFiles()[0].removeprefix("file:"))
