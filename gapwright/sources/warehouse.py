@@ -43,10 +43,11 @@ class Warehouse:
         table = self.table(name, rows.schema)
         table.replace(rows)
         (folder,) = table.live_folders()
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", args=[name, folder])
-        else:
-            self.spark.catalog.createTable(name, folder, "parquet", rows.schema.toNullable())
+        for statement in (
+            "CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) USING parquet LOCATION :folder",
+            "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder",
+        ):
+            self.spark.sql(statement, args={"name": name, "folder": folder})
         return self.spark.table(name)
 
     @cached_property

@@ -6,6 +6,7 @@ import pytest
 from gapwright.session import build_session
 from gapwright.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
+from tests.stops import Stopper
 from tests.support import write_inputs
 
 
@@ -63,3 +64,8 @@ def inputs(spark, tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def stopper(monkeypatch):
+    return Stopper(monkeypatch)

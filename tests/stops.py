@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 
-import pytest
 from pyspark.errors import StreamingQueryException
 
 from gapwright.sources.table import Table
@@ -12,22 +11,32 @@ class Stopped(Exception):
     """Stands for a crash."""
 
 
-def is_stopped(job: Callable[[], object], after_writes: int) -> bool:
-    """Run ``job``, stopping it right after that many table writes. False if it ends earlier."""
-    write, done = Table._write, []
+class Stopper:
+    """Counts the writes of each warehouse, so that several jobs can be stopped side by side."""
 
-    def write_then_stop(*arguments):
-        done.append(write(*arguments))
-        if len(done) == after_writes:
-            raise Stopped
-        return done[-1]
+    def __init__(self, monkeypatch):
+        self._writes_left = {}
+        write = Table._write
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "_write", write_then_stop)
+        def write_then_stop(table, *arguments):
+            written = write(table, *arguments)
+            for folder in list(self._writes_left):
+                if table.path.startswith(f"{folder}/"):
+                    self._writes_left[folder] -= 1
+                    if self._writes_left[folder] == 0:
+                        raise Stopped
+            return written
+
+        monkeypatch.setattr(Table, "_write", write_then_stop)
+
+    def stops(self, job: Callable[[], object], warehouse, after_writes: int) -> bool:
+        """Run ``job`` and stop it right after that many writes. False if it ends earlier."""
+        self._writes_left[warehouse.folder] = after_writes
         try:
             job()
         except (Stopped, StreamingQueryException):
-            if len(done) != after_writes:
+            if self._writes_left[warehouse.folder] != 0:
                 raise
             return True
-    return False
+        self._writes_left[warehouse.folder] = 0
+        return False

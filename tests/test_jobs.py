@@ -1,7 +1,7 @@
 """What the batch jobs promise beyond their result: repeat runs, restarts and side tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from gapwright.plans.data import MarketData
 from gapwright.plans.pages_sql import CHANGED_PAGES
 from gapwright.sources.warehouse import Warehouse
 from tests.page_model import read_tables
-from tests.stops import is_stopped
 from tests.support import assert_same_rows, bar, day, input_rows, rows_of, run_sql, sql_of
 
 LOADS = [
@@ -52,18 +51,20 @@ def test_a_second_run_changes_nothing(spark, awkward, warehouse, load):
     assert warehouse.prices.read().where("origin = 'fetched' AND created_at IS NULL").isEmpty()
 
 
-@pytest.mark.parametrize("job", [loads.daily_etl_run, loads.backfill_resume])
-def test_a_job_stopped_after_any_write_ends_like_an_unbroken_one(spark, awkward, tmp_path, job):
-    unbroken = Warehouse(spark, str(tmp_path / "unbroken"))
-    result = rows_of(job(spark, awkward, warehouse=unbroken.folder))
-    for writes in count(1):
-        broken = Warehouse(spark, str(tmp_path / f"after-{writes}"))
-        run = partial(job, spark, awkward, warehouse=broken.folder)
-        if not is_stopped(run, writes):
-            break
-        assert rows_of(run()) == result
-        assert contents(broken) == contents(unbroken)
-    assert writes > 5
+@pytest.mark.parametrize("job, writes", [(loads.daily_etl_run, 8), (loads.backfill_resume, 6)])
+def test_a_job_stopped_after_any_write_ends_like_an_unbroken_one(
+    spark, awkward, stopper, tmp_path, job, writes
+):
+    def outcome(stop_after):
+        warehouse = Warehouse(spark, str(tmp_path / f"stop-after-{stop_after}"))
+        run = partial(job, spark, awkward, warehouse=warehouse.folder)
+        if stop_after:
+            assert stopper.stops(run, warehouse, stop_after) == (stop_after <= writes)
+        return rows_of(run()), contents(warehouse)
+
+    with ThreadPoolExecutor(5) as pool:
+        unbroken, *restarted = pool.map(outcome, [None, *range(1, writes + 2)])
+    assert restarted == [unbroken] * (writes + 1)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])

@@ -1,5 +1,7 @@
 """Every ready-made query on realistic, awkward and empty tables: against its SQL if it has any."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -7,24 +9,40 @@ from gapwright.plans.catalog import all_queries
 from tests.support import assert_same_rows, run_sql, sql_of
 
 QUERIES = all_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
-WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def tables(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """Runs the selected queries side by side, since one small query leaves most cores idle."""
+    folder = request.getfixturevalue(tables)
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = (item.callspec.params for item in selected)
+    names = [case["name"] for case in cases if case["tables"] == tables]
+
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 def columns(table: pa.Table):
     return [(field.name, field.type) for field in table.schema]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    folder, query = request.getfixturevalue(tables), QUERIES[name]
-    actual, expected = query(spark, folder).toArrow(), run_sql(folder, sql_of(query))
-    assert columns(actual) == columns(expected)
-    assert_same_rows(actual, expected)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query(request, results, tables, name):
+    actual = results[name].result()
+    if sql := sql_of(QUERIES[name]):
+        expected = run_sql(request.getfixturevalue(tables), sql)
+        assert columns(actual) == columns(expected)
+        assert_same_rows(actual, expected)
+    elif tables == "empty":
+        assert actual.num_rows == 0
     assert actual.num_rows or tables == "empty"
-
-
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_empty_tables_give_no_rows(spark, empty, name):
-    assert QUERIES[name](spark, empty).collect() == []

@@ -12,12 +12,11 @@ from gapwright.plans.data import MarketData
 from gapwright.sources.inputs import read_arrivals, read_input
 from gapwright.streaming import audit, gap_monitor, pages, prices, requests
 from gapwright.streaming.runner import catch_up
-from tests.stops import is_stopped
 from tests.support import assert_same_rows, in_order, moment, run_sql
 
 
 @pytest.fixture
-def feed(spark, awkward, warehouse, tmp_path):
+def feed(spark, awkward, warehouse, stopper, tmp_path):
     """Lands a table in parts. For each the job crashes once, so that its batch is replayed."""
 
     def feed(name, job, crash_after, parts=None):
@@ -29,7 +28,7 @@ def feed(spark, awkward, warehouse, tmp_path):
 
         for part, writes in zip(parts or shuffled, crash_after, strict=True):
             rows.where(part).write.parquet(landing, mode="append")
-            assert is_stopped(run, writes)
+            assert stopper.stops(run, warehouse, writes)
             run()
 
     return feed
