@@ -10,12 +10,16 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from gapwright.jobs.database_sync import synchronize
 from gapwright.lookback import Lookback
 from gapwright.plans.catalog import all_queries
+from gapwright.schemas import INPUT_TABLES
 from gapwright.session import build_session
 from gapwright.sources.database import Database
-from gapwright.sources.inputs import read_arrivals
+from gapwright.sources.inputs import has_input, read_arrivals, read_input
+from gapwright.sources.sql_files import run_sql_file
 from gapwright.sources.warehouse import Warehouse
 from gapwright.streaming import audit, pages, prices, requests
 from gapwright.streaming.runner import catch_up
@@ -43,17 +47,23 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="show the queries and jobs").set_defaults(command=_list)
 
-    run = commands.add_parser("run", help="run a query or job")
+    query = argparse.ArgumentParser(add_help=False)
+    query.add_argument("--inputs", required=True, help="folder of the input tables")
+    query.add_argument("--output", help="new folder for the result; default: show its first rows")
+
+    run = commands.add_parser("run", parents=[query], help="run a query or job")
     run.add_argument("name", choices=all_queries(), metavar="NAME")
-    run.add_argument("--inputs", required=True, help="folder of the input tables")
     run.add_argument("--warehouse", help="folder of the tables that jobs keep; default: a new one")
     run.add_argument(
         "--run-date", type=dt.date.fromisoformat, default=dt.date.today(), help="default: today"
     )
     run.add_argument("--months", type=int, default=Lookback.months, help="default: %(default)s")
-    run.add_argument("--output", help="new folder for the result; default: show its first rows")
     run.set_defaults(command=_run)
 
+    sql = commands.add_parser("sql", parents=[query], help="run a .sql file on the input tables")
+    sql.add_argument("file", type=Path)
+    sql.set_defaults(command=_sql)
+
     stream = commands.add_parser("stream", help="process the files that arrive in a folder")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
@@ -83,9 +93,19 @@ def _run(options: argparse.Namespace) -> None:
     }
     parameters = inspect.signature(query).parameters
     accepted = {name: value for name, value in offered.items() if name in parameters}
-    result = query(build_session(), options.inputs, **accepted)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(query(build_session(), options.inputs, **accepted), options.output)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    spark, folder = build_session(), options.inputs
+    names = (name for name in INPUT_TABLES if has_input(spark, folder, name))
+    tables = {name: read_input(spark, folder, name) for name in names}
+    _deliver(run_sql_file(spark, options.file, tables), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 

@@ -1,4 +1,4 @@
-"""Operators: functions from DataFrames to DataFrames that change no table.
+"""Operators: functions from DataFrames to DataFrames that write at most to scratch space.
 
 Two bounds recur in their design. Once repeats are aggregated away, a ticker has at most one row
 per day, so a window over one ticker is limited by the calendar and not by the data. And anything

@@ -59,6 +59,7 @@ def by_session(gaps: DataFrame, sessions: DataFrame) -> DataFrame:
             F.count_if(masks.holds("missing", F.col("session_no"))).alias("missing"),
         )
     )
+    # One row per session is left, which bounds the broadcast and the window.
     members_before = F.lag("members").over(Window.orderBy("session_no"))
     return (
         sessions.join(F.broadcast(counts), "session_no", "left")
@@ -76,7 +77,8 @@ def by_session(gaps: DataFrame, sessions: DataFrame) -> DataFrame:
 def outages(session_report: DataFrame) -> DataFrame:
     """The runs of sessions in a ``by_session`` report on which most of the usual prices are absent.
 
-    They point at a failed load or an unlisted holiday rather than at any one ticker.
+    They point at a failed load or an unlisted holiday rather than at any one ticker. The report
+    has one row per session, so its windows need no partitions.
     """
     in_order = Window.orderBy("date")
     nearby = F.collect_list("completeness").over(

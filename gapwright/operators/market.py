@@ -75,6 +75,7 @@ def equal_weight_index(returns: DataFrame, sessions: DataFrame) -> DataFrame:
             F.avg("daily_return").alias("mean_return"),
         )
     )
+    # One row per session is left, which bounds the broadcast and the window.
     growth = F.sum(F.log1p(F.coalesce("mean_return", F.lit(0.0)))).over(Window.orderBy("date"))
     return (
         sessions.select("date")

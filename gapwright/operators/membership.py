@@ -65,15 +65,12 @@ def membership_spells(listed: DataFrame, changes: DataFrame, calendar: Calendar)
         .distinct()
     )
     joins, day = F.col("action") == ADDED, F.col("date")
+    is_first = F.row_number().over(in_action_order()) == 1
     until = F.when(joins, F.lead(day).over(in_action_order())).otherwise(day)
-    return (
-        history.select(
-            "ticker",
-            F.when(joins, day)
-            .when(F.row_number().over(in_action_order()) == 1, calendar.first_session)
-            .alias("valid_from"),
-            F.least(until, F.lit(calendar.lookback.run_date)).alias("valid_to"),
-        )
+    return history.select(
+        "ticker",
+        F.when(joins, day).when(is_first, calendar.first_session).alias("valid_from"),
+        F.least(until, F.lit(calendar.lookback.run_date)).alias("valid_to"),
     ).where(F.col("valid_from") < F.col("valid_to"))
 
 
@@ -140,5 +137,6 @@ def index_turnover(changes: DataFrame) -> DataFrame:
         )
         .withColumn("net_change", F.col("additions") - F.col("removals"))
     )
+    # One row per quarter is left, so the running total needs no partitions.
     so_far = Window.orderBy("year", "quarter")
     return quarters.withColumn("cumulative_change", F.sum("net_change").over(so_far))

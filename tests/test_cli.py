@@ -2,9 +2,10 @@ import pytest
 
 from gapwright import cli
 from gapwright.plans.catalog import all_queries
+from gapwright.plans.data import MarketData
 from gapwright.sources.inputs import read_input
 from gapwright.streaming.requests import rate_table
-from tests.support import day, in_order
+from tests.support import bar, day, in_order
 
 
 @pytest.fixture(autouse=True)
@@ -26,6 +27,21 @@ def test_run_takes_the_window_and_stores_the_result(spark, inputs, tmp_path):
     assert stored == [("AAA", day("2024-01-31"), day("2024-02-29"), 22)]
 
 
+def test_sql_sees_the_input_tables(inputs, tmp_path, capsys):
+    file = tmp_path / "members.sql"
+    file.write_text("SELECT lower(symbol) FROM index_companies")
+    cli.main(["sql", str(file), "--inputs", inputs(index_companies=[("AAA",)])])
+    assert "aaa" in capsys.readouterr().out
+
+
+def test_sync_leaves_a_copy_that_queries_can_read(spark, inputs, warehouse, tmp_path):
+    folder = inputs(stock_prices=[bar(1, "AAA", "2025-01-02")])
+    MarketData(spark, folder).seeded_warehouse(warehouse.folder)
+    url, copy = f"jdbc:derby:memory:{tmp_path.name};create=true", str(tmp_path / "copy")
+    cli.main(["sync", "--warehouse", warehouse.folder, "--url", url, "--output", copy])
+    assert in_order(MarketData(spark, copy).prices.select("ticker")) == [("AAA",)]
+
+
 def test_stream_catches_up_and_stops(spark, awkward, warehouse, tmp_path):
     requests, landing = read_input(spark, awkward, "fetch_requests"), str(tmp_path / "landing")
     requests.write.parquet(landing)
