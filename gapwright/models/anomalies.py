@@ -65,11 +65,15 @@ def _measures() -> dict[str, Column]:
     return {
         "opening_gap": overnight / F.sqrt(steps),
         "day_move": _change(open_, close),
-        "day_range": F.asinh(_change(F.col("low"), F.col("high")) / _FLOOR),
-        "turnover": F.asinh("volume"),
+        "day_range": _signed_log(_change(F.col("low"), F.col("high")) / _FLOOR),
+        "turnover": _signed_log(F.col("volume")),
     }
 
 
+def _signed_log(value: Column) -> Column:
+    return F.signum(value) * F.log1p(F.abs(value.cast("double")))
+
+
 def _change(old: Column, new: Column) -> Column:
     """Close to the log ratio for small changes, but also defined for zero and negative prices."""
     return F.try_divide(new / 2 - old / 2, F.abs(new) / 4 + F.abs(old) / 4)

@@ -2,7 +2,8 @@
 
 Two reports of a takeover may share no word, so clustering alone cannot group them, and nobody has
 labelled the log. A few cue words per kind therefore label the plain cases, and a naive Bayes model
-trained on those places the reasons that have no cue, or cues of several kinds.
+trained on those places the reasons that have no cue, or cues of several kinds. Within each kind,
+the rest included, reasons are then grouped by their commonest word, which shows up new kinds.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from gapwright.functions.constants import constant
 from gapwright.functions.dates import parse_long_date
 from gapwright.functions.text import blank_to_null, normal_ticker
+from gapwright.operators.skew import salted_join
 from gapwright.sources.scratch import materialize
 
 # Words that mark each kind of reason.
@@ -41,7 +43,7 @@ _MIN_KNOWN_WORDS = 0.5
 
 
 def reason_kinds(raw_changes: DataFrame, cues: Mapping[str, str] = CUES) -> DataFrame:
-    """Every log row's ``kind``, whether a ``cue`` or the ``model`` gave it, and how surely.
+    """Every log row's ``kind``, whether a ``cue`` or the ``model`` gave it, and its ``theme``.
 
     Date and tickers come cleaned, ready to be joined to turnover and gap reports.
     """
@@ -62,14 +64,16 @@ def reason_kinds(raw_changes: DataFrame, cues: Mapping[str, str] = CUES) -> Data
     )
     number = F.coalesce(label, "guess")
     fallback = F.when(F.size(words) == 0, UNSTATED).otherwise(OTHER)
-    return _with_guess(reasons).select(
+    kinds = _with_guess(reasons).select(
         "id",
         "effective_date",
         *_TICKERS,
         F.coalesce(F.get(F.lit(list(cues)), number), fallback).alias("kind"),
         F.when(label.isNotNull(), "cue").when(number.isNotNull(), "model").alias("basis"),
         F.when(number == F.col("guess"), F.col("confidence")).alias("confidence"),
+        words,
     )
+    return _with_theme(materialize(kinds))
 
 
 def _words(reason: Column) -> Column:
@@ -103,3 +107,15 @@ def _with_guess(reasons: DataFrame) -> DataFrame:
         .withColumn("confidence", F.array_max(vector_to_array("probability")))
         .withColumn("guess", F.when(is_sure, F.get(F.lit(labels), F.col("prediction").cast("int"))))
     )
+
+
+def _with_theme(kinds: DataFrame) -> DataFrame:
+    """Swap ``words`` for the ``theme``: the one that most reasons of the same kind share."""
+    stop_words = constant(StopWordsRemover.loadDefaultStopWords("english"), "array<string>")
+    uses = kinds.select("id", "kind", F.explode(F.array_except("words", stop_words)).alias("word"))
+    themes = (
+        salted_join(uses, uses.groupBy("kind", "word").count(), ["kind", "word"], "inner", "id")
+        .groupBy("id")
+        .agg(F.max_by("word", F.struct("count", F.length("word"), "word")).alias("theme"))
+    )
+    return kinds.drop("words").join(themes, "id", "left")

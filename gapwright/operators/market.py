@@ -117,7 +117,7 @@ def monthly_bars(prices: DataFrame) -> DataFrame:
             F.max("high").alias("high"),
             F.min("low").alias("low"),
             F.max_by("close", "date").alias("close"),
-            F.try_sum("volume").alias("volume"),
+            F.sum(F.col("volume").cast("decimal(19, 0)")).try_cast("bigint").alias("volume"),
             F.count("*").alias("bars"),
         )
     )

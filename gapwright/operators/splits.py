@@ -18,7 +18,7 @@ TOLERANCE = 0.08
 def detect_splits(prices: DataFrame) -> DataFrame:
     """The lasting jumps that look like ``new_shares`` for ``old_shares``, with the price ratio."""
     ratio, multiple = F.col("ratio"), F.col("multiple")
-    size = F.greatest(ratio, F.try_divide(F.lit(1), ratio))
+    size = F.greatest(ratio, F.col("previous_close") / F.col("close"))
     return (
         price_jumps(prices)
         .withColumn("multiple", F.least(F.round(size), F.lit(MAX_MULTIPLE)).cast("int"))

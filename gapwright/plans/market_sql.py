@@ -44,14 +44,16 @@ PRICE_JUMP_ALERTS = f"""
 DETECTED_SPLITS = f"""
     SELECT ticker, date, if(ratio < 1, multiple, 1) AS new_shares,
            if(ratio > 1, multiple, 1) AS old_shares, ratio
-    FROM (SELECT *, greatest(ratio, 1 / ratio) AS size, least(round(size), 20)::INTEGER AS multiple
+    FROM (SELECT *, greatest(ratio, previous_close / close) AS size,
+                 least(round(size), 20)::INTEGER AS multiple
           FROM ({PRICE_JUMP_ALERTS}))
     WHERE kind = 'shift' AND abs(size / multiple - 1) <= 0.08"""
 
 SPLIT_ADJUSTED_PRICES = f"""
     WITH splits AS ({DETECTED_SPLITS})
     SELECT ticker, date, open * factor AS open, high * factor AS high, low * factor AS low,
-           close * factor AS close, round_even(volume / factor, 0)::BIGINT AS volume, factor
+           close * factor AS close, try_cast(round_even(volume / factor, 0) AS BIGINT) AS volume,
+           factor
     FROM (SELECT *, (SELECT coalesce(product(old_shares / new_shares ORDER BY s.date DESC), 1)
                      FROM splits s WHERE s.ticker = p.ticker AND s.date > p.date) AS factor
           FROM ({CLEAN_PRICES}) p)"""

@@ -99,6 +99,11 @@ def _bars(dice, density):
     # A 3-for-1 split, a 1-for-2 split, a jump that is no split, and a change of unit.
     for number, date in enumerate(DAYS[-50:]):
         yield ("SPLIT", date, *[[60.0, 20.5, 40.0, 100.0, 1.0][number // 10]] * 4, 101)
+    # The limits of the types.
+    for date, price, volume in zip(DAYS[-20:], [1e308, 5e-324, 1.0], [2**63 - 1, 9, -(2**63)]):
+        yield ("QUIET", date, *[price] * 4, volume)
+    for date in (dt.date.min, day("1582-10-10"), dt.date.max):
+        yield ("QUIET", date, *[1.0] * 4, 1)
 
 
 def _stored_bars(dice):

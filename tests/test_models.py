@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import random
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from statistics import fmean, median
 
 import pytest
@@ -174,3 +175,14 @@ def test_changes_that_swap_a_companys_ticker_are_read_as_ticker_changes(spark, l
     kinds = stated.join(swaps, "id").toArrow()["kind"].to_pylist()
     assert fmean(kind == "ticker_change" for kind in kinds) > 0.95
     assert fmean(row.kind == "other" for row in stated.collect()) < 0.02
+
+
+def test_themes_bring_out_kinds_that_have_no_cues(spark, large_sample):
+    raw = MarketData(spark, large_sample).raw("index_changes")
+    hidden = ["spin_off", "insolvency", "ticker_change"]
+    cues = {kind: words for kind, words in reasons.CUES.items() if kind not in hidden}
+    truth = reasons.reason_kinds(raw).where(F.col("kind").isin(hidden)).select("id", "kind")
+    found = reasons.reason_kinds(raw, cues).where("kind = 'other'").select("id", "theme")
+    groups = Counter(in_order(truth.join(found, "id").select("kind", "theme"))).most_common(3)
+    assert len({kind for (kind, _), _ in groups}) == len({theme for (_, theme), _ in groups}) == 3
+    assert sum(size for _, size in groups) > 0.95 * truth.count()
