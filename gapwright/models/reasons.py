@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gapwright.functions.constants import constant
 from gapwright.functions.dates import parse_long_date
 from gapwright.functions.text import blank_to_null, normal_ticker
-from gapwright.operators.skew import salted_join
+from gapwright.operators.skew import never_broadcast, salted_join
 from gapwright.sources.scratch import materialize
 
 # Words that mark each kind of reason.
@@ -113,8 +113,9 @@ def _with_theme(kinds: DataFrame) -> DataFrame:
     """Swap ``words`` for the ``theme``: the one that most reasons of the same kind share."""
     stop_words = constant(StopWordsRemover.loadDefaultStopWords("english"), "array<string>")
     uses = kinds.select("id", "kind", F.explode(F.array_except("words", stop_words)).alias("word"))
+    counts = never_broadcast(uses.groupBy("kind", "word").count())
     themes = (
-        salted_join(uses, uses.groupBy("kind", "word").count(), ["kind", "word"], "inner", "id")
+        salted_join(uses, counts, ["kind", "word"], "inner", spread_by="id")
         .groupBy("id")
         .agg(F.max_by("word", F.struct("count", F.length("word"), "word")).alias("theme"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gapwright.functions.dates import midnight
 from gapwright.operators.requests import NO_DATA, OK, typed_requests
-from gapwright.operators.skew import salted_join
+from gapwright.operators.skew import never_broadcast, salted_join
 from gapwright.sources.scratch import materialize
 
 # Stands for a feature that is not known; no real value is negative.
@@ -92,7 +92,7 @@ def _refusal_rates(requests: DataFrame) -> DataFrame:
         .select("ticker", "period", rate.alias("refusal_rate"))
     )
     return (
-        salted_join(mentions, history, ["ticker", "period"], "inner", spread_by="request_id")
+        salted_join(mentions, never_broadcast(history), ["ticker", "period"], "inner", "request_id")
         .groupBy("request_id")
         .agg(F.min("refusal_rate").alias("refusal_rate"))
     )

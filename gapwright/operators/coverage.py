@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The coverage statuses, as they appear in the stored report.
+MISSING_BOTH = "Missing start and end dates"
+MISSING_START = "Missing start dates"
+MISSING_END = "Missing end dates"
+COMPLETE = "No missing dates"
+
 
 def ticker_date_spans(raw_prices: DataFrame) -> DataFrame:
     """Each ticker's first and last date, under the spelling it was stored with."""
@@ -24,10 +30,10 @@ def coverage_status(ticker_spans: DataFrame, overall_span: DataFrame) -> DataFra
     starts_late = F.col("stock_start_date") > F.col("start_date")
     ends_early = F.col("stock_end_date") < F.col("end_date")
     status = (
-        F.when(starts_late & ends_early, "Missing start and end dates")
-        .when(starts_late, "Missing start dates")
-        .when(ends_early, "Missing end dates")
-        .otherwise("No missing dates")
+        F.when(starts_late & ends_early, MISSING_BOTH)
+        .when(starts_late, MISSING_START)
+        .when(ends_early, MISSING_END)
+        .otherwise(COMPLETE)
     )
     return (
         ticker_spans.withColumn("overall", overall)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwright.operators.gaps import RANGE
-from gapwright.operators.skew import Sequencer, fits_broadcast, scan_groups
+from gapwright.operators.skew import Sequencer, fits_broadcast, never_broadcast, scan_groups
 from gapwright.operators.vendor import latest_bars
 from gapwright.sources.scratch import materialize
 
@@ -86,4 +86,4 @@ def bars_for_batches(deliveries: DataFrame, batches: DataFrame) -> DataFrame:
     if fits_broadcast(ranges):
         offered = deliveries.join(F.broadcast(ranges), answers)
         return latest_bars(offered, priority=F.min("priority"))
-    return latest_bars(deliveries).join(ranges.hint("merge"), answers).drop(*RANGE, "asked")
+    return latest_bars(deliveries).join(never_broadcast(ranges), answers).drop(*RANGE, "asked")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gapwright.operators import masks
 from gapwright.operators.calendar import Calendar
-from gapwright.operators.skew import fits_broadcast
+from gapwright.operators.skew import fits_broadcast, never_broadcast
 from gapwright.operators.spans import span_length
 from gapwright.schemas import BAR_KEY
 from gapwright.session import task_slots
@@ -144,7 +144,7 @@ def pick_bars(
     day = calendar.date_of(F.col("session_no")).alias("date")
     sessions = masks.to_sessions(blocks, mask).select("ticker", day)
     in_window = bars.where(calendar.lookback.contains(F.col("date")))
-    return pick(in_window).join(sessions.hint("merge"), BAR_KEY)
+    return pick(in_window).join(never_broadcast(sessions), BAR_KEY)
 
 
 def whole_history_ranges(spans: DataFrame, calendar: Calendar) -> DataFrame:

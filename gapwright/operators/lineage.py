@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gapwright.operators.cleaning import CHANGE_KEY
 from gapwright.operators.graphs import connected_components, follow_to_end
 from gapwright.operators.skew import salted_join
+from gapwright.schemas import BAR_FIELDS, BAR_KEY
 from gapwright.sources.scratch import materialize
 
 
@@ -40,6 +41,21 @@ def rename_groups(changes: DataFrame) -> DataFrame:
     )
 
 
+def prices_under_newest_ticker(prices: DataFrame, groups: DataFrame) -> DataFrame:
+    """One series per renamed company, with the ticker that each bar was ``stored_as``.
+
+    On a day that several of its tickers share, the newest one's bar wins, else the least one's.
+    """
+    ticker, newest = F.col("ticker"), F.col("newest_ticker")
+    best = F.min(F.struct(ticker != newest, ticker.alias("stored_as"), *BAR_FIELDS))
+    return (
+        prices.join(groups, "ticker")
+        .groupBy(newest.alias("ticker"), "date")
+        .agg(best.alias("best"))
+        .select(*BAR_KEY, *(f"best.{name}" for name in [*BAR_FIELDS, "stored_as"]))
+    )
+
+
 def seat_successions(changes: DataFrame) -> DataFrame:
     """For each replacement, who holds the seat in the end, since when, and after how many more."""
     replacements = changes.select(CHANGE_KEY).dropna()

@@ -9,7 +9,7 @@ from gapwright.functions.dates import hour_start, parse_iso_date
 from gapwright.functions.text import normal_ticker
 from gapwright.operators.calendar import Calendar
 from gapwright.operators.gaps import session_bars
-from gapwright.operators.skew import salted_join
+from gapwright.operators.skew import never_broadcast, salted_join
 from gapwright.operators.spans import merge_spans, session_spans, span_length
 
 OK, NO_DATA, RATE_LIMITED, ERROR = "ok", "no_data", "rate_limited", "error"
@@ -71,7 +71,7 @@ def answer_requests(requested: DataFrame, bars: DataFrame) -> DataFrame:
         .withColumn("bucket", F.explode(F.sequence(_bucket(first), _bucket(last))))
         .drop("known")
     )
-    bars = bars.withColumn("bucket", _bucket(F.col("date")))
+    bars = never_broadcast(bars.withColumn("bucket", _bucket(F.col("date"))))
     return (
         salted_join(bucketed, bars, ["ticker", "bucket"], "inner", spread_by="request_id")
         .where(F.col("date").between(F.col("first_date"), F.col("last_date")))
@@ -109,8 +109,9 @@ def repeated_failures(requested: DataFrame, min_failures: int = 2) -> DataFrame:
     )
     succeeded = F.col("outcome").eqNullSafe(OK)
     successes = attempts.where(succeeded).groupBy(key).agg(F.max("attempt").alias("last_success"))
+    failures = never_broadcast(attempts.where(~succeeded))
     return (
-        salted_join(attempts.where(~succeeded), successes, key, "left", spread_by="request_id")
+        salted_join(failures, successes, key, "left", spread_by="request_id")
         .where(F.col("last_success").isNull() | (F.col("attempt") > F.col("last_success")))
         .groupBy(key)
         .agg(

@@ -38,6 +38,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.count() <= MAX_BROADCAST_ROWS
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Rule out a broadcast of either side of the next join of ``rows``.
+
+    Spark judges exploded rows by the size of their source, and so may take millions for few.
+    """
+    return rows.hint("merge")
+
+
 def find_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
     """A test for the keys that have more rows than a task's fair share, or None without any.
 

@@ -102,7 +102,6 @@ def _holes(spans: DataFrame, bars: DataFrame, calendar: Calendar) -> DataFrame:
 def compare_timelines(member_spans: DataFrame, spans: DataFrame) -> DataFrame:
     """Per ticker, how far the unpaired ``spans`` depart from true membership, where they do."""
     member, copies = F.col("member"), F.col("copies")
-    sessions = F.col("last_no") - F.col("first_no") + 1
     weights = {
         "member_sessions": member,
         "written_rows": copies,
@@ -113,7 +112,7 @@ def compare_timelines(member_spans: DataFrame, spans: DataFrame) -> DataFrame:
     return (
         _level_stretches(member=member_spans, copies=spans)
         .groupBy("ticker")
-        .agg(*(F.sum(sessions * weight).alias(name) for name, weight in weights.items()))
+        .agg(*(F.sum(span_length() * weight).alias(name) for name, weight in weights.items()))
         .where(F.greatest("repeated_rows", "extra_sessions", "lost_sessions") > 0)
     )
 

@@ -88,6 +88,12 @@ def ticker_rename_groups(spark: SparkSession, folder: str) -> DataFrame:
     return lineage.rename_groups(MarketData(spark, folder).changes)
 
 
+def renamed_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The bars of each renamed company as one series under its newest ticker."""
+    prices = MarketData(spark, folder).prices
+    return lineage.prices_under_newest_ticker(prices, ticker_rename_groups(spark, folder))
+
+
 def seat_succession_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Each replacement in the index, followed to the ticker that finally took the seat."""
     return lineage.seat_successions(MarketData(spark, folder).changes)

@@ -1,6 +1,6 @@
 """The calendar and membership queries in DuckDB's SQL, for the default look-back."""
 
-from gapwright.plans.cleaning_sql import CLEAN_CHANGES, CLEAN_COMPANIES
+from gapwright.plans.cleaning_sql import CLEAN_CHANGES, CLEAN_COMPANIES, CLEAN_PRICES, VALUES
 
 RUN_DATE, FIRST_DAY, LAST_DAY = "DATE '2025-11-01'", "DATE '2020-11-06'", "DATE '2025-10-31'"
 
@@ -131,6 +131,12 @@ TICKER_RENAME_GROUPS = f"""
     SELECT ticker, group_ticker, group_size, newest_ticker
     FROM grouped JOIN newest USING (group_ticker)"""
 
+RENAMED_PRICE_HISTORY = f"""
+    SELECT newest_ticker AS ticker, date, {VALUES}, p.ticker AS stored_as
+    FROM ({CLEAN_PRICES}) p JOIN ({TICKER_RENAME_GROUPS}) g ON g.ticker = p.ticker
+    QUALIFY row_number() OVER (
+        PARTITION BY newest_ticker, date ORDER BY p.ticker <> newest_ticker, p.ticker) = 1"""
+
 SEAT_SUCCESSION_CHAINS = f"""
     WITH RECURSIVE swaps AS (
         SELECT effective_date, added_ticker, removed_ticker FROM ({CLEAN_CHANGES})

@@ -21,6 +21,8 @@ from gapwright.plans import (
     vendor,
 )
 from gapwright.plans.data import MarketData
+from gapwright.schemas import INPUT_TABLES
+from gapwright.sources.inputs import read_input, write_input
 from gapwright.sources.scratch import materialize
 from tests.support import assert_same_rows, in_order, run_sql, sql_of
 
@@ -155,6 +157,13 @@ def test_pages_are_parsed_once(spark, sample, plan_of):
     assert plan_of(pages.page_records(spark, sample)).count("script|style") == 1
 
 
+def test_results_do_not_depend_on_how_rows_are_spread_over_files(spark, awkward, tmp_path):
+    for name in INPUT_TABLES:
+        write_input(read_input(spark, awkward, name).repartition(5), str(tmp_path), name)
+    for query in (gaps.missing_price_days, vendor.bars_wide_to_long, streams.stream_price_ingest):
+        assert_same_rows(query(spark, str(tmp_path)), run_sql(awkward, sql_of(query)))
+
+
 def test_audits_come_in_order(spark, awkward):
     for query in (audit.alternation_audit, audit.suspect_history):
         keys = [row[:2] for row in in_order(query(spark, awkward))]
