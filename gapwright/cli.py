@@ -11,17 +11,19 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from gapwright.jobs.database_sync import synchronize
 from gapwright.lookback import Lookback
 from gapwright.plans.catalog import all_queries
+from gapwright.plans.data import MarketData
 from gapwright.schemas import INPUT_TABLES
 from gapwright.session import build_session
 from gapwright.sources.database import Database
 from gapwright.sources.inputs import has_input, read_arrivals, read_input
 from gapwright.sources.sql_files import run_sql_file
 from gapwright.sources.warehouse import Warehouse
-from gapwright.streaming import audit, pages, prices, requests
+from gapwright.streaming import audit, gap_monitor, pages, prices, requests
 from gapwright.streaming.runner import catch_up
 
 # Each stream's job, and the input table whose rows it expects.
@@ -51,26 +53,34 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--inputs", required=True, help="folder of the input tables")
     query.add_argument("--output", help="new folder for the result; default: show its first rows")
 
-    run = commands.add_parser("run", parents=[query], help="run a query or job")
-    run.add_argument("name", choices=all_queries(), metavar="NAME")
-    run.add_argument("--warehouse", help="folder of the tables that jobs keep; default: a new one")
-    run.add_argument(
+    window = argparse.ArgumentParser(add_help=False)
+    window.add_argument(
         "--run-date", type=dt.date.fromisoformat, default=dt.date.today(), help="default: today"
     )
-    run.add_argument("--months", type=int, default=Lookback.months, help="default: %(default)s")
+    window.add_argument("--months", type=int, default=Lookback.months, help="default: %(default)s")
+
+    arrivals = argparse.ArgumentParser(add_help=False)
+    arrivals.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
+    arrivals.add_argument("--warehouse", required=True)
+    arrivals.add_argument("--every", help="interval like '5 minutes'; default: catch up and stop")
+
+    run = commands.add_parser("run", parents=[query, window], help="run a query or job")
+    run.add_argument("name", choices=all_queries(), metavar="NAME")
+    run.add_argument("--warehouse", help="folder of the tables that jobs keep; default: a new one")
     run.set_defaults(command=_run)
 
     sql = commands.add_parser("sql", parents=[query], help="run a .sql file on the input tables")
     sql.add_argument("file", type=Path)
     sql.set_defaults(command=_sql)
 
-    stream = commands.add_parser("stream", help="process the files that arrive in a folder")
+    stream = commands.add_parser("stream", parents=[arrivals], help="process files as they arrive")
     stream.add_argument("name", choices=_STREAMS)
-    stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
-    stream.add_argument("--warehouse", required=True)
-    stream.add_argument("--every", help="interval such as '5 minutes'; default: catch up and stop")
     stream.set_defaults(command=_stream)
 
+    monitor = commands.add_parser("monitor", parents=[arrivals, window], help="watch gaps close")
+    monitor.add_argument("--inputs", required=True, help="the input tables whose gaps to watch")
+    monitor.set_defaults(command=_monitor)
+
     sync = commands.add_parser("sync", help="exchange the warehouse's tables with a database")
     sync.add_argument("--warehouse", required=True)
     sync.add_argument("--url", required=True, help="JDBC url")
@@ -114,8 +124,20 @@ def _stream(options: argparse.Namespace) -> None:
     spark = build_session()
     job, table = _STREAMS[options.name]
     writer = job(read_arrivals(spark, options.landing, table), Warehouse(spark, options.warehouse))
-    if options.every:
-        writer.trigger(processingTime=options.every).start().awaitTermination()
+    _start(writer, options.every)
+
+
+def _monitor(options: argparse.Namespace) -> None:
+    spark = build_session()
+    data = MarketData(spark, options.inputs, Lookback(options.run_date, options.months))
+    bars = read_arrivals(spark, options.landing, "vendor_bars")
+    warehouse = Warehouse(spark, options.warehouse)
+    _start(gap_monitor.monitor_gaps(bars, warehouse, data.gaps, data.calendar), options.every)
+
+
+def _start(writer: DataStreamWriter, interval: str | None) -> None:
+    if interval:
+        writer.trigger(processingTime=interval).start().awaitTermination()
     else:
         catch_up(writer)
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.operators import pages
+from gapwright.operators.frames import union_all
 from gapwright.operators.skew import spread_scan
 from gapwright.sources.scratch import Scratch
 from gapwright.sources.warehouse import Warehouse
@@ -35,8 +34,7 @@ def store_records(warehouse: Warehouse, records: DataFrame) -> None:
 
 def stored_records(warehouse: Warehouse) -> DataFrame:
     """Both tables as one, told apart by ``table_id``, each with null in the other's columns."""
-    tables = (
+    return union_all(
         table.read().select(F.lit(table_id).alias("table_id"), "*")
         for table_id, table in warehouse.page_tables.items()
     )
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)

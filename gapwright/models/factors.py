@@ -36,16 +36,19 @@ def _totals(value: str) -> Column:
 
 @dataclass(frozen=True)
 class FactorModel:
-    """A fit of ``log return = beta * market + sector + noise``."""
+    """A fit of ``log return = beta * market + sector + noise``.
+
+    Attributes:
+        market: ``(session_no, market)``, the totals of all log returns; one row per session.
+        profiles: ``(ticker, beta, sector)``, where the sector is null unless it is listed.
+        residuals: ``(ticker, session_no, sector, residual)``, what the market leaves unexplained.
+        sectors: ``(sector, session_no, peers)``, the totals of each sector's residuals.
+    """
 
     market: DataFrame
-    """``(session_no, market)``: totals of all log returns; one row per session."""
-    betas: DataFrame
-    """``(ticker, beta)``."""
+    profiles: DataFrame
     residuals: DataFrame
-    """``(ticker, session_no, sector, residual)``: what the market leaves unexplained."""
     sectors: DataFrame
-    """``(sector, session_no, peers)``: totals of the residuals of each sector's companies."""
 
     @classmethod
     def fit(cls, prices: DataFrame, companies: DataFrame, calendar: Calendar) -> FactorModel:
@@ -72,4 +75,4 @@ class FactorModel:
             .groupBy("sector", "session_no")
             .agg(_totals("residual").alias("peers"))
         )
-        return cls(market, profiles.drop("sector"), residuals, sectors)
+        return cls(market, profiles, residuals, sectors)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwright.functions.numbers import far_apart, finite
 from gapwright.models.factors import FactorModel, peer_mean
 from gapwright.operators.calendar import Calendar
-from gapwright.operators.cleaning import company_attribute
 from gapwright.operators.spans import within_spans
 from gapwright.schemas import BAR_KEY
 from gapwright.sources.scratch import materialize
@@ -17,30 +16,17 @@ from gapwright.sources.scratch import materialize
 def estimate_closes(
     spans: DataFrame, prices: DataFrame, companies: DataFrame, calendar: Calendar
 ) -> DataFrame:
-    """``carried_close`` and ``estimated_close`` for each rowless member session inside a hole.
-
-    From the close before the hole, the estimate follows the ticker's market and sector. What they
-    do not explain of the way to the close after the hole is spread evenly over it, as in a Brownian
-    bridge. A jump, such as a split, happens at once instead, and is placed in the middle.
-    """
+    """``carried_close`` and ``estimated_close`` for each rowless member session inside a hole."""
     prices = materialize(prices.select(*BAR_KEY, "close"))
     model = FactorModel.fit(prices, companies, calendar)
-    session_no = F.col("session_no")
-    expected_move = F.coalesce("beta", F.lit(1.0)) * peer_mean("market") + peer_mean("peers")
-    whole_hole = Window.partitionBy("ticker", "from_no")
-    elapsed = (session_no - F.col("from_no")) / (F.col("to_no") - F.col("from_no"))
-    unexplained = F.log("to_close") - F.log("from_close") - F.sum(expected_move).over(whole_hole)
-    share = F.when(far_apart(F.exp(unexplained), F.lit(1.0)), F.round(elapsed)).otherwise(elapsed)
-    explained = F.sum(expected_move).over(whole_hole.orderBy(session_no))
-    estimate = finite(F.col("estimate"))
+    session_no, estimate = F.col("session_no"), finite(F.col("estimate"))
     bridged = (
         _holes(prices, calendar)
-        .join(model.betas, "ticker", "left")
-        .join(company_attribute(companies, "sector"), "ticker", "left")
+        .join(model.profiles, "ticker", "left")
         .withColumn("session_no", F.explode(F.sequence(F.col("from_no") + 1, "to_no")))
         .join(F.broadcast(model.market), "session_no", "left")
         .join(model.sectors, ["sector", "session_no"], "left")
-        .withColumn("estimate", F.col("from_close") * F.exp(explained + share * unexplained))
+        .withColumn("estimate", _bridge())
         .where(session_no < F.col("to_no"))
         .withColumn("date", calendar.date_of(session_no))
     )
@@ -56,6 +42,22 @@ def estimate_closes(
     )
 
 
+def _bridge() -> Column:
+    """The estimate for a row, among rows for each session of a hole and the one that ends it.
+
+    From the close before the hole, it follows the ticker's market and sector. What they do not
+    explain of the way to the close after the hole is spread evenly over it, as in a Brownian
+    bridge. A jump, such as a split, happens at once instead, and is placed in the middle.
+    """
+    whole_hole = Window.partitionBy("ticker", "from_no")
+    expected_move = F.coalesce("beta", F.lit(1.0)) * peer_mean("market") + peer_mean("peers")
+    explained = F.sum(expected_move).over(whole_hole.orderBy("session_no"))
+    unexplained = F.log("to_close") - F.log("from_close") - F.sum(expected_move).over(whole_hole)
+    elapsed = (F.col("session_no") - F.col("from_no")) / (F.col("to_no") - F.col("from_no"))
+    share = F.when(far_apart(F.exp(unexplained), F.lit(1.0)), F.round(elapsed)).otherwise(elapsed)
+    return F.col("from_close") * F.exp(explained + share * unexplained)
+
+
 def _holes(prices: DataFrame, calendar: Calendar) -> DataFrame:
     """Each pair of consecutive positive closes that has a session between them.
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from gapwright.functions.dates import iso_date
 from gapwright.functions.text import ticker_stem
 from gapwright.operators.cleaning import dated_changes
+from gapwright.operators.frames import union_all
 from gapwright.operators.membership import ADDED, REMOVED, in_action_order, split_changes
 from gapwright.operators.skew import salted_join
 
@@ -95,7 +95,7 @@ def count_spellings(sources: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> D
         for column in columns
     )
     return (
-        reduce(DataFrame.unionByName, mentions)
+        union_all(mentions)
         .where(F.col("spelling").isNotNull())
         .groupBy("source", "spelling")
         .agg(F.count("*").alias("occurrences"))

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.functions.constants import constant
 from gapwright.operators.calendar import Calendar
+from gapwright.operators.frames import union_all
 from gapwright.operators.spans import merge_spans
 
 # Fewer than 63, so that arithmetic on a mask cannot overflow a bigint.
@@ -86,7 +86,7 @@ def layers(masked: DataFrame, *names: str, **conditions: Column) -> DataFrame:
 
 def overlay(*layered: DataFrame) -> DataFrame:
     """One row per ticker and block, with the union of each layer's masks, or 0."""
-    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), layered)
+    rows = union_all(layered)
     names = (name for name in rows.columns if name not in BLOCK_KEY)
     return rows.groupBy(BLOCK_KEY).agg(
         *(F.coalesce(F.bit_or(name), F.lit(0)).alias(name) for name in names)

@@ -15,6 +15,7 @@ from gapwright.functions.text import normal_ticker, strip_whitespace
 from gapwright.operators import masks
 from gapwright.operators.calendar import Calendar
 from gapwright.operators.cleaning import CHANGE_KEY, dated_changes, first_per_key
+from gapwright.operators.frames import union_all
 from gapwright.operators.gaps import whole_history_ranges
 from gapwright.operators.membership import change_events
 from gapwright.operators.spans import day_spans, expand_spans, session_spans, span_length
@@ -122,11 +123,10 @@ def _level_stretches(**span_sets: DataFrame) -> DataFrame:
 
     Gives one span per stretch, and for each named set the number of its spans that cover it.
     """
-    edges = None
-    for name, spans in span_sets.items():
-        steps = F.stack(F.lit(2), "first_no", F.lit(1), F.col("last_no") + 1, F.lit(-1))
-        own = spans.select("ticker", steps.alias("first_no", name))
-        edges = own if edges is None else edges.unionByName(own, allowMissingColumns=True)
+    steps = F.stack(F.lit(2), "first_no", F.lit(1), F.col("last_no") + 1, F.lit(-1))
+    edges = union_all(
+        spans.select("ticker", steps.alias("first_no", name)) for name, spans in span_sets.items()
+    )
     in_order = Window.partitionBy("ticker").orderBy("first_no")
     return (
         edges.groupBy("ticker", "first_no")

@@ -26,8 +26,12 @@ def write_input(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def read_arrivals(
     spark: SparkSession, landing: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files that arrive under ``landing``, as a stream of rows of the input table ``name``."""
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("recursiveFileLookup", True)
+    """The files that arrive under ``landing``, as a stream of rows of the input table ``name``.
+
+    By default Spark would silently skip a file that was written a week before the newest one.
+    """
+    reader = spark.readStream.schema(INPUT_TABLES[name])
+    reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)

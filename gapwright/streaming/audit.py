@@ -33,12 +33,13 @@ def audit_changes(raw_changes: DataFrame, warehouse: Warehouse) -> DataStreamWri
     that a batch names is audited again from its first.
     """
     actions = warehouse.table("change_audit/actions", _ACTIONS)
+    undated = undated_table(warehouse)
 
     def update(batch: DataFrame, scratch: Scratch) -> None:
-        undated_table(warehouse).append_new(undated_changes(batch).distinct(), ["id"])
+        undated.append_new(undated_changes(batch).distinct(), ["id"])
         logged = actions.append(logged_actions(batch))
         history = actions.matching(logged, ["ticker"]).distinct()
         revised = scratch.keep(verdicts(audit_alternation(history)))
         verdict_table(warehouse).upsert(revised, ["ticker"])
 
-    return for_each_batch(raw_changes, warehouse, "change_audit", update)
+    return for_each_batch(raw_changes, warehouse, "change_audit", update, [actions, undated])

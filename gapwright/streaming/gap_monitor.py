@@ -47,7 +47,7 @@ def monitor_gaps(
         holes, history = (table.matching(closed, ["ticker"]) for table in (watched, closings))
         status.upsert(scratch.keep(_status(holes, history, calendar)), ["ticker"])
 
-    return for_each_batch(raw_bars, warehouse, _folder(calendar), update)
+    return for_each_batch(raw_bars, warehouse, _folder(calendar), update, [closings])
 
 
 def _folder(calendar: Calendar) -> str:

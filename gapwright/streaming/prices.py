@@ -31,7 +31,7 @@ def ingest_prices(raw_bars: DataFrame, warehouse: Warehouse) -> DataStreamWriter
         offered = scratch.keep(first_deliveries(usable_deliveries(batch)))
         warehouse.prices.append_new(as_fetched(offered), BAR_KEY)
 
-    return for_each_batch(raw_bars, warehouse, "price_ingest", append)
+    return for_each_batch(raw_bars, warehouse, "price_ingest", append, [warehouse.prices])
 
 
 def quote_table(warehouse: Warehouse) -> Table:

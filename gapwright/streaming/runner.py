@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,17 +10,27 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gapwright.sources.inputs import read_arrivals, read_input
 from gapwright.sources.scratch import Scratch
+from gapwright.sources.table import Table
 from gapwright.sources.warehouse import Warehouse
 
+# Every batch adds a folder to the tables that it appends to. They are merged beyond this many.
+MAX_FOLDERS = 500
+
 
 def for_each_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, Scratch], None]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[DataFrame, Scratch], None],
+    appends_to: Sequence[Table] = (),
 ) -> DataStreamWriter:
     """A writer that gives ``apply`` each batch and scratch space; ``name`` is its checkpoint."""
 
     def handle(batch: DataFrame, _: int) -> None:
         with Scratch(warehouse.spark) as scratch:
             apply(batch, scratch)
+        for table in appends_to:
+            table.compact(MAX_FOLDERS)
 
     progress = f"{warehouse.folder}/progress/{name}"
     return stream.writeStream.option("checkpointLocation", progress).foreachBatch(handle)

@@ -1,9 +1,11 @@
 import pytest
 
 from gapwright import cli
+from gapwright.lookback import Lookback
 from gapwright.plans.catalog import all_queries
 from gapwright.plans.data import MarketData
 from gapwright.sources.inputs import read_input
+from gapwright.streaming.gap_monitor import status_table
 from gapwright.streaming.requests import rate_table
 from tests.support import bar, day, in_order
 
@@ -47,3 +49,13 @@ def test_stream_catches_up_and_stops(spark, awkward, warehouse, tmp_path):
     requests.write.parquet(landing)
     cli.main(["stream", "request_rates", "--landing", landing, "--warehouse", warehouse.folder])
     assert in_order(rate_table(warehouse).read().groupBy().sum("requests")) == [(requests.count(),)]
+
+
+def test_monitor_counts_the_gaps_that_arrivals_close(spark, inputs, warehouse, tmp_path):
+    folder = inputs(index_companies=[("AAA",)], vendor_bars=[bar(1, "AAA", "2024-02-01")])
+    landing, lookback = str(tmp_path / "landing"), Lookback(day("2024-03-01"), 1)
+    read_input(spark, folder, "vendor_bars").write.parquet(landing)
+    places = ["--inputs", folder, "--landing", landing, "--warehouse", warehouse.folder]
+    cli.main(["monitor", *places, "--run-date", "2024-03-01", "--months", "1"])
+    status = status_table(warehouse, MarketData(spark, folder, lookback).calendar).read()
+    assert in_order(status.select("closed", "still_open")) == [(1, 21)]

@@ -1,7 +1,9 @@
 """The streams must end alike however batches are cut, in whatever order, and wherever they stop."""
 
+import os
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from gapwright.jobs.refresh import stored_records
 from gapwright.operators.cleaning import undated_changes
 from gapwright.plans import streams, streams_sql
 from gapwright.plans.data import MarketData
+from gapwright.schemas import INPUT_TABLES
 from gapwright.sources.inputs import read_arrivals, read_input
-from gapwright.streaming import audit, gap_monitor, pages, prices, requests
-from gapwright.streaming.runner import catch_up
-from tests.support import assert_same_rows, in_order, moment, run_sql
+from gapwright.streaming import audit, gap_monitor, pages, prices, requests, runner
+from tests.support import arrow_table, assert_same_rows, bar, in_order, moment, run_sql
 
 
 @pytest.fixture
@@ -24,7 +26,7 @@ def feed(spark, awkward, warehouse, stopper, tmp_path):
         shuffled = [F.pmod(F.xxhash64(rows.columns[0]), F.lit(3)) == part for part in range(3)]
 
         def run():
-            catch_up(job(read_arrivals(spark, landing, name, files_per_batch=1), warehouse))
+            runner.catch_up(job(read_arrivals(spark, landing, name, files_per_batch=1), warehouse))
 
         for part, writes in zip(parts or shuffled, crash_after, strict=True):
             rows.where(part).write.parquet(landing, mode="append")
@@ -83,6 +85,25 @@ def test_replaying_a_grown_archive_counts_only_its_new_rows(spark, inputs, wareh
         assert in_order(rates.select("requests")) == [(size,)]
 
 
+def test_a_long_running_stream_merges_its_small_appends(spark, inputs, warehouse, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_FOLDERS", 1)
+    folder = inputs(vendor_bars=[bar(n, "AAA", f"2025-01-0{n}") for n in (2, 3)])
+    assert streams.stream_price_ingest(spark, folder, warehouse.folder).count() == 2
+    assert len(warehouse.prices.live_folders()) == 1
+
+
+def test_a_file_that_was_written_long_ago_is_still_loaded(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for number, written in ((2, "2025-01-02"), (3, "2020-01-02")):
+        file, bars = landing / f"{number}.parquet", [bar(number, "AAA", written)]
+        pq.write_table(arrow_table(INPUT_TABLES["vendor_bars"], bars), file)
+        os.utime(file, (moment(written).timestamp(),) * 2)
+        arrivals = read_arrivals(spark, str(landing), "vendor_bars")
+        runner.catch_up(prices.ingest_prices(arrivals, warehouse))
+    assert warehouse.prices.read().where("created_at IS NOT NULL").count() == 2
+
+
 def test_a_late_removal_clears_a_repeated_addition(spark, inputs, warehouse):
     log = [(1, "May 1, 2001", "AAA"), (2, "May 1, 2021", "AAA"), (3, "May 1, 2011", "", "", "AAA")]
     for size, invalid in ((2, 1), (3, 0)):
