@@ -48,13 +48,17 @@ class Scratch:
         self._file_system.cancelDeleteOnExit(self._own_path)
         self._file_system.delete(self._own_path, True)
 
+    def new_path(self) -> str:
+        """An unused path in this folder, for files that go when the folder does."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and cut their lineage.
 
         Unlike a checkpoint, a Parquet copy can be pruned by column and has a measured size, so
         Spark broadcasts it in a join exactly when it is small enough.
         """
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
