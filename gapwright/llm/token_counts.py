@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from gapwright.llm.arrays import as_bytes, binary_array, flat_bytes, slices
 from gapwright.llm.cluster import ship_package
-from gapwright.llm.tokenizing import is_byte_level, read_definition
+from gapwright.llm.tokenizing import byte_alphabet, is_byte_level, read_definition
 
 # Apart from other letters stand those of the endings 's 't 'm 'd, 're 've and 'll.
 _Symbol = IntEnum("_Symbol", "END LETTER STMD RV E L DIGIT MARK QUOTE SPACE BLANK", start=0)
@@ -164,17 +164,11 @@ class Splitter:
         return _Symbol.BLANK
 
 
-def _byte_alphabet() -> list[str]:
-    """How a byte-level vocabulary spells each byte: visible ones as is, others from U+0100 on."""
-    spare = map(chr, range(256, 512))
-    return [c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256))]
-
-
 class Merger:
     """Counts the tokens of pieces. A state is the end of a piece that is still open to merges."""
 
     def __init__(self, tokenizer: Tokenizer, max_transitions: int = _MAX_TRANSITIONS) -> None:
-        self._model, self._alphabet = tokenizer.model, _byte_alphabet()
+        self._model, self._alphabet = tokenizer.model, byte_alphabet()
         self._max_transitions = max_transitions
         vocabulary = tokenizer.get_vocab(with_added_tokens=False)
         self._unfinished = {token[:end] for token in vocabulary for end in range(len(token))}

@@ -19,8 +19,10 @@ from tokenizers import Tokenizer
 
 from gapwright.llm.arrays import binary_array, flat_bytes
 
-_MAX_CACHE_BYTES = 48 << 20
-_FRAGMENTS_PER_CALL = 256
+_MAX_CACHE_BYTES = 64 << 20
+_PER_CALL = 512
+# Latin, Greek and Cyrillic letters lie below. They are normalized one by one and never combine.
+_ALPHABETS_END = 0x530
 _SEPARATOR = "\0"
 _ID_LISTS = pa.large_list(pa.uint32())
 
@@ -69,18 +71,30 @@ def read_definition(path: str) -> str:
     return content
 
 
+def byte_alphabet() -> list[str]:
+    """How a byte-level vocabulary spells each byte: visible ones as is, others from U+0100 on."""
+    spare = map(chr, range(256, 512))
+    return [c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256))]
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Marks each space that follows no white space, and each stop or comma after a letter.
+    """Marks bytes at which both families of tokenizers cut, whatever stands around them.
 
-    In UTF-8, all white space beyond ASCII ends in one of the bytes 0x80 to 0xAF. Of the characters
-    that end so, only those of two bytes from U+00C0 on are recognized, which loses little.
+    These are a space or line feed that follows no white space, a letter after such a line feed, and
+    a stop or comma after a letter. Cuts that would take decoding to recognize are left out.
     """
-    before, here = data[:-1], data[1:]
-    solid = ((before > 0x20) & (before < 0x80)) | (before > 0xAF)
-    solid[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    before = np.append(np.uint8(0), data)[:-1]
+    ascii_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    # U+00C0 to U+00FF are letters but for two signs. All white space beyond ASCII ends in one of
+    # the bytes 0x80 to 0xAF, and none lies between U+00C0 and U+07FF.
+    ends_letter = ascii_letter | ((before == 0xC3) & (data | 0x20 != 0xB7))
+    ends_solid = ((data > 0x20) & (data < 0x80)) | (data > 0xAF)
+    ends_solid |= (before > 0xC2) & (before < 0xE0)
+    breaks_line = ends_solid[:-1] & (data[1:] == ord("\n"))
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = (solid & (here == ord(" "))) | (letter & ((here == ord(".")) | (here == ord(","))))
+    cuts[1:-1] = breaks_line | (ends_solid[:-1] & (data[1:] == ord(" ")))
+    cuts[1:-1] |= ends_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    cuts[2:-1] |= breaks_line[:-1] & ascii_letter[2:]
     return cuts
 
 
@@ -91,14 +105,63 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
+class _FragmentEncoder:
+    """Asks the library for the ids of short texts, in the two ways that cost least."""
+
+    def __init__(self, definition: str) -> None:
+        self._definition, self._separating = definition, _load(definition)
+        self._separating.add_special_tokens([_SEPARATOR])
+        alphabet = {c: self._spelled(c) for c in map(chr, range(_ALPHABETS_END)) if c.isalpha()}
+        letters = {letter: pieces[0] for letter, pieces in alphabet.items() if len(pieces) == 1}
+        self._plain_word = f"^ ?[{''.join(letters)}]+$"
+        self._spelling = str.maketrans(letters | {" ": "".join(self._spelled(" "))})
+
+    def encode(self, fragments: pa.Array) -> pa.LargeListArray:
+        texts = fragments.cast(pa.large_string())
+        is_word = pc.match_substring_regex(texts, self._plain_word).to_numpy(zero_copy_only=False)
+        words, others = np.flatnonzero(is_word), np.flatnonzero(~is_word)
+        parts = [
+            method(texts.take(rows[at : at + _PER_CALL]).to_numpy(zero_copy_only=False).tolist())
+            for method, rows in ((self._encode_words, words), (self._encode_others, others))
+            for at in range(0, len(rows), _PER_CALL)
+        ]
+        encoded = pa.chunked_array(parts, _ID_LISTS).combine_chunks()
+        return encoded.take(np.argsort(np.append(words, others), kind="stable"))
+
+    def _encode_words(self, words: list[str]) -> pa.LargeListArray:
+        """A plain word is one piece, and so can go straight to the library's model."""
+        tokenize, spelling = self._separating.model.tokenize, self._spelling
+        ids = [[token.id for token in tokenize(word.translate(spelling))] for word in words]
+        return pa.array(ids, _ID_LISTS)
+
+    def _encode_others(self, texts: list[str]) -> pa.LargeListArray:
+        """Encode texts as one, with a special token between them unless they hold that token."""
+        joined = _SEPARATOR.join([*texts, ""])
+        if joined.count(_SEPARATOR) > len(texts):
+            each = [self._unchanged.encode(text, add_special_tokens=False).ids for text in texts]
+            return pa.array(each, _ID_LISTS)
+        (encoding,) = self._separating.encode_batch_fast([joined], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ends = np.flatnonzero(ids == self._separating.token_to_id(_SEPARATOR))
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        return pa.LargeListArray.from_arrays(offsets, np.delete(ids, ends))
+
+    @cached_property
+    def _unchanged(self) -> Tokenizer:
+        return _load(self._definition)
+
+    def _spelled(self, text: str) -> list[str]:
+        """The pieces of a text as the library hands them to its model."""
+        if normalizer := self._separating.normalizer:
+            text = normalizer.normalize_str(text)
+        return [piece for piece, _ in self._separating.pre_tokenizer.pre_tokenize_str(text)]
+
+
 class CachedEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for many texts."""
 
     def __init__(self, definition: str, max_cache_bytes: int = _MAX_CACHE_BYTES) -> None:
-        self._definition, self._max_cache_bytes = definition, max_cache_bytes
-        self._separating = _load(definition)
-        self._separating.add_special_tokens([_SEPARATOR])
-        self._separator_id = self._separating.token_to_id(_SEPARATOR)
+        self._library, self._max_cache_bytes = _FragmentEncoder(definition), max_cache_bytes
         self._forget()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,10 +178,6 @@ class CachedEncoder:
         ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
         return ids, offsets + np.arange(len(offsets))
 
-    @cached_property
-    def _unchanged(self) -> Tokenizer:
-        return _load(self._definition)
-
     def _forget(self) -> None:
         self._fragments = pa.array([], pa.large_binary())
         self._ids = pa.array([], _ID_LISTS)
@@ -130,25 +189,10 @@ class CachedEncoder:
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._fragments) + np.arange(len(unknown))
         new = fragments.take(unknown)
-        calls = range(0, len(new), _FRAGMENTS_PER_CALL)
-        learned = [self._ask_library(new[at : at + _FRAGMENTS_PER_CALL]) for at in calls]
         self._fragments = pa.concat_arrays([self._fragments, new])
-        self._ids = pa.concat_arrays([self._ids, *learned])
+        self._ids = pa.concat_arrays([self._ids, self._library.encode(new)])
         return self._ids.take(places)
 
-    def _ask_library(self, fragments: pa.Array) -> pa.LargeListArray:
-        """Encode fragments as one text with a special token between them, which is much cheaper."""
-        texts = fragments.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        joined = _SEPARATOR.join([*texts, ""])
-        if joined.count(_SEPARATOR) > len(texts):
-            each = [self._unchanged.encode(text, add_special_tokens=False).ids for text in texts]
-            return pa.array(each, _ID_LISTS)
-        (encoding,) = self._separating.encode_batch_fast([joined], add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32)
-        ends = np.flatnonzero(ids == self._separator_id)
-        offsets = np.append(0, ends - np.arange(len(ends)))
-        return pa.LargeListArray.from_arrays(offsets, np.delete(ids, ends))
-
 
 @lru_cache(maxsize=1)
 def cached_encoder(definition: str) -> CachedEncoder:

@@ -15,8 +15,8 @@ from tests.llm.corpora import AWKWARD_TEXTS, random_texts
 def test_fragments_give_the_ids_of_whole_texts(request, name, cache_bytes):
     path = request.getfixturevalue(name)
     library, encoder = Tokenizer.from_file(path), CachedEncoder(read_definition(path), cache_bytes)
-    before_spaces = [f"a{chr(point)}  b{chr(point)}." for point in range(1, 0x3100)]
-    for texts in (AWKWARD_TEXTS, random_texts(2000, 1), before_spaces, random_texts(2000, 2), []):
+    characters = [f"a{c}  b{c}. {c}{c}s{c}\n\nx{c}\ny" for c in map(chr, range(1, 0x3100))]
+    for texts in (AWKWARD_TEXTS, random_texts(2000, 1), characters, random_texts(2000, 2), []):
         ids, offsets = encoder.encode(pa.array(texts, pa.string()), end_id=1)
         assert [part.tolist() for part in np.split(ids, offsets)[1:-1]] == [
             [*library.encode(text or "", add_special_tokens=False).ids, 1] for text in texts
