@@ -87,14 +87,12 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 4, radius: int = 4
 ) -> DataFrame:
     """Exactly one unchanged row of each group of ``simhash_groups``: that with the smallest id."""
+    # Unlike its fields, a struct matches across null ids, and both steps share one shuffle by it.
+    key = F.struct(*DOCUMENT_KEY).alias("key")
     firsts = simhash_groups(documents, shingle_words, radius).where("is_first")
-    firsts = store(firsts.select(DOCUMENT_KEY).distinct())
-    rows = keyed(documents).dropDuplicates(DOCUMENT_KEY)
-    return annotated(rows.join(firsts.hint("merge"), _same_document(rows, firsts), "left_semi"))
-
-
-def _same_document(one: DataFrame, other: DataFrame) -> list:
-    return [one[key].eqNullSafe(other[key]) for key in DOCUMENT_KEY]
+    firsts = store(firsts.select(key).distinct())
+    rows = keyed(documents).select(key, "text", "row").dropDuplicates(["key"])
+    return annotated(rows.join(firsts.hint("merge"), "key", "left_semi"))
 
 
 def fingerprint_links(
