@@ -21,6 +21,8 @@ from gapwright.llm.suffix_array import PLACE, common_prefixes, rank_block, sort_
 from gapwright.llm.words import WHITE_SPACE
 from gapwright.sources.scratch import Scratch
 
+_LINE = ["line_no", "bytes", "end"]
+
 
 def remove_repeated_lines(
     documents: DataFrame, min_lines: int = 2, long_line: int = 20
@@ -54,24 +56,39 @@ def remove_repeated_lines(
 
 
 def _hashed_lines(rows: DataFrame, long_line: int) -> DataFrame:
-    """The lines that are not blank. ``position`` counts those, and ``line_no`` counts all."""
+    """The lines that are not blank. ``position`` counts those, and ``line_no`` counts all.
 
-    def numbered(line: Column, number: Column) -> Column:
-        return F.struct(number.alias("line_no"), F.btrim(line, F.lit(WHITE_SPACE)).alias("content"))
+    With its line feed, a line takes the ``bytes`` up to the offset ``end``.
+    """
 
-    lines = F.filter(F.transform(F.split("text", "\n"), numbered), lambda line: line.content != "")
-    content = F.col("line.content")
-    return (
-        rows.where(F.col("doc_id").isNotNull())
-        .select(*DOCUMENT_KEY, F.posexplode(lines).alias("position", "line"))
-        .select(
-            *PLACE,
-            "line.line_no",
+    def described(line: Column, content: Column) -> Column:
+        return F.struct(
+            (F.octet_length(line) + 1).alias("bytes"),
+            F.length(F.left(content, F.lit(max(long_line, 1)))).alias("characters"),
             F.xxhash64(content).alias("high"),
             F.xxhash64(F.lit("low"), content).alias("low"),
-            (F.length(content) >= long_line).alias("is_long"),
         )
-        .distinct()
+
+    contents = F.transform("lines", lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    so_far = Window.partitionBy(DOCUMENT_KEY).orderBy("line_no")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
+    is_solid = F.col("characters") > 0
+    return (
+        rows.where(F.col("doc_id").isNotNull())
+        .withColumn("lines", F.split("text", "\n"))
+        .select(*DOCUMENT_KEY, F.zip_with("lines", contents, described).alias("lines"))
+        .dropDuplicates(DOCUMENT_KEY)
+        .select(*DOCUMENT_KEY, F.posexplode("lines").alias("line_no", "line"))
+        .select(*DOCUMENT_KEY, "line_no", "line.*")
+        .withColumns(
+            {
+                "position": F.count_if(is_solid).over(so_far).cast("int"),
+                "end": F.sum("bytes").over(so_far).cast("int"),
+                "is_long": F.col("characters") >= long_line,
+            }
+        )
+        .where(is_solid)
+        .drop("characters")
     )
 
 
@@ -118,11 +135,11 @@ def _intervals(suffixes: DataFrame, prefixes: DataFrame, min_lines: int, total:
 
     listed = suffixes.withColumn("needs", F.explode(depths))
     members = join_group_summary(listed, ["rank", "needs"], PLACE, finish=delimited)
-    return members.select(*PLACE, "line_no", "length", "needs", "lcp", "interval")
+    return members.select(*PLACE, *_LINE, "length", "needs", "lcp", "interval")
 
 
 def _deletions(members: DataFrame, min_lines: int) -> DataFrame:
-    """Per document, the numbers of the lines that later copies cover, and the runs they form."""
+    """Per document, the byte ranges of the lines that later copies cover, and their runs."""
     shared = F.when(F.col("lcp") < F.col("needs"), F.col("length")).otherwise(F.col("lcp"))
     place, position, line_no = F.struct(*PLACE), F.col("position"), F.col("line_no")
     summary = [F.min(place).alias("original"), F.min(shared).alias("run_length")]
@@ -134,27 +151,42 @@ def _deletions(members: DataFrame, min_lines: int) -> DataFrame:
         "first_line": F.when(F.lag(position, 1, -2).over(along) != position - 1, line_no),
         "last_line": F.when(F.lead(position, 1, -2).over(along) != position + 1, line_no),
     }
+    extent = F.struct((F.col("end") - F.col("bytes")).alias("start"), "end")
     runs = F.arrays_zip(*(F.sort_array(F.collect_list(edge)).alias(edge) for edge in edges))
     return (
         join_group_summary(members, ["needs", "interval"], PLACE, *summary)
         .withColumn("reach", reach)
         .where(position < F.col("reach"))
-        .select(*PLACE, line_no)
+        .select(*PLACE, *_LINE)
         .distinct()
         .withColumns(edges)
         .groupBy(DOCUMENT_KEY)
-        .agg(F.collect_list(line_no).alias("deleted"), runs.alias("runs"))
+        .agg(F.sort_array(F.collect_list(extent)).alias("deleted"), runs.alias("runs"))
     )
 
 
 def _delete(rows: DataFrame) -> DataFrame:
-    lines, deleted = F.col("lines"), F.col("deleted")
-    kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), deleted)
-    rejoined = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+    """Join what lies between the deleted ranges, which is far cheaper than splitting again."""
+    deleted, size = F.col("deleted"), F.octet_length("text")
+    gaps = F.arrays_zip(
+        F.array_prepend(deleted["end"], 0).alias("start"),
+        F.array_append(deleted["start"], size + 1).alias("end"),
+    )
+
+    def rejoin(data: Column) -> Column:
+        def lines_in(gap: Column) -> Column:
+            return F.substring(data, gap["start"] + 1, gap["end"] - gap["start"] - 1).cast("string")
+
+        filled = F.filter(gaps, lambda gap: gap["start"] < gap["end"])
+        return F.array_join(F.transform(filled, lines_in), "\n")
+
+    # As the argument of a function the bytes are copied once, and not once for every gap.
+    rejoined = F.transform(F.array(F.col("text").cast("binary")), rejoin)[0]
+    line_feeds = size - F.octet_length(F.replace("text", F.lit("\n")))
     return annotated(
-        rows.withColumn("lines", F.split("text", "\n")),
+        rows,
         text=F.when(deleted.isNull(), F.col("text")).otherwise(rejoined),
-        n_lines=F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
+        n_lines=F.coalesce(line_feeds + 1, F.lit(0)).cast("long"),
         n_removed=F.coalesce(F.array_size(deleted), F.lit(0)).cast("long"),
         removed_runs=F.coalesce("runs", F.array()),
     )
