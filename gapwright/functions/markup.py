@@ -23,7 +23,11 @@ _ATTRIBUTE = r"""\s*+[^\s>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _TEXT = r"(?:[^<]++|<(?!/?[a-z]))*+"
 
 _DATA_CELL = f"(?i)<td{_NAME_END}{_TAG_REST}({_TEXT})"
-_UNRENDERED = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
+_COMMENT_OR_RAW_TEXT = (
+    rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}{_TAG_REST}(.*?)(?:</\1\s*>|\z))"
+)
+# Stands where markup was taken out, so that the text around it cannot join into a tag or an entity.
+_SEAM = "<!>"
 _INNER_TABLE = rf"table{_NAME_END}.*?(?:</table\s*>|\z)"
 _GRID_TAGS = "td|th|tr|thead|tbody|tfoot|caption"
 # Whatever is markup inside a table but not part of its grid: links, footnote tags, inner tables.
@@ -36,18 +40,32 @@ _ENTITIES = {
     **{f"#{code}": bytes([code]).decode("cp1252", "replace") for code in range(128, 160)},
 }
 
-# The HTML standard reads a greater colspan as this one.
-_MAX_COLSPAN = 1000
+# The entities that need no semicolon, and so may run into the next word; the longest match counts.
+_BARE_ENTITIES = "|".join(sorted(filter(str.isalnum, html.entities.html5), key=len, reverse=True))
+
+# No array has this many cells or rows, so all spans from here on act alike. Reading them as this
+# one keeps their sums within 64 bits.
+_ENDLESS_SPAN = 2**31
 _PLACED_CELLS = "array<struct<left bigint, width bigint, top bigint, bottom bigint, text string>>"
 
 
-def rendered(page: Column | str) -> Column:
-    """A page without comments, scripts and styles, all of which may hold text like markup."""
-    return F.regexp_replace(page, _UNRENDERED, "")
+def plain_markup(page: Column) -> Column:
+    """A page without comments, and with the text of scripts and styles escaped.
+
+    All three may hold something that looks like a tag.
+    """
+
+    def escaped(raw: Column) -> Column:
+        return F.replace(F.replace(raw, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
+
+    around = F.split(page, _COMMENT_OR_RAW_TEXT)
+    inside = F.regexp_extract_all(page, F.lit(_COMMENT_OR_RAW_TEXT), 2)
+    pairs = F.zip_with(around, inside, lambda before, raw: F.concat_ws(_SEAM, before, escaped(raw)))
+    return F.array_join(pairs, _SEAM)
 
 
 def table_content(page: Column, table_id: str) -> Column:
-    """The markup inside the first table with this id of a ``rendered`` page, or ''."""
+    """The markup inside the first table with this id of a page in ``plain_markup``, or ''."""
     name = f"(?-i:{re.escape(table_id)})"
     value = rf"""(?:"{name}"|'{name}'|{name}(?=[\s>]))"""
     start = rf"<table(?=\s)(?:{_ATTRIBUTE})*?\s*+id\s*+=\s*+{value}{_TAG_REST}"
@@ -57,7 +75,8 @@ def table_content(page: Column, table_id: str) -> Column:
 
 def table_rows(content: Column) -> Column:
     """The markup of each row, reduced to cell tags and text. Tables inside cells are dropped."""
-    pieces = F.split(F.regexp_replace(content, _DECORATION, ""), f"(?i)<tr{_NAME_END}{_TAG_REST}")
+    grid = F.regexp_replace(content, _DECORATION, _SEAM)
+    pieces = F.split(grid, f"(?i)<tr{_NAME_END}{_TAG_REST}")
     return F.filter(pieces, lambda _, position: position > 0)
 
 
@@ -77,10 +96,11 @@ def data_cell_count(row: Column) -> Column:
     return F.regexp_count(row, F.lit(_DATA_CELL))
 
 
-def column_labels(header_rows: Column) -> Column:
-    """One label per column: the distinct texts of the header cells above it, top-down.
+def column_runs(header_rows: Column) -> Column:
+    """The runs of columns under the same header cells: ``first``, ``last`` (from 1) and ``label``.
 
-    Cells are laid out as rectangles instead of slot by slot, so a tall span costs nothing.
+    A label joins the distinct texts of those cells, top-down. Cells are laid out as rectangles
+    instead of slot by slot, so a span costs the same however tall or wide it is.
     """
     cells = F.flatten(F.transform(header_rows, _header_cells))
     return F.aggregate(cells, F.array().cast(_PLACED_CELLS), _place, _label_columns)
@@ -88,8 +108,9 @@ def column_labels(header_rows: Column) -> Column:
 
 def decode_entities(text: Column) -> Column:
     """Replace named and numeric entities by their characters; unknown ones stay as they are."""
-    pieces = F.transform(F.split(text, "(?=&)"), _decode_leading_entity)
-    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
+    pieces = F.transform(F.split(text, f"{_SEAM}|(?=&)"), _decode_leading_entity)
+    seamless = F.replace(text, F.lit(_SEAM))
+    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(seamless)
 
 
 def _found(text: Column, pattern: str, group: int = 1) -> Column:
@@ -101,16 +122,18 @@ def _decode_leading_entity(piece: Column) -> Column:
     entity = _found(piece, r"(?i)^&((?:#[0-9]+|#x[0-9a-f]+|[a-z][a-z0-9]*);?)")
     hexadecimal = F.conv(_found(piece, r"(?i)^&#x0*([0-9a-f]{1,7})"), 16, 10)
     code = F.coalesce(_found(piece, r"^&#0*([0-9]{1,8})"), hexadecimal).cast("int")
-    known = F.try_element_at(
-        constant(_ENTITIES, "map<string, string>"),
-        F.coalesce(F.concat(F.lit("#"), code.cast("string")), entity),
-    )
+    table = constant(_ENTITIES, "map<string, string>")
+    known = F.try_element_at(table, F.coalesce(F.concat(F.lit("#"), code.cast("string")), entity))
     character = (
         F.when(code.isNull() | code.between(128, 159), known)
         .when(~code.between(1, 0x10FFFF) | code.between(0xD800, 0xDFFF), "\ufffd")
         .otherwise(F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
     )
-    decoded = F.concat(character, F.substr(piece, F.length(entity) + 2))
+    bare = _found(piece, f"^&({_BARE_ENTITIES})")
+    decoded = F.coalesce(
+        F.concat(character, F.substr(piece, F.length(entity) + 2)),
+        F.concat(F.try_element_at(table, bare), F.substr(piece, F.length(bare) + 2)),
+    )
     return F.coalesce(F.when(piece.startswith("&"), decoded), piece)
 
 
@@ -118,7 +141,7 @@ def _header_cells(row: Column, top: Column) -> Column:
     def describe(cell: Column) -> Column:
         text = F.regexp_replace(cell, f"^<{_TAG_REST}", "")
         return F.struct(
-            F.least(_span(cell, "colspan"), F.lit(_MAX_COLSPAN)).alias("width"),
+            _span(cell, "colspan").alias("width"),
             top.cast("bigint").alias("top"),
             (top + _span(cell, "rowspan")).alias("bottom"),
             strip_whitespace(decode_entities(text)).alias("text"),
@@ -131,7 +154,7 @@ def _header_cells(row: Column, top: Column) -> Column:
 def _span(cell: Column, name: str) -> Column:
     number = r"""(?:(["'])\s*+(?=[0-9]++\s*+\1)|(?=[0-9]++[\s>]))([0-9]++)"""
     value = _found(cell, rf"(?i)^<t[dh](?:{_ATTRIBUTE})*?\s*+{name}\s*+=\s*+{number}", 2)
-    return F.greatest(value.try_cast("int"), F.lit(1)).cast("bigint")
+    return F.least(F.greatest(value.cast("double"), F.lit(1)), F.lit(_ENDLESS_SPAN)).cast("bigint")
 
 
 def _place(placed: Column, cell: Column) -> Column:
@@ -147,12 +170,19 @@ def _place(placed: Column, cell: Column) -> Column:
 
 
 def _label_columns(placed: Column) -> Column:
-    def cells_above(_: Column, column: Column) -> Column:
-        return F.filter(placed, lambda cell: column.between(cell.left, cell.left + cell.width - 1))
-
-    width = F.array_max(F.transform(placed, lambda cell: cell.left + cell.width))
-    columns = F.array_repeat(F.lit(0), F.coalesce(width.cast("int"), F.lit(0)))
-    return F.transform(F.transform(columns, cells_above), _label)
+    def with_cells_above(edge: Column) -> Column:
+        above = F.filter(placed, lambda cell: edge.between(cell.left + 1, cell.left + cell.width))
+        return F.struct(edge.alias("last"), above.alias("cells"))
+
+    def describe(run: Column) -> Column:
+        previous_edge = F.array_max(F.filter(edges, lambda edge: edge < run.last))
+        first, label = F.coalesce(previous_edge, F.lit(0)) + 1, _label(run.cells).alias("label")
+        return F.struct(first.alias("first"), run.last.alias("last"), label)
+
+    # A cell starts at the margin or where another one ends, so the right edges delimit all runs.
+    edges = F.transform(placed, lambda cell: cell.left + cell.width)
+    runs = F.transform(F.sort_array(F.array_distinct(edges)), with_cells_above)
+    return F.transform(runs, describe)
 
 
 def _label(cells: Column) -> Column:

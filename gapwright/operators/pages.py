@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from gapwright.functions import markup
 from gapwright.functions.constants import constant
-from gapwright.functions.text import blank_to_null, snake_case, strip_whitespace
+from gapwright.functions.text import snake_case, strip_whitespace
 from gapwright.operators.cleaning import first_per_key, with_normal_ticker
 from gapwright.operators.skew import Sequencer, scan_groups
 from gapwright.schemas import MEMBER_TABLE, PAGE_FIELDS
+from gapwright.session import task_slots
 from gapwright.sources.scratch import materialize
 
 PAGE = ["url", "fetch_id", "last_modified"]
 _ROW = ["fetch_id", "table_id", "row_no"]
 _TRACKED_FIELDS = ["security", "gics_sector", "headquarters_location"]
+_COLUMNS_PER_CHUNK = 1 << 16
 
 
 def version() -> Column:
@@ -46,8 +48,8 @@ def changed_pages(snapshots: DataFrame, markers: DataFrame) -> DataFrame:
 def page_tables(pages: DataFrame, table_ids: Iterable[str] = tuple(PAGE_FIELDS)) -> DataFrame:
     """One row per page and table id; an absent table is an empty one.
 
-    ``labels`` and their snake-case ``headers`` name the columns, and ``body`` holds the markup of
-    the rows that follow the ``header_rows``.
+    ``runs`` are the runs of columns that share a label, ``headers`` are their snake-case names, and
+    ``body`` holds the markup of the rows that follow the ``header_rows``.
     """
     contents = (
         F.struct(
@@ -57,7 +59,7 @@ def page_tables(pages: DataFrame, table_ids: Iterable[str] = tuple(PAGE_FIELDS))
     )
     rows, header_rows = F.col("rows"), F.col("header_rows")
     return (
-        pages.select(*PAGE, markup.rendered(F.coalesce("html", F.lit(""))).alias("html"))
+        pages.select(*PAGE, markup.plain_markup(F.coalesce("html", F.lit(""))).alias("html"))
         .select(*PAGE, F.inline(F.array(*contents)))
         .withColumn("rows", markup.table_rows(F.col("table")))
         .withColumn("header_rows", markup.header_row_count(rows))
@@ -65,24 +67,31 @@ def page_tables(pages: DataFrame, table_ids: Iterable[str] = tuple(PAGE_FIELDS))
             *PAGE,
             "table_id",
             header_rows,
-            markup.column_labels(F.slice(rows, 1, header_rows)).alias("labels"),
+            markup.column_runs(F.slice(rows, 1, header_rows)).alias("runs"),
             F.slice(rows, header_rows + 1, F.size(rows)).alias("body"),
         )
-        .withColumn("headers", F.transform("labels", snake_case))
+        .withColumn("headers", F.transform("runs.label", snake_case))
     )
 
 
 def table_headers(tables: DataFrame) -> DataFrame:
-    """One row per column of each table, with its label and its snake-case header."""
+    """One row per column of each table, with its label and its snake-case header.
+
+    Runs of columns are dealt out in chunks first, so that no task expands a huge span alone.
+    """
+    table, first, last = ["fetch_id", "table_id"], F.col("first"), F.col("last")
+    columns = F.sequence(first, F.least(last, first + _COLUMNS_PER_CHUNK - 1)).cast("array<int>")
     return (
-        tables.select("fetch_id", "table_id", F.posexplode_outer("labels").alias("col_no", "label"))
-        .where(F.col("col_no").isNotNull())
-        .withColumns({"col_no": F.col("col_no") + 1, "header": snake_case("label")})
+        tables.select(*table, F.inline_outer("runs"))
+        .withColumn("first", F.explode(F.sequence(first, last, F.lit(_COLUMNS_PER_CHUNK))))
+        .repartition(task_slots(tables.sparkSession), *table, first)
+        .select(*table, F.explode(columns).alias("col_no"), "label")
+        .withColumn("header", snake_case("label"))
     )
 
 
 def data_rows(tables: DataFrame) -> DataFrame:
-    """One row per body row that has data ``cells``, with its table's ``headers``.
+    """One row per body row that has data ``cells``, with its table's ``runs`` and ``headers``.
 
     ``row_no`` counts all rows of the table, from 1. The explode is an outer one because Spark
     guards a plain one with a filter that would parse every page a second time.
@@ -90,9 +99,9 @@ def data_rows(tables: DataFrame) -> DataFrame:
     cells = F.posexplode_outer(F.transform("body", markup.data_cells))
     row_no = F.col("header_rows") + F.col("body_row") + 1
     return (
-        tables.select(*PAGE, "table_id", "header_rows", "headers", cells.alias("body_row", "cells"))
+        tables.select("*", cells.alias("body_row", "cells"))
         .where(F.size("cells") > 0)
-        .select(*PAGE, "table_id", row_no.alias("row_no"), "headers", "cells")
+        .select(*PAGE, "table_id", row_no.alias("row_no"), "runs", "headers", "cells")
     )
 
 
@@ -103,15 +112,20 @@ def table_cells(rows: DataFrame) -> DataFrame:
     )
 
 
+def _column_count() -> Column:
+    return F.coalesce(F.try_element_at("runs.last", F.lit(-1)), F.lit(0))
+
+
 def _is_record() -> Column:
     """With a cell too many or too few, nobody can tell which value belongs to which header."""
-    return F.size("cells") == F.size("headers")
+    return F.size("cells") == _column_count()
 
 
 def _value_of(header: Column | str) -> Column:
     """The cell under the last column that has this header; null if there is none."""
     from_end = F.array_position(F.reverse("headers"), header).cast("int")
-    return F.get("cells", F.size("headers") - from_end)
+    column = F.get("runs", F.size("headers") - from_end)["last"]
+    return F.get("cells", (column - 1).try_cast("int"))
 
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
@@ -148,24 +162,26 @@ def newest_records(records: DataFrame, rivals: DataFrame) -> DataFrame:
 def member_list_drift(pages: DataFrame, raw_companies: DataFrame) -> DataFrame:
     """How the newest member lists on the pages differ from the stored one.
 
-    A ticker has ``appeared``, has ``vanished``, or has ``changed`` in the listed ``fields``.
+    A ticker has ``appeared``, has ``vanished``, or has ``changed`` in the listed ``fields``. Only the
+    fields that its page has a column for are compared.
     """
     names = [name for name in PAGE_FIELDS[MEMBER_TABLE] if name != "symbol"]
 
     def described(members: DataFrame, side: str) -> DataFrame:
-        values = (blank_to_null(strip_whitespace(name)).alias(name) for name in names)
+        values = (strip_whitespace(name).alias(name) for name in names)
         by_ticker = with_normal_ticker(members, "symbol").groupBy("ticker")
         return by_ticker.agg(F.max(F.struct(*values)).alias(side))
 
     records = materialize(parse_records(pages, [MEMBER_TABLE]))
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "appeared").when(new.isNull(), "vanished").otherwise("changed")
-    fields = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in names))
+    differing = (F.when(F.coalesce(old[name], F.lit("")) != new[name], name) for name in names)
+    fields = F.when(change == "changed", F.concat_ws(",", *differing))
     return (
         described(raw_companies, "old")
         .join(described(newest_records(records, records), "new"), "ticker", "full")
-        .where(~old.eqNullSafe(new))
-        .select("ticker", change.alias("change"), F.when(old != new, fields).alias("fields"))
+        .select("ticker", change.alias("change"), fields.alias("fields"))
+        .where(~F.col("fields").eqNullSafe(""))
     )
 
 
@@ -185,7 +201,7 @@ def parse_report(tables: DataFrame) -> DataFrame:
         listing(F.array_except(expected, headers)).alias("missing_fields"),
         listing(F.array_except(headers, expected)).alias("unknown_fields"),
         F.size("widths").cast("bigint").alias("data_rows"),
-        F.size(F.array_remove("widths", F.size(headers))).cast("bigint").alias("rejected_rows"),
+        F.size(F.array_remove("widths", _column_count())).cast("bigint").alias("rejected_rows"),
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapwright.functions.markup import decode_entities
-from gapwright.plans import pages, streams
+from gapwright.plans import loads, pages, streams
 from gapwright.plans.pages_sql import CHANGED_PAGES
 from gapwright.schemas import PAGE_FIELDS
 from tests.page_model import field_values, read_tables
@@ -185,18 +185,59 @@ def test_spanning_headers_name_the_fields(spark, one_page):
     }
 
 
-def test_an_absurd_colspan_is_read_as_browsers_do(spark, one_page):
-    folder = one_page("<table id=changes><tr><th colspan=2000000000>Wide")
-    assert pages.html_table_headers(spark, folder).count() == 1000
+def test_a_wide_span_has_all_its_columns(spark, one_page):
+    cells = "".join(f"<td>{number}" for number in range(1, 1003))
+    folder = one_page(f"<table id=changes><tr><th colspan=1001>Wide<th>Reason<tr>{cells}")
+    headers = dict(in_order(pages.html_table_headers(spark, folder).select("col_no", "header")))
+    assert headers == {**dict.fromkeys(range(1, 1002), "wide"), 1002: "reason"}
+    records = pages.html_table_records(spark, folder).select("field", "value")
+    assert rows_of(records) == [("reason", "1002"), ("wide", "1001")]
+    wider = pages.html_table_headers(spark, one_page("<table id=changes><tr><th colspan=200000>"))
+    assert in_order(wider.agg(F.count("*"), F.count_distinct("col_no"))) == [(200_000, 200_000)]
+
+
+def test_an_absurd_span_does_not_stop_the_daily_run(spark, one_page, warehouse):
+    absurd = "".join(f"<th colspan={span}>Reason" for span in (2 * 10**9, 2**63 - 1, 10**30))
+    members = "<table id=constituents><tr><th>Symbol<tr><td>AAA</table>"
+    folder = one_page(f"{members}<table id=changes><tr>{absurd}<tr><td>a<td>b<td>c")
+    loads.daily_etl_run(spark, folder, warehouse=warehouse.folder)
+    assert (warehouse.members.read().count(), warehouse.changes.read().count()) == (1, 0)
+    report = pages.page_parse_report(spark, folder).select("table_id", "rejected_rows")
+    assert rows_of(report) == [("changes", 1), ("constituents", 0)]
+
+
+def test_a_cell_keeps_all_its_text(spark, one_page):
+    texts = {
+        "x <<b>y</b> z": "x <y z",
+        "1 <<!-- note -->a": "1 <a",
+        "AT&ampT &copy2020 &notit;": "AT&T ©2020 ¬it;",
+        "&a<i></i>mp;": "&amp;",
+        "a<style>td>b{}</style>c": "atd>b{}c",
+        "<script>'<td>&amp;<!--'</script>": "'<td>&amp;<!--'",
+    }
+    markup = "<table id=changes><tr>" + "".join(f"<td>{text}</td>" for text in texts)
+    cells = pages.html_table_cells(spark, one_page(markup)).orderBy("cell_no")
+    assert cells.toArrow()["cell_text"].to_pylist() == list(texts.values())
+    assert read_tables(markup)["changes"].data_rows == {1: list(texts.values())}
 
 
-def test_styles_and_inner_tables_do_not_disturb_the_rows(spark, one_page):
-    inner = "<style>td{}</style><table><tr><td>note</td></tr></table>"
+def test_inner_tables_do_not_disturb_the_rows(spark, one_page):
+    inner = "<table><tr><td>note</td></tr></table>"
     folder = one_page(f"<table id=changes><tr><td>a{inner}<td>b<tr><td>c")
     cells = pages.html_table_cells(spark, folder).select("row_no", "cell_text")
     assert rows_of(cells) == [(1, "a"), (1, "b"), (2, "c")]
 
 
+def test_a_renamed_or_absent_column_is_no_drift(spark, inputs):
+    markup = "<table id=constituents><tr><th>Symbol<th>Company<th>GICS Sector"
+    markup += "<tr><td>AAA<td>Acme<td>Energy<tr><td>BBB<td>Bolt<td>"
+    folder = inputs(
+        page_snapshots=[(1, "page", 200, None, markup, moment("2025-10-01"))],
+        index_companies=[("AAA", "Acme", "Energy", "Oil"), ("BBB", "Bolt", "Energy")],
+    )
+    assert in_order(pages.member_list_drift(spark, folder)) == [("BBB", "changed", "gics_sector")]
+
+
 def test_a_large_page_is_read_whole(spark, one_page):
     rows = f"<tr><td>{'<b>x</b> < ' * 50_000}y" + "<tr><td>z" * 50_000
     cells = pages.html_table_cells(spark, one_page(f"<table id=changes>{rows}</table>"))
