@@ -10,16 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.functions.constants import constant
 from gapwright.functions.dates import parse_long_date
-from gapwright.functions.text import blank_to_null, normal_ticker
+from gapwright.functions.text import blank_to_null, normal_ticker, strip_whitespace
 from gapwright.operators.skew import never_broadcast, salted_join
 from gapwright.sources.scratch import materialize
 
@@ -36,7 +35,8 @@ CUES = {
 UNSTATED, OTHER = "unstated", "other"
 
 _TICKERS = ["added_ticker", "removed_ticker"]
-_VOCABULARY_SIZE = 5_000
+_SECURITIES = ["added_security", "removed_security"]
+_HASH_SLOTS = 1 << 16
 # The model decides only if it is this sure, and knows this share of the reason's words.
 _MIN_CONFIDENCE = 0.6
 _MIN_KNOWN_WORDS = 0.5
@@ -57,10 +57,12 @@ def reason_kinds(raw_changes: DataFrame, cues: Mapping[str, str] = CUES) -> Data
             "id",
             parse_long_date("effective_date").alias("effective_date"),
             *(blank_to_null(normal_ticker(F.col(name))).alias(name) for name in _TICKERS),
-            _words(F.coalesce("reason", F.lit(""))).alias("words"),
+            _words().alias("words"),
         )
         .withColumn("label", F.array_compact(F.array(*cued)))
         .withColumn("label", F.when(F.size(label) == 1, F.get(label, 0)))
+        .join(_other_names(raw_changes), "id", "left")
+        .withColumn("words", F.coalesce(F.array_except(words, "names"), words))
     )
     number = F.coalesce(label, "guess")
     fallback = F.when(F.size(words) == 0, UNSTATED).otherwise(OTHER)
@@ -76,11 +78,35 @@ def reason_kinds(raw_changes: DataFrame, cues: Mapping[str, str] = CUES) -> Data
     return _with_theme(materialize(kinds))
 
 
-def _words(reason: Column) -> Column:
-    """The distinct words of a reason. Capitalized ones are names, unless there are no others."""
-    plain = F.regexp_extract_all(reason, F.lit(r"(?<!\p{L})\p{Ll}{2,}"), 0)
-    every = F.regexp_extract_all(F.lower(reason), F.lit(r"\p{L}{2,}"), 0)
-    return F.array_distinct(F.when(F.size(plain) > 0, plain).otherwise(every))
+def _words() -> Column:
+    """The distinct words of a row's reason in lower case, less its own securities and tickers."""
+    text = F.coalesce("reason", F.lit(""))
+    for column in (*_SECURITIES, *_TICKERS):
+        name = F.regexp_replace(blank_to_null(strip_whitespace(column)), r"\p{Punct}", r"\\$0")
+        case = "" if column in _TICKERS else "(?iu)"
+        whole = F.concat(F.lit(rf"{case}(?<!\p{{L}})"), name, F.lit(r"(?!\p{L})"))
+        text = F.regexp_replace(text, F.coalesce(whole, F.lit("^")), " ")
+    return _words_in(text)
+
+
+def _words_in(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}"), 0))
+
+
+def _other_names(raw_changes: DataFrame) -> DataFrame:
+    """Per row, the capitalized words of its reason that some company in the log has in its name.
+
+    They name a buyer or a parent. They still count as cues, but would mislead the model.
+    """
+
+    def each_word(text: Column) -> Column:
+        return F.explode(_words_in(text)).alias("word")
+
+    in_names = raw_changes.select(each_word(F.concat_ws(" ", *_SECURITIES)))
+    capitalized = F.regexp_extract_all("reason", F.lit(r"(?<!\p{L})\p{Lu}\p{L}+"), 0)
+    uses = raw_changes.select("id", each_word(F.array_join(capitalized, " ")))
+    names = salted_join(uses, never_broadcast(in_names.distinct()), ["word"], "inner", "id")
+    return names.groupBy("id").agg(F.collect_list("word").alias("names"))
 
 
 def _with_guess(reasons: DataFrame) -> DataFrame:
@@ -95,15 +121,19 @@ def _with_guess(reasons: DataFrame) -> DataFrame:
         return reasons.withColumns(
             {"guess": F.lit(None).cast("int"), "confidence": F.lit(None).cast("double")}
         )
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE)
-    model = Pipeline(stages=[counter, NaiveBayes(smoothing=0.1, weightCol="weight")]).fit(wordings)
-    vocabulary = constant(model.stages[0].vocabulary, "array<string>")
-    known = F.filter("words", lambda word: F.array_contains(vocabulary, word))
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASH_SLOTS)
+    # Smoothing is spread over all slots, so it is scaled to weigh as if only the used ones had it.
+    vocabulary = materialize(wordings.select(F.explode("words").alias("word")).distinct())
+    smoothing = 0.1 * min(1.0, vocabulary.count() / _HASH_SLOTS)
+    model = NaiveBayes(smoothing=smoothing, weightCol="weight").fit(hashing.transform(wordings))
+    uses = reasons.select("id", F.explode("words").alias("word"))
+    known = salted_join(uses, never_broadcast(vocabulary), ["word"], "inner", spread_by="id")
     is_sure = (F.col("confidence") >= _MIN_CONFIDENCE) & (
-        F.try_divide(F.size(known), F.size("words")) >= _MIN_KNOWN_WORDS
+        F.try_divide("known", F.size("words")) >= _MIN_KNOWN_WORDS
     )
+    counted = reasons.join(known.groupBy("id").agg(F.count("*").alias("known")), "id", "left")
     return (
-        model.transform(reasons)
+        model.transform(hashing.transform(counted))
         .withColumn("confidence", F.array_max(vector_to_array("probability")))
         .withColumn("guess", F.when(is_sure, F.get(F.lit(labels), F.col("prediction").cast("int"))))
     )

@@ -11,13 +11,18 @@ from gapwright.operators.calendar import Calendar
 MIN_SHARED_SESSIONS = 5
 
 
-def infer_sectors(prices: DataFrame, companies: DataFrame, calendar: Calendar) -> DataFrame:
+def infer_sectors(
+    prices: DataFrame,
+    companies: DataFrame,
+    calendar: Calendar,
+    min_returns: int = MIN_SHARED_SESSIONS,
+) -> DataFrame:
     """The likeliest sector of every ticker that has prices but is not on the member list.
 
     It is the sector whose listed companies the ticker follows most closely once the market's move
     is taken out of both. ``confidence`` is that sector's share of the likelihood over all sectors,
-    so it is low for a short history or a close call. A ticker with too few returns keeps its row,
-    with a null sector.
+    so it is low for a short history or a close call. A ticker that shares fewer than
+    ``min_returns`` returns with every sector keeps its row, with a null sector.
     """
     model = FactorModel.fit(prices, companies, calendar)
     own, peers = F.col("residual"), peer_mean("peers")
@@ -32,7 +37,7 @@ def infer_sectors(prices: DataFrame, companies: DataFrame, calendar: Calendar) -
         .join(model.sectors, "session_no")
         .groupBy("ticker", "sector")
         .agg(correlation.alias("correlation"), F.count("*").alias("observations"))
-        .where(F.col("correlation").isNotNull() & (F.col("observations") >= MIN_SHARED_SESSIONS))
+        .where(F.col("correlation").isNotNull() & (F.col("observations") >= min_returns))
         .withColumn("evidence", log_likelihood)
         .withColumn("odds", F.exp(F.col("evidence") - F.max("evidence").over(candidates)))
         .withColumns(

@@ -5,6 +5,7 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import product
 from statistics import fmean, median
 
 import pytest
@@ -156,16 +157,30 @@ def test_reasons_without_a_cue_are_placed_by_their_other_words(spark, inputs):
         "Acme was acquired by Bolt in a cash offer.": ("takeover", "cue"),
         "Cog was spun off as a new company.[3]": ("spin_off", "cue"),
         "Size Corp. accepted a cash offer by Split Ltd.": ("takeover", "model"),
+        "Liquidation of the company.": ("insolvency", "cue"),
+        "Renamed to Acme.": ("ticker_change", "cue"),
+        "Spinoff of Acme.": ("spin_off", "cue"),
         "MERGED WITH ACME": ("merger", "cue"),
         "Nobody recalls what happened.": ("other", None),
         " ": ("unstated", None),
         None: ("unstated", None),
     }
-    log = [{"id": number, "reason": reason} for number, reason in enumerate(kinds)]
+    names = {"added_security": "Split Ltd.", "removed_security": " Size Corp.", "added_ticker": "("}
+    log = [{"id": number, "reason": reason, **names} for number, reason in enumerate(kinds)]
     sorted_out = estimates.change_reason_topics(spark, inputs(index_changes=log))
     assert in_order(sorted_out.orderBy("id").select("kind", "basis")) == list(kinds.values())
 
 
+def test_rare_words_count_however_large_the_vocabulary(spark, inputs):
+    # Reasons made up for the test.
+    words = ["".join(letters) for letters in product("bcdfghjklm", repeat=4)]
+    common = [f"Merged {' '.join(words[start::100])}" for start in range(100)] * 3
+    texts = [*common, *["Liquidation: wound up quietly"] * 2, "Wound up quietly"]
+    log = [{"id": number, "reason": reason} for number, reason in enumerate(texts)]
+    last = estimates.change_reason_topics(spark, inputs(index_changes=log)).orderBy("id").tail(1)[0]
+    assert (last.kind, last.basis) == ("insolvency", "model")
+
+
 def test_changes_that_swap_a_companys_ticker_are_read_as_ticker_changes(spark, large_sample):
     raw = MarketData(spark, large_sample).raw("index_changes")
     stated = reasons.reason_kinds(raw).where(F.col("kind") != "unstated")
