@@ -35,10 +35,16 @@ def _append_absent(prices: Table, bars: DataFrame) -> DataFrame:
     return prices.append(bars.join(prices.read(), BAR_KEY, "left_anti"))
 
 
+def append_few_bars(prices: Table, bars: DataFrame) -> DataFrame:
+    """``append_new_bars`` for a load that is small beside the table, which is then not shuffled."""
+    with Scratch(prices.spark) as scratch:
+        return prices.append_new(as_fetched(scratch.keep(bars)), BAR_KEY)
+
+
 def merge_corrections(prices: Table, vendor_bars: DataFrame) -> None:
     """Let the vendor's current bars win: insert new keys and overwrite values that differ.
 
-    Only the years that hold a difference are rewritten, and nothing if there is none.
+    Only the months that hold a difference are rewritten, and nothing if there is none.
     """
     kept = ["id", "created_at"]
     values, stored = F.struct(*BAR_FIELDS), F.col("stored")
@@ -58,13 +64,10 @@ def merge_corrections(prices: Table, vendor_bars: DataFrame) -> None:
         prices.upsert(scratch.keep(changes), BAR_KEY)
 
 
-def keep_usable_window(raw_table: Table, lookback: Lookback) -> DataFrame:
-    """Replace the raw price table's content by its clean bars in the window that have an open.
+def keep_usable_window(prices: Table, lookback: Lookback) -> DataFrame:
+    """Replace the price table's content by its bars in the window that have an open.
 
-    That frees the keys of empty bars, which would otherwise block every backfill. Each row keeps
-    its first ``spelling``, or a ticker with several dots would lose one more on every run.
+    That frees the keys of empty bars, which would otherwise block every backfill.
     """
-    spelling = F.coalesce("spelling", "ticker")
-    rows = raw_table.read().withColumns({"ticker": spelling, "spelling": spelling})
     usable = F.col("open").isNotNull() & lookback.contains(F.col("date"))
-    return raw_table.load(first_stored_bars(rows).where(usable), mode="replace").drop("spelling")
+    return prices.load(prices.read().where(usable), mode="replace")

@@ -31,8 +31,15 @@ def quarantine_unreadable_changes(warehouse: Warehouse, raw_changes: DataFrame)
 def split_valid_bars(
     warehouse: Warehouse, raw_prices: DataFrame, holidays: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Put every bar either in ``valid_prices`` or, with its rules, in quarantine; return both."""
-    checked = check_bars(raw_prices, holidays)
-    is_valid = F.col("rules").isNull()
-    valid = warehouse.publish("valid_prices", checked.where(is_valid).drop("rules"))
-    return valid, quarantine(warehouse, "prices", checked.where(~is_valid))
+    """File every bar in ``checked_prices`` as valid or, with its rules, as quarantined.
+
+    One write makes both partitions, so no bar can end up in neither or in both. Returns the two.
+    """
+    verdict = F.when(F.col("rules").isNull(), "valid").otherwise("quarantined")
+    checked = check_bars(raw_prices, holidays).withColumn("verdict", verdict)
+    table = warehouse.table("checked_prices", checked.schema, filed_by="verdict")
+    table.replace(checked)
+    valid, broken = (table.read([name]).drop("verdict") for name in ("valid", "quarantined"))
+    if count := broken.count():
+        logger.warning("Rows quarantined in %s: %d", table.path, count)
+    return valid.drop("rules"), broken

@@ -10,7 +10,7 @@ from gapwright.functions.text import blank_to_null, normal_ticker
 from gapwright.operators.calendar import Calendar, is_weekend
 from gapwright.operators.cleaning import keyed_bars
 from gapwright.operators.gaps import session_bars
-from gapwright.operators.skew import salted_join
+from gapwright.operators.skew import counted_hot_keys, join_spreading
 from gapwright.schemas import PRICE_FIELDS
 from gapwright.sources.scratch import materialize
 
@@ -25,13 +25,13 @@ def check_bars(raw_prices: DataFrame, holidays: DataFrame) -> DataFrame:
         .groupBy(F.col("ticker").alias("key_ticker"), "date")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("rows"))
         .where(F.col("rows") > 1)
-        .drop("rows")
     )
+    is_hot = counted_hot_keys(repeated_keys, key)
     closed_days = holidays.select(F.col("holiday_date").alias("date"), F.lit(True).alias("holiday"))
     bars = raw_prices.withColumn("key_ticker", blank_to_null(normal_ticker(F.col("ticker"))))
     broken = F.concat_ws(",", *(F.when(condition, name) for name, condition in _rules().items()))
     return (
-        salted_join(bars, repeated_keys, key, "left", spread_by="id")
+        join_spreading(is_hot, bars, repeated_keys, key, "left", spread_by="id")
         .join(F.broadcast(closed_days.distinct()), "date", "left")
         .select(*raw_prices.columns, F.when(broken != "", F.split(broken, ",")).alias("rules"))
     )

@@ -62,6 +62,14 @@ def find_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
     return key_hash.isin(hot) if hot else None
 
 
+def counted_hot_keys(counts: DataFrame, keys: list[str]) -> Column | None:
+    """``find_hot_keys`` without a sample, from stored numbers of ``rows`` per key."""
+    key_hash = F.xxhash64(*keys)
+    largest = counts.where(F.col("rows") >= MIN_HOT_ROWS).orderBy(F.desc("rows")).select(key_hash)
+    hot = [key for (key,) in largest.take(task_slots(counts.sparkSession))]
+    return key_hash.isin(hot) if hot else None
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str
 ) -> DataFrame:
@@ -70,7 +78,18 @@ def salted_join(
     The rows of a hot key are dealt out by their ``spread_by`` column, and only the lookup rows of
     hot keys are copied to meet them.
     """
-    is_hot = find_hot_keys(rows, keys)
+    return join_spreading(find_hot_keys(rows, keys), rows, lookup, keys, how, spread_by)
+
+
+def join_spreading(
+    is_hot: Column | None,
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    spread_by: str,
+) -> DataFrame:
+    """``salted_join`` for hot keys that are known already."""
     if is_hot is None:
         return rows.join(lookup, keys, how)
     salts = F.when(is_hot, task_slots(rows.sparkSession)).otherwise(1)

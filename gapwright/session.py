@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Listing the monthly folders of a price table is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the call site of every expression and each plan in full slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",

@@ -23,3 +23,10 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The ``entries`` that are folders."""
+    file_system, path = locate(spark, folder)
+    listing = file_system.listStatus(path) if file_system.exists(path) else []
+    return sorted(status.getPath().getName() for status in listing if status.isDirectory())

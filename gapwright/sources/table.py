@@ -10,25 +10,31 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
+from gapwright.session import task_slots
 from gapwright.sources.folders import entries, exists
 
-_APPEND, _REPLACE, _REWRITE_YEARS = "append", "replace", "rewrite"
+# The kinds of write. A rewrite replaces only the partitions that it holds. A revision holds new
+# rows for some keys, whose column names follow in the name of its folder.
+_APPEND, _REPLACE, _REWRITE, _REVISE = "append", "replace", "rewrite", "revise-"
+
+# Reads settle revisions on the fly. They are merged into the table beyond this many folders.
+MAX_REVISIONS = 100
 
 
 def aligned(rows: DataFrame, schema: StructType) -> DataFrame:
     """Match columns to ``schema`` by name: absent ones become null and unknown ones are dropped."""
     present = set(rows.columns)
     absent = {
-        field.name: F.lit(None).cast(field.dataType)
-        for field in schema
-        if field.name not in present
+        column.name: F.lit(None).cast(column.dataType)
+        for column in schema
+        if column.name not in present
     }
     return rows.withColumns(absent).to(schema.toNullable())
 
@@ -42,17 +48,20 @@ def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class Table:
     """A typed table under ``path``.
 
-    ``yearly_by`` names a date column, never null, that files the rows by year, so that a merge
-    reads and rewrites only the years it touches. ``clustered_by`` names the sort order within
-    files; rows that share its first column are kept together.
+    ``filed_by`` names a column, never null, that files the rows into partitions, so that a merge
+    reads and rewrites only those it touches. A date files them by month, like ``2024-06``.
+    ``clustered_by`` names the sort order within files; rows that share its first column are kept
+    together.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    yearly_by: str | None = None
+    filed_by: str | None = None
     clustered_by: Sequence[str] = ()
     file_format: str = "parquet"
+    # A finished write never changes, so a stream lists each of them only once.
+    _listings: dict[str, dict] = field(default_factory=dict, init=False, repr=False)
 
     def exists(self) -> bool:
         return bool(self._finished_writes())
@@ -62,12 +71,13 @@ class Table:
         if not self.exists():
             self.replace(self._scan([]))
 
-    def read(self) -> DataFrame:
-        return self._scan(self.live_folders())
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some ``partitions``."""
+        return self._current(self.live_folders(partitions))
 
     def matching(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         """The stored rows that share a key with ``rows``."""
-        return self._years_of(rows).join(rows.select(keys), keys, "left_semi")
+        return self._near(rows, keys).join(rows.select(keys), keys, "left_semi")
 
     def load(self, rows: DataFrame, mode: str) -> DataFrame:
         """``append`` or ``replace``, by name. Guessing at any other mode could lose rows."""
@@ -93,23 +103,32 @@ class Table:
     def upsert(self, rows: DataFrame, keys: list[str]) -> None:
         """Swap the stored rows of every key in ``rows`` for its new ones.
 
-        ``rows`` is read several times, so it should be stored or cheap. In a yearly table the
-        keys must include the date.
+        ``rows`` is read several times, so it should be stored or cheap. A filed table rewrites the
+        partitions of the rows, and its keys must include ``filed_by``. Any other table writes just
+        the rows, and must always be given the same keys.
         """
-        if not rows.isEmpty():
-            others = self._years_of(rows).join(rows.select(keys), keys, "left_anti")
-            self._rewrite(others.unionByName(aligned(rows, self.schema)))
+        if rows.isEmpty():
+            return
+        if self.filed_by:
+            others = self.read(self._extent(rows)[0]).join(rows.select(keys), keys, "left_anti")
+            self._write(others.unionByName(aligned(rows, self.schema)), _REWRITE)
+        elif self._scan(self.live_folders()).isEmpty():
+            self.replace(rows)
+        else:
+            self._write(rows, _REVISE + "+".join(keys))
+            self.compact(MAX_REVISIONS)
 
     def compact(self, max_folders: int = 1) -> None:
-        """Rewrite each year, or a flat table, that appends have spread over more folders."""
+        """Rewrite each partition, or a flat table, that writes have spread over more folders."""
         crowded = (folders for folders in self._live().values() if len(folders) > max_folders)
         if folders := list(chain.from_iterable(crowded)):
-            self._rewrite(self._scan(folders))
+            self._write(self._current(folders), _REWRITE if self.filed_by else _REPLACE)
 
-    def live_folders(self, years: Collection[int] | None = None) -> list[str]:
-        """The folders that hold the current rows, or those of some ``years``."""
+    def live_folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that hold the current rows, or those of some ``partitions``."""
         live = self._live()
-        return [folder for year in live if years is None or year in years for folder in live[year]]
+        wanted = (name for name in live if partitions is None or name in partitions)
+        return [folder for name in wanted for folder in live[name]]
 
     def superseded_folders(self) -> list[str]:
         """The folders whose rows were replaced or never took effect, for a retention job.
@@ -120,62 +139,104 @@ class Table:
         return [
             folder
             for name in self._write_names()[:-1]
-            for folder in self._by_year(f"{self.path}/{name}").values()
+            for folder in self._by_partition(f"{self.path}/{name}").values()
             if folder not in live
         ]
 
-    def _live(self) -> dict[int | None, list[str]]:
+    def _live(self) -> dict[str | None, list[str]]:
         live = defaultdict(list)
         for kind, folders in self._finished_writes():
-            for year, folder in folders.items():
-                live[year] = [*live[year], folder] if kind == _APPEND else [folder]
+            for name, folder in folders.items():
+                live[name] = [folder] if kind in (_REPLACE, _REWRITE) else [*live[name], folder]
         return live
 
-    def _finished_writes(self) -> list[tuple[str, dict[int | None, str]]]:
+    def _finished_writes(self) -> list[tuple[str, dict[str | None, str]]]:
         """Kind and folders of each finished write, from the last replacement on."""
         writes = []
         for name in reversed(self._write_names()):
-            folder, kind = f"{self.path}/{name}", name.partition("-")[2]
-            if exists(self.spark, f"{folder}/_SUCCESS"):
-                writes.append((kind, self._by_year(folder)))
-                if kind == _REPLACE:
+            folder = f"{self.path}/{name}"
+            if name not in self._listings and exists(self.spark, f"{folder}/_SUCCESS"):
+                self._listings[name] = self._by_partition(folder)
+            if name in self._listings:
+                writes.append((_kind(folder), self._listings[name]))
+                if _kind(folder) == _REPLACE:
                     break
         return writes[::-1]
 
     def _write_names(self) -> list[str]:
-        return [name for name in entries(self.spark, self.path) if name.partition("-")[0].isdigit()]
+        return [name for name in entries(self.spark, self.path) if is_write(name)]
 
-    def _by_year(self, folder: str) -> dict[int | None, str]:
-        if not self.yearly_by:
+    def _by_partition(self, folder: str) -> dict[str | None, str]:
+        if not self.filed_by:
             return {None: folder}
-        names = (name for name in entries(self.spark, folder) if name.startswith("year="))
-        return {int(name.removeprefix("year=")): f"{folder}/{name}" for name in names}
-
-    def _years_of(self, rows: DataFrame) -> DataFrame:
-        if not self.yearly_by:
+        names = [name for name in entries(self.spark, folder) if "=" in name]
+        if not all(name.startswith("part=") for name in names):
+            raise ValueError(f"{folder} has another layout; load its rows into a new table")
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+
+    def _partition(self) -> Column:
+        value = F.col(self.filed_by)
+        if isinstance(self.schema[self.filed_by].dataType, DateType):
+            return F.concat(F.year(value), F.lit("-"), F.lpad(F.month(value), 2, "0"))
+        return value.cast("string")
+
+    def _extent(self, rows: DataFrame) -> tuple[list[str], Column]:
+        """The partitions of ``rows``, and a test for the range of their ``filed_by`` values."""
+        ends = (end(self.filed_by).cast("string") for end in (F.min, F.max))
+        partitions, *ends = rows.agg(F.collect_set(self._partition()), *ends).first()
+        least, greatest = (F.lit(end).cast(self.schema[self.filed_by].dataType) for end in ends)
+        return partitions, F.col(self.filed_by).between(least, greatest)
+
+    def _near(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """The table without the folders and row groups that cannot hold a key of ``rows``."""
+        if self.filed_by not in keys:
             return self.read()
-        years = rows.agg(F.collect_set(F.year(self.yearly_by))).first()[0]
-        return self._scan(self.live_folders(years))
+        partitions, in_range = self._extent(rows)
+        return self.read(partitions).where(in_range)
+
+    def _current(self, folders: list[str]) -> DataFrame:
+        """The rows in ``folders``, less those whose key a later revision among them holds."""
+        revisions = [folder for folder in folders if _kind(folder).startswith(_REVISE)]
+        if self.filed_by or not revisions:
+            return self._scan(folders)
+        keys = _kind(revisions[-1]).removeprefix(_REVISE).split("+")
+        write = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        rows = self._scan(folders).withColumn("write", write)
+        last = self._scan(revisions).groupBy(keys).agg(F.max(write).alias("last_revision"))
+        outdated = (F.col("write") < F.col("last_revision")).eqNullSafe(True)
+        return rows.join(last, keys, "left").where(~outdated).select(self.schema.names)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_rows(self.spark, self.schema)
         return self.spark.read.load(folders, self.file_format, self.schema)
 
-    def _rewrite(self, rows: DataFrame) -> None:
-        self._write(rows, _REWRITE_YEARS if self.yearly_by else _REPLACE)
-
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         numbers = [int(name.partition("-")[0]) for name in self._write_names()]
         folder = f"{self.path}/{max(numbers, default=0) + 1:09d}-{kind}"
         rows, partitions = aligned(rows, self.schema), []
-        if self.yearly_by:
-            undated = F.raise_error(f"{self.yearly_by} must not be null in {self.path}")
-            rows = rows.withColumn("year", F.coalesce(F.year(self.yearly_by), undated))
-            partitions = ["year"]
+        if self.filed_by:
+            unfiled = F.raise_error(f"{self.filed_by} must not be null in {self.path}")
+            rows = rows.withColumn("part", F.coalesce(self._partition(), unfiled))
+            partitions = ["part"]
         if self.clustered_by:
-            rows = rows.hint("rebalance", self.clustered_by[0])
-            rows = rows.sortWithinPartitions(*partitions, *self.clustered_by)
+            rows = rows.withColumn("share", self._share()).hint("rebalance", *partitions, "share")
+            rows = rows.drop("share").sortWithinPartitions(*partitions, *self.clustered_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, self.file_format, partitionBy=partitions or None)
-        return self._scan(list(self._by_year(folder).values()))
+        return self._scan(list(self._by_partition(folder).values()))
+
+    def _share(self) -> Column:
+        """Deals rows to writers. A partition goes to only some, or each would get a tiny file."""
+        writers = task_slots(self.spark) // (8 if self.filed_by else 1)
+        return F.pmod(F.xxhash64(self.clustered_by[0]), F.lit(max(writers, 1)))
+
+
+def is_write(name: str) -> bool:
+    """Whether a name in a table's folder is that of a write."""
+    number, _, kind = name.partition("-")
+    return number.isdigit() and bool(kind)
+
+
+def _kind(folder: str) -> str:
+    return folder.rpartition("/")[2].partition("-")[2]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
 from typing import Any
 
@@ -9,15 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gapwright.schemas import BAR, BAR_KEY, CHANGE_TABLE, INPUT_TABLES, MEMBER_TABLE, PAGE_FIELDS
+from gapwright.sources.folders import entries, subfolders
 from gapwright.sources.scratch import new_folder
-from gapwright.sources.table import Table
+from gapwright.sources.table import Table, is_write
 
 # Besides the bar, a row of the price table says where it came from: its origin, and the stored
 # row, delivery, download, polling round or fetch plan behind it, as far as they apply.
 PRICES = f"""
     {BAR}, created_at timestamp_ntz, origin string,
     id bigint, bar_id bigint, request_id bigint, round_no int, plan_id string"""
-STORED, FETCHED, CORRECTED = "stored", "fetched", "corrected"
+STORED, FETCHED, RESPELLED, CORRECTED = "stored", "fetched", "respelled", "corrected"
+
+# The folder of the streams' checkpoints.
+PROGRESS = "progress"
 
 _PAGE_ROW = "url string, fetch_id bigint, last_modified timestamp_ntz, row_no int"
 
@@ -50,15 +55,22 @@ class Warehouse:
             self.spark.sql(statement, args={"name": name, "folder": folder})
         return self.spark.table(name)
 
+    def superseded_folders(self, within: str = "") -> Iterator[str]:
+        """What a retention job may remove from all tables, once no running query reads it."""
+        for name in subfolders(self.spark, f"{self.folder}/{within}"):
+            path = f"{self.folder}/{within}{name}"
+            writes = [f"{path}/{write}" for write in entries(self.spark, path) if is_write(write)]
+            if writes:
+                inside = (entry for write in writes for entry in subfolders(self.spark, write))
+                filed_by = "part" if any("=" in entry for entry in inside) else None
+                yield from Table(self.spark, path, StructType(), filed_by).superseded_folders()
+            elif name != PROGRESS:
+                yield from self.superseded_folders(f"{within}{name}/")
+
     @cached_property
     def prices(self) -> Table:
         """One row per ticker and date."""
-        return self.table("prices", PRICES, yearly_by="date", clustered_by=BAR_KEY)
-
-    @cached_property
-    def raw_prices(self) -> Table:
-        """Bars as another system stored them, with any spelling and any number of repeats."""
-        return self.table("raw_prices", f"{INPUT_TABLES['stock_prices']}, spelling string")
+        return self.table("prices", PRICES, filed_by="date", clustered_by=BAR_KEY)
 
     @cached_property
     def members(self) -> Table:

@@ -21,7 +21,8 @@ def refresh_pages(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWrite
 
     def update(batch: DataFrame, scratch: Scratch) -> None:
         records = scratch.keep(pages.parse_records(spread_scan(pages.fetched_pages(batch))))
-        newer = pages.newest_records(records, records.unionByName(stored_records(warehouse)))
+        rivals = stored_records(warehouse).join(records.select("url"), "url", "left_semi")
+        newer = pages.newest_records(records, records.unionByName(rivals))
         store_records(warehouse, scratch.keep(newer))
 
     return for_each_batch(snapshots, warehouse, "page_refresh", update)

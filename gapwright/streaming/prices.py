@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gapwright.jobs.loads import as_fetched
+from gapwright.jobs.loads import append_few_bars
 from gapwright.operators.vendor import first_deliveries, latest_bars, usable_deliveries
-from gapwright.schemas import BAR, BAR_KEY
+from gapwright.schemas import BAR
 from gapwright.sources.scratch import Scratch
 from gapwright.sources.table import Table
 from gapwright.sources.warehouse import Warehouse
@@ -27,9 +27,8 @@ def ingest_prices(raw_bars: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     The table itself is the record of the keys seen, so there is no state that could expire.
     """
 
-    def append(batch: DataFrame, scratch: Scratch) -> None:
-        offered = scratch.keep(first_deliveries(usable_deliveries(batch)))
-        warehouse.prices.append_new(as_fetched(offered), BAR_KEY)
+    def append(batch: DataFrame, _: Scratch) -> None:
+        append_few_bars(warehouse.prices, first_deliveries(usable_deliveries(batch)))
 
     return for_each_batch(raw_bars, warehouse, "price_ingest", append, [warehouse.prices])
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from gapwright.sources.inputs import read_arrivals, read_input
 from gapwright.sources.scratch import Scratch
 from gapwright.sources.table import Table
-from gapwright.sources.warehouse import Warehouse
+from gapwright.sources.warehouse import PROGRESS, Warehouse
 
 # Every batch adds a folder to the tables that it appends to. They are merged beyond this many.
 MAX_FOLDERS = 500
@@ -32,7 +32,7 @@ def for_each_batch(
         for table in appends_to:
             table.compact(MAX_FOLDERS)
 
-    progress = f"{warehouse.folder}/progress/{name}"
+    progress = f"{warehouse.folder}/{PROGRESS}/{name}"
     return stream.writeStream.option("checkpointLocation", progress).foreachBatch(handle)
 
 

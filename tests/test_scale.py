@@ -108,6 +108,7 @@ def test_hot_keys_do_not_change_the_result(spark, awkward, monkeypatch, uncoales
     sql = sql_of(query)
     expected = run_sql(awkward, sql) if sql else query(spark, awkward).toArrow()
     monkeypatch.setattr(skew, "find_hot_keys", lambda _, keys: F.xxhash64(*keys) % 3 != 0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
     assert_same_rows(query(spark, awkward), expected)
 
 
@@ -154,7 +155,7 @@ def test_plans_have_no_python_and_no_nested_loops(spark, sample, plan_of, query)
 
 
 def test_pages_are_parsed_once(spark, sample, plan_of):
-    assert plan_of(pages.page_records(spark, sample)).count("script|style") == 1
+    assert plan_of(pages.page_records(spark, sample)).count("(?-i:changes)(?=") == 1
 
 
 def test_results_do_not_depend_on_how_rows_are_spread_over_files(spark, awkward, tmp_path):

@@ -15,7 +15,7 @@ SCHEMA = "key string, date date, value bigint"
 OLD, NEW = day("2023-06-01"), day("2024-06-01")
 
 
-@pytest.fixture(params=[{}, {"yearly_by": "date", "clustered_by": ["key"]}], ids=["flat", "yearly"])
+@pytest.fixture(params=[{}, {"filed_by": "date", "clustered_by": ["key"]}], ids=["flat", "monthly"])
 def table(request, spark, warehouse):
     table = warehouse.table("things", SCHEMA, **request.param)
     table.append(frame(spark, SCHEMA, [("a", OLD, 1), ("b", NEW, 2)]))
@@ -79,31 +79,55 @@ def test_the_files_of_an_unfinished_write_are_ignored(spark, table):
     assert values(table) == [("a", 1), ("b", 2), ("c", 3)]
 
 
-def test_upsert_rewrites_only_the_years_it_touches(spark, table):
-    untouched = table.live_folders([OLD.year])
+def test_upsert_rewrites_no_month_that_it_does_not_touch(spark, table):
+    untouched = table.live_folders(["2023-06"])
     table.upsert(frame(spark, SCHEMA, [("b", NEW, 8), ("c", NEW, 9)]), ["key", "date"])
     assert values(table) == [("a", 1), ("b", 8), ("c", 9)]
-    assert table.live_folders([OLD.year]) == untouched
+    assert table.live_folders(["2023-06"]) == untouched
+
+
+def test_revisions_write_only_their_rows_and_are_merged_in_time(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("gapwright.sources.table.MAX_REVISIONS", 4)
+    table = warehouse.table("things", SCHEMA)
+    table.upsert(frame(spark, SCHEMA, [("a", OLD, 1), ("b", OLD, 2), ("b", NEW, 3)]), ["key"])
+    table.upsert(frame(spark, SCHEMA, [("b", NEW, 4), ("c", NEW, 5)]), ["key"])
+    table.upsert(frame(spark, SCHEMA, [("b", NEW, 6)]), ["key"])
+    table.append(frame(spark, SCHEMA, [("c", OLD, 7)]))
+    assert [spark.read.parquet(folder).count() for folder in table.live_folders()] == [3, 2, 1, 1]
+    assert values(table) == [("a", 1), ("b", 6), ("c", 5), ("c", 7)]
+    table.upsert(frame(spark, SCHEMA, [("c", NEW, 8)]), ["key"])
+    assert len(table.live_folders()) == 1 and values(table) == [("a", 1), ("b", 6), ("c", 8)]
+
+
+def test_a_batch_of_one_day_reads_only_that_day_of_its_month(spark, warehouse, capsys):
+    table = warehouse.table("things", SCHEMA, filed_by="date")
+    table.append(frame(spark, SCHEMA, [("a", day("2024-05-31"), 1), ("a", NEW, 2)]))
+    found = table.matching(frame(spark, SCHEMA, [("a", NEW, 0)]), ["key", "date"])
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"part=2024-06"}
+    found.explain("formatted")
+    assert "LessThanOrEqual(date,2024-06-01)" in capsys.readouterr().out
 
 
 def test_compaction_merges_only_what_is_crowded(spark, table):
     table.append(frame(spark, SCHEMA, [("c", NEW, 3)]))
-    before, untouched = table.live_folders(), table.live_folders([OLD.year])
+    before, untouched = table.live_folders(), table.live_folders(["2023-06"])
     table.compact(max_folders=2)
     assert table.live_folders() == before
     table.compact()
     assert len(table.live_folders()) == len(before) - 1
-    assert table.live_folders([OLD.year]) == untouched
+    assert table.live_folders(["2023-06"]) == untouched
     assert values(table) == [("a", 1), ("b", 2), ("c", 3)]
 
 
-def test_a_table_does_without_its_superseded_folders(spark, table, tmp_path):
+def test_a_table_does_without_its_superseded_folders(spark, warehouse, table, tmp_path):
     assert table.superseded_folders() == []
     table.upsert(frame(spark, SCHEMA, [("b", NEW, 8)]), ["key", "date"])
-    (superseded,) = map(Path, table.superseded_folders())
+    table.compact()
+    superseded = table.superseded_folders()
+    assert superseded and list(warehouse.superseded_folders()) == superseded
 
-    def left_out(folder, _):
-        return [superseded.name] if Path(folder) == superseded.parent else []
+    def left_out(folder, names):
+        return [name for name in names if f"{folder}/{name}" in superseded]
 
     copy = shutil.copytree(table.path, tmp_path / "copy", ignore=left_out)
     assert values(replace(table, path=str(copy))) == [("a", 1), ("b", 8)]
