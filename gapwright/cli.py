@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from gapwright.jobs.database_sync import synchronize
+from gapwright.jobs.database_sync import TABLES, OperationalTables
 from gapwright.lookback import Lookback
 from gapwright.plans.catalog import all_queries
 from gapwright.plans.data import MarketData
@@ -34,6 +34,13 @@ _STREAMS = {
     "change_audit": (audit.audit_changes, "index_changes"),
     "request_rates": (requests.count_requests, "fetch_requests"),
 }
+# The options of `run`, and the parameter that a query must have for each to take effect.
+_QUERY_OPTIONS = {
+    "run_date": "lookback",
+    "delay": "lookback",
+    "months": "lookback",
+    "warehouse": "warehouse",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -54,19 +61,28 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder for the result; default: show its first rows")
 
     window = argparse.ArgumentParser(add_help=False)
-    window.add_argument(
-        "--run-date", type=dt.date.fromisoformat, default=dt.date.today(), help="default: today"
-    )
-    window.add_argument("--months", type=int, default=Lookback.months, help="default: %(default)s")
+    window.add_argument("--run-date", type=dt.date.fromisoformat, help="default: today")
+    window.add_argument("--delay", type=int, help="days to add to the run date; may be negative")
+    window.add_argument("--months", type=int, help=f"default: {Lookback.months}")
 
     arrivals = argparse.ArgumentParser(add_help=False)
     arrivals.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
     arrivals.add_argument("--warehouse", required=True)
     arrivals.add_argument("--every", help="interval like '5 minutes'; default: catch up and stop")
+    arrivals.add_argument(
+        "--files-per-batch", type=int, default=1000, help="oldest first; default: %(default)s"
+    )
+
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("--url", required=True, help="JDBC url")
+    database.add_argument("--properties", type=Path, help="JSON file with user, password and so on")
+    for table in TABLES:
+        option = f"--{table.replace('_', '-')}"
+        database.add_argument(option, default=table, metavar="NAME", help="name of that table")
 
     run = commands.add_parser("run", parents=[query, window], help="run a query or job")
     run.add_argument("name", choices=all_queries(), metavar="NAME")
-    run.add_argument("--warehouse", help="folder of the tables that jobs keep; default: a new one")
+    run.add_argument("--warehouse", help="folder of the tables that jobs keep and reports read")
     run.set_defaults(command=_run)
 
     sql = commands.add_parser("sql", parents=[query], help="run a .sql file on the input tables")
@@ -81,10 +97,15 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("--inputs", required=True, help="the input tables whose gaps to watch")
     monitor.set_defaults(command=_monitor)
 
-    sync = commands.add_parser("sync", help="exchange the warehouse's tables with a database")
+    setup = commands.add_parser("setup", parents=[database], help="create the database's tables")
+    setup.set_defaults(command=lambda options: _database_tables(options).create())
+
+    superseded = commands.add_parser("superseded", help="list folders that no table needs any more")
+    superseded.add_argument("--warehouse", required=True)
+    superseded.set_defaults(command=_superseded)
+
+    sync = commands.add_parser("sync", parents=[database], help="exchange tables with a database")
     sync.add_argument("--warehouse", required=True)
-    sync.add_argument("--url", required=True, help="JDBC url")
-    sync.add_argument("--properties", type=Path, help="JSON file with user, password and the like")
     sync.add_argument("--output", required=True, help="new folder for a copy of the database")
     sync.set_defaults(command=_sync)
     return parser
@@ -95,13 +116,18 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:33}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _lookback(options: argparse.Namespace) -> Lookback:
+    months = Lookback.months if options.months is None else options.months
+    return Lookback(options.run_date or dt.date.today(), months).delayed(options.delay or 0)
+
+
 def _run(options: argparse.Namespace) -> None:
     query = all_queries()[options.name]
-    offered = {
-        "lookback": Lookback(options.run_date, options.months),
-        "warehouse": options.warehouse,
-    }
     parameters = inspect.signature(query).parameters
+    for option, parameter in _QUERY_OPTIONS.items():
+        if getattr(options, option) is not None and parameter not in parameters:
+            raise SystemExit(f"{options.name} has no use for --{option.replace('_', '-')}")
+    offered = {"lookback": _lookback(options), "warehouse": options.warehouse}
     accepted = {name: value for name, value in offered.items() if name in parameters}
     _deliver(query(build_session(), options.inputs, **accepted), options.output)
 
@@ -123,14 +149,14 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 def _stream(options: argparse.Namespace) -> None:
     spark = build_session()
     job, table = _STREAMS[options.name]
-    writer = job(read_arrivals(spark, options.landing, table), Warehouse(spark, options.warehouse))
-    _start(writer, options.every)
+    arrivals = read_arrivals(spark, options.landing, table, options.files_per_batch)
+    _start(job(arrivals, Warehouse(spark, options.warehouse)), options.every)
 
 
 def _monitor(options: argparse.Namespace) -> None:
     spark = build_session()
-    data = MarketData(spark, options.inputs, Lookback(options.run_date, options.months))
-    bars = read_arrivals(spark, options.landing, "vendor_bars")
+    data = MarketData(spark, options.inputs, _lookback(options), options.warehouse)
+    bars = read_arrivals(spark, options.landing, "vendor_bars", options.files_per_batch)
     warehouse = Warehouse(spark, options.warehouse)
     _start(gap_monitor.monitor_gaps(bars, warehouse, data.gaps, data.calendar), options.every)
 
@@ -142,9 +168,18 @@ def _start(writer: DataStreamWriter, interval: str | None) -> None:
         catch_up(writer)
 
 
-def _sync(options: argparse.Namespace) -> None:
-    spark = build_session()
+def _superseded(options: argparse.Namespace) -> None:
+    for folder in Warehouse(build_session(), options.warehouse).superseded_folders():
+        print(folder)
+
+
+def _database_tables(options: argparse.Namespace) -> OperationalTables:
     properties = json.loads(options.properties.read_text()) if options.properties else {}
-    warehouse = Warehouse(spark, options.warehouse)
+    names = {table: getattr(options, table) for table in TABLES}
+    return OperationalTables(Database(build_session(), options.url, properties), names)
+
+
+def _sync(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), options.warehouse)
     tables = (table.read() for table in (warehouse.members, warehouse.changes, warehouse.prices))
-    synchronize(Database(spark, options.url, properties), *tables, options.output).show()
+    _database_tables(options).synchronize(*tables, options.output).show()

@@ -40,6 +40,10 @@ class Lookback:
         """The run date as it appears in folder names, such as ``2025_11_01``."""
         return self.run_date.strftime("%Y_%m_%d")
 
+    def delayed(self, days: int) -> Lookback:
+        """The window of a run so many days later, or earlier if they are negative."""
+        return Lookback(self.run_date + dt.timedelta(days=days), self.months)
+
     def contains(self, day: Column) -> Column:
         return day.between(self.first_day, self.last_day)
 

@@ -4,6 +4,7 @@ from gapwright import cli
 from gapwright.lookback import Lookback
 from gapwright.plans.catalog import all_queries
 from gapwright.plans.data import MarketData
+from gapwright.sources.database import Database
 from gapwright.sources.inputs import read_input
 from gapwright.streaming.gap_monitor import status_table
 from gapwright.streaming.requests import rate_table
@@ -23,12 +24,31 @@ def test_list_describes_every_query(capsys):
 
 def test_run_takes_the_window_and_stores_the_result(spark, inputs, tmp_path):
     folder, output = inputs(index_companies=[("AAA",)]), str(tmp_path / "ranges")
-    window = ["--run-date", "2024-03-01", "--months", "1"]
+    window = ["--run-date", "2024-03-04", "--delay", "-3", "--months", "1"]
     cli.main(["run", "missing_price_ranges", "--inputs", folder, "--output", output, *window])
     stored = in_order(spark.read.parquet(output))
     assert stored == [("AAA", day("2024-01-31"), day("2024-02-29"), 22)]
 
 
+@pytest.mark.parametrize("option", [["--warehouse", "somewhere"], ["--months", "3"]])
+def test_run_refuses_an_option_that_it_would_ignore(empty, option):
+    with pytest.raises(SystemExit, match=option[0]):
+        cli.main(["run", "clean_prices", "--inputs", empty, *option])
+
+
+def test_superseded_lists_old_folders_of_every_table(spark, warehouse, capsys):
+    for _ in range(2):
+        warehouse.publish("reports/daily", spark.range(1))
+    cli.main(["superseded", "--warehouse", warehouse.folder])
+    assert capsys.readouterr().out == f"{warehouse.folder}/reports/daily/000000001-replace\n"
+
+
+def test_setup_creates_tables_under_the_given_names(spark, tmp_path):
+    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+    cli.main(["setup", "--url", url, "--stock-prices", "bars"])
+    assert Database(spark, url).count("bars") == Database(spark, url).count("index_changes") == 0
+
+
 def test_sql_sees_the_input_tables(inputs, tmp_path, capsys):
     file = tmp_path / "members.sql"
     file.write_text("SELECT lower(symbol) FROM index_companies")
