@@ -48,16 +48,22 @@ def backfill(
 ) -> None:
     """Append the vendor's current bar for every member session that has no row, in one pass.
 
-    What is still missing is then established from the table itself, and logged.
+    What is still missing is then established from the bars as they were stored, and logged.
     """
-    prices = warehouse.prices
     with Scratch(warehouse.spark) as scratch:
-        holes = scratch.keep(_holes(prices, spans, calendar))
-        prices.append(_fillings(holes, deliveries, calendar))
-        left = gaps.still_missing(holes, prices.read(), calendar)
+        left = fill_holes(warehouse.prices, spans, deliveries, calendar, scratch)
         log_unfilled(warehouse, gaps.missing_ranges(left, calendar, 1), calendar.lookback)
 
 
+def fill_holes(
+    prices: Table, spans: DataFrame, deliveries: DataFrame, calendar: Calendar, scratch: Scratch
+) -> DataFrame:
+    """One backfill without its log. Returns the masks of the sessions that are still missing."""
+    holes = scratch.keep(_holes(prices, spans, calendar))
+    appended = prices.append(_fillings(holes, deliveries, calendar))
+    return gaps.still_missing(holes, appended, calendar)
+
+
 def poll_until_filled(
     warehouse: Warehouse,
     spans: DataFrame,

@@ -5,18 +5,20 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gapwright.jobs.backfill import backfill
 from gapwright.jobs.refresh import refresh_index_tables
 from gapwright.operators.calendar import Calendar
 from gapwright.operators.cleaning import dated_changes, listed_tickers
+from gapwright.operators.gaps import gap_map, missing_ranges
 from gapwright.operators.membership import member_spans
 from gapwright.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Each run adds a folder of small files to the price table. A year is merged beyond this many.
-MAX_FOLDERS_PER_YEAR = 30
+# Each run adds a folder of small files to the price table. A month is merged beyond this many.
+MAX_FOLDERS_PER_MONTH = 10
 
 
 def run_daily(
@@ -30,7 +32,18 @@ def run_daily(
     logger.info("Daily run for %s to %s", lookback.first_day, lookback.last_day)
     warehouse.prices.create()
     refresh_index_tables(warehouse, snapshots)
+    backfill(warehouse, _member_spans(warehouse, calendar), deliveries, calendar)
+    warehouse.prices.compact(MAX_FOLDERS_PER_MONTH)
+
+
+def report_gaps(warehouse: Warehouse, calendar: Calendar) -> DataFrame:
+    """Store under the run date, and return, the ranges that the warehouse's tables leave open."""
+    lookback = calendar.lookback
+    holes = gap_map(_member_spans(warehouse, calendar), warehouse.prices.read(), calendar)
+    report = missing_ranges(holes, calendar).select(F.lit(lookback.run_date).alias("run_date"), "*")
+    return warehouse.publish(f"gap_reports/{lookback.label}", report)
+
+
+def _member_spans(warehouse: Warehouse, calendar: Calendar) -> DataFrame:
     listed = listed_tickers(warehouse.members.read())
-    spans = member_spans(listed, dated_changes(warehouse.changes.read()), calendar)
-    backfill(warehouse, spans, deliveries, calendar)
-    warehouse.prices.compact(MAX_FOLDERS_PER_YEAR)
+    return member_spans(listed, dated_changes(warehouse.changes.read()), calendar)

@@ -26,6 +26,23 @@ def trading_sessions(holidays: DataFrame, lookback: Lookback) -> DataFrame:
     return numbered.select("date", (F.col("no") + 1).alias("session_no"))
 
 
+def closed_weekdays(holidays: DataFrame) -> DataFrame:
+    """The distinct holidays, as ``date``, that take a session away: at most a row per day."""
+    days = holidays.select(F.col("holiday_date").alias("date"))
+    return days.where(~is_weekend(F.col("date"))).distinct()
+
+
+def sessions_between(first: Column, last: Column, closed: Column) -> Column:
+    """The number of sessions from ``first`` to ``last``, given an array of ``closed_weekdays``."""
+
+    def weekdays_before(day_no: Column) -> Column:
+        since_monday = day_no + 3
+        return 5 * F.floor(since_monday / 7) + F.least(F.pmod(since_monday, F.lit(7)), F.lit(5))
+
+    weekdays = weekdays_before(F.unix_date(last) + 1) - weekdays_before(F.unix_date(first))
+    return weekdays - F.size(F.filter(closed, lambda day: day.between(first, last)))
+
+
 def summarize_sessions(holidays: DataFrame, lookback: Lookback) -> DataFrame:
     """``(statistic, value)``: count, mean, extremes and quartiles of the session dates."""
     dates = F.col("dates")

@@ -21,9 +21,8 @@ from gapwright.operators.spans import day_spans, span_length
 UNKNOWN_SECTOR = "Unknown"
 LOOKBACK_MONTHS = (1, 3, 12, 36, 60)
 
-# In an outage, completeness is below this part of its median over so many sessions either side.
+# In an outage, less than this share of the members has a price.
 OUTAGE_SHARE = 0.5
-OUTAGE_CONTEXT = 30
 
 
 def by_ticker(spans: DataFrame, gaps: DataFrame, calendar: Calendar) -> DataFrame:
@@ -74,20 +73,15 @@ def by_session(gaps: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def outages(session_report: DataFrame) -> DataFrame:
-    """The runs of sessions in a ``by_session`` report on which most of the usual prices are absent.
+def outages(session_report: DataFrame, share: float = OUTAGE_SHARE) -> DataFrame:
+    """The runs of sessions in a ``by_session`` report on which completeness is below ``share``.
 
     They point at a failed load or an unlisted holiday rather than at any one ticker. The report
-    has one row per session, so its windows need no partitions.
+    has one row per session, so its window needs no partitions.
     """
     in_order = Window.orderBy("date")
-    nearby = F.collect_list("completeness").over(
-        in_order.rowsBetween(-OUTAGE_CONTEXT, OUTAGE_CONTEXT)
-    )
-    usual = F.get(F.sort_array("nearby"), F.shiftright(F.size("nearby"), 1))
     return (
-        session_report.withColumn("nearby", nearby)
-        .withColumn("is_out", (F.col("completeness") < usual * OUTAGE_SHARE).eqNullSafe(True))
+        session_report.withColumn("is_out", (F.col("completeness") < share).eqNullSafe(True))
         .withColumn("run", F.count_if(~F.col("is_out")).over(in_order))
         .where("is_out")
         .groupBy("run")
@@ -132,6 +126,8 @@ def by_lookback(
     gaps: DataFrame, calendar: Calendar, months: Sequence[int] = LOOKBACK_MONTHS
 ) -> DataFrame:
     """The size of the backfill if it looked back only so many ``months``, for each of them."""
+    if max(months) > calendar.lookback.months:
+        raise ValueError("The gap map must reach back as far as the longest setting")
     lookbacks = (Lookback(calendar.lookback.run_date, count) for count in sorted(set(months)))
     settings = F.array(
         *(

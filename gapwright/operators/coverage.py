@@ -24,6 +24,13 @@ def overall_date_span(raw_prices: DataFrame) -> DataFrame:
     return raw_prices.agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"))
 
 
+def widest_span(ticker_spans: DataFrame) -> DataFrame:
+    """``overall_date_span`` from the tickers' spans, without another pass over the prices."""
+    return ticker_spans.agg(
+        F.min("stock_start_date").alias("start_date"), F.max("stock_end_date").alias("end_date")
+    )
+
+
 def coverage_status(ticker_spans: DataFrame, overall_span: DataFrame) -> DataFrame:
     """Set each ticker's span beside the overall one, and say which ends it lacks."""
     overall = overall_span.select(F.struct("start_date", "end_date")).scalar()

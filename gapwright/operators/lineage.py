@@ -41,16 +41,60 @@ def rename_groups(changes: DataFrame) -> DataFrame:
     )
 
 
-def prices_under_newest_ticker(prices: DataFrame, groups: DataFrame) -> DataFrame:
+def ticker_periods(changes: DataFrame) -> DataFrame:
+    """When each renamed company used each ``ticker``, and its ``newest_ticker``.
+
+    Giving a ticker up ends one use of it, so that another company's use before or after is kept
+    apart. A use lasts from ``since``, the rename to it or else the end of the use before, up to the
+    day before ``until``. Either is null if it is not known.
+    """
+    sides = materialize(renames(changes).withColumn("rename", F.struct(*CHANGE_KEY))).unpivot(
+        ["rename", "effective_date"], ["added_ticker", "removed_ticker"], "side", "ticker"
+    )
+    day, adopts = F.col("effective_date"), F.col("side") == "added_ticker"
+    by_day = Window.partitionBy("ticker").orderBy(day)
+    days = (
+        sides.groupBy("ticker", day)
+        .agg(F.max(F.when(~adopts, day)).alias("freed"))
+        .withColumn("freed", F.max("freed").over(by_day))
+        .withColumn("freed_before", F.lag("freed").over(by_day))
+    )
+    free_since = F.when(adopts, F.col("freed")).otherwise(F.col("freed_before"))
+    uses = materialize(
+        salted_join(sides, days, ["ticker", "effective_date"], "inner", spread_by="rename").select(
+            "rename", day, "side", F.struct("ticker", free_since.alias("free_since")).alias("node")
+        )
+    )
+    links = uses.groupBy("rename").agg(F.min("node").alias("one"), F.max("node").alias("other"))
+    recency = F.when(adopts, F.struct(-F.unix_date(day), "node.ticker"))
+    periods = (
+        uses.groupBy("node")
+        .agg(
+            F.coalesce(F.min(F.when(adopts, day)), "node.free_since").alias("since"),
+            F.max(F.when(~adopts, day)).alias("until"),
+            F.min(recency).alias("recency"),
+        )
+        .join(connected_components(links, "one", "other"), "node")
+    )
+    newest = periods.groupBy("root").agg(F.min("recency")["ticker"].alias("newest_ticker"))
+    return salted_join(periods, newest, ["root"], "inner", spread_by="node").select(
+        "node.ticker", "since", "until", "newest_ticker"
+    )
+
+
+def prices_under_newest_ticker(prices: DataFrame, periods: DataFrame) -> DataFrame:
     """One series per renamed company, with the ticker that each bar was ``stored_as``.
 
-    On a day that several of its tickers share, the newest one's bar wins, else the least one's.
+    A bar counts only within its ticker's period of use. Where a faulty log lets periods overlap,
+    the bar of the one that began last wins.
     """
-    ticker, newest = F.col("ticker"), F.col("newest_ticker")
-    best = F.min(F.struct(ticker != newest, ticker.alias("stored_as"), *BAR_FIELDS))
+    day = F.col("date")
+    in_use = (day >= F.coalesce("since", day)) & ~(day >= F.col("until")).eqNullSafe(True)
+    best = F.max(F.struct("since", F.col("ticker").alias("stored_as"), *BAR_FIELDS))
     return (
-        prices.join(groups, "ticker")
-        .groupBy(newest.alias("ticker"), "date")
+        prices.join(periods, "ticker")
+        .where(in_use)
+        .groupBy(F.col("newest_ticker").alias("ticker"), day)
         .agg(best.alias("best"))
         .select(*BAR_KEY, *(f"best.{name}" for name in [*BAR_FIELDS, "stored_as"]))
     )

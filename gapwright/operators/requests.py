@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gapwright.functions.dates import hour_start, parse_iso_date
 from gapwright.functions.text import normal_ticker
-from gapwright.operators.calendar import Calendar
-from gapwright.operators.gaps import session_bars
+from gapwright.operators.calendar import Calendar, closed_weekdays, is_weekend, sessions_between
+from gapwright.operators.cleaning import first_stored_bars
 from gapwright.operators.skew import never_broadcast, salted_join
 from gapwright.operators.spans import merge_spans, session_spans, span_length
 
@@ -54,24 +54,27 @@ def requested_spans(requested: DataFrame, calendar: Calendar) -> DataFrame:
     return session_spans(forward_ranges(requested), calendar, start, stop)
 
 
-def answer_requests(requested: DataFrame, bars: DataFrame) -> DataFrame:
+def date_bounds(raw_bars: DataFrame) -> tuple[int, int]:
+    """The first and the last date of a bar table, as days since 1970. Reads that column only."""
+    first, last = raw_bars.agg(F.unix_date(F.min("date")), F.unix_date(F.max("date"))).first()
+    return first or 0, last or 0
+
+
+def answer_requests(requested: DataFrame, bars: DataFrame, bounds: tuple[int, int]) -> DataFrame:
     """Each requested range beside every one of ``bars``, which have unique keys, that it covers.
 
     Ranges are cut into buckets of about a month and joined on those, so that a bar meets only the
-    ranges near it. They are first cut to the dates that have bars, or a mistyped year would become
-    thousands of buckets.
+    ranges near it. No buckets are made beyond the bars' ``date_bounds``, or a mistyped year would
+    become thousands of them.
     """
-    known = bars.agg(F.struct(F.min("date").alias("first"), F.max("date").alias("last")))
-    first = F.greatest("first_date", "known.first")
-    last = F.least("last_date", "known.last")
+    first = F.greatest(F.unix_date("first_date"), F.lit(bounds[0]))
+    last = F.least(F.unix_date("last_date"), F.lit(bounds[1]))
     bucketed = (
         forward_ranges(requested)
-        .withColumn("known", known.scalar())
-        .where(F.col("known.first").isNotNull() & (first <= last))
+        .where(first <= last)
         .withColumn("bucket", F.explode(F.sequence(_bucket(first), _bucket(last))))
-        .drop("known")
     )
-    bars = never_broadcast(bars.withColumn("bucket", _bucket(F.col("date"))))
+    bars = never_broadcast(bars.withColumn("bucket", _bucket(F.unix_date("date"))))
     return (
         salted_join(bucketed, bars, ["ticker", "bucket"], "inner", spread_by="request_id")
         .where(F.col("date").between(F.col("first_date"), F.col("last_date")))
@@ -79,24 +82,37 @@ def answer_requests(requested: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(day: Column) -> Column:
-    return F.floor(F.unix_date(day) / _BUCKET_DAYS)
+def _bucket(day_no: Column) -> Column:
+    return F.floor(day_no / _BUCKET_DAYS)
+
 
+def redundant_requests(
+    requested: DataFrame, raw_prices: DataFrame, holidays: DataFrame
+) -> DataFrame:
+    """The requests that asked for sessions whose price was stored already at the time.
 
-def redundant_requests(requested: DataFrame, stored: DataFrame, calendar: Calendar) -> DataFrame:
-    """The requests that asked for sessions whose price was ``stored`` already at the time."""
-    priced = session_bars(stored.where(F.col("open").isNotNull()), calendar)
+    Each request counts with its whole range, however long ago that lies.
+    """
+    closed = closed_weekdays(holidays)
+    priced = (
+        first_stored_bars(raw_prices.where(~is_weekend(F.col("date"))))
+        .where(F.col("open").isNotNull())
+        .join(F.broadcast(closed), "date", "left_anti")
+    )
     had = (
-        answer_requests(requested, priced)
+        answer_requests(requested, priced, date_bounds(raw_prices))
         .where(F.col("created_at") < F.col("requested_at"))
         .groupBy("request_id")
         .agg(F.count("*").alias("bars_stored"))
     )
+    sessions = sessions_between(F.col("first_date"), F.col("last_date"), F.col("closed"))
     return (
-        requested_spans(requested, calendar)
-        .groupBy("request_id")
-        .agg(F.min("requested_at").alias("requested_at"), F.sum(span_length()).alias("bars_asked"))
+        requested.groupBy("request_id", "requested_at", "first_date", "last_date")
+        .agg(F.count("*").alias("tickers"))
         .join(had, "request_id")
+        .withColumn("closed", closed.agg(F.collect_list("date")).scalar())
+        .withColumn("bars_asked", F.col("tickers") * sessions)
+        .select("request_id", "requested_at", "bars_asked", "bars_stored")
         .withColumn("redundancy", F.col("bars_stored") / F.col("bars_asked"))
     )
 

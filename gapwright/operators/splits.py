@@ -2,40 +2,90 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwright.functions.numbers import whole_number
-from gapwright.operators.quality import price_jumps
 from gapwright.schemas import BAR_KEY, PRICE_FIELDS
 
-# A split changes the price by a whole multiple, give or take the day's own move. Far larger
-# multiples are errors of unit, such as cents for dollars.
-MAX_MULTIPLE = 20
+SPLIT, REVERSE_SPLIT, UNIT_ERROR = "split", "reverse_split", "unit_error"
+
+# A split changes the price by a whole multiple, by 3/2 or by 5/2, give or take the day's own move.
 TOLERANCE = 0.08
+SMALLEST_JUMP = 1.5 * (1 - TOLERANCE)
+# In n days, trading alone rarely moves the logarithm of a price by more than this times sqrt(n).
+DRIFT = 0.1
+# Of so many closes on either side of a jump, most must bear out the level on their side.
+WITNESSES = 3
 
 
 def detect_splits(prices: DataFrame) -> DataFrame:
-    """The lasting jumps that look like ``new_shares`` for ``old_shares``, with the price ratio."""
-    ratio, multiple = F.col("ratio"), F.col("multiple")
-    size = F.greatest(ratio, F.col("previous_close") / F.col("close"))
-    return (
-        price_jumps(prices)
-        .withColumn("multiple", F.least(F.round(size), F.lit(MAX_MULTIPLE)).cast("int"))
-        .where((F.col("kind") == "shift") & (F.abs(size / multiple - 1) <= TOLERANCE))
-        .select(
-            *BAR_KEY,
-            F.when(ratio < 1, multiple).otherwise(1).alias("new_shares"),
-            F.when(ratio > 1, multiple).otherwise(1).alias("old_shares"),
-            ratio,
+    """The lasting jumps that look like ``new_shares`` for ``old_shares``, with the price ratio.
+
+    A jump must be larger than the time between its two closes can explain, and the closes before
+    and after it must stay at their levels. Its ``kind`` is ``split`` or ``reverse_split``, except
+    that 100, 1000 or a greater power of ten is taken for a ``unit_error``, like cents for dollars.
+    """
+    in_order = Window.partitionBy("ticker").orderBy("date")
+    level, step, size, ratio = map(F.col, ("level", "step", "size", "ratio"))
+
+    def level_at(offset: int) -> Column:
+        return F.lead(level, offset).over(in_order)
+
+    def borne_out(offset: int, direction: int) -> Column:
+        others = (level_at(offset + direction * n) for n in range(1, WITNESSES + 1))
+        near = (F.abs(other - level_at(offset)) < F.abs(step) / 2 for other in others)
+        return sum(F.when(is_near, 1).otherwise(0) for is_near in near) > WITNESSES / 2
+
+    jump = math.log(SMALLEST_JUMP)
+    leaves_and_returns = (F.abs(level - level_at(-1)) >= jump) & (
+        F.abs(level_at(1) - level_at(-1)) < F.abs(level - level_at(-1)) / 2
+    )
+    jumps = (
+        prices.where(F.col("close") > 0)
+        .select(*BAR_KEY, "close", F.log("close").alias("level"))
+        .withColumn("is_bad_tick", leaves_and_returns.eqNullSafe(True))
+        .where(~F.col("is_bad_tick"))
+        .withColumn("step", level - level_at(-1))
+        .withColumns(
+            {
+                "ratio": F.col("close") / F.lag("close").over(in_order),
+                "days": F.datediff("date", F.lag("date").over(in_order)),
+                "lasts": borne_out(-1, -1) & borne_out(0, 1),
+            }
         )
+        .where(F.col("lasts") & (F.abs(step) >= F.greatest(DRIFT * F.sqrt("days"), F.lit(jump))))
+        .withColumn("size", F.exp(F.abs(step)))
+    )
+
+    def fits(multiple: Column) -> Column:
+        return F.abs(size / multiple - 1) <= TOLERANCE
+
+    power_of_ten = F.pow(F.lit(10), F.round(F.log10(size)))
+    is_unit_error = (power_of_ten >= 100) & fits(power_of_ten)
+    nearest = F.when(size < 3, F.round(2 * size) / 2).otherwise(F.round(size))
+    multiple = F.when(is_unit_error, power_of_ten).otherwise(nearest)
+    few = F.when(multiple % 1 == 0, 1).otherwise(2)
+    many = whole_number(multiple * few)
+    kind = F.when(is_unit_error, UNIT_ERROR).when(step < 0, SPLIT).otherwise(REVERSE_SPLIT)
+    return jumps.where(fits(multiple)).select(
+        *BAR_KEY,
+        F.when(step < 0, many).otherwise(few).alias("new_shares"),
+        F.when(step < 0, few).otherwise(many).alias("old_shares"),
+        ratio,
+        kind.alias("kind"),
     )
 
 
 def adjust_for_splits(prices: DataFrame, splits: DataFrame) -> DataFrame:
-    """Restate each bar in today's shares; ``factor`` is what its prices were multiplied by."""
+    """Restate each bar in today's shares; ``factor`` is what its prices were multiplied by.
+
+    A suspected unit error changes no shares, and is left for someone to look at.
+    """
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
-    periods = splits.select(
+    periods = splits.where(F.col("kind") != UNIT_ERROR).select(
         F.col("ticker").alias("split_ticker"),
         F.lead("date").over(newest_first).alias("since"),
         F.col("date").alias("until"),

@@ -2,7 +2,8 @@
 
 Each is a function ``(spark, folder) -> DataFrame``. Those that depend on the run date also take a
 ``lookback``. Those that write tables also take a ``warehouse`` folder, and without one make a new
-folder under ``spark.checkpoint.dir``.
+folder under ``spark.checkpoint.dir``. Reports that take a ``warehouse`` read its prices, members
+and changes in the place of the input tables, and so see what the loads have stored.
 
 A module ``<topic>_sql`` restates the queries of ``<topic>`` naively in DuckDB's SQL, and the tests
 compare the two.

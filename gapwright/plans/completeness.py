@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapwright.lookback import DEFAULT_LOOKBACK, Lookback
 from gapwright.operators import completeness, coverage
-from gapwright.operators.cleaning import keyed_bars
 from gapwright.plans.data import MarketData
+from gapwright.sources.scratch import materialize
 from gapwright.sources.warehouse import Warehouse
 
 
@@ -26,7 +26,9 @@ def coverage_status(spark: SparkSession, folder: str, warehouse: str | None = No
 
     The two spans behind it stay available as the views ``overall_dates`` and ``stock_dates``.
     """
-    overall, per_ticker = overall_date_span(spark, folder), ticker_date_span(spark, folder)
+    stored = MarketData(spark, folder, warehouse=warehouse).raw("stock_prices")
+    per_ticker = materialize(coverage.ticker_date_spans(stored))
+    overall = coverage.widest_span(per_ticker)
     overall.createOrReplaceTempView("overall_dates")
     per_ticker.createOrReplaceTempView("stock_dates")
     status = coverage.coverage_status(per_ticker, overall)
@@ -39,64 +41,91 @@ def coverage_totals(spark: SparkSession, folder: str, warehouse: str | None = No
 
 
 def ticker_completeness(
-    spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
+    spark: SparkSession,
+    folder: str,
+    lookback: Lookback = DEFAULT_LOOKBACK,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Each member's expected and missing sessions, its number of holes and the longest one."""
-    data = MarketData(spark, folder, lookback)
+    data = MarketData(spark, folder, lookback, warehouse)
     return completeness.by_ticker(data.spans, data.gaps, data.calendar)
 
 
 def session_completeness(
-    spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
+    spark: SparkSession,
+    folder: str,
+    lookback: Lookback = DEFAULT_LOOKBACK,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Per session, how many members there were and how many of them lack a price."""
-    data = MarketData(spark, folder, lookback)
+    data = MarketData(spark, folder, lookback, warehouse)
     return completeness.by_session(data.gaps, data.sessions)
 
 
 def price_outages(
-    spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
+    spark: SparkSession,
+    folder: str,
+    lookback: Lookback = DEFAULT_LOOKBACK,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The periods in which most members lack a price at once, as after a failed load."""
-    return completeness.outages(session_completeness(spark, folder, lookback))
+    return completeness.outages(session_completeness(spark, folder, lookback, warehouse))
 
 
 def sector_month_completeness(
-    spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
+    spark: SparkSession,
+    folder: str,
+    lookback: Lookback = DEFAULT_LOOKBACK,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Completeness by sector and month, with subtotals per sector and a grand total."""
-    data = MarketData(spark, folder, lookback)
+    data = MarketData(spark, folder, lookback, warehouse)
     return completeness.by_sector_and_month(data.gaps, data.companies, data.sessions)
 
 
 def lookback_completeness(
-    spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
+    spark: SparkSession,
+    folder: str,
+    lookback: Lookback = DEFAULT_LOOKBACK,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """The size of the backfill under several look-back settings."""
-    data = MarketData(spark, folder, lookback)
+    """The size of the backfill under several look-back settings.
+
+    Every row is whole: a window shorter than the longest setting is widened to it.
+    """
+    longest = Lookback(lookback.run_date, max(lookback.months, *completeness.LOOKBACK_MONTHS))
+    data = MarketData(spark, folder, longest, warehouse)
     return completeness.by_lookback(data.gaps, data.calendar)
 
 
 def gap_causes(
-    spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
+    spark: SparkSession,
+    folder: str,
+    lookback: Lookback = DEFAULT_LOOKBACK,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Why each ticker's sessions are missing: blocked, fillable, refused, asked or never asked."""
-    data = MarketData(spark, folder, lookback)
+    data = MarketData(spark, folder, lookback, warehouse)
     return completeness.gap_causes(data.gaps, data.deliveries, data.requested, data.calendar)
 
 
 def gaps_under_other_spellings(
-    spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
+    spark: SparkSession,
+    folder: str,
+    lookback: Lookback = DEFAULT_LOOKBACK,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The holes that stay open only because the vendor spells the ticker differently."""
-    data = MarketData(spark, folder, lookback)
+    data = MarketData(spark, folder, lookback, warehouse)
     return completeness.fillable_by_respelling(data.gaps, data.deliveries, data.calendar)
 
 
 def unexpected_prices(
-    spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
+    spark: SparkSession,
+    folder: str,
+    lookback: Lookback = DEFAULT_LOOKBACK,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The stored bars that index membership does not call for, per ticker and reason."""
-    data = MarketData(spark, folder, lookback)
-    bars = keyed_bars(data.raw("stock_prices"))
-    return completeness.unexpected_prices(bars, data.spans, data.calendar)
+    data = MarketData(spark, folder, lookback, warehouse)
+    return completeness.unexpected_prices(data.bars, data.spans, data.calendar)

@@ -54,14 +54,11 @@ SESSION_COMPLETENESS = f"""
           FROM ({TRADING_CALENDAR}) LEFT JOIN ({_EXPECTED}) USING (date) GROUP BY date)"""
 
 PRICE_OUTAGES = f"""
-    WITH compared AS (
-        SELECT *, list_sort(list(completeness) FILTER (completeness IS NOT NULL) OVER (
-                   ORDER BY date ROWS BETWEEN 30 PRECEDING AND 30 FOLLOWING)) AS nearby
-        FROM ({SESSION_COMPLETENESS}) JOIN ({TRADING_CALENDAR}) USING (date))
     SELECT min(date) AS first_date, max(date) AS last_date, count(*) AS sessions,
            sum(missing)::BIGINT AS missing, min(completeness) AS lowest_completeness
     FROM (SELECT *, session_no - row_number() OVER (ORDER BY date) AS run
-          FROM compared WHERE completeness < nearby[len(nearby) // 2 + 1] / 2)
+          FROM ({SESSION_COMPLETENESS}) JOIN ({TRADING_CALENDAR}) USING (date)
+          WHERE 2 * missing > members)
     GROUP BY run"""
 
 SECTOR_MONTH_COMPLETENESS = f"""

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gapwright.jobs.loads import adopt_stored_prices
 from gapwright.lookback import DEFAULT_LOOKBACK, Lookback
@@ -14,6 +15,7 @@ from gapwright.operators import cleaning, gaps, membership, pages, requests, ven
 from gapwright.operators.calendar import Calendar, trading_sessions
 from gapwright.operators.holidays import FIRST_YEAR, exchange_holidays
 from gapwright.operators.skew import spread_scan
+from gapwright.schemas import BAR_FIELDS, BAR_KEY
 from gapwright.sources.inputs import has_input, read_input
 from gapwright.sources.warehouse import Warehouse
 
@@ -22,14 +24,33 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MarketData:
-    """Lazy DataFrames over the tables in ``folder``. Only ``calendar`` runs a job at once."""
+    """Lazy DataFrames over the tables in ``folder``. Only ``calendar`` runs a job at once.
+
+    Prices, members and changes come from the ``warehouse`` folder instead, as far as it has them.
+    """
 
     spark: SparkSession
     folder: str
     lookback: Lookback = DEFAULT_LOOKBACK
+    warehouse: str | None = None
 
     def raw(self, name: str) -> DataFrame:
-        return read_input(self.spark, self.folder, name)
+        maintained = self._maintained.get(name)
+        return read_input(self.spark, self.folder, name) if maintained is None else maintained
+
+    @cached_property
+    def _maintained(self) -> dict[str, DataFrame]:
+        """The warehouse's tables, by the input table that each stands for."""
+        if not self.warehouse:
+            return {}
+        store, tables = Warehouse(self.spark, self.warehouse), {}
+        if store.prices.exists():
+            tables["stock_prices"] = store.prices.read()
+        if store.members.exists() or store.changes.exists():
+            changes = store.changes.read().withColumn("id", F.xxhash64("url", "row_no"))
+            tables |= {"index_companies": store.members.read(), "index_changes": changes}
+        logger.info("Taken from %s: %s", self.warehouse, ", ".join(tables) or "nothing")
+        return tables
 
     def seeded_warehouse(self, folder: str | None) -> Warehouse:
         """A warehouse whose price table, if new, starts as the clean stored prices, if any."""
@@ -73,8 +94,18 @@ class MarketData:
 
     @cached_property
     def prices(self) -> DataFrame:
+        """Clean bars. Those of a warehouse are clean, and a second pass would drop more dots."""
+        if "stock_prices" in self._maintained:
+            return self.raw("stock_prices").select(*BAR_KEY, *BAR_FIELDS)
         return cleaning.clean_prices(self.raw("stock_prices"))
 
+    @cached_property
+    def bars(self) -> DataFrame:
+        """The prices with any repeats, which saves a shuffle where repeats do not matter."""
+        if "stock_prices" in self._maintained:
+            return self.prices
+        return cleaning.keyed_bars(self.raw("stock_prices"))
+
     @cached_property
     def spans(self) -> DataFrame:
         return membership.member_spans(self.listed, self.dated_changes, self.calendar)

@@ -20,39 +20,54 @@ def missing_price_ranges(
     folder: str,
     lookback: Lookback = DEFAULT_LOOKBACK,
     min_length: int = gaps.MIN_GAP_LENGTH,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The runs of sessions on which a member has no stored price, longest first."""
-    data = MarketData(spark, folder, lookback)
+    data = MarketData(spark, folder, lookback, warehouse)
     return gaps.largest_first(gaps.missing_ranges(data.gaps, data.calendar, min_length))
 
 
 def missing_price_days(
-    spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
+    spark: SparkSession,
+    folder: str,
+    lookback: Lookback = DEFAULT_LOOKBACK,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Each member session without a usable price, with the number of its run."""
-    data = MarketData(spark, folder, lookback)
+    data = MarketData(spark, folder, lookback, warehouse)
     return gaps.missing_days(data.gaps, data.calendar)
 
 
-def lead_gaps(spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK) -> DataFrame:
+def lead_gaps(
+    spark: SparkSession,
+    folder: str,
+    lookback: Lookback = DEFAULT_LOOKBACK,
+    warehouse: str | None = None,
+) -> DataFrame:
     """The holes between each ticker's consecutive prices, whether or not it was a member."""
-    data = MarketData(spark, folder, lookback)
+    data = MarketData(spark, folder, lookback, warehouse)
     return gaps.holes_between_prices(data.prices, data.calendar)
 
 
 def cold_start_ranges(
-    spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
+    spark: SparkSession,
+    folder: str,
+    lookback: Lookback = DEFAULT_LOOKBACK,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """What a first load would ask for: one range per member, over all its sessions."""
-    data = MarketData(spark, folder, lookback)
+    data = MarketData(spark, folder, lookback, warehouse)
     return gaps.whole_history_ranges(data.spans, data.calendar)
 
 
 def tickers_by_range(
-    spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
+    spark: SparkSession,
+    folder: str,
+    lookback: Lookback = DEFAULT_LOOKBACK,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """How many tickers share each missing range, and so how many requests it takes."""
-    data = MarketData(spark, folder, lookback)
+    data = MarketData(spark, folder, lookback, warehouse)
     return fetch_plan.shared_ranges(gaps.missing_ranges(data.gaps, data.calendar))
 
 
@@ -61,9 +76,10 @@ def fetch_batches(
     folder: str,
     lookback: Lookback = DEFAULT_LOOKBACK,
     batch_size: int = fetch_plan.BATCH_SIZE,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The download requests that would cover the missing ranges, numbered by priority."""
-    data = MarketData(spark, folder, lookback)
+    data = MarketData(spark, folder, lookback, warehouse)
     batches = fetch_plan.fetch_batches(gaps.missing_ranges(data.gaps, data.calendar), batch_size)
     as_text = {name: iso_date(name) for name in gaps.RANGE}
     return batches.withColumns({**as_text, "tickers": F.array_join("tickers", ", ")})

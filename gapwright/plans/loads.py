@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwright.functions.dates import iso_date
-from gapwright.jobs import backfill, loads
-from gapwright.jobs.daily import run_daily
+from gapwright.functions.dates import iso_date, midnight
+from gapwright.jobs import backfill, loads, repair
+from gapwright.jobs.daily import report_gaps, run_daily
 from gapwright.jobs.planned_backfill import PlannedBackfill
 from gapwright.lookback import DEFAULT_LOOKBACK, Lookback
 from gapwright.operators import panels, vendor
+from gapwright.operators.frames import union_all
 from gapwright.operators.gaps import RANGE
 from gapwright.plans.data import MarketData
 from gapwright.schemas import BAR_FIELDS, BAR_KEY
+from gapwright.sources.scratch import materialize
 from gapwright.sources.warehouse import CORRECTED, FETCHED, Warehouse
 
 _BAR = [*BAR_KEY, *BAR_FIELDS]
@@ -32,6 +36,27 @@ def daily_etl_run(
     return target.prices.read().select(*_BAR, "origin")
 
 
+def warehouse_gap_history(
+    spark: SparkSession,
+    folder: str,
+    lookback: Lookback = DEFAULT_LOOKBACK,
+    warehouse: str | None = None,
+    delays: Sequence[int] = (-30, 0, 4),
+) -> DataFrame:
+    """Do the daily run at several delays from the run date, and return the gaps left by each.
+
+    A run sees only what was fetched before its day began, and starts from what the last one stored.
+    """
+    target, reports = MarketData(spark, folder).seeded_warehouse(warehouse), []
+    for days in delays:
+        data = MarketData(spark, folder, lookback.delayed(days))
+        known = F.col("fetched_at") < midnight(data.lookback.run_date)
+        snapshots = data.raw("page_snapshots").where(known)
+        run_daily(target, snapshots, data.deliveries.where(known), data.calendar)
+        reports.append(report_gaps(target, data.calendar))
+    return union_all(reports)
+
+
 def backfill_prices(
     spark: SparkSession,
     folder: str,
@@ -118,7 +143,7 @@ def load_vendor_panels(spark: SparkSession, folder: str, warehouse: str | None =
     data = MarketData(spark, folder)
     prices = data.seeded_warehouse(warehouse).prices
     stacked = panels.stack_panels(data.raw("vendor_panels"))
-    loads.append_new_bars(prices, panels.earliest_panel_bars(stacked))
+    loads.append_few_bars(prices, panels.earliest_panel_bars(stacked))
     return prices.read().where(F.col("request_id").isNotNull()).select(*_BAR, "request_id")
 
 
@@ -140,8 +165,19 @@ def replace_price_table(
     lookback: Lookback = DEFAULT_LOOKBACK,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Reduce the warehouse's copy of the raw prices to the usable bars of the window."""
-    table = Warehouse(spark, warehouse).raw_prices
-    if not table.exists():
-        table.load(MarketData(spark, folder).raw("stock_prices"), mode="append")
-    return loads.keep_usable_window(table, lookback)
+    """Reduce the price table to the usable bars of the window, so that backfills can fill it."""
+    prices = MarketData(spark, folder).seeded_warehouse(warehouse).prices
+    return loads.keep_usable_window(prices, lookback).select("id", *_BAR, "created_at")
+
+
+def repair_price_store(
+    spark: SparkSession,
+    folder: str,
+    lookback: Lookback = DEFAULT_LOOKBACK,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Clear empty bars, backfill, use other spellings, and report what that did for each member."""
+    data = MarketData(spark, folder, lookback)
+    target, spans = data.seeded_warehouse(warehouse), materialize(data.spans)
+    repair.repair_prices(target, spans, data.deliveries, data.calendar)
+    return repair.repair_report(data.gaps, target.prices.read(), spans, data.calendar)

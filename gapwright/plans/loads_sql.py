@@ -1,6 +1,6 @@
 """What the price loads must leave behind, in DuckDB's SQL, for the default look-back."""
 
-from gapwright.plans.cleaning_sql import CLEAN_PRICES, VALUES, first_stored_bars
+from gapwright.plans.cleaning_sql import CLEAN_PRICES, VALUES, first_stored_bars, stem
 from gapwright.plans.gaps_sql import (
     BATCHED_RANGES,
     COLD_START_RANGES,
@@ -9,7 +9,7 @@ from gapwright.plans.gaps_sql import (
     ranges_of,
     with_run,
 )
-from gapwright.plans.membership_sql import FIRST_DAY, LAST_DAY, RUN_DATE
+from gapwright.plans.membership_sql import FIRST_DAY, LAST_DAY, MEMBER_SESSIONS, RUN_DATE
 from gapwright.plans.vendor_sql import (
     COMBINED_DOWNLOADS,
     LATEST_VENDOR_BARS,
@@ -88,3 +88,21 @@ UPSERT_PRICE_CORRECTIONS = f"""
 REPLACE_PRICE_TABLE = f"""
     SELECT * FROM ({first_stored_bars("stock_prices")})
     WHERE open IS NOT NULL AND date BETWEEN {FIRST_DAY} AND {LAST_DAY}"""
+
+REPAIR_PRICE_STORE = f"""
+    WITH bars AS (SELECT ticker, date, {stem("ticker")} AS stem FROM ({LATEST_VENDOR_BARS})),
+    holes AS (
+        SELECT *, CASE
+            WHEN EXISTS (FROM bars b WHERE b.ticker = m.ticker AND b.date = m.date) THEN 'fetched'
+            WHEN EXISTS (FROM bars b WHERE b.stem = m.stem AND b.date = m.date) THEN 'respelled'
+            END AS fate
+        FROM (SELECT *, {stem("ticker")} AS stem FROM ({MISSING_SESSIONS})) m),
+    left_open AS ({with_run("FROM holes WHERE fate IS NULL")})
+    SELECT ticker, count(*) AS expected, count(h.has_row) AS missing_before,
+           count(*) FILTER (h.fate = 'fetched') AS fetched,
+           count(*) FILTER (h.fate = 'respelled') AS respelled,
+           count(h.fate) FILTER (h.has_row) AS unblocked,
+           count(run) AS missing_after, count(DISTINCT run) AS gaps_after,
+           (expected - missing_after) / expected AS completeness
+    FROM ({MEMBER_SESSIONS}) LEFT JOIN holes h USING (ticker, date)
+    LEFT JOIN left_open USING (ticker, date) GROUP BY ticker"""

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from gapwright.jobs.quarantine import split_valid_bars
 from gapwright.lookback import DEFAULT_LOOKBACK, Lookback
-from gapwright.operators import market, quality, splits
+from gapwright.operators import backtest, market, quality, splits
 from gapwright.plans.data import MarketData
+from gapwright.schemas import BAR_KEY
 from gapwright.sources.scratch import materialize
 from gapwright.sources.warehouse import Warehouse
 
@@ -58,7 +59,7 @@ def member_price_panel(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Publish every member's close on every session, carrying the last known one over holes."""
-    data = MarketData(spark, folder, lookback)
+    data = MarketData(spark, folder, lookback, warehouse)
     panel = market.price_panel(data.spans, data.prices, data.calendar)
     return Warehouse(spark, warehouse).publish("member_price_panel", panel)
 
@@ -85,5 +86,21 @@ def ticker_market_model(
     return market.market_model(_returns(MarketData(spark, folder, lookback)))
 
 
+def member_backtest(
+    spark: SparkSession,
+    folder: str,
+    lookback: Lookback = DEFAULT_LOOKBACK,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """The trades of a moving-average rule on the members of each day, at split-adjusted closes."""
+    data = MarketData(spark, folder, lookback, warehouse)
+    prices = materialize(data.prices)
+    adjusted = splits.adjust_for_splits(prices, materialize(splits.detect_splits(prices)))
+    spikes = materialize(quality.price_jumps(prices).where(F.col("kind") == "spike"))
+    closes = adjusted.join(spikes, BAR_KEY, "left_anti")
+    signals = backtest.crossover_signals(closes, data.calendar)
+    return backtest.trades(signals, data.spans, data.calendar)
+
+
 def _returns(data: MarketData) -> DataFrame:
     return market.member_returns(data.spans, data.prices, data.calendar)

@@ -42,15 +42,34 @@ PRICE_JUMP_ALERTS = f"""
     WHERE NOT {_near("close", "previous_close")}"""
 
 DETECTED_SPLITS = f"""
-    SELECT ticker, date, if(ratio < 1, multiple, 1) AS new_shares,
-           if(ratio > 1, multiple, 1) AS old_shares, ratio
-    FROM (SELECT *, greatest(ratio, previous_close / close) AS size,
-                 least(round(size), 20)::INTEGER AS multiple
-          FROM ({PRICE_JUMP_ALERTS}))
-    WHERE kind = 'shift' AND abs(size / multiple - 1) <= 0.08"""
+    WITH closes AS (
+        SELECT ticker, date, close, ln(close) AS level FROM ({CLEAN_PRICES}) WHERE close > 0
+        WINDOW history AS (PARTITION BY ticker ORDER BY date)
+        QUALIFY (abs(level - lag(level) OVER history) >= ln(1.38)
+                 AND abs(lead(level) OVER history - lag(level) OVER history)
+                     < abs(level - lag(level) OVER history) / 2) IS NOT TRUE),
+    numbered AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) AS n FROM closes),
+    jumps AS (
+        SELECT b.ticker, b.date, b.close / a.close AS ratio, exp(abs(b.level - a.level)) AS size
+        FROM numbered a JOIN numbered b ON b.ticker = a.ticker AND b.n = a.n + 1
+        JOIN numbered w ON w.ticker = a.ticker AND w.n BETWEEN a.n - 3 AND b.n + 3
+        WHERE abs(b.level - a.level) >= greatest(ln(1.38), 0.1 * sqrt(b.date - a.date))
+        GROUP BY ALL
+        HAVING count_if(w.n < a.n AND abs(w.level - a.level) < abs(b.level - a.level) / 2) >= 2
+           AND count_if(w.n > b.n AND abs(w.level - b.level) < abs(b.level - a.level) / 2) >= 2),
+    measured AS (
+        SELECT *, pow(10, round(log10(size))) AS tens,
+               tens >= 100 AND abs(size / tens - 1) <= 0.08 AS wrong_unit,
+               if(wrong_unit, tens, if(size < 3, round(2 * size) / 2, round(size))) AS multiple,
+               if(multiple % 1 = 0, 1, 2) AS few, try_cast(multiple * few AS BIGINT) AS many
+        FROM jumps)
+    SELECT ticker, date, if(ratio < 1, many, few) AS new_shares,
+           if(ratio < 1, few, many) AS old_shares, ratio,
+           if(wrong_unit, 'unit_error', if(ratio < 1, 'split', 'reverse_split')) AS kind
+    FROM measured WHERE abs(size / multiple - 1) <= 0.08"""
 
 SPLIT_ADJUSTED_PRICES = f"""
-    WITH splits AS ({DETECTED_SPLITS})
+    WITH splits AS (FROM ({DETECTED_SPLITS}) WHERE kind <> 'unit_error')
     SELECT ticker, date, open * factor AS open, high * factor AS high, low * factor AS low,
            close * factor AS close, try_cast(round_even(volume / factor, 0) AS BIGINT) AS volume,
            factor
@@ -110,3 +129,28 @@ TICKER_MARKET_MODEL = f"""
     FROM (SELECT ticker, daily_return AS y, avg(daily_return) OVER (PARTITION BY date) AS x
           FROM ({_ORDINARY_RETURNS}))
     GROUP BY ticker HAVING count(*) >= 60 AND count(DISTINCT x) > 1"""
+
+MEMBER_BACKTEST = f"""
+    WITH calendar AS ({TRADING_CALENDAR}), members AS ({MEMBER_SESSIONS}),
+    closes AS (
+        SELECT ticker, date, close, row_number() OVER history >= 200
+               AND avg(close) OVER (history ROWS 49 PRECEDING)
+                   > 1.000000001::DOUBLE * avg(close) OVER (history ROWS 199 PRECEDING) AS signals
+        FROM ({SPLIT_ADJUSTED_PRICES}) SEMI JOIN calendar USING (date)
+        ANTI JOIN (FROM ({PRICE_JUMP_ALERTS}) WHERE kind = 'spike') USING (ticker, date)
+        WHERE close > 0 WINDOW history AS (PARTITION BY ticker ORDER BY date)),
+    held AS (
+        SELECT m.*, session_no - row_number() OVER (PARTITION BY m.ticker ORDER BY m.date) AS run
+        FROM members m ASOF JOIN closes c ON c.ticker = m.ticker AND c.date < m.date WHERE signals),
+    runs AS (
+        SELECT ticker, min(date) AS entry_date, count(*) AS sessions, max(session_no) + 1 AS exit_no
+        FROM held GROUP BY ticker, run),
+    priced AS (
+        SELECT ticker, entry_date, k.date AS exit_date, sessions,
+               arg_max(close, c.date) FILTER (c.date <= entry_date) AS entry_close,
+               arg_max(close, c.date) FILTER (c.date <= k.date OR k.date IS NULL) AS exit_close
+        FROM runs LEFT JOIN calendar k ON session_no = exit_no JOIN closes c USING (ticker)
+        GROUP BY ALL)
+    SELECT p.*, exit_close / entry_close AS growth,
+           if(exit_date IS NULL, 'open', if(m.date IS NULL, 'left_index', 'sold')) AS status
+    FROM priced p LEFT JOIN members m ON m.ticker = p.ticker AND m.date = exit_date"""

@@ -73,7 +73,7 @@ def month_end_members(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Publish the members at each month's end: a universe without survivorship bias."""
-    data = MarketData(spark, folder, lookback)
+    data = MarketData(spark, folder, lookback, warehouse)
     members = membership.month_end_members(data.spans, data.companies, data.changes, data.calendar)
     return Warehouse(spark, warehouse).publish("month_end_members", members)
 
@@ -90,8 +90,8 @@ def ticker_rename_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def renamed_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """The bars of each renamed company as one series under its newest ticker."""
-    prices = MarketData(spark, folder).prices
-    return lineage.prices_under_newest_ticker(prices, ticker_rename_groups(spark, folder))
+    data = MarketData(spark, folder)
+    return lineage.prices_under_newest_ticker(data.prices, lineage.ticker_periods(data.changes))
 
 
 def seat_succession_chains(spark: SparkSession, folder: str) -> DataFrame:

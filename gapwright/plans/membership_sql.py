@@ -132,10 +132,36 @@ TICKER_RENAME_GROUPS = f"""
     FROM grouped JOIN newest USING (group_ticker)"""
 
 RENAMED_PRICE_HISTORY = f"""
-    SELECT newest_ticker AS ticker, date, {VALUES}, p.ticker AS stored_as
-    FROM ({CLEAN_PRICES}) p JOIN ({TICKER_RENAME_GROUPS}) g ON g.ticker = p.ticker
+    WITH RECURSIVE renames AS ({RENAMES}),
+    dated AS (
+        SELECT *, (SELECT max(e.effective_date) FROM renames e
+                   WHERE e.removed_ticker = r.removed_ticker
+                     AND e.effective_date < r.effective_date) AS free_since
+        FROM renames r),
+    numbered AS (
+        SELECT *, concat(free_since, '/', removed_ticker) AS old_use,
+               concat((SELECT max(e.effective_date) FROM renames e
+                       WHERE e.removed_ticker = r.added_ticker
+                         AND e.effective_date <= r.effective_date), '/', added_ticker) AS new_use
+        FROM dated r),
+    links AS (
+        SELECT unnest([old_use, new_use]) AS one, unnest([new_use, old_use]) AS other
+        FROM numbered),
+    reach(one, other) AS (
+        SELECT one, one FROM links
+        UNION SELECT reach.one, links.other FROM reach JOIN links ON links.one = reach.other),
+    periods AS (
+        SELECT substr(one, instr(one, '/') + 1) AS stored_as,
+               coalesce((SELECT min(effective_date) FROM numbered WHERE new_use = one),
+                        (SELECT min(free_since) FROM numbered WHERE old_use = one)) AS since,
+               (SELECT min(effective_date) FROM numbered WHERE old_use = one) AS until,
+               first(added_ticker ORDER BY effective_date DESC, added_ticker) AS newest_ticker
+        FROM reach JOIN numbered ON new_use = other GROUP BY one)
+    SELECT newest_ticker AS ticker, date, {VALUES}, stored_as
+    FROM ({CLEAN_PRICES}) p JOIN periods ON stored_as = p.ticker
+    WHERE (since IS NULL OR date >= since) AND (until IS NULL OR date < until)
     QUALIFY row_number() OVER (
-        PARTITION BY newest_ticker, date ORDER BY p.ticker <> newest_ticker, p.ticker) = 1"""
+        PARTITION BY newest_ticker, date ORDER BY since DESC NULLS LAST, stored_as DESC) = 1"""
 
 SEAT_SUCCESSION_CHAINS = f"""
     WITH RECURSIVE swaps AS (

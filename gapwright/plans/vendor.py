@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapwright.lookback import DEFAULT_LOOKBACK, Lookback
 from gapwright.operators import panels, requests, vendor
-from gapwright.operators.cleaning import first_stored_bars
 from gapwright.plans.data import MarketData
 from gapwright.schemas import BAR_FIELDS, BAR_KEY
 
@@ -46,17 +44,15 @@ def requested_ranges(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged request, answered with the vendor's current bars."""
     data = MarketData(spark, folder)
-    answers = requests.answer_requests(data.requested, vendor.latest_bars(data.deliveries))
+    bounds = requests.date_bounds(data.raw("vendor_bars"))
+    answers = requests.answer_requests(data.requested, vendor.latest_bars(data.deliveries), bounds)
     return answers.select("request_id", *BAR_KEY, *BAR_FIELDS)
 
 
-def redundant_requests(
-    spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
-) -> DataFrame:
+def redundant_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The requests that spent the vendor's quota on bars that were stored already."""
-    data = MarketData(spark, folder, lookback)
-    stored = first_stored_bars(data.raw("stock_prices"))
-    return requests.redundant_requests(data.requested, stored, data.calendar)
+    data = MarketData(spark, folder)
+    return requests.redundant_requests(data.requested, data.raw("stock_prices"), data.holidays)
 
 
 def repeated_failed_requests(spark: SparkSession, folder: str) -> DataFrame:

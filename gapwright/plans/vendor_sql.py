@@ -8,7 +8,6 @@ from gapwright.plans.cleaning_sql import (
     normal_ticker,
     trimmed,
 )
-from gapwright.plans.membership_sql import TRADING_CALENDAR
 
 USABLE_DELIVERIES = f"""
     SELECT DISTINCT * FROM (
@@ -105,14 +104,23 @@ FETCH_BARS = f"""
     FROM ({REQUESTED_RANGES}) JOIN ({LATEST_VENDOR_BARS}) USING (ticker)
     WHERE date BETWEEN first_date AND last_date"""
 
+_IS_SESSION = "isodow(date) <= 5 AND date NOT IN (SELECT holiday_date FROM market_holidays)"
+
 REDUNDANT_REQUESTS = f"""
-    SELECT request_id, requested_at, count(*) AS bars_asked,
-           count(open) FILTER (created_at < requested_at) AS bars_stored,
+    WITH asked AS ({REQUESTED_RANGES}),
+    had AS (
+        SELECT request_id, requested_at, first_date, last_date, count(*) AS bars_stored
+        FROM asked JOIN ({first_stored_bars("stock_prices")}) USING (ticker)
+        WHERE date BETWEEN first_date AND last_date AND {_IS_SESSION}
+          AND open IS NOT NULL AND created_at < requested_at
+        GROUP BY ALL),
+    days AS (
+        SELECT *, first_date + unnest(generate_series(last_date - first_date))::INTEGER AS date
+        FROM had JOIN (SELECT request_id, count(*) AS tickers FROM asked GROUP BY ALL)
+        USING (request_id))
+    SELECT request_id, requested_at, sum(tickers)::BIGINT AS bars_asked, bars_stored,
            bars_stored / bars_asked AS redundancy
-    FROM ({REQUESTED_RANGES})
-    JOIN ({TRADING_CALENDAR}) ON date BETWEEN first_date AND last_date
-    LEFT JOIN ({first_stored_bars("stock_prices")}) USING (ticker, date)
-    GROUP BY request_id, requested_at HAVING bars_stored > 0"""
+    FROM days WHERE {_IS_SESSION} GROUP BY request_id, requested_at, bars_stored"""
 
 REPEATED_FAILED_REQUESTS = f"""
     SELECT ticker, first_date, last_date, count(*) AS failures,

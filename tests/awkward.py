@@ -99,6 +99,9 @@ def _bars(dice, density):
     # A 3-for-1 split, a 1-for-2 split, a jump that is no split, and a change of unit.
     for number, date in enumerate(DAYS[-50:]):
         yield ("SPLIT", date, *[[60.0, 20.5, 40.0, 100.0, 1.0][number // 10]] * 4, 101)
+    # A history long enough for moving averages, with closed days and a bad tick.
+    for number, date in enumerate(_days("2023-01-02", 330)):
+        yield ("LONG", date, *[900.0 if number == 100 else 9 + number / 100] * 4, 100)
     # The limits of the types.
     for date, price, volume in zip(DAYS[-20:], [1e308, 5e-324, 1.0], [2**63 - 1, 9, -(2**63)]):
         yield ("QUIET", date, *[price] * 4, volume)

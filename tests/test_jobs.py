@@ -10,12 +10,12 @@ from gapwright.jobs import backfill
 from gapwright.jobs.gap_table import GapTable
 from gapwright.jobs.quarantine import quarantine_unreadable_changes, split_valid_bars
 from gapwright.lookback import DEFAULT_LOOKBACK, Lookback
-from gapwright.plans import gaps, loads, loads_sql
+from gapwright.plans import completeness, gaps, loads, loads_sql
 from gapwright.plans.data import MarketData
 from gapwright.plans.pages_sql import CHANGED_PAGES
 from gapwright.sources.warehouse import Warehouse
 from tests.page_model import read_tables
-from tests.support import assert_same_rows, bar, day, input_rows, rows_of, run_sql, sql_of
+from tests.support import assert_same_rows, bar, day, input_rows, moment, rows_of, run_sql, sql_of
 
 LOADS = [
     loads.backfill_prices,
@@ -25,6 +25,7 @@ LOADS = [
     loads.load_vendor_panels,
     loads.upsert_price_corrections,
     loads.replace_price_table,
+    loads.repair_price_store,
 ]
 
 # A member for the sessions of October 27 to 31, the last week of the default window.
@@ -87,6 +88,80 @@ def test_the_daily_run_backfills_for_the_members_on_the_pages(spark, request, in
     assert_same_rows(loads.daily_etl_run(spark, folder), expected)
 
 
+def joins_page(fetch_id, fetched_at, *rows):
+    head = "<table id=changes><tr><th>Effective Date<th>Added Ticker"
+    markup = head + "".join(f"<tr><td>{date}<td>{ticker}" for date, ticker in rows)
+    return (fetch_id, "page", 200, moment(fetched_at), markup, moment(fetched_at))
+
+
+def test_reports_on_a_warehouse_see_what_the_daily_run_stored(spark, inputs, warehouse):
+    folder = inputs(
+        page_snapshots=[joins_page(1, "2025-10-01", ("October 27, 2025", "A.B.C"))],
+        vendor_bars=[bar(n, "A.B.C", f"2025-10-{n}") for n in (27, 28, 29)],
+    )
+    loads.daily_etl_run(spark, folder, warehouse=warehouse.folder)
+    ranges = gaps.missing_price_ranges(spark, folder, warehouse=warehouse.folder)
+    assert rows_of(ranges) == [("AB.C", day("2025-10-30"), day("2025-10-31"), 2)]
+    batches = gaps.fetch_batches(spark, folder, warehouse=warehouse.folder)
+    assert rows_of(batches.select("first_missing_date", "tickers")) == [("2025-10-30", "AB.C")]
+    report = completeness.ticker_completeness(spark, folder, warehouse=warehouse.folder)
+    assert rows_of(report.select("expected", "missing")) == [(5, 2)]
+
+
+def test_replacing_the_prices_lets_a_backfill_fill_an_empty_bar(spark, inputs, warehouse):
+    folder = inputs(
+        index_changes=LAST_WEEK,
+        stock_prices=[bar(1, "AAA", "2025-10-28", price=None)],
+        vendor_bars=[bar(1, "AAA", "2025-10-28", price=12.0)],
+    )
+    run = partial(loads.backfill_prices, spark, folder, warehouse=warehouse.folder)
+    assert rows_of(run().select("open", "origin")) == [(None, "stored")]
+    loads.replace_price_table(spark, folder, warehouse=warehouse.folder)
+    assert rows_of(run().select("open", "origin")) == [(12.0, "fetched")]
+
+
+def test_a_repair_prefers_the_members_own_spelling(spark, inputs, warehouse):
+    spellings = [("X.B", 27, 1.0), ("X-B", 27, 2.0), ("X-B", 28, 3.0), ("xb", 28, 4.0)]
+    spellings += [("X-B", 29, 5.0), ("X-C", 30, 6.0)]
+    folder = inputs(
+        index_changes=[(1, "October 27, 2025", "X.B")],
+        stock_prices=[bar(1, "XB", "2025-10-29", price=None)],
+        vendor_bars=[bar(n, t, f"2025-10-{d}", price) for n, (t, d, price) in enumerate(spellings)],
+    )
+    others = completeness.gaps_under_other_spellings(spark, folder)
+    assert rows_of(others) == [("XB", "XB", 1, day("2025-10-28"), day("2025-10-28"))]
+    report = loads.repair_price_store(spark, folder, warehouse=warehouse.folder)
+    assert rows_of(report) == [("XB", 5, 5, 1, 2, 1, 2, 1, 0.6)]
+    stored = warehouse.prices.read().select("ticker", F.day("date"), "open")
+    assert rows_of(stored) == [("XB", 27, 1.0), ("XB", 28, 4.0), ("XB", 29, 5.0)]
+    assert unfilled(warehouse) == [("XB", "2025-10-30", "2025-10-31")]
+
+
+def test_successive_runs_see_only_what_was_fetched_before_their_day(spark, inputs, warehouse):
+    first, second = ("October 27, 2025", "AAA"), ("November 3, 2025", "BBB")
+    folder = inputs(
+        page_snapshots=[
+            joins_page(1, "2025-10-01", first),
+            joins_page(2, "2025-11-01", first, second),
+        ],
+        vendor_bars=[
+            bar(1, "AAA", "2025-10-27", stamp="2025-10-30 00:00"),
+            bar(2, "AAA", "2025-10-31", stamp="2025-11-04 23:59"),
+        ],
+    )
+    run = partial(loads.warehouse_gap_history, spark, folder, warehouse=warehouse.folder)
+    history, again = run(delays=(-2, 0, 4)), run(delays=[4])
+    expected = [
+        (day("2025-10-30"), "AAA", day("2025-10-27"), day("2025-10-29"), 3),
+        (day("2025-11-01"), "AAA", day("2025-10-28"), day("2025-10-31"), 4),
+        (day("2025-11-05"), "AAA", day("2025-10-28"), day("2025-10-30"), 3),
+        (day("2025-11-05"), "AAA", day("2025-11-03"), day("2025-11-04"), 2),
+        (day("2025-11-05"), "BBB", day("2025-11-03"), day("2025-11-04"), 2),
+    ]
+    assert_same_rows(again, expected[2:])
+    assert_same_rows(history, expected)
+
+
 def test_the_log_of_one_run_date_leaves_the_others_alone(spark, inputs, warehouse):
     earlier = Lookback(day("2025-10-29"))
     loads.unfilled_log(spark, inputs(index_changes=LAST_WEEK), earlier, warehouse.folder)
