@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from gapwright.llm.arrays import binary_array, offsets_of
 from gapwright.llm.cluster import ship_package
 from gapwright.llm.tokenizing import cached_encoder, read_definition
+from gapwright.session import task_slots
 
 _PIECES = """
     doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
@@ -90,13 +91,14 @@ def pack_documents(
                 "sequence_id": (pool["pool"][0].as_py() << 32) + sequence,
                 "offset": offset,
                 "sequence_cost": np.bincount(sequence, cost(length))[sequence],
-                "ids": binary_array(ids.astype("<u4"), offsets_of(length)).cast(pa.binary()),
+                "ids": binary_array(np.asarray(ids, "<u4"), offsets_of(length)).cast(pa.binary()),
             }
         )
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     pooled = texts.withColumn("pool", _pool_number(texts, pool_bytes))
-    return pooled.groupBy("pool").applyInArrow(pack_pool, _PIECES)
+    dealt = pooled.repartitionById(task_slots(documents.sparkSession), "pool")
+    return dealt.groupBy("pool").applyInArrow(pack_pool, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
@@ -133,7 +135,7 @@ def _pool_number(texts: DataFrame, pool_bytes: int) -> Column:
     if hot:
         position = F.when(content.isin(*hot), F.monotonically_increasing_id())
         content = F.xxhash64(content, position)
-    return F.pmod(content, F.lit(pools))
+    return F.pmod(content, F.lit(pools)).cast("int")
 
 
 def balance(tokens: list[int], capacity: int, cost: AttentionCost) -> list[Piece]:

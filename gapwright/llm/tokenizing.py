@@ -17,9 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from gapwright.llm.arrays import binary_array, flat_bytes
+from gapwright.llm.arrays import as_bytes, binary_array, flat_bytes
 
-_MAX_CACHE_BYTES = 64 << 20
+_MAX_CACHE_BYTES = 48 << 20
+_SCAN_BYTES = 1 << 18
 _PER_CALL = 512
 # Latin, Greek and Cyrillic letters lie below. They are normalized one by one and never combine.
 _ALPHABETS_END = 0x530
@@ -116,7 +117,8 @@ class _FragmentEncoder:
         self._plain_word = f"^ ?[{''.join(letters)}]+$"
         self._spelling = str.maketrans(letters | {" ": "".join(self._spelled(" "))})
 
-    def encode(self, fragments: pa.Array) -> pa.LargeListArray:
+    def encode(self, fragments: pa.Array) -> pa.BinaryArray:
+        """The ids of each fragment as the bytes of 32-bit integers, which are cheapest to copy."""
         texts = fragments.cast(pa.large_string())
         is_word = pc.match_substring_regex(texts, self._plain_word).to_numpy(zero_copy_only=False)
         words, others = np.flatnonzero(is_word), np.flatnonzero(~is_word)
@@ -125,7 +127,8 @@ class _FragmentEncoder:
             for method, rows in ((self._encode_words, words), (self._encode_others, others))
             for at in range(0, len(rows), _PER_CALL)
         ]
-        encoded = pa.chunked_array(parts, _ID_LISTS).combine_chunks()
+        lists = pa.chunked_array(parts, _ID_LISTS).combine_chunks()
+        encoded = binary_array(lists.values.to_numpy(), lists.offsets.to_numpy()).cast(pa.binary())
         return encoded.take(np.argsort(np.append(words, others), kind="stable"))
 
     def _encode_words(self, words: list[str]) -> pa.LargeListArray:
@@ -169,20 +172,26 @@ class CachedEncoder:
         if self._fragments.nbytes + self._ids.nbytes > self._max_cache_bytes:
             self._forget()
         data, text_offsets = flat_bytes(texts)
-        cuts = _safe_cuts(data)
+        cuts = np.zeros(len(data) + 1, bool)
+        for at in range(0, len(data), _SCAN_BYTES):
+            cuts[at : at + _SCAN_BYTES + 1] = _safe_cuts(data[at : at + _SCAN_BYTES])
         cuts[text_offsets] = True
         cuts = np.flatnonzero(cuts)
         fragments = binary_array(data, cuts).dictionary_encode()
-        encoded = self._look_up(fragments.dictionary).take(fragments.indices)
-        offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
-        ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
+        distinct = self._look_up(fragments.dictionary.cast(pa.binary()))
+        # The allocator would otherwise hold on to every outgrown copy of the cache.
+        pa.default_memory_pool().release_unused()
+        encoded, byte_offsets = flat_bytes(as_bytes(distinct).take(fragments.indices))
+        offsets = byte_offsets[np.searchsorted(cuts, text_offsets)] // 4
+        ids = np.insert(encoded.view(np.uint32), offsets[1:], end_id)
+        del fragments, distinct, encoded
+        pa.default_memory_pool().release_unused()
         return ids, offsets + np.arange(len(offsets))
 
     def _forget(self) -> None:
-        self._fragments = pa.array([], pa.large_binary())
-        self._ids = pa.array([], _ID_LISTS)
+        self._fragments = self._ids = pa.array([], pa.binary())
 
-    def _look_up(self, fragments: pa.Array) -> pa.LargeListArray:
+    def _look_up(self, fragments: pa.Array) -> pa.BinaryArray:
         wanted_at = pc.index_in(self._fragments, fragments).fill_null(-1).to_numpy()
         known, places = np.flatnonzero(wanted_at >= 0), np.full(len(fragments), -1)
         places[wanted_at[known]] = known
@@ -190,6 +199,7 @@ class CachedEncoder:
         places[unknown] = len(self._fragments) + np.arange(len(unknown))
         new = fragments.take(unknown)
         self._fragments = pa.concat_arrays([self._fragments, new])
+        pa.default_memory_pool().release_unused()
         self._ids = pa.concat_arrays([self._ids, self._library.encode(new)])
         return self._ids.take(places)
 
