@@ -26,6 +26,8 @@ _APPEND, _REPLACE, _REWRITE, _REVISE = "append", "replace", "rewrite", "revise-"
 
 # Reads settle revisions on the fly. They are merged into the table beyond this many folders.
 MAX_REVISIONS = 100
+# Java's old calendar lacks ten days of this month, and Spark shifts them in a pushed-down filter.
+_CALENDAR_REFORM = "1582-10"
 
 
 def aligned(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -184,6 +186,8 @@ class Table:
         """The partitions of ``rows``, and a test for the range of their ``filed_by`` values."""
         ends = (end(self.filed_by).cast("string") for end in (F.min, F.max))
         partitions, *ends = rows.agg(F.collect_set(self._partition()), *ends).first()
+        if _CALENDAR_REFORM in partitions:
+            return partitions, F.lit(True)
         least, greatest = (F.lit(end).cast(self.schema[self.filed_by].dataType) for end in ends)
         return partitions, F.col(self.filed_by).between(least, greatest)
 
