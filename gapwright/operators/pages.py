@@ -162,8 +162,8 @@ def newest_records(records: DataFrame, rivals: DataFrame) -> DataFrame:
 def member_list_drift(pages: DataFrame, raw_companies: DataFrame) -> DataFrame:
     """How the newest member lists on the pages differ from the stored one.
 
-    A ticker has ``appeared``, has ``vanished``, or has ``changed`` in the listed ``fields``. Only the
-    fields that its page has a column for are compared.
+    A ticker has ``appeared``, has ``vanished``, or has ``changed`` in the listed ``fields``. Only
+    the fields that its page has a column for are compared.
     """
     names = [name for name in PAGE_FIELDS[MEMBER_TABLE] if name != "symbol"]
 

@@ -10,7 +10,7 @@ from gapwright.functions.text import normal_ticker
 from gapwright.operators.calendar import Calendar, closed_weekdays, is_weekend, sessions_between
 from gapwright.operators.cleaning import first_stored_bars
 from gapwright.operators.skew import never_broadcast, salted_join
-from gapwright.operators.spans import merge_spans, session_spans, span_length
+from gapwright.operators.spans import merge_spans, session_spans
 
 OK, NO_DATA, RATE_LIMITED, ERROR = "ok", "no_data", "rate_limited", "error"
 
