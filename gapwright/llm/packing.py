@@ -11,7 +11,6 @@ pool is a random sample of the corpus, so all pools arrive at nearly the same co
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
