@@ -24,13 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gapwright.llm.arrays import as_bytes, owners, ranges, sliced
+from gapwright.llm.arrays import as_bytes, offsets_of, owners, ranges, sliced
 from gapwright.llm.cluster import ship_package, store
 from gapwright.llm.documents import DOCUMENT_KEY, annotated, keyed
 from gapwright.llm.words import Words, is_white_space
 
-_ANCHORS = "hash long, doc_id long, position int, has_earlier boolean, has_later boolean"
-_WINDOWS = "high long, low long, doc_id long, text_hash long, position int, has_earlier boolean"
+_OCCURRENCE = "doc_id long, position int, has_earlier boolean"
+_ANCHORS = f"hash long, {_OCCURRENCE}, has_later boolean, further array<int>"
+_WINDOWS = f"high long, low long, text_hash long, {_OCCURRENCE}, further array<int>"
 _CUT = "text string, n_words long, n_removed long, spans array<struct<start: long, end: long>>"
 
 
@@ -83,9 +84,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, period: int
     def cut_windows(texts: pa.Array, starts: pa.Array) -> pa.Array:
         return _cut_all(texts, starts, window)
 
-    joined = rows.join(repeats.hint("merge"), DOCUMENT_KEY, "left")
+    # Without the mark, a filter on the result would run the cuts again, in a second worker.
+    cut = cut_windows.asNondeterministic()("text", "positions")
     return annotated(
-        joined.withColumn("cut", cut_windows("text", "positions")),
+        rows.join(repeats.hint("merge"), DOCUMENT_KEY, "left").withColumn("cut", cut),
         text=F.coalesce("cut.text", "text"),
         n_words=F.col("cut.n_words"),
         n_removed=F.col("cut.n_removed"),
@@ -102,8 +104,7 @@ def _shared_anchors(texts: DataFrame, sampling: _Sampling) -> DataFrame:
         .mapInArrow(partial(_hash_anchors, sampling), _ANCHORS)
         .withColumn("shared", F.col("has_earlier") | F.col("has_later") | elsewhere)
         .where("shared")
-        .groupBy(doc_id)
-        .agg(F.sort_array(F.collect_set("position")).alias("positions"))
+        .transform(_positions_by, ["doc_id"])
     )
 
 
@@ -115,16 +116,21 @@ def _repeated_windows(texts: DataFrame, anchors: DataFrame, sampling: _Sampling)
         .mapInArrow(partial(_extend_anchors, sampling), _WINDOWS)
         .withColumn("repeated", F.col("has_earlier") | (first_holder < F.col("doc_id")))
         .where("repeated")
-        .groupBy(DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_set("position")).alias("positions"))
+        .transform(_positions_by, DOCUMENT_KEY)
     )
 
 
+def _positions_by(occurrences: DataFrame, key: list[str]) -> DataFrame:
+    every = F.array_append(F.coalesce("further", F.array()), F.col("position"))
+    singly = occurrences.select(*key, F.explode(every).alias("position"))
+    return singly.groupBy(key).agg(F.sort_array(F.collect_set("position")).alias("positions"))
+
+
 def _rivals(*hash_columns: str) -> WindowSpec:
     """The occurrences of a hash that may be its first.
 
     One that has an earlier holder in its own batch is settled and is spread by its document. A
-    passage in a third of the corpus thus sends its task one document per batch.
+    passage in a third of the corpus thus sends its task one row per batch.
     """
     return Window.partitionBy(*hash_columns, F.when(F.col("has_earlier"), F.col("doc_id")))
 
@@ -142,6 +148,22 @@ def _other_holders(doc_ids: np.ndarray, *hashes: np.ndarray) -> tuple[np.ndarray
     return least[group] < doc_ids, greatest[group] > doc_ids
 
 
+def _fold_repeats(row: np.ndarray, *hashes: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """``columns`` with one row per text and hash, whose other positions go into ``further``."""
+    order = np.argsort(hashes[0] + row)
+    again = np.arange(len(order)) > 0
+    for part in (row, *hashes):
+        again[1:] &= np.diff(part[order]) == 0
+    heads = np.flatnonzero(~again)
+    counts = np.diff(heads, append=len(order)) - 1
+    offsets, positions = offsets_of(counts).astype(np.int32), columns["position"][order[again]]
+    further = pa.ListArray.from_arrays(offsets, positions, mask=pa.array(counts == 0))
+    # In their original order, the rows of a text stay together and compress better.
+    restored = np.argsort(order[heads])
+    folded = pa.record_batch(columns).take(order[heads[restored]])
+    return folded.append_column("further", further.take(restored))
+
+
 def _hash_anchors(
     sampling: _Sampling, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -155,14 +177,14 @@ def _hash_anchors(
         hashes = words.hashes(words.first[row] + position, sampling.anchor).view(np.int64)
         doc_ids = batch["doc_id"].to_numpy()[row]
         has_earlier, has_later = _other_holders(doc_ids, hashes)
-        yield pa.record_batch(
-            {
-                "hash": hashes,
-                "doc_id": doc_ids,
-                "position": position.astype(np.int32),
-                "has_earlier": has_earlier,
-                "has_later": has_later,
-            }
+        yield _fold_repeats(
+            row,
+            hashes,
+            hash=hashes,
+            doc_id=doc_ids,
+            position=position.astype(np.int32),
+            has_earlier=has_earlier,
+            has_later=has_later,
         )
 
 
@@ -181,15 +203,16 @@ def _extend_anchors(
         row = owners(words.counts)[first]
         high, low = words.digests(first, sampling.window).T
         doc_ids = batch["doc_id"].to_numpy()[row]
-        yield pa.record_batch(
-            {
-                "high": high,
-                "low": low,
-                "doc_id": doc_ids,
-                "text_hash": batch["text_hash"].to_numpy()[row],
-                "position": (first - words.first[row]).astype(np.int32),
-                "has_earlier": _other_holders(doc_ids, high, low)[0],
-            }
+        yield _fold_repeats(
+            row,
+            high,
+            low,
+            high=high,
+            low=low,
+            text_hash=batch["text_hash"].to_numpy()[row],
+            doc_id=doc_ids,
+            position=(first - words.first[row]).astype(np.int32),
+            has_earlier=_other_holders(doc_ids, high, low)[0],
         )
 
 
