@@ -40,7 +40,7 @@ def test_feed_cardinality(spark, folder):
 def test_arrival_lags(spark, folder):
     exact = f"""
         SELECT strftime(date, '%Y-%m'), list(lag) FROM (
-            SELECT date, floor(epoch(min(fetched_at)) - epoch(date)) AS lag
+            SELECT date, epoch(date_trunc('second', min(fetched_at))) - epoch(date) AS lag
             FROM ({USABLE_DELIVERIES}) GROUP BY ticker, date)
         GROUP BY 1"""
     lags = dict(in_order(run_sql(folder, exact)))
