@@ -67,6 +67,12 @@ class PieceVocabulary:
             longest[starts.take(complete)] = pieces.take(complete)
         return longest
 
+    def junctions(self, data: np.ndarray, room: np.ndarray) -> np.ndarray:
+        """Marks the bytes that no piece reaches across, at which every segmentation has a cut."""
+        places = np.arange(len(data))
+        reach = np.maximum.accumulate(places + self.lengths[self.longest_matches(data, room)])
+        return np.append(0, reach)[:-1] == places
+
     def decode(self, ids: pa.ListArray) -> list[bytes | None]:
         """The bytes that each list of ids spells. Control pieces and null ids spell nothing."""
         lengths = ids.value_lengths().fill_null(0).to_numpy()

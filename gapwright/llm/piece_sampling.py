@@ -29,6 +29,7 @@ from gapwright.llm.piece_lattice import NO_PIECE, Lattice, PieceVocabulary
 _SAMPLES = """
     doc_id long, sample_rank int, ids array<int>, log_probability double, log_inclusion double,
     round_trip boolean"""
+_LONG_WORD_BYTES = 64
 
 
 def sample_segmentations(
@@ -137,10 +138,7 @@ class _Texts:
         prefixed = (np.diff(offsets) > 0) & bool(vocabulary.prefix)
         data = np.insert(data, offsets[:-1][prefixed], ord(" "))
         self.offsets = offsets + np.append(0, np.cumsum(prefixed))
-        opens = np.zeros(len(data) + 1, bool)
-        opens[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
-        opens[self.offsets] = True
-        self._word_places = np.flatnonzero(opens)
+        self._word_places = _word_places(data, self.offsets, vocabulary)
         self._first_words = np.searchsorted(self._word_places, self.offsets)
         words = binary_array(data, self._word_places).dictionary_encode()
         self.lattice = Lattice(words.dictionary, vocabulary, alpha)
@@ -176,6 +174,23 @@ class _Texts:
         return lists, np.minimum(log_probabilities[rows], 0)
 
 
+def _word_places(data: np.ndarray, offsets: np.ndarray, vocabulary: PieceVocabulary) -> np.ndarray:
+    """Where the stretches start that are segmented independently, and where the last one ends.
+
+    The lattice takes a step per byte of its longest word. So a long one, as in a script without
+    spaces, is cut further at its junctions, which changes no segmentation's probability.
+    """
+    opens = np.zeros(len(data) + 1, bool)
+    opens[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+    opens[offsets] = True
+    places = np.flatnonzero(opens)
+    long = np.flatnonzero(np.diff(places) > _LONG_WORD_BYTES)
+    starts, ends = places[long], places[long + 1]
+    inside = ranges(starts, ends - starts)
+    opens[inside] = vocabulary.junctions(data[inside], np.repeat(ends, ends - starts) - inside)
+    return np.flatnonzero(opens)
+
+
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     sums, filled = np.zeros(len(offsets) - 1), np.diff(offsets) > 0
     sums[filled] = np.add.reduceat(values, offsets[:-1][filled])

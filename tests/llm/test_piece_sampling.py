@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from gapwright.llm.piece_lattice import PieceVocabulary
+from gapwright.llm import piece_sampling
+from gapwright.llm.piece_lattice import Lattice, PieceVocabulary
 from gapwright.llm.piece_sampling import decode_segmentations, sample_batch, sample_segmentations
 from gapwright.llm.queries import sampled_segmentations
 from tests.llm.corpora import AWKWARD_TEXTS, frame, in_order, random_texts, with_columns_named
@@ -54,6 +55,27 @@ def test_asking_for_more_than_there_are_lists_each_once(vocabulary, library):
     assert {row["log_inclusion"] for row in rows} == {0}
 
 
+def test_cutting_a_long_word_keeps_every_segmentation(vocabulary, library):
+    text = f"to{'1234567890' * 4}the,{'日本' * 8}iné"
+    exact = all_segmentations(text, library, vocabulary)
+    rows = draw(text, vocabulary, keys=1, samples=len(exact) + 5)
+    assert len(rows) == len(exact) > 30
+    found = {tuple(row["ids"]): math.exp(row["log_probability"]) for row in rows}
+    assert found == pytest.approx(exact)
+
+
+def test_a_long_text_without_spaces_needs_only_a_shallow_lattice(vocabulary, library, monkeypatch):
+    def shallow_lattice(words, *rest):
+        assert max(map(len, words.to_pylist())) < 100
+        return Lattice(words, *rest)
+
+    monkeypatch.setattr(piece_sampling, "Lattice", shallow_lattice)
+    text = "日本語のテキスト、句読点。\U00020000Words/run/together;" * 20_000
+    rows = draw(text, vocabulary, keys=1, samples=3)
+    assert len({tuple(row["ids"]) for row in rows}) == 3
+    assert all(library.decode(row["ids"]) == text for row in rows)
+
+
 def test_draws_follow_sampling_without_replacement(vocabulary, library):
     exact, keys = all_segmentations("to a", library, vocabulary), 20_000
     rows = draw("to a", vocabulary, keys, samples=3)
