@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gapwright.operators import pages
 from gapwright.operators.frames import union_all
-from gapwright.operators.skew import spread_scan
 from gapwright.sources.scratch import Scratch
 from gapwright.sources.warehouse import Warehouse
 
@@ -21,7 +20,7 @@ def refresh_index_tables(warehouse: Warehouse, snapshots: DataFrame) -> None:
         table.create()
     with Scratch(warehouse.spark) as scratch:
         changed = scratch.keep(pages.changed_pages(snapshots, warehouse.page_markers.read()))
-        newest = spread_scan(pages.fetched_pages(snapshots)).join(changed, "fetch_id", "left_semi")
+        newest = pages.snapshots_of(changed, snapshots)
         store_records(warehouse, scratch.keep(pages.parse_records(newest)))
         warehouse.page_markers.upsert(changed, ["url"])
 

@@ -7,9 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapwright.operators import masks
+from gapwright.operators import masks, skew
 from gapwright.operators.calendar import Calendar
-from gapwright.operators.skew import fits_broadcast, never_broadcast
 from gapwright.operators.spans import span_length
 from gapwright.schemas import BAR_KEY
 from gapwright.session import task_slots
@@ -131,20 +130,37 @@ def pick_bars(
 ) -> DataFrame:
     """Let ``pick`` reduce ``bars`` to one row per key, for the sessions in ``mask`` only.
 
-    ``blocks`` should be stored. If they are few, they filter the bars during the scan and hardly
-    anything is shuffled. Otherwise the bars are reduced first, which absorbs hot keys, and the join
-    reuses that shuffle.
+    Only the dates that the masks span are read. ``blocks`` should be stored. If they are few, they
+    filter the bars during the scan and hardly anything is shuffled. Otherwise the bars are reduced
+    first, which absorbs hot keys, and the join reuses that shuffle.
     """
     blocks = blocks.where(mask != 0)
-    if fits_broadcast(blocks):
+    count, is_spanned = _extent(blocks, mask, calendar)
+    bars = bars.where(is_spanned)
+    if count <= skew.MAX_BROADCAST_ROWS:
         wanted = F.broadcast(blocks.select(*masks.BLOCK_KEY, mask.alias("wanted")))
         candidates = session_bars(bars, calendar).join(wanted, masks.BLOCK_KEY)
         hits = candidates.where(masks.holds("wanted", F.col("session_no")))
         return pick(hits.select(bars.columns))
     day = calendar.date_of(F.col("session_no")).alias("date")
     sessions = masks.to_sessions(blocks, mask).select("ticker", day)
-    in_window = bars.where(calendar.lookback.contains(F.col("date")))
-    return pick(in_window).join(never_broadcast(sessions), BAR_KEY)
+    return pick(bars).join(skew.never_broadcast(sessions), BAR_KEY)
+
+
+def _extent(blocks: DataFrame, mask: Column, calendar: Calendar) -> tuple[int, Column]:
+    """The number of rows, and a test on ``date`` that a scan can use to skip what no mask holds.
+
+    The test has one range for each block of the calendar, so that an old hole which nothing fills
+    does not make every later run read all the years since.
+    """
+    ends = F.min(masks.first_session(mask)), F.max(masks.last_session(mask))
+    per_block = blocks.groupBy("block").agg(F.count("*"), *ends).collect()
+    count, is_spanned = 0, F.lit(False)
+    for _, rows, first_no, last_no in sorted(per_block):
+        count += rows
+        if days := calendar.dates[first_no - 1 : last_no]:
+            is_spanned |= F.col("date").between(days[0], days[-1])
+    return count, is_spanned
 
 
 def whole_history_ranges(spans: DataFrame, calendar: Calendar) -> DataFrame:

@@ -11,7 +11,7 @@ from gapwright.functions import markup
 from gapwright.functions.constants import constant
 from gapwright.functions.text import snake_case, strip_whitespace
 from gapwright.operators.cleaning import first_per_key, with_normal_ticker
-from gapwright.operators.skew import Sequencer, scan_groups
+from gapwright.operators.skew import Sequencer, scan_groups, spread_scan
 from gapwright.schemas import MEMBER_TABLE, PAGE_FIELDS
 from gapwright.session import task_slots
 from gapwright.sources.scratch import materialize
@@ -45,6 +45,16 @@ def changed_pages(snapshots: DataFrame, markers: DataFrame) -> DataFrame:
     )
 
 
+def snapshots_of(versions: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The fetched pages whose ``fetch_id`` is among ``versions``, which should be stored.
+
+    Fetches before the oldest of them are skipped by the scan, so their markup is never shuffled.
+    """
+    oldest = F.lit(versions.agg(F.min("fetch_id")).first()[0])
+    recent = fetched_pages(snapshots).where(F.col("fetch_id") >= oldest)
+    return spread_scan(recent).join(versions, "fetch_id", "left_semi")
+
+
 def page_tables(pages: DataFrame, table_ids: Iterable[str] = tuple(PAGE_FIELDS)) -> DataFrame:
     """One row per page and table id; an absent table is an empty one.
 

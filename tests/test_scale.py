@@ -6,8 +6,9 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from gapwright.operators import skew
+from gapwright.operators import masks, skew
 from gapwright.operators.gaps import pick_bars
+from gapwright.operators.pages import snapshots_of
 from gapwright.operators.vendor import latest_bars
 from gapwright.plans import (
     audit,
@@ -24,7 +25,7 @@ from gapwright.plans.data import MarketData
 from gapwright.schemas import INPUT_TABLES
 from gapwright.sources.inputs import read_input, write_input
 from gapwright.sources.scratch import materialize
-from tests.support import assert_same_rows, in_order, run_sql, sql_of
+from tests.support import assert_same_rows, frame, in_order, run_sql, sql_of
 
 SKEW_AWARE = [
     audit.flag_changes,
@@ -128,6 +129,34 @@ def test_without_a_broadcast_deliveries_are_shuffled_once(spark, sample, monkeyp
     assert plan.count("hashpartitioning") == 2, "one for the deliveries and one for the holes"
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_deliveries_are_read_only_around_holes(spark, sample, monkeypatch, plan_of, broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    data = MarketData(spark, sample)
+    dates, last_no = data.calendar.dates, data.calendar.size
+    runs = [("ZUVO", 3, 4), ("ZUVO", last_no, last_no)]
+    holes = masks.from_spans(frame(spark, "ticker string, first_no int, last_no int", runs))
+    bars = pick_bars(data.deliveries, latest_bars, holes, F.col("mask"), data.calendar)
+    old, new = (
+        f"And(GreaterThanOrEqual(date,{first}),LessThanOrEqual(date,{last}))"
+        for first, last in (dates[2:4], dates[-1:] * 2)
+    )
+    assert f"Or({old},{new})" in plan_of(bars)
+    wanted = (F.col("ticker") == "ZUVO") & F.col("date").isin(*dates[2:4], dates[-1])
+    assert not bars.isEmpty()
+    assert_same_rows(bars, latest_bars(data.deliveries).where(wanted))
+
+
+def test_snapshots_before_the_wanted_ones_are_not_read(spark, sample, plan_of):
+    snapshots = read_input(spark, sample, "page_snapshots")
+    wanted = sorted(in_order(snapshots.where("status = 200").select("fetch_id")))[-5::2]
+    versions = frame(spark, "fetch_id bigint", wanted)
+    found = snapshots_of(versions, snapshots)
+    assert f"GreaterThanOrEqual(fetch_id,{wanted[0][0]})" in plan_of(found)
+    assert_same_rows(found.select("fetch_id"), wanted)
+    assert snapshots_of(versions.limit(0), snapshots).isEmpty()
+
+
 def test_gap_detection_has_no_join_and_reads_little(spark, sample, plan_of):
     plan = plan_of(gaps.missing_price_ranges(spark, sample))
     assert not re.search("Join|SinglePartition", plan)
