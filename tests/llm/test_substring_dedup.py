@@ -1,9 +1,12 @@
 import hashlib
 import random
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from gapwright.llm.queries import passage_removal_report
+from gapwright.llm.queries_sql import PASSAGE_REMOVAL_REPORT
 from gapwright.llm.substring_dedup import difference_cover, remove_repeated_passages
 from tests.llm.corpora import AWKWARD_TEXTS, frame, in_order, prose, with_columns_named
 
@@ -81,3 +84,13 @@ def test_the_report_matches_brute_force(spark, sample, sample_texts):
         for *counts, kept in brute_force(sample_texts.items(), 13)
     ]
     assert in_order(passage_removal_report(spark, sample).collect()) == expected
+
+
+def test_the_report_matches_its_sql(spark, sample_texts, tmp_path):
+    padded = [f"{text} {prose(random.Random(2), 20)} {text}" for text in AWKWARD_TEXTS]
+    texts, path = [*sample_texts.values(), *AWKWARD_TEXTS, *padded], f"{tmp_path}/documents.parquet"
+    frame(spark, list(enumerate(texts))).write.parquet(path)
+    with duckdb.connect() as database:
+        database.register("documents", pq.read_table(path))
+        expected = database.sql(PASSAGE_REMOVAL_REPORT).fetchall()
+    assert in_order(passage_removal_report(spark, str(tmp_path)).collect()) == in_order(expected)
