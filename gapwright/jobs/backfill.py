@@ -124,7 +124,8 @@ def load_history(
     prices.create()
     plan = warehouse.publish("initial_load_plan", gaps.whole_history_ranges(spans, calendar))
     inside = F.col("date").between(F.col("first_missing_date"), F.col("last_missing_date"))
-    append_new_bars(prices, vendor.latest_bars(deliveries).join(plan, "ticker").where(inside))
+    in_window = deliveries.where(calendar.lookback.contains(F.col("date")))
+    append_new_bars(prices, vendor.latest_bars(in_window).join(plan, "ticker").where(inside))
     loaded = prices.read().select("ticker").distinct()
     log_unfilled(warehouse, plan.join(loaded, "ticker", "left_anti"), calendar.lookback)
     return plan
