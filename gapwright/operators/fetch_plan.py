@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwright.operators.gaps import RANGE
@@ -12,6 +12,7 @@ from gapwright.sources.scratch import materialize
 
 # The most tickers that the vendor is asked for in one request.
 BATCH_SIZE = 50
+_PERIOD_DAYS = 90
 
 
 def shared_ranges(ranges: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -78,12 +79,19 @@ def _batches_ahead(ranges: DataFrame, batch_size: int) -> DataFrame:
 def bars_for_batches(deliveries: DataFrame, batches: DataFrame) -> DataFrame:
     """The vendor's current bars that stored ``batches`` ask for, each with its batch's priority.
 
-    A ticker's ranges are disjoint, so a bar answers at most one batch.
+    A ticker's ranges are disjoint, so a bar answers at most one batch. The join is by ticker and
+    period, so that a bar is tested only against the few ranges near its date.
     """
     ranges = batches.select(*RANGE, "priority", F.explode("tickers").alias("asked"))
+    ranges = ranges.withColumn("period", F.explode(F.sequence(*map(_period, RANGE))))
     inside = F.col("date").between(F.col("first_missing_date"), F.col("last_missing_date"))
-    answers = (F.col("ticker") == F.col("asked")) & inside
+    answers = (F.col("ticker") == F.col("asked")) & (_period("date") == F.col("period")) & inside
     if fits_broadcast(ranges):
         offered = deliveries.join(F.broadcast(ranges), answers)
         return latest_bars(offered, priority=F.min("priority"))
-    return latest_bars(deliveries).join(never_broadcast(ranges), answers).drop(*RANGE, "asked")
+    found = latest_bars(deliveries).join(never_broadcast(ranges), answers)
+    return found.drop(*RANGE, "asked", "period")
+
+
+def _period(day: str) -> Column:
+    return F.floor(F.unix_date(day) / _PERIOD_DAYS)
