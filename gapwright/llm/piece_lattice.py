@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import random
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -13,6 +15,7 @@ from gapwright.llm.arrays import binary_array, flat_bytes
 
 _WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 NO_PIECE = -1
+_SHARED_STEPS = 128
 
 
 class PieceVocabulary:
@@ -115,6 +118,9 @@ class Lattice:
 
     A path weighs the product of its pieces' probabilities to the power ``alpha``. ``log_rest`` is
     the total weight of the paths from a node to the end of its word, where an extra node stands.
+
+    All words go through their last ``_SHARED_STEPS`` bytes together, an array operation per byte.
+    Too few are longer for that to pay, so their deeper nodes are taken singly.
     """
 
     def __init__(self, words: pa.Array, vocabulary: PieceVocabulary, alpha: float) -> None:
@@ -126,18 +132,19 @@ class Lattice:
         self._lengths, self._shorter = vocabulary.lengths, vocabulary.shorter
         self._longest = np.where(room > 0, vocabulary.longest_matches(data, room), NO_PIECE)
         self.log_rest, self._longest_chance = np.zeros((2, len(data)))
-        nearest_first = np.argsort(room, kind="stable")
-        for nodes in np.split(nearest_first, np.cumsum(np.bincount(room)))[1:-1]:
+        self._chains: dict[int, list[tuple[int, int, float]]] = {NO_PIECE: []}
+        self._is_deep = room > _SHARED_STEPS
+        depth = np.where(self._is_deep, 0, room)
+        nearest_first = np.argsort(depth, kind="stable")
+        for nodes in np.split(nearest_first, np.cumsum(np.bincount(depth)))[1:-1]:
             self._sum_paths(nodes)
+        self._sum_deep_paths()
 
     def edges(self, node: int) -> Iterator[tuple[int, int, float]]:
         """Each piece that leaves ``node``, its length, and the log-probability of taking it."""
-        piece, whole = self._longest.item(node), self.log_rest.item(node)
-        while piece != NO_PIECE:
-            length = self._lengths.item(piece)
-            through = self.log_weights.item(piece) + self.log_rest.item(node + length)
-            yield piece, length, through - whole
-            piece = self._shorter.item(piece)
+        whole = self.log_rest.item(node)
+        for piece, length, log_weight in self._chain(self._longest.item(node)):
+            yield piece, length, log_weight + self.log_rest.item(node + length) - whole
 
     def walk(
         self, nodes: np.ndarray, places: np.ndarray, noise: np.ndarray, path: np.ndarray
@@ -146,6 +153,10 @@ class Lattice:
 
         ``places`` tells where in ``path`` the nodes stand, and ``noise`` seeds each walk.
         """
+        for row in np.flatnonzero(self._is_deep.take(nodes)):
+            covered = self._walk_deep(nodes.item(row), noise.item(row), path[places[row] :])
+            nodes[row] += covered
+            places[row] += covered
         while len(nodes):
             pieces = self._longest.take(nodes)
             going = np.flatnonzero(pieces != NO_PIECE)
@@ -166,6 +177,33 @@ class Lattice:
             nodes += lengths
             places += lengths
 
+    def _chain(self, piece: int) -> list[tuple[int, int, float]]:
+        """``piece`` and the shorter ones that match with it, with their lengths and log-weights."""
+        if piece not in self._chains:
+            own = (piece, self._lengths.item(piece), self.log_weights.item(piece))
+            self._chains[piece] = [own, *self._chain(self._shorter.item(piece))]
+        return self._chains[piece]
+
+    def _sum_deep_paths(self) -> None:
+        log_rest, longest = memoryview(self.log_rest), memoryview(self._longest)
+        for node in reversed(memoryview(np.flatnonzero(self._is_deep))):
+            chain = self._chain(longest[node])
+            ways = [log_weight + log_rest[node + length] for _, length, log_weight in chain]
+            best = max(ways)
+            log_rest[node] = best + math.log(sum([math.exp(way - best) for way in ways]))
+
+    def _walk_deep(self, start: int, seed: int, path: np.ndarray) -> int:
+        """Draw pieces into ``path`` until the word's end is near. Returns the bytes covered."""
+        node, draws = start, random.Random(seed)
+        while self._is_deep.item(node):
+            left = draws.random()
+            for piece, length, log_chance in self.edges(node):
+                if (left := left - math.exp(log_chance)) < 0:
+                    break
+            path[node - start] = piece
+            node += length
+        return node - start
+
     def _log_through(self, nodes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         onward = nodes + self._lengths.take(pieces)
         return self.log_weights.take(pieces) + self.log_rest.take(onward)

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from gapwright.llm import piece_sampling
+from gapwright.llm import piece_lattice, piece_sampling
 from gapwright.llm.piece_lattice import Lattice, PieceVocabulary
 from gapwright.llm.piece_sampling import decode_segmentations, sample_batch, sample_segmentations
 from gapwright.llm.queries import sampled_segmentations
@@ -25,6 +25,13 @@ def library(piece_model):
     return SentencePieceProcessor(model_file=piece_model)
 
 
+@pytest.fixture(params=["together", "singly"])
+def stepping(request, monkeypatch):
+    """Runs a test a second time with all but the last byte of a word taken singly."""
+    if request.param == "singly":
+        monkeypatch.setattr(piece_lattice, "_SHARED_STEPS", 1)
+
+
 def all_segmentations(text, library, vocabulary):
     """The exact probability of each, by listing them."""
 
@@ -46,7 +53,7 @@ def draw(text, vocabulary, keys, samples):
     return pa.Table.from_batches(sample_batch(batch, vocabulary, samples, ALPHA)).to_pylist()
 
 
-def test_asking_for_more_than_there_are_lists_each_once(vocabulary, library):
+def test_asking_for_more_than_there_are_lists_each_once(vocabulary, library, stepping):
     exact = all_segmentations("the  é in", library, vocabulary)
     rows = draw("the  é in", vocabulary, keys=1, samples=len(exact) + 5)
     assert len(rows) == len(exact) > 50
@@ -76,7 +83,18 @@ def test_a_long_text_without_spaces_needs_only_a_shallow_lattice(vocabulary, lib
     assert all(library.decode(row["ids"]) == text for row in rows)
 
 
-def test_draws_follow_sampling_without_replacement(vocabulary, library):
+@pytest.mark.parametrize("unit", ["a", "=", " ", "acgt"])
+def test_a_word_without_junctions_takes_few_array_steps(unit, vocabulary, library, monkeypatch):
+    steps, sum_paths = [], Lattice._sum_paths
+    monkeypatch.setattr(Lattice, "_sum_paths", lambda *given: steps.append(sum_paths(*given)))
+    text = unit * 50_000
+    rows = draw(text, vocabulary, keys=1, samples=3)
+    assert len(steps) < 200
+    assert len({tuple(row["ids"]) for row in rows}) == 3
+    assert all(row["round_trip"] and library.decode(row["ids"]) == text for row in rows)
+
+
+def test_draws_follow_sampling_without_replacement(vocabulary, library, stepping):
     exact, keys = all_segmentations("to a", library, vocabulary), 20_000
     rows = draw("to a", vocabulary, keys, samples=3)
     second = {
