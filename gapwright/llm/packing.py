@@ -16,11 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.llm.arrays import binary_array, offsets_of
-from gapwright.llm.cluster import ship_package
+from gapwright.llm.cluster import ship_package, store
 from gapwright.llm.tokenizing import cached_encoder, read_definition
 from gapwright.session import task_slots
 
@@ -29,7 +29,6 @@ _PIECES = """
     sequence_cost double, ids binary"""
 # What a row weighs besides its text, so that a flood of empty documents fills pools too.
 _ROW_BYTES = 64
-_MAX_HOT_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -65,7 +64,7 @@ def pack_documents(
     ``doc_tokens`` ids, its ``sequence_id`` and ``offset`` there, that ``sequence_cost``, and the
     ``ids`` as little-endian 32-bit integers. Every id lies in exactly one piece, and a pool's
     padding is less than one sequence. Sequence ids are unique but not consecutive, and do not
-    depend on how the input is partitioned.
+    depend on how the input is partitioned unless the copies of one row overfill a pool.
 
     A null or empty text is just ``end_id``. A long one is cut, never truncated. Each row is a
     document of its own, also with a null or repeated id. Ties in length go to the smaller id.
@@ -95,8 +94,7 @@ def pack_documents(
         )
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    pooled = texts.withColumn("pool", _pool_number(texts, pool_bytes))
-    dealt = pooled.repartitionById(task_slots(documents.sparkSession), "pool")
+    dealt = _pooled(texts, pool_bytes).repartitionById(task_slots(documents.sparkSession), "pool")
     return dealt.groupBy("pool").applyInArrow(pack_pool, _PIECES)
 
 
@@ -118,23 +116,21 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     )
 
 
-def _pool_number(texts: DataFrame, pool_bytes: int) -> Column:
-    """Deals rows out by their content, into as many pools as their size asks for.
+def _pooled(texts: DataFrame, pool_bytes: int) -> DataFrame:
+    """Add ``pool``, dealing rows out by their content into as many pools as their size asks for.
 
-    Copies of a row that would overfill a pool are dealt out by their position. They cannot be told
-    apart, so it does not matter which of them goes where.
+    If the copies of one row would overfill a pool, rows are dealt out by their position instead.
+    That deal is stored, because a task that is run again may meet its rows in another order.
     """
     content = F.xxhash64("doc_id", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
-    sizes = texts.select(content.alias("content"), size.alias("size")).rollup("content")
+    sizes = texts.select(content.alias("content"), size.alias("size")).groupBy("content")
     totals = sizes.agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
-    crowded = totals.where((F.col("size") > pool_bytes) & (F.col("copies") > 1))
-    hot = dict(crowded.orderBy(F.desc("size")).drop("copies").take(_MAX_HOT_ROWS))
-    pools = hot.pop(None, 0) // pool_bytes + 1
-    if hot:
-        position = F.when(content.isin(*hot), F.monotonically_increasing_id())
-        content = F.xxhash64(content, position)
-    return F.pmod(content, F.lit(pools)).cast("int")
+    overfills = (F.col("size") > pool_bytes) & (F.col("copies") > 1)
+    total, is_crowded = totals.agg(F.sum("size"), F.bool_or(overfills)).first()
+    lot = F.xxhash64(F.monotonically_increasing_id()) if is_crowded else content
+    pooled = texts.withColumn("pool", F.pmod(lot, (total or 0) // pool_bytes + 1).cast("int"))
+    return store(pooled) if is_crowded else pooled
 
 
 def balance(tokens: list[int], capacity: int, cost: AttentionCost) -> list[Piece]:

@@ -4,12 +4,16 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gapwright.llm.packing import AttentionCost, assemble_sequences, balance, pack_documents
 from gapwright.llm.queries import packed_pieces
 from tests.llm.corpora import AWKWARD_TEXTS, frame, in_order, random_texts, with_columns_named
 
+# Unlike rand(), this differs each time that a plan is run.
+FRESH_RANDOM = "java_method('java.lang.Math', 'random')"
+
 
 def plain_greedy(tokens, capacity, cost):
     sequences = range(-(-sum(tokens) // capacity))
@@ -84,6 +88,17 @@ def test_a_flood_of_one_row_is_kept_and_spread(spark, byte_tokenizer):
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 600
 
 
+def test_floods_of_many_rows_are_dealt_alike_in_any_order_of_arrival(spark, byte_tokenizer):
+    rows = [(number % 7, "same " * (number % 7)) for number in range(3500)]
+    arriving = frame(spark, rows).repartition(2).sortWithinPartitions(F.expr(FRESH_RANDOM))
+    packed = pack_documents(arriving, byte_tokenizer, 1, capacity=16, pool_bytes=20_000)
+    pieces = packed.collect()
+    heads = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in heads) == dict.fromkeys(range(7), 500)
+    assert max(Counter(piece.sequence_id >> 32 for piece in heads).values()) < 400
+    assert in_order(packed.select("*").collect()) == in_order(pieces)
+
+
 def test_no_documents(spark, byte_tokenizer):
     assert pack_documents(frame(spark, []), byte_tokenizer, 1).collect() == []
 
