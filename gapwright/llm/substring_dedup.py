@@ -100,8 +100,7 @@ def _shared_anchors(texts: DataFrame, sampling: _Sampling) -> DataFrame:
     rivals, doc_id = _rivals("hash"), F.col("doc_id")
     elsewhere = F.min(doc_id).over(rivals) < F.max(doc_id).over(rivals)
     return (
-        texts.select("doc_id", "text")
-        .mapInArrow(partial(_hash_anchors, sampling), _ANCHORS)
+        texts.mapInArrow(partial(_hash_anchors, sampling), _ANCHORS)
         .withColumn("shared", F.col("has_earlier") | F.col("has_later") | elsewhere)
         .where("shared")
         .transform(_positions_by, ["doc_id"])
@@ -135,6 +134,13 @@ def _rivals(*hash_columns: str) -> WindowSpec:
     return Window.partitionBy(*hash_columns, F.when(F.col("has_earlier"), F.col("doc_id")))
 
 
+def _distinct_documents(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A batch without repeated rows, none of which would count as earlier than the others."""
+    keys = np.stack([batch[name].to_numpy() for name in DOCUMENT_KEY], axis=1)
+    _, firsts = np.unique(keys, axis=0, return_index=True)
+    return batch if len(firsts) == len(batch) else batch.take(np.sort(firsts))
+
+
 def _other_holders(doc_ids: np.ndarray, *hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each hash also occurs here under a smaller id, and whether under a larger one."""
     order = np.argsort(hashes[0])
@@ -168,7 +174,7 @@ def _hash_anchors(
     sampling: _Sampling, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     covered = np.isin(np.arange(sampling.period), sampling.cover)
-    for batch in sliced(batches):
+    for batch in sliced(map(_distinct_documents, batches)):
         words = Words(batch["text"])
         places = np.where(words.counts >= sampling.window, words.counts - sampling.anchor + 1, 0)
         position = ranges(0, places)
@@ -191,7 +197,7 @@ def _hash_anchors(
 def _extend_anchors(
     sampling: _Sampling, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches):
+    for batch in sliced(map(_distinct_documents, batches)):
         words, anchors = Words(batch["text"]), batch["positions"]
         anchor_row = owners(anchors.value_lengths().to_numpy())
         opens_window = np.zeros(words.counts.sum(), bool)

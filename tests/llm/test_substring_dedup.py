@@ -2,9 +2,11 @@ import hashlib
 import random
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from gapwright.llm import substring_dedup
 from gapwright.llm.queries import passage_removal_report
 from gapwright.llm.queries_sql import PASSAGE_REMOVAL_REPORT
 from gapwright.llm.substring_dedup import difference_cover, remove_repeated_passages
@@ -94,3 +96,11 @@ def test_the_report_matches_its_sql(spark, sample_texts, tmp_path):
         database.register("documents", pq.read_table(path))
         expected = database.sql(PASSAGE_REMOVAL_REPORT).fetchall()
     assert in_order(passage_removal_report(spark, str(tmp_path)).collect()) == in_order(expected)
+
+
+@pytest.mark.parametrize("step", [substring_dedup._hash_anchors, substring_dedup._extend_anchors])
+def test_a_flood_of_one_row_shuffles_no_more_than_the_row(step):
+    sampling = substring_dedup._Sampling(13, 7, difference_cover(7))
+    row = {"doc_id": 1, "text_hash": 2, "text": prose(random.Random(0), 40), "positions": [0, 7]}
+    once, flood = (list(step(sampling, [pa.RecordBatch.from_pylist([row] * n)])) for n in (1, 500))
+    assert flood == once and len(once[0]) > 0
