@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from gapwright.llm.arrays import as_bytes, binary_array, flat_bytes, slices
 from gapwright.llm.cluster import ship_package
-from gapwright.llm.tokenizing import byte_alphabet, is_byte_level, read_definition
+from gapwright.llm.tokenizing import byte_alphabet, cuts_at_words, is_byte_level, read_definition
 
 # Apart from other letters stand those of the endings 's 't 'm 'd, 're 've and 'll.
 _Symbol = IntEnum("_Symbol", "END LETTER STMD RV E L DIGIT MARK QUOTE SPACE BLANK", start=0)
@@ -71,8 +71,9 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     content = read_definition(tokenizer_path)
     definition = json.loads(content)
     model = definition["model"]
-    unusual = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
-    if not is_byte_level(definition) or model["type"] != "BPE" or any(map(model.get, unusual)):
+    unusual = ("ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+    is_plain_bpe = model["type"] == "BPE" and not any(map(model.get, unusual))
+    if not (is_plain_bpe and is_byte_level(definition) and cuts_at_words(definition)):
         raise ValueError(f"{tokenizer_path} is not a plain byte-level BPE tokenizer")
     ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(content)

@@ -1,15 +1,16 @@
 """Token ids from a ``tokenizers`` file, at a fraction of the cost of encoding every text.
 
-The supported tokenizers never form a token across the start of a word, and a corpus repeats its
-words all the time. So texts are cut where the tokenizer is certain to cut too, and the library sees
-only the fragments that a worker has not met before.
+Two common families of tokenizers never form a token across the start of a word, and a corpus
+repeats its words all the time. So texts are cut where the tokenizer is certain to cut too, and the
+library sees only the fragments that a worker has not met before. Any other tokenizer is given whole
+texts.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +28,7 @@ _ALPHABETS_END = 0x530
 _SEPARATOR = "\0"
 _ID_LISTS = pa.large_list(pa.uint32())
 
-# The text handling of the two supported families, as their files state it: byte-level BPE, and
+# The text handling of the two families, as their files state it: byte-level BPE, and
 # lower-casing BPE with word ends.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -59,17 +60,24 @@ def is_byte_level(definition: dict) -> bool:
 
 
 def read_definition(path: str) -> str:
-    """The content of a tokenizer file, after checking that its texts may be cut into fragments."""
+    """The content of a tokenizer file. One with dropout is refused, as retries would differ."""
     content = Path(path).read_text(encoding="utf-8")
-    definition = json.loads(content)
+    if json.loads(content)["model"].get("dropout"):
+        raise ValueError(f"{path} encodes at random, which is not supported")
+    return content
+
+
+def cuts_at_words(definition: dict) -> bool:
+    """Whether the tokenizer gives the fragments of a text the same ids as the whole text."""
     if not is_byte_level(definition) and text_steps(definition) != _WORD_LEVEL:
-        raise ValueError(f"{path} splits text in a way that is not supported")
+        return False
     for token in definition["added_tokens"]:
         spelling = np.frombuffer(token["content"].encode(), np.uint8)
         flags = ("single_word", "lstrip", "rstrip", "normalized")
-        if any(token[flag] for flag in flags) or _safe_cuts(spelling).any():
-            raise ValueError(f"The added token {token['content']!r} of {path} is not supported")
-    return content
+        is_word = token["content"].lstrip(" ").isalpha()
+        if any(token[flag] for flag in flags) or is_word or _safe_cuts(spelling).any():
+            return False
+    return True
 
 
 def byte_alphabet() -> list[str]:
@@ -204,7 +212,21 @@ class CachedEncoder:
         return self._ids.take(places)
 
 
+class WholeTextEncoder:
+    """``CachedEncoder`` for tokenizers whose cuts are not known, at the library's own speed."""
+
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = _load(definition)
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        each = [np.array([*encode(text.as_py() or "").ids, end_id], np.uint32) for text in texts]
+        lists = pa.array(each, _ID_LISTS)
+        return lists.values.to_numpy(), lists.offsets.to_numpy()
+
+
 @lru_cache(maxsize=1)
-def cached_encoder(definition: str) -> CachedEncoder:
+def cached_encoder(definition: str) -> CachedEncoder | WholeTextEncoder:
     """The encoder of this worker process, which keeps its fragments from task to task."""
-    return CachedEncoder(definition)
+    kind = CachedEncoder if cuts_at_words(json.loads(definition)) else WholeTextEncoder
+    return kind(definition)

@@ -4,10 +4,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from gapwright.llm.tokenizing import CachedEncoder, read_definition
-from tests.llm.corpora import AWKWARD_TEXTS, random_texts
+from gapwright.llm.token_counts import count_tokens
+from gapwright.llm.tokenizing import CachedEncoder, cached_encoder, read_definition
+from tests.llm.corpora import AWKWARD_TEXTS, frame, random_texts
 
 
 @pytest.mark.parametrize("name", ["byte_tokenizer", "word_tokenizer"])
@@ -23,8 +24,47 @@ def test_fragments_give_the_ids_of_whole_texts(request, name, cache_bytes):
         ]
 
 
-def test_a_tokenizer_that_may_join_words_is_refused(byte_tokenizer, tmp_path):
-    definition = json.loads(Path(byte_tokenizer).read_text()) | {"pre_tokenizer": None}
-    (tmp_path / "joining.json").write_text(json.dumps(definition))
+def join_words(tokenizer):
+    tokenizer.pre_tokenizer = None
+
+
+def add_a_prefix_space(tokenizer):
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+
+
+def strip_texts(tokenizer):
+    tokenizer.normalizer = normalizers.Strip()
+
+
+def reserve_two_words(tokenizer):
+    tokenizer.add_special_tokens(["ing the"])
+
+
+def reserve_a_syllable(tokenizer):
+    tokenizer.add_special_tokens(["ing"])
+
+
+@pytest.mark.parametrize(
+    "alter", [join_words, add_a_prefix_space, strip_texts, reserve_two_words, reserve_a_syllable]
+)
+def test_other_tokenizers_encode_whole_texts_but_are_not_compiled(
+    spark, byte_tokenizer, tmp_path, alter
+):
+    library, path = Tokenizer.from_file(byte_tokenizer), str(tmp_path / "altered.json")
+    alter(library)
+    library.save(path)
+    for texts in (AWKWARD_TEXTS + random_texts(300, 4), []):
+        ids, offsets = cached_encoder(read_definition(path)).encode(pa.array(texts, pa.string()), 1)
+        assert [part.tolist() for part in np.split(ids, offsets)[1:-1]] == [
+            [*library.encode(text or "", add_special_tokens=False).ids, 1] for text in texts
+        ]
+    with pytest.raises(ValueError, match="byte-level"):
+        count_tokens(frame(spark, []), path)
+
+
+def test_a_tokenizer_with_dropout_is_refused(byte_tokenizer, tmp_path):
+    definition = json.loads(Path(byte_tokenizer).read_text())
+    definition["model"]["dropout"] = 0.1
+    (tmp_path / "random.json").write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="not supported"):
-        read_definition(str(tmp_path / "joining.json"))
+        read_definition(str(tmp_path / "random.json"))
