@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwright.lookback import Lookback
-from gapwright.operators.cleaning import first_stored_bars
+from gapwright.operators import skew
+from gapwright.operators.cleaning import first_per_key, first_stored_bars
+from gapwright.operators.frames import union_all
 from gapwright.schemas import BAR_FIELDS, BAR_KEY
 from gapwright.sources.scratch import Scratch
-from gapwright.sources.table import Table
+from gapwright.sources.table import PART, SHARE, Table
 from gapwright.sources.warehouse import CORRECTED, FETCHED, STORED
 
 
@@ -20,7 +24,36 @@ def as_fetched(bars: DataFrame) -> DataFrame:
 
 def adopt_stored_prices(prices: Table, raw_prices: DataFrame) -> DataFrame:
     """Take over the clean rows of an older price store, with their ids and times."""
-    return _append_absent(prices, first_stored_bars(raw_prices).withColumn("origin", F.lit(STORED)))
+    bars = first_stored_bars(raw_prices, partial(_first_per_new_key, prices))
+    return prices.append(bars.withColumn("origin", F.lit(STORED)))
+
+
+def _first_per_new_key(prices: Table, bars: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """``first_per_key`` less the stored keys, in the one shuffle that takes bars to the writers."""
+    offered = skew.reduce_hot_keys(bars, keys, lambda hot: first_per_key(hot, keys, order))
+    taken = _stored_keys(prices, bars, keys).withColumn("taken", F.lit(True))
+    # In this order of columns, the window's sort serves the writer too.
+    rivals = Window.partitionBy(PART, *keys, SHARE)
+    place = F.row_number().over(rivals.orderBy(F.desc("taken"), F.asc_nulls_last(order)))
+    is_ranked = F.col(order).isNotNull()
+    values = (F.when(is_ranked, F.col(name)).alias(name) for name in bars.drop(*keys).columns)
+    return (
+        prices.dealt(union_all([offered, taken]))
+        .withColumn("place", place)
+        .where((F.col("place") == 1) & F.col("taken").isNull())
+        .select(PART, SHARE, *keys, *values)
+    )
+
+
+def _stored_keys(prices: Table, bars: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored keys that ``bars`` may clash with; for a small load, just those that do."""
+    offered = bars.select(keys)
+    if not prices.exists():
+        return offered.limit(0)
+    near = prices.near(offered, keys).select(keys)
+    if skew.fits_broadcast(offered):
+        return near.join(F.broadcast(offered), keys, "left_semi")
+    return near
 
 
 def append_new_bars(prices: Table, bars: DataFrame) -> DataFrame:
@@ -28,11 +61,7 @@ def append_new_bars(prices: Table, bars: DataFrame) -> DataFrame:
 
     A stored row wins even if it is empty, and a conflict costs that one bar and not the load.
     """
-    return _append_absent(prices, as_fetched(bars))
-
-
-def _append_absent(prices: Table, bars: DataFrame) -> DataFrame:
-    return prices.append(bars.join(prices.read(), BAR_KEY, "left_anti"))
+    return prices.append(as_fetched(bars).join(prices.read(), BAR_KEY, "left_anti"))
 
 
 def append_few_bars(prices: Table, bars: DataFrame) -> DataFrame:

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from gapwright.jobs.loads import as_fetched
 from gapwright.operators import gaps
 from gapwright.operators.calendar import Calendar
-from gapwright.operators.fetch_plan import BATCH_SIZE, bars_for_batches, fetch_batches
+from gapwright.operators.fetch_plan import (
+    BATCH_SIZE,
+    bars_for_batches,
+    fetch_batches,
+    sift_by_batches,
+)
 from gapwright.schemas import BAR_KEY
 from gapwright.sources.scratch import Scratch
 from gapwright.sources.warehouse import Warehouse
@@ -61,7 +66,7 @@ class PlannedBackfill:
     def _fetch(self, batches: DataFrame, deliveries: DataFrame) -> None:
         with Scratch(self._prices.spark) as scratch:
             found = scratch.keep(bars_for_batches(deliveries, batches))
-            stored = self._prices.matching(found, BAR_KEY).select(
+            stored = sift_by_batches(self._prices.near(found, BAR_KEY), batches).select(
                 *BAR_KEY, F.col("plan_id").eqNullSafe(self._plan_id).alias("by_this_plan")
             )
             checked = scratch.keep(found.join(stored, BAR_KEY, "left"))

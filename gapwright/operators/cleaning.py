@@ -30,6 +30,9 @@ _COMPANY_TEXT = {
     "cik": "cik",
 }
 
+# ``first_per_key``, or a way to the same rows that suits the table they are meant for.
+FirstPerKey = Callable[[DataFrame, list[str], str], DataFrame]
+
 
 def first_per_key(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
     """The row with the least ``order`` of each key. Rows that tie must be copies.
@@ -106,9 +109,9 @@ def keyed_bars(raw_bars: DataFrame) -> DataFrame:
     )
 
 
-def first_stored_bars(raw_prices: DataFrame) -> DataFrame:
+def first_stored_bars(raw_prices: DataFrame, first: FirstPerKey = first_per_key) -> DataFrame:
     """The bar stored first for each ticker and date, even if empty, with all its columns."""
-    return first_per_key(keyed_bars(raw_prices), BAR_KEY, "id")
+    return first(keyed_bars(raw_prices), BAR_KEY, "id")
 
 
 def clean_prices(raw_prices: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapwright.operators import masks
 from gapwright.operators.gaps import RANGE
 from gapwright.operators.skew import Sequencer, fits_broadcast, never_broadcast, scan_groups
 from gapwright.operators.vendor import latest_bars
+from gapwright.schemas import BAR_KEY
 from gapwright.sources.scratch import materialize
 
 # The most tickers that the vendor is asked for in one request.
@@ -80,7 +82,8 @@ def bars_for_batches(deliveries: DataFrame, batches: DataFrame) -> DataFrame:
     """The vendor's current bars that stored ``batches`` ask for, each with its batch's priority.
 
     A ticker's ranges are disjoint, so a bar answers at most one batch. The join is by ticker and
-    period, so that a bar is tested only against the few ranges near its date.
+    period, so that a bar is tested only against the few ranges near its date. Ranges that are too
+    many to broadcast sift the deliveries instead, and then join the current bars day by day.
     """
     ranges = batches.select(*RANGE, "priority", F.explode("tickers").alias("asked"))
     ranges = ranges.withColumn("period", F.explode(F.sequence(*map(_period, RANGE))))
@@ -89,8 +92,20 @@ def bars_for_batches(deliveries: DataFrame, batches: DataFrame) -> DataFrame:
     if fits_broadcast(ranges):
         offered = deliveries.join(F.broadcast(ranges), answers)
         return latest_bars(offered, priority=F.min("priority"))
-    found = latest_bars(deliveries).join(never_broadcast(ranges), answers)
-    return found.drop(*RANGE, "asked", "period")
+    asked = batches.select(*RANGE, "priority", F.explode("tickers").alias("ticker"))
+    days = asked.withColumn("day_no", F.explode(F.sequence(*map(F.unix_date, RANGE))))
+    days = days.select("ticker", F.date_from_unix_date("day_no").alias("date"), "priority")
+    return latest_bars(sift_by_batches(deliveries, batches)).join(never_broadcast(days), BAR_KEY)
+
+
+def sift_by_batches(bars: DataFrame, batches: DataFrame) -> DataFrame:
+    """All ``bars`` that stored ``batches`` ask for and some others, found without a shuffle."""
+    first_no, last_no = map(F.unix_date, RANGE)
+    spans = batches.select(
+        F.explode("tickers").alias("ticker"), first_no.alias("first_no"), last_no.alias("last_no")
+    )
+    sifted = masks.sift(masks.from_days(bars), masks.from_spans(spans), F.col("mask"))
+    return sifted.select(bars.columns)
 
 
 def _period(day: str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.functions.constants import constant
+from gapwright.operators import skew
 from gapwright.operators.calendar import Calendar
 from gapwright.operators.frames import union_all
 from gapwright.operators.spans import merge_spans
@@ -23,6 +24,8 @@ from gapwright.operators.spans import merge_spans
 BLOCK_SIZE = 60
 BLOCK_KEY = ["ticker", "block"]
 _EPOCH = dt.date(1970, 1, 1)
+# The masks in one row of a sieve.
+_LANES = 8
 
 
 def block_of(session_no: Column) -> Column:
@@ -93,6 +96,24 @@ def overlay(*layered: DataFrame) -> DataFrame:
     )
 
 
+def sift(rows: DataFrame, blocks: DataFrame, mask: Column) -> DataFrame:
+    """Drop most ``rows`` whose session is not in ``mask``, and no others, without shuffling them.
+
+    The masks of ``blocks``, which should be stored or cheap, are folded by hash into a sieve that
+    is small enough to broadcast. The more of them collide, the more unwanted rows pass, so an exact
+    join has to follow.
+    """
+    slots = min(blocks.count() // 2 + 1, skew.MAX_BROADCAST_ROWS)
+    if not slots:
+        return rows
+    place = F.pmod(F.xxhash64("ticker", F.col("block").cast("int")), F.lit(slots * _LANES))
+    slot, lane = F.floor(place / _LANES), (place % _LANES).cast("int")
+    lanes = F.array(*(F.bit_or(F.when(lane == number, mask)) for number in range(_LANES)))
+    sieve = blocks.groupBy(slot.alias("slot")).agg(lanes.alias("lanes"))
+    passes = (slot == F.col("slot")) & holds(F.get("lanes", lane), F.col("session_no"))
+    return rows.join(F.broadcast(sieve), passes).drop("slot", "lanes")
+
+
 def to_sessions(blocks: DataFrame, mask: Column) -> DataFrame:
     """One row per session in ``mask``, with its ``session_no``."""
     candidates = F.explode(F.sequence(first_session(mask), last_session(mask)))

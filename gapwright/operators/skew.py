@@ -70,6 +70,14 @@ def counted_hot_keys(counts: DataFrame, keys: list[str]) -> Column | None:
     return key_hash.isin(hot) if hot else None
 
 
+def reduce_hot_keys(
+    rows: DataFrame, keys: list[str], pick: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Let the aggregate ``pick`` shrink the hot keys, ahead of a shuffle that does not combine."""
+    is_hot = find_hot_keys(rows, keys)
+    return rows if is_hot is None else rows.where(~is_hot).unionByName(pick(rows.where(is_hot)))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str
 ) -> DataFrame:

@@ -8,6 +8,7 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
@@ -29,6 +30,11 @@ MAX_REVISIONS = 100
 # Java's old calendar lacks ten days of this month, and Spark shifts them in a pushed-down filter.
 _CALENDAR_REFORM = "1582-10"
 
+# The columns that ``Table.dealt`` adds: a row's partition, and its writer among that partition's.
+PART, SHARE = "_part", "_share"
+# So many narrow rows are sorted in some 150 MB of memory.
+ROWS_PER_WRITER = 1_000_000
+
 
 def aligned(rows: DataFrame, schema: StructType) -> DataFrame:
     """Match columns to ``schema`` by name: absent ones become null and unknown ones are dropped."""
@@ -79,7 +85,30 @@ class Table:
 
     def matching(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         """The stored rows that share a key with ``rows``."""
-        return self._near(rows, keys).join(rows.select(keys), keys, "left_semi")
+        return self.near(rows, keys).join(rows.select(keys), keys, "left_semi")
+
+    def near(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """The table without the folders and row groups that cannot hold a key of ``rows``."""
+        if self.filed_by not in keys:
+            return self.read()
+        partitions, in_range = self._extent(rows)
+        return self.read(partitions).where(in_range)
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows``, stored or cheap, to the writers of a filed and clustered table.
+
+        Adds ``PART`` and ``SHARE``. Grouping by these and a key takes no further shuffle, and nor
+        does writing rows that still have them. The more rows there are, the more writers.
+        """
+        per_value = rows.groupBy(self.filed_by).count()
+        sizes = [size for _, size in per_value.groupBy(self._partition()).sum("count").collect()]
+        writers = math.ceil(sum(sizes) / ROWS_PER_WRITER)
+        # A writer gets several shares, which evens out the chance in hashing them.
+        shares = math.ceil(4 * max(sizes, default=0) / ROWS_PER_WRITER)
+        placed = rows.withColumns({PART: self._checked_partition(), SHARE: self._share(shares)})
+        if writers <= task_slots(self.spark):
+            return placed.repartition(PART, SHARE)
+        return placed.repartition(writers, PART, SHARE)
 
     def load(self, rows: DataFrame, mode: str) -> DataFrame:
         """``append`` or ``replace``, by name. Guessing at any other mode could lose rows."""
@@ -182,6 +211,10 @@ class Table:
             return F.concat(F.year(value), F.lit("-"), F.lpad(F.month(value), 2, "0"))
         return value.cast("string")
 
+    def _checked_partition(self) -> Column:
+        unfiled = F.raise_error(f"{self.filed_by} must not be null in {self.path}")
+        return F.coalesce(self._partition(), unfiled)
+
     def _extent(self, rows: DataFrame) -> tuple[list[str], Column]:
         """The partitions of ``rows``, and a test for the range of their ``filed_by`` values."""
         ends = (end(self.filed_by).cast("string") for end in (F.min, F.max))
@@ -191,13 +224,6 @@ class Table:
         least, greatest = (F.lit(end).cast(self.schema[self.filed_by].dataType) for end in ends)
         return partitions, F.col(self.filed_by).between(least, greatest)
 
-    def _near(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """The table without the folders and row groups that cannot hold a key of ``rows``."""
-        if self.filed_by not in keys:
-            return self.read()
-        partitions, in_range = self._extent(rows)
-        return self.read(partitions).where(in_range)
-
     def _current(self, folders: list[str]) -> DataFrame:
         """The rows in ``folders``, less those whose key a later revision among them holds."""
         revisions = [folder for folder in folders if _kind(folder).startswith(_REVISE)]
@@ -218,22 +244,31 @@ class Table:
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         numbers = [int(name.partition("-")[0]) for name in self._write_names()]
         folder = f"{self.path}/{max(numbers, default=0) + 1:09d}-{kind}"
-        rows, partitions = aligned(rows, self.schema), []
-        if self.filed_by:
-            unfiled = F.raise_error(f"{self.filed_by} must not be null in {self.path}")
-            rows = rows.withColumn("part", F.coalesce(self._partition(), unfiled))
-            partitions = ["part"]
+        partitions = ["part"] if self.filed_by else []
+        rows = self._at_writers(rows, partitions)
         if self.clustered_by:
-            rows = rows.withColumn("share", self._share()).hint("rebalance", *partitions, "share")
-            rows = rows.drop("share").sortWithinPartitions(*partitions, *self.clustered_by)
+            rows = rows.sortWithinPartitions(*partitions, *self.clustered_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, self.file_format, partitionBy=partitions or None)
         return self._scan(list(self._by_partition(folder).values()))
 
-    def _share(self) -> Column:
+    def _at_writers(self, rows: DataFrame, partitions: list[str]) -> DataFrame:
+        """The table's columns and ``partitions``, in the tasks that are to write them."""
+        if {PART, SHARE} <= set(rows.columns):
+            with_part = StructType([*self.schema, rows.schema[PART]])
+            return aligned(rows, with_part).withColumnRenamed(PART, "part")
+        rows = aligned(rows, self.schema)
+        if self.filed_by:
+            rows = rows.withColumn("part", self._checked_partition())
+        if self.clustered_by:
+            rows = rows.withColumn("share", self._share()).hint("rebalance", *partitions, "share")
+            rows = rows.drop("share")
+        return rows
+
+    def _share(self, at_least: int = 1) -> Column:
         """Deals rows to writers. A partition goes to only some, or each would get a tiny file."""
         writers = task_slots(self.spark) // (8 if self.filed_by else 1)
-        return F.pmod(F.xxhash64(self.clustered_by[0]), F.lit(max(writers, 1)))
+        return F.pmod(F.xxhash64(self.clustered_by[0]), F.lit(max(writers, at_least, 1)))
 
 
 def is_write(name: str) -> bool:
