@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwright.lookback import Lookback
-from gapwright.operators import skew
+from gapwright.operators import skew, vendor
 from gapwright.operators.cleaning import first_per_key, first_stored_bars
 from gapwright.operators.frames import union_all
 from gapwright.schemas import BAR_FIELDS, BAR_KEY
@@ -70,27 +70,36 @@ def append_few_bars(prices: Table, bars: DataFrame) -> DataFrame:
         return prices.append_new(as_fetched(scratch.keep(bars)), BAR_KEY)
 
 
-def merge_corrections(prices: Table, vendor_bars: DataFrame) -> None:
+def merge_corrections(prices: Table, deliveries: DataFrame) -> None:
     """Let the vendor's current bars win: insert new keys and overwrite values that differ.
 
-    Only the months that hold a difference are rewritten, and nothing if there is none.
+    The usable ``deliveries`` and the stored bars of their months meet in one shuffle, which also
+    takes them to the writers. Only the months that hold a difference are rewritten.
     """
-    kept = ["id", "created_at"]
     values, stored = F.struct(*BAR_FIELDS), F.col("stored")
-    changes = (
-        vendor_bars.join(
-            prices.read().select(*BAR_KEY, *kept, values.alias("stored")), BAR_KEY, "left"
-        )
-        .where(~stored.eqNullSafe(values))
-        .withColumns(
-            {
-                "origin": F.when(stored.isNull(), FETCHED).otherwise(CORRECTED),
-                "created_at": F.nvl2(stored, F.col("created_at"), F.localtimestamp()),
-            }
-        )
+    columns = [name for name in prices.schema.names if name not in BAR_KEY]
+    held = prices.read(prices.partitions_of(deliveries))
+    held = held.select(*BAR_KEY, F.struct(*columns).alias("stored"))
+    offered = deliveries.select(*BAR_KEY, *BAR_FIELDS, *vendor.DELIVERY_ORDER)
+    offered = skew.reduce_hot_keys(offered, BAR_KEY, vendor.latest_bars)
+    met = vendor.latest_bars(
+        prices.dealt(union_all([offered, held])),
+        [PART, *BAR_KEY, SHARE],
+        stored=F.any_value(stored, True),
+        is_offered=F.bool_or(stored.isNull()),
     )
-    with Scratch(prices.spark) as scratch:
-        prices.upsert(scratch.keep(changes), BAR_KEY)
+    is_same = stored.isNotNull() & (F.struct(*(f"stored.{name}" for name in BAR_FIELDS)) == values)
+    new = {
+        **{name: F.col(name) for name in (*BAR_FIELDS, "bar_id")},
+        "id": stored["id"],
+        "origin": F.when(stored.isNull(), FETCHED).otherwise(CORRECTED),
+        "created_at": F.nvl2(stored, stored["created_at"], F.localtimestamp()),
+    }
+    changed = F.col("changed")
+    merged = met.withColumn("changed", F.col("is_offered") & ~is_same).withColumns(
+        {name: F.when(changed, new.get(name)).otherwise(stored[name]) for name in columns}
+    )
+    prices.rewrite(merged, changed)
 
 
 def keep_usable_window(prices: Table, lookback: Lookback) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,16 +24,21 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     return first_per_key(deliveries, BAR_KEY, "bar_id")
 
 
-def latest_bars(deliveries: DataFrame, /, **totals: Column) -> DataFrame:
-    """The vendor's current bar for each ticker and date, with ``totals`` over its deliveries."""
+def latest_bars(
+    deliveries: DataFrame, keys: Sequence[str] = BAR_KEY, /, **totals: Column
+) -> DataFrame:
+    """The vendor's current bar for each ticker and date, with ``totals`` over its deliveries.
+
+    ``keys`` may name further columns that follow from those two, to reuse a shuffle by them.
+    """
     fields = [*BAR_FIELDS, "bar_id", "fetched_at"]
     return (
-        deliveries.groupBy(BAR_KEY)
+        deliveries.groupBy(*keys)
         .agg(
             F.max(F.struct(*DELIVERY_ORDER, *BAR_FIELDS)).alias("latest"),
             *(total.alias(name) for name, total in totals.items()),
         )
-        .select(*BAR_KEY, *(f"latest.{name}" for name in fields), *totals)
+        .select(*keys, *(f"latest.{name}" for name in fields), *totals)
     )
 
 

@@ -153,7 +153,7 @@ def upsert_price_corrections(
     """Merge the vendor's current bars into the prices, and return them with what befell each."""
     data = MarketData(spark, folder)
     prices = data.seeded_warehouse(warehouse).prices
-    loads.merge_corrections(prices, vendor.latest_bars(data.deliveries))
+    loads.merge_corrections(prices, data.deliveries)
     origin = F.col("origin")
     action = F.when(origin == FETCHED, "inserted").when(origin == CORRECTED, "updated")
     return prices.read().select(*_BAR, action.otherwise("unchanged").alias("action"))

@@ -94,6 +94,10 @@ class Table:
         partitions, in_range = self._extent(rows)
         return self.read(partitions).where(in_range)
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` belong in."""
+        return self._extent(rows)[0]
+
     def dealt(self, rows: DataFrame) -> DataFrame:
         """Shuffle ``rows``, stored or cheap, to the writers of a filed and clustered table.
 
@@ -141,7 +145,7 @@ class Table:
         if rows.isEmpty():
             return
         if self.filed_by:
-            others = self.read(self._extent(rows)[0]).join(rows.select(keys), keys, "left_anti")
+            others = self.read(self.partitions_of(rows)).join(rows.select(keys), keys, "left_anti")
             self._write(others.unionByName(aligned(rows, self.schema)), _REWRITE)
         elif self._scan(self.live_folders()).isEmpty():
             self.replace(rows)
@@ -149,6 +153,11 @@ class Table:
             self._write(rows, _REVISE + "+".join(keys))
             self.compact(MAX_REVISIONS)
 
+    def rewrite(self, rows: DataFrame, changed: Column) -> None:
+        """Swap each partition that has a ``changed`` row among the ``dealt`` rows for its rows."""
+        touched = rows.where(changed).select(PART).distinct()
+        self._write(rows.join(F.broadcast(touched), PART), _REWRITE)
+
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite each partition, or a flat table, that writes have spread over more folders."""
         crowded = (folders for folders in self._live().values() if len(folders) > max_folders)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gapwright.jobs import loads
 from gapwright.operators import fetch_plan, skew, vendor
 from gapwright.operators.cleaning import first_stored_bars
+from gapwright.plans.data import MarketData
 from gapwright.schemas import INPUT_TABLES
 from tests.support import assert_same_rows, bar, day, frame, in_order, rows_of
 
@@ -97,3 +98,39 @@ def test_many_ranges_sift_the_deliveries_before_the_shuffle(spark, deliveries, m
     found = fetch_plan.bars_for_batches(deliveries, batches).select("ticker", "date", "priority")
     assert rows_of(found) == [(ticker, wanted, 7) for ticker in TICKERS[:20]]
     assert 20 < counts[0] < len(TICKERS)
+
+
+def test_a_merge_shuffles_prices_once(spark, warehouse, inputs, monkeypatch, capsys):
+    bars = {"stock_prices": [bar(1, "A", WEEK[0])], "vendor_bars": [bar(1, "A", WEEK[0], 11.0)]}
+    data = MarketData(spark, inputs(**bars))
+    prices, written = data.seeded_warehouse(warehouse.folder).prices, []
+
+    def run(writer, *_, **__):
+        written.extend(writer._df.collect())
+        writer._df.explain()
+
+    monkeypatch.setattr(DataFrameWriter, "save", run)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *_: pytest.fail("a copy is written"))
+    loads.merge_corrections(prices, data.deliveries)
+    plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert [row.open for row in written] == [11.0]
+    assert len(re.findall(r"- Exchange hashpartitioning.*(?:share|ticker)", plan)) == 1
+
+
+def test_a_merge_rewrites_only_the_months_that_differ(spark, warehouse, any_layout):
+    prices, old = warehouse.prices, "2024-01-02"
+    bars = [bar(1, "A", old), bar(2, "A", WEEK[0], None), bar(3, "B", WEEK[0])]
+    loads.adopt_stored_prices(prices, stored(spark, *bars))
+    untouched = prices.live_folders(["2024-01"])
+    bars = [bar(5, "A", old), bar(6, "A", WEEK[0], 6.0), bar(7, "A", WEEK[0], 7.0, "2025-10-28")]
+    corrections = delivered(spark, *bars, bar(8, "C", WEEK[1]))
+    loads.merge_corrections(prices, corrections)
+    merged = prices.live_folders()
+    loads.merge_corrections(prices, corrections)
+    assert prices.live_folders() == merged and prices.live_folders(["2024-01"]) == untouched
+    assert rows_of(prices.read().select("ticker", "id", "bar_id", "open", "origin")) == [
+        ("A", 1, None, 10.0, "stored"),
+        ("A", 2, 6, 6.0, "corrected"),
+        ("B", 3, None, 10.0, "stored"),
+        ("C", None, 8, 10.0, "fetched"),
+    ]
