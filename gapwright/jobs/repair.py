@@ -10,7 +10,6 @@ from gapwright.jobs.backfill import fill_holes, log_unfilled
 from gapwright.jobs.loads import as_fetched, keep_usable_window
 from gapwright.operators import completeness, gaps, masks, vendor
 from gapwright.operators.calendar import Calendar
-from gapwright.operators.skew import never_broadcast
 from gapwright.sources.scratch import Scratch
 from gapwright.sources.warehouse import RESPELLED, Warehouse
 
@@ -34,11 +33,10 @@ def _respelled_bars(holes: DataFrame, deliveries: DataFrame, calendar: Calendar)
     stem, missing = ticker_stem("ticker"), F.col("missing")
     by_stem, wanted = deliveries.withColumn("ticker", stem), holes.withColumn("ticker", stem)
     bars = gaps.pick_bars(by_stem, vendor.latest_bars, masks.overlay(wanted), missing, calendar)
-    sessions = masks.to_sessions(holes, missing).select(
-        "ticker", stem.alias("stem"), calendar.date_of(F.col("session_no")).alias("date")
-    )
-    found = bars.withColumnRenamed("ticker", "stem")
-    return never_broadcast(sessions).join(found, ["stem", "date"])
+    found = gaps.session_bars(bars, calendar).withColumnRenamed("ticker", "stem")
+    members = holes.where(missing != 0).select(*masks.BLOCK_KEY, stem.alias("stem"), missing)
+    fills = masks.holds(missing, F.col("session_no"))
+    return members.join(found, ["stem", "block"]).where(fills).select(bars.columns)
 
 
 def repair_report(

@@ -131,8 +131,8 @@ def pick_bars(
     """Let ``pick`` reduce ``bars`` to one row per key, for the sessions in ``mask`` only.
 
     Only the dates that the masks span are read. ``blocks`` should be stored. If they are few, they
-    filter the bars during the scan and hardly anything is shuffled. Otherwise the bars are reduced
-    first, which absorbs hot keys, and the join reuses that shuffle.
+    filter the bars during the scan and hardly anything is shuffled. Otherwise the bars are sifted
+    and then reduced, which absorbs hot keys, and the join reuses that shuffle.
     """
     blocks = blocks.where(mask != 0)
     count, is_spanned = _extent(blocks, mask, calendar)
@@ -144,7 +144,8 @@ def pick_bars(
         return pick(hits.select(bars.columns))
     day = calendar.date_of(F.col("session_no")).alias("date")
     sessions = masks.to_sessions(blocks, mask).select("ticker", day)
-    return pick(bars).join(skew.never_broadcast(sessions), BAR_KEY)
+    sifted = masks.sift(session_bars(bars, calendar), blocks, mask)
+    return pick(sifted.select(bars.columns)).join(skew.never_broadcast(sessions), BAR_KEY)
 
 
 def _extent(blocks: DataFrame, mask: Column, calendar: Calendar) -> tuple[int, Column]:

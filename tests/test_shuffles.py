@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gapwright.jobs import loads
-from gapwright.operators import fetch_plan, skew, vendor
+from gapwright.operators import fetch_plan, gaps, masks, skew, vendor
 from gapwright.operators.cleaning import first_stored_bars
 from gapwright.plans.data import MarketData
 from gapwright.schemas import INPUT_TABLES
@@ -134,3 +134,13 @@ def test_a_merge_rewrites_only_the_months_that_differ(spark, warehouse, any_layo
         ("B", 3, None, 10.0, "stored"),
         ("C", None, 8, 10.0, "fetched"),
     ]
+
+
+def test_many_holes_sift_the_deliveries_before_the_shuffle(spark, empty, deliveries, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 4)
+    counts, calendar = [], MarketData(spark, empty).calendar
+    runs = [(ticker, calendar.size, calendar.size) for ticker in TICKERS[:20]]
+    holes = masks.from_spans(frame(spark, "ticker string, first_no int, last_no int", runs))
+    found = gaps.pick_bars(deliveries, counting(counts), holes, F.col("mask"), calendar)
+    assert rows_of(found.select("ticker", "date")) == [(t, day(WEEK[-1])) for t in TICKERS[:20]]
+    assert 20 < counts[0] < len(TICKERS)
