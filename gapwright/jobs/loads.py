@@ -28,6 +28,12 @@ def adopt_stored_prices(prices: Table, raw_prices: DataFrame) -> DataFrame:
     return prices.append(bars.withColumn("origin", F.lit(STORED)))
 
 
+def append_first_deliveries(prices: Table, deliveries: DataFrame) -> DataFrame:
+    """Append the first of the ``deliveries``, stored or cheap, of each key that is not stored."""
+    bars = vendor.first_deliveries(deliveries, partial(_first_per_new_key, prices))
+    return prices.append(as_fetched(bars))
+
+
 def _first_per_new_key(prices: Table, bars: DataFrame, keys: list[str], order: str) -> DataFrame:
     """``first_per_key`` less the stored keys, in the one shuffle that takes bars to the writers."""
     offered = skew.reduce_hot_keys(bars, keys, lambda hot: first_per_key(hot, keys, order))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwright.operators.cleaning import first_per_key, keyed_bars
+from gapwright.operators.cleaning import FirstPerKey, first_per_key, keyed_bars
 from gapwright.operators.skew import Sequencer, scan_groups
 from gapwright.schemas import BAR_FIELDS, BAR_KEY
 
@@ -19,9 +19,9 @@ def usable_deliveries(raw_bars: DataFrame) -> DataFrame:
     return keyed_bars(raw_bars).where(F.col("open").isNotNull())
 
 
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
+def first_deliveries(deliveries: DataFrame, first: FirstPerKey = first_per_key) -> DataFrame:
     """The delivery that landed first for each ticker and date."""
-    return first_per_key(deliveries, BAR_KEY, "bar_id")
+    return first(deliveries, BAR_KEY, "bar_id")
 
 
 def latest_bars(

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gapwright.jobs.loads import append_few_bars
-from gapwright.operators.vendor import first_deliveries, latest_bars, usable_deliveries
+from gapwright.jobs.loads import append_first_deliveries
+from gapwright.operators.vendor import latest_bars, usable_deliveries
 from gapwright.schemas import BAR
 from gapwright.sources.scratch import Scratch
 from gapwright.sources.table import Table
@@ -28,7 +28,7 @@ def ingest_prices(raw_bars: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     """
 
     def append(batch: DataFrame, _: Scratch) -> None:
-        append_few_bars(warehouse.prices, first_deliveries(usable_deliveries(batch)))
+        append_first_deliveries(warehouse.prices, usable_deliveries(batch))
 
     return for_each_batch(raw_bars, warehouse, "price_ingest", append, [warehouse.prices])
 

@@ -12,6 +12,9 @@ from gapwright.operators import fetch_plan, gaps, masks, skew, vendor
 from gapwright.operators.cleaning import first_stored_bars
 from gapwright.plans.data import MarketData
 from gapwright.schemas import INPUT_TABLES
+from gapwright.sources.inputs import read_arrivals
+from gapwright.streaming.prices import ingest_prices
+from gapwright.streaming.runner import catch_up
 from tests.support import assert_same_rows, bar, day, frame, in_order, rows_of
 
 # These tickers and their bars are made up for the test.
@@ -144,3 +147,19 @@ def test_many_holes_sift_the_deliveries_before_the_shuffle(spark, empty, deliver
     found = gaps.pick_bars(deliveries, counting(counts), holes, F.col("mask"), calendar)
     assert rows_of(found.select("ticker", "date")) == [(t, day(WEEK[-1])) for t in TICKERS[:20]]
     assert 20 < counts[0] < len(TICKERS)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_a_streamed_batch_is_shuffled_once(
+    spark, warehouse, price_shuffles, tmp_path, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    loads.adopt_stored_prices(warehouse.prices, stored(spark, bar(9, "A", WEEK[0], None)))
+    bars = [bar(1, "A", WEEK[0]), bar(3, "B", WEEK[0], 3.0), bar(2, "B", WEEK[0], 2.0)]
+    landing = str(tmp_path / "landing")
+    delivered(spark, *bars, *bars).write.parquet(landing)
+    price_shuffles.clear()
+    catch_up(ingest_prices(read_arrivals(spark, landing, "vendor_bars"), warehouse))
+    assert len(price_shuffles) == 1
+    prices = warehouse.prices.read().select("ticker", "bar_id", "open")
+    assert rows_of(prices) == [("A", None, None), ("B", 2, 2.0)]
