@@ -8,14 +8,15 @@ weights never saw, then turns the scores into calibrated probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gapwright.llm.cluster import ship_package, store
@@ -25,6 +26,7 @@ from gapwright.llm.groups import hash_block, with_running
 UNDETERMINED = "und"
 _LONGEST_NGRAM = 3
 _CALIBRATE_ON_ONE_IN = 5
+_EXAMPLES_PER_FETCH = 200
 
 
 @dataclass(frozen=True)
@@ -75,13 +77,12 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     labelled = labelled.select("text", "lang").where(usable)
     idf = _inverse_frequencies(labelled, training.hash_bits)
-    sample = _sample_examples(labelled, training)
-    languages = tuple(sorted({example.lang for example in sample}))
+    sample = _weighted_examples(_sample_examples(labelled, training), idf)
+    languages = tuple(sorted({lang for _, lang, _ in sample}))
     fitting, calibrating = [], []
-    for example in sample:
-        counts = _Features(*np.frombuffer(example.counts, np.int32).reshape(2, -1))
-        share = fitting if example.number % _CALIBRATE_ON_ONE_IN else calibrating
-        share.append((_tf_idf(counts, idf), languages.index(example.lang)))
+    for number, lang, features in sample:
+        share = fitting if number % _CALIBRATE_ON_ONE_IN else calibrating
+        share.append((features, languages.index(lang)))
     weights = follow_regularized_leader(fitting, len(languages), training)
     scores = np.array([values @ weights[slots] for (slots, values), _ in calibrating])
     temperature = fit_temperature(scores, [label for _, label in calibrating])
@@ -148,8 +149,11 @@ def _frequencies(hash_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     yield pa.record_batch({"slot": slots, "n": frequencies[slots]})
 
 
-def _sample_examples(labelled: DataFrame, training: Training) -> list:
-    """The n-gram counts of at most ``max_examples`` texts, taken from the languages in turn."""
+def _sample_examples(labelled: DataFrame, training: Training) -> Iterator[Row]:
+    """The n-gram counts of at most ``max_examples`` texts, taken from the languages in turn.
+
+    They are fetched a few at a time, as Spark holds several copies of whatever it hands over.
+    """
     hashed = labelled.withColumn("lot", F.xxhash64("text"))
     lots = store(hashed.select("lang", "lot").distinct())
     block = hash_block("lot", labelled.sparkSession)
@@ -165,7 +169,27 @@ def _sample_examples(labelled: DataFrame, training: Training) -> list:
         return pa.array([np.array(pair, np.int32).tobytes() for pair in found], pa.binary())
 
     examples = hashed.join(F.broadcast(chosen), ["lang", "lot"]).dropDuplicates(["lang", "lot"])
-    return sorted(examples.select("number", "lang", counts("text").alias("counts")).collect())
+    counted = examples.select("number", "lang", counts("text").alias("counts"))
+    fetches = max(1, math.ceil(training.max_examples / _EXAMPLES_PER_FETCH))
+    return counted.repartition(fetches, "number", "lang").toLocalIterator()
+
+
+def _weighted_examples(sample: Iterable[Row], idf: np.ndarray) -> list[tuple[int, str, _Features]]:
+    """Number, language and features of each example, in that order.
+
+    All features lie in one large buffer, whose memory goes back to the system after the fit. That
+    of thousands of small arrays would stay with the process.
+    """
+    buffer, places = bytearray(), []
+    for number, lang, counts in sample:
+        slots, values = _tf_idf(_Features(*np.frombuffer(counts, np.int32).reshape(2, -1)), idf)
+        places.append((number, lang, len(buffer), len(slots)))
+        buffer += slots.tobytes() + values.tobytes()
+    examples = []
+    for number, lang, start, size in sorted(places):
+        slots, values = np.frombuffer(buffer, np.int32, 2 * size, start).reshape(2, -1)
+        examples.append((number, lang, _Features(slots, values.view(np.float32))))
+    return examples
 
 
 def follow_regularized_leader(

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -54,6 +55,20 @@ def test_the_model_does_not_depend_on_partitioning(model, labelled):
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_fitting_holds_the_examples_only_once(spark):
+    # These texts of random letters are made up for the test; each has some 5000 different n-grams.
+    rng, letters = random.Random(22), [chr(0x4E00 + number) for number in range(2000)]
+    rows = [(n, "".join(rng.choices(letters, k=2000)), "ab"[n % 2]) for n in range(1000)]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    tracemalloc.start()
+    try:
+        fit_language_model(documents, Training(max_examples=1000, epochs=1))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.4 * len(rows) * 5000 * 8
+
+
 def test_the_temperature_undoes_overconfidence():
     rng = np.random.default_rng(20)
     scores = rng.normal(size=(5000, 3))
