Compute the merge in upsert_price_corrections only once

Symptom: upsert_price_corrections scanned the deliveries four times and the stored prices three times, and sorted and merged all bars twice.
Evidence: At 0.11 GB it read 38.3M rows for 7.8M rows of input. Separate scans found the months, the hot keys and the number of writers, and a 17 s stage read the 317 MB shuffle a second time only to list the changed months.
Fix: One count per day now gives the months and the writers, and rules out hot keys unless a day is crowded; adopted and streamed bars share that helper. Changed months are noted while the merge is written to a draft, and only they are moved into the table.
Effect: at 1 GB of input CPU 1547 -> 1162 s, shuffle 4.48 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.99 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 6554 -> 4965 s, shuffle 26.78 -> 26.76 GB, spill 1.21 -> 1.21 GB, read 17.14 -> 15.14 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1427 -> 1126 s, shuffle 4.44 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.98 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +14,7 @@ from gapwright.operators.cleaning import first_per_key, first_stored_bars
 from gapwright.operators.frames import union_all
 from gapwright.schemas import BAR_FIELDS, BAR_KEY
 from gapwright.sources.scratch import Scratch
-from gapwright.sources.table import PART, SHARE, Table
+from gapwright.sources.table import PART, SHARE, RowCounts, Table
 from gapwright.sources.warehouse import CORRECTED, FETCHED, STORED
 
 
@@ -36,7 +37,8 @@ def append_first_deliveries(prices: Table, deliveries: DataFrame) -> DataFrame:
 
 def _first_per_new_key(prices: Table, bars: DataFrame, keys: list[str], order: str) -> DataFrame:
     """``first_per_key`` less the stored keys, in the one shuffle that takes bars to the writers."""
-    offered = skew.reduce_hot_keys(bars, keys, lambda hot: first_per_key(hot, keys, order))
+    pick = partial(first_per_key, keys=keys, order=order)
+    offered, months = _reduced(prices, bars, prices.partitions_of(bars), keys, pick)
     taken = _stored_keys(prices, bars, keys).withColumn("taken", F.lit(True))
     # In this order of columns, the window's sort serves the writer too.
     rivals = Window.partitionBy(PART, *keys, SHARE)
@@ -44,13 +46,26 @@ def _first_per_new_key(prices: Table, bars: DataFrame, keys: list[str], order: s
     is_ranked = F.col(order).isNotNull()
     values = (F.when(is_ranked, F.col(name)).alias(name) for name in bars.drop(*keys).columns)
     return (
-        prices.dealt(union_all([offered, taken]))
+        prices.dealt(union_all([offered, taken]), [months, prices.partitions_of(taken)])
         .withColumn("place", place)
         .where((F.col("place") == 1) & F.col("taken").isNull())
         .select(PART, SHARE, *keys, *values)
     )
 
 
+def _reduced(
+    prices: Table,
+    bars: DataFrame,
+    months: RowCounts,
+    keys: list[str],
+    pick: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, RowCounts]:
+    """``bars`` and their ``months`` after ``pick`` has shrunk the hot keys, if there are any."""
+    per_day = [count for counts in months.values() for count in counts]
+    reduced = skew.reduce_hot_keys(bars, keys, pick, per_day)
+    return reduced, months if reduced is bars else prices.partitions_of(reduced)
+
+
 def _stored_keys(prices: Table, bars: DataFrame, keys: list[str]) -> DataFrame:
     """The stored keys that ``bars`` may clash with; for a small load, just those that do."""
     offered = bars.select(keys)
@@ -84,12 +99,12 @@ def merge_corrections(prices: Table, deliveries: DataFrame) -> None:
     """
     values, stored = F.struct(*BAR_FIELDS), F.col("stored")
     columns = [name for name in prices.schema.names if name not in BAR_KEY]
-    held = prices.read(prices.partitions_of(deliveries))
-    held = held.select(*BAR_KEY, F.struct(*columns).alias("stored"))
+    months = prices.partitions_of(deliveries)
+    held = prices.read(months).select(*BAR_KEY, F.struct(*columns).alias("stored"))
     offered = deliveries.select(*BAR_KEY, *BAR_FIELDS, *vendor.DELIVERY_ORDER)
-    offered = skew.reduce_hot_keys(offered, BAR_KEY, vendor.latest_bars)
+    offered, months = _reduced(prices, offered, months, BAR_KEY, vendor.latest_bars)
     met = vendor.latest_bars(
-        prices.dealt(union_all([offered, held])),
+        prices.dealt(union_all([offered, held]), [months, prices.partitions_of(held)]),
         [PART, *BAR_KEY, SHARE],
         stored=F.any_value(stored, True),
         is_offered=F.bool_or(stored.isNull()),

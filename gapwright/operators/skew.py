@@ -71,10 +71,16 @@ def counted_hot_keys(counts: DataFrame, keys: list[str]) -> Column | None:
 
 
 def reduce_hot_keys(
-    rows: DataFrame, keys: list[str], pick: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, keys: list[str], pick: Callable[[DataFrame], DataFrame], sizes: list[int]
 ) -> DataFrame:
-    """Let the aggregate ``pick`` shrink the hot keys, ahead of a shuffle that does not combine."""
-    is_hot = find_hot_keys(rows, keys)
+    """Let the aggregate ``pick`` shrink the hot keys, ahead of a shuffle that does not combine.
+
+    ``sizes`` count the rows by one of the key columns. If none of those groups is hot then no key
+    is, and no row has to be read to find that out. Without hot keys, ``rows`` itself is returned.
+    """
+    hot_size = max(MIN_HOT_ROWS, sum(sizes) / task_slots(rows.sparkSession))
+    suspects = rows if max(sizes, default=0) >= hot_size else rows.limit(0)
+    is_hot = find_hot_keys(suspects, keys)
     return rows if is_hot is None else rows.where(~is_hot).unionByName(pick(rows.where(is_hot)))
 
 

@@ -1,4 +1,4 @@
-"""Looking at folders on whatever file system the cluster uses."""
+"""Handling folders on whatever file system the cluster uses."""
 
 from __future__ import annotations
 
@@ -30,3 +30,11 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = locate(spark, folder)
     listing = file_system.listStatus(path) if file_system.exists(path) else []
     return sorted(status.getPath().getName() for status in listing if status.isDirectory())
+
+
+def move_into(spark: SparkSession, source: str, folder: str) -> None:
+    """Move a file or folder into ``folder``, on the same file system, which is made if absent."""
+    file_system, path = locate(spark, source)
+    _, target = locate(spark, f"{folder}/{path.getName()}")
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(path, target)):
+        raise OSError(f"Could not move {source} into {folder}")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,3 +68,15 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """``Scratch.keep`` for rows that the caller may read until the application ends."""
     return Scratch(rows.sparkSession).keep(rows)
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new private folder for one ``with`` block, from which files can be moved to ``parent``."""
+    folder = f"{parent}/draft-{uuid.uuid4().hex}"
+    file_system, own_path = locate(spark, folder)
+    file_system.mkdirs(own_path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(own_path, True)

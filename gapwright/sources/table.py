@@ -2,24 +2,25 @@
 
 Spark cannot overwrite a Parquet folder that it is reading, and a stopped overwrite loses the old
 rows. So every write goes to a new numbered folder, and counts once Spark has put its ``_SUCCESS``
-file there. Nothing is deleted, which also lets a DataFrame keep its rows across later writes.
-A table has one writer at a time.
+file there. Nothing that counted is deleted, which also lets a DataFrame keep its rows across later
+writes. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from gapwright.session import task_slots
-from gapwright.sources.folders import entries, exists
+from gapwright.sources.folders import entries, exists, move_into
+from gapwright.sources.scratch import draft_folder
 
 # The kinds of write. A rewrite replaces only the partitions that it holds. A revision holds new
 # rows for some keys, whose column names follow in the name of its folder.
@@ -35,6 +36,9 @@ PART, SHARE = "_part", "_share"
 # So many narrow rows are sorted in some 150 MB of memory.
 ROWS_PER_WRITER = 1_000_000
 
+# For each partition, the number of rows of each value in it: for a month, those of each day.
+RowCounts = dict[str, list[int]]
+
 
 def aligned(rows: DataFrame, schema: StructType) -> DataFrame:
     """Match columns to ``schema`` by name: absent ones become null and unknown ones are dropped."""
@@ -94,21 +98,26 @@ class Table:
         partitions, in_range = self._extent(rows)
         return self.read(partitions).where(in_range)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong in."""
-        return self._extent(rows)[0]
+    def partitions_of(self, rows: DataFrame) -> RowCounts:
+        """The partitions that ``rows`` belong in, with the numbers of rows that go there."""
+        per_value = rows.groupBy(self.filed_by).count()
+        partitions = defaultdict(list)
+        for name, count in per_value.select(self._partition(), "count").collect():
+            partitions[name].append(count)
+        return dict(partitions)
 
-    def dealt(self, rows: DataFrame) -> DataFrame:
-        """Shuffle ``rows``, stored or cheap, to the writers of a filed and clustered table.
+    def dealt(self, rows: DataFrame, counted: Sequence[RowCounts]) -> DataFrame:
+        """Shuffle ``rows``, ``counted`` in pieces, to the writers of a filed and clustered table.
 
         Adds ``PART`` and ``SHARE``. Grouping by these and a key takes no further shuffle, and nor
         does writing rows that still have them. The more rows there are, the more writers.
         """
-        per_value = rows.groupBy(self.filed_by).count()
-        sizes = [size for _, size in per_value.groupBy(self._partition()).sum("count").collect()]
-        writers = math.ceil(sum(sizes) / ROWS_PER_WRITER)
+        sizes = Counter()
+        for piece in counted:
+            sizes.update({name: sum(counts) for name, counts in piece.items()})
+        writers = math.ceil(sizes.total() / ROWS_PER_WRITER)
         # A writer gets several shares, which evens out the chance in hashing them.
-        shares = math.ceil(4 * max(sizes, default=0) / ROWS_PER_WRITER)
+        shares = math.ceil(4 * max(sizes.values(), default=0) / ROWS_PER_WRITER)
         placed = rows.withColumns({PART: self._checked_partition(), SHARE: self._share(shares)})
         if writers <= task_slots(self.spark):
             return placed.repartition(PART, SHARE)
@@ -154,9 +163,23 @@ class Table:
             self.compact(MAX_REVISIONS)
 
     def rewrite(self, rows: DataFrame, changed: Column) -> None:
-        """Swap each partition that has a ``changed`` row among the ``dealt`` rows for its rows."""
-        touched = rows.where(changed).select(PART).distinct()
-        self._write(rows.join(F.broadcast(touched), PART), _REWRITE)
+        """Swap each partition that has a ``changed`` row among the ``dealt`` rows for its rows.
+
+        Finding those partitions first would compute the rows twice. So they are noted while all
+        rows go to a draft, and only they are then moved into the table.
+        """
+        seen = Observation()
+        rows = rows.observe(seen, F.collect_set(F.when(changed, F.col(PART))).alias("touched"))
+        with draft_folder(self.spark, self.path) as path:
+            draft = replace(self, path=path)
+            draft._write(rows, _REWRITE)
+            if touched := draft.live_folders(seen.get["touched"]):
+                last = max((int(name.partition("-")[0]) for name in self._write_names()), default=0)
+                folder = f"{self.path}/{last + 1:09d}-{_REWRITE}"
+                # The marker goes last, so that the partitions take effect together.
+                marker = f"{path}/{draft._write_names()[0]}/_SUCCESS"
+                for source in (*touched, marker):
+                    move_into(self.spark, source, folder)
 
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite each partition, or a flat table, that writes have spread over more folders."""
