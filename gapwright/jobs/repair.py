@@ -10,7 +10,7 @@ from gapwright.jobs.backfill import fill_holes, log_unfilled
 from gapwright.jobs.loads import as_fetched, keep_usable_window
 from gapwright.operators import completeness, gaps, masks, vendor
 from gapwright.operators.calendar import Calendar
-from gapwright.sources.scratch import Scratch
+from gapwright.sources.scratch import Scratch, materialize
 from gapwright.sources.warehouse import RESPELLED, Warehouse
 
 
@@ -21,20 +21,24 @@ def repair_prices(
     prices = warehouse.prices
     keep_usable_window(prices, calendar.lookback)
     with Scratch(warehouse.spark) as scratch:
-        holes = scratch.keep(fill_holes(prices, spans, deliveries, calendar, scratch))
+        holes = scratch.keep(_open_holes(fill_holes(prices, spans, deliveries, calendar, scratch)))
         bars = as_fetched(_respelled_bars(holes, deliveries, calendar))
-        prices.append(bars.withColumn("origin", F.lit(RESPELLED)))
-        left = gaps.still_missing(holes, prices.read(), calendar)
+        appended = prices.append(bars.withColumn("origin", F.lit(RESPELLED)))
+        left = gaps.still_missing(holes, appended, calendar)
         log_unfilled(warehouse, gaps.missing_ranges(left, calendar, 1), calendar.lookback)
 
 
+def _open_holes(blocks: DataFrame) -> DataFrame:
+    return blocks.where(F.col("missing") != 0).select(*masks.BLOCK_KEY, "missing")
+
+
 def _respelled_bars(holes: DataFrame, deliveries: DataFrame, calendar: Calendar) -> DataFrame:
     """For each missing session, the latest delivery under any spelling of the member's ticker."""
     stem, missing = ticker_stem("ticker"), F.col("missing")
     by_stem, wanted = deliveries.withColumn("ticker", stem), holes.withColumn("ticker", stem)
     bars = gaps.pick_bars(by_stem, vendor.latest_bars, masks.overlay(wanted), missing, calendar)
     found = gaps.session_bars(bars, calendar).withColumnRenamed("ticker", "stem")
-    members = holes.where(missing != 0).select(*masks.BLOCK_KEY, stem.alias("stem"), missing)
+    members = holes.select(*masks.BLOCK_KEY, stem.alias("stem"), missing)
     fills = masks.holds(missing, F.col("session_no"))
     return members.join(found, ["stem", "block"]).where(fills).select(bars.columns)
 
@@ -42,10 +46,18 @@ def _respelled_bars(holes: DataFrame, deliveries: DataFrame, calendar: Calendar)
 def repair_report(
     before: DataFrame, stored: DataFrame, spans: DataFrame, calendar: Calendar
 ) -> DataFrame:
-    """Per member, how the holes of the gap map ``before`` were closed, and what is still open."""
-    priced = gaps.session_bars(stored.where(F.col("open").isNotNull()), calendar)
-    layers = masks.layers(priced, "priced", respelled=F.col("origin") == RESPELLED)
-    filled, respelled = F.col("missing").bitwiseAND(F.col("priced")), F.col("respelled")
+    """Per member, how the holes of the gap map ``before`` were closed, and what is still open.
+
+    ``before`` must be of the same ``spans``, so that a session was filled if it is no longer
+    missing. That takes one scan of the table, and one that skips all but the respelled bars' files.
+    """
+    holes = materialize(_open_holes(gaps.gap_map(spans, stored, calendar)))
+    is_respelled = (F.col("origin") == RESPELLED) & F.col("open").isNotNull()
+    layers = (
+        holes.withColumnRenamed("missing", "unfilled"),
+        masks.layers(gaps.session_bars(stored.where(is_respelled), calendar), "respelled"),
+    )
+    filled, respelled = masks.without(F.col("missing"), F.col("unfilled")), F.col("respelled")
     parts = {
         "missing_before": F.col("missing"),
         "fetched": masks.without(filled, respelled),
@@ -53,8 +65,8 @@ def repair_report(
         "unblocked": filled.bitwiseAND(F.col("blocked")),
     }
     totals = (F.sum(masks.size(mask)).alias(name) for name, mask in parts.items())
-    closed = masks.overlay(before, layers).groupBy("ticker").agg(*totals)
-    after = completeness.by_ticker(spans, gaps.gap_map(spans, stored, calendar), calendar)
+    closed = masks.overlay(before, *layers).groupBy("ticker").agg(*totals)
+    after = completeness.by_ticker(spans, holes, calendar)
     return after.join(closed, "ticker").select(
         "ticker",
         "expected",

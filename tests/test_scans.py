@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from gapwright.jobs import loads
 from gapwright.operators import skew
 from gapwright.plans.data import MarketData
-from gapwright.plans.loads import upsert_price_corrections
+from gapwright.plans.loads import repair_price_store, upsert_price_corrections
 from gapwright.sources import table
 from tests.stops import Stopped
 from tests.support import bar, day, rows_of
+from tests.test_jobs import LAST_WEEK, unfilled
 from tests.test_scale import settings
 
 MONDAY, TUESDAY, OLD = "2025-10-27", "2025-10-28", "2024-01-02"
@@ -110,3 +111,32 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(spark, inputs, warehouse, mo
     files = set(Path(prices.path).rglob("*"))
     loads.merge_corrections(prices, data.deliveries)
     assert set(Path(prices.path).rglob("*")) == files
+
+
+def test_a_repair_reads_the_replaced_table_once_for_holes_and_once_to_report(spark, inputs, plans):
+    folder = inputs(
+        index_changes=LAST_WEEK,
+        stock_prices=[bar(1, "AAA", MONDAY)],
+        vendor_bars=[bar(1, "aaa", TUESDAY)],
+    )
+    assert repair_price_store(spark, folder).collect() == [("AAA", 5, 4, 0, 1, 0, 3, 1, 0.4)]
+    replaced = scans(plans, r"prices/\d+-replace")
+    assert len([scan for scan in replaced if "EqualTo(origin,respelled)" not in scan]) == 2
+
+
+def test_a_repair_copes_with_nulls_repeats_and_members_without_holes(spark, inputs, warehouse):
+    friday, members = "2025-10-31", ["FULL", "BARE", "A-B", "AB", None]
+    stored = [bar(1, "FULL", friday), bar(2, "A-B", friday, None), bar(3, None, friday)]
+    delivered = [bar(1, "AB", friday), bar(2, "BARE", friday, None), (3, "BARE", None, 3.0)]
+    folder = inputs(
+        index_changes=[(n, "October 31, 2025", ticker) for n, ticker in enumerate(members)] * 2,
+        stock_prices=stored * 2,
+        vendor_bars=delivered * 2,
+    )
+    assert rows_of(repair_price_store(spark, folder, warehouse=warehouse.folder)) == [
+        ("A-B", 1, 1, 0, 1, 1, 0, 0, 1.0),
+        ("AB", 1, 1, 1, 0, 0, 0, 0, 1.0),
+        ("BARE", 1, 1, 0, 0, 0, 1, 1, 0.0),
+        ("FULL", 1, 0, 0, 0, 0, 0, 0, 1.0),
+    ]
+    assert unfilled(warehouse) == [("BARE", friday, friday)]
