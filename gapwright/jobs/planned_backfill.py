@@ -16,6 +16,8 @@ from gapwright.operators.fetch_plan import (
     bars_for_batches,
     fetch_batches,
     sift_by_batches,
+    spanning_days,
+    within_batches,
 )
 from gapwright.schemas import BAR_KEY
 from gapwright.sources.scratch import Scratch
@@ -64,11 +66,13 @@ class PlannedBackfill:
         return total - last
 
     def _fetch(self, batches: DataFrame, deliveries: DataFrame) -> None:
+        """The plan says which dates to read, so bars are picked and checked in one shuffle."""
+        found = bars_for_batches(within_batches(deliveries, batches), batches)
+        near = self._prices.near(spanning_days(batches), BAR_KEY)
+        stored = sift_by_batches(near, batches).select(
+            *BAR_KEY, F.col("plan_id").eqNullSafe(self._plan_id).alias("by_this_plan")
+        )
         with Scratch(self._prices.spark) as scratch:
-            found = scratch.keep(bars_for_batches(deliveries, batches))
-            stored = sift_by_batches(self._prices.near(found, BAR_KEY), batches).select(
-                *BAR_KEY, F.col("plan_id").eqNullSafe(self._plan_id).alias("by_this_plan")
-            )
             checked = scratch.keep(found.join(stored, BAR_KEY, "left"))
             new = checked.where(F.col("by_this_plan").isNull())
             self._prices.append(as_fetched(new).withColumn("plan_id", F.lit(self._plan_id)))

@@ -15,6 +15,7 @@ from gapwright.sources.scratch import materialize
 # The most tickers that the vendor is asked for in one request.
 BATCH_SIZE = 50
 _PERIOD_DAYS = 90
+_SHORTEST_MONTH_DAYS = 28
 
 
 def shared_ranges(ranges: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -108,5 +109,19 @@ def sift_by_batches(bars: DataFrame, batches: DataFrame) -> DataFrame:
     return sifted.select(bars.columns)
 
 
+def within_batches(bars: DataFrame, batches: DataFrame) -> DataFrame:
+    """The ``bars`` from the first to the last day of stored ``batches``, as a scan can filter."""
+    first, last = batches.agg(F.min("first_missing_date"), F.max("last_missing_date")).first()
+    return bars.where(F.col("date").between(first, last))
+
+
+def spanning_days(batches: DataFrame) -> DataFrame:
+    """A ``date`` at both ends of each batch's range and in every month between them."""
+    first_no, last_no = map(F.unix_date, RANGE)
+    steps = F.sequence(first_no, last_no, F.lit(_SHORTEST_MONTH_DAYS))
+    days = batches.select(F.explode(F.array_append(steps, last_no)).alias("day_no"))
+    return days.select(F.date_from_unix_date("day_no").alias("date"))
+
+
 def _period(day: str) -> Column:
     return F.floor(F.unix_date(day) / _PERIOD_DAYS)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gapwright.jobs import loads
 from gapwright.operators import skew
 from gapwright.plans.data import MarketData
-from gapwright.plans.loads import repair_price_store, upsert_price_corrections
+from gapwright.plans.loads import backfill_resume, repair_price_store, upsert_price_corrections
 from gapwright.sources import table
 from tests.stops import Stopped
 from tests.support import bar, day, rows_of
@@ -140,3 +140,37 @@ def test_a_repair_copes_with_nulls_repeats_and_members_without_holes(spark, inpu
         ("FULL", 1, 0, 0, 0, 0, 0, 0, 1.0),
     ]
     assert unfilled(warehouse) == [("BARE", friday, friday)]
+
+
+def test_a_planned_backfill_reads_only_its_dates_and_copies_bars_once(spark, inputs, plans):
+    folder = inputs(
+        index_changes=LAST_WEEK,
+        stock_prices=[bar(1, "AAA", MONDAY), bar(2, "AAA", OLD)],
+        vendor_bars=[bar(1, "AAA", TUESDAY)],
+    )
+    assert rows_of(backfill_resume(spark, folder)) == [(TUESDAY, "2025-10-31", 0, 1, 1, 1)]
+    (fetch,) = [plan for plan in plans if "vendor_bars.parquet" in plan]
+    (deliveries,), (prices,) = scans([fetch], "vendor_bars.parquet"), scans([fetch], "/prices/")
+    assert f"GreaterThanOrEqual(date,{TUESDAY})" in deliveries
+    assert "part=2025-10" in prices and "part=2024-01" not in prices
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 100])
+def test_stored_bars_win_in_every_month_of_a_planned_range(
+    spark, inputs, warehouse, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    first, saturday, last = "2025-01-31", "2025-02-01", "2025-10-01"
+    stored = [bar(1, "A", first, None), bar(2, "A", saturday), bar(3, "A", last, None)]
+    delivered = [bar(n, "A", date, 5.0) for n, date in enumerate([first, saturday, last])]
+    delivered += [bar(4, "A", "2025-06-02", 5.0), bar(5, None, first), (6, "A", None, 5.0)]
+    change = {"id": 2, "effective_date": "October 2, 2025", "removed_ticker": "A"}
+    folder = inputs(
+        index_changes=[(1, "January 31, 2025", "A"), change],
+        stock_prices=stored * 2,
+        vendor_bars=delivered * 2,
+    )
+    ledger = backfill_resume(spark, folder, warehouse=warehouse.folder)
+    assert rows_of(ledger) == [(first, last, 0, 1, 4, 1)]
+    prices = warehouse.prices.read().select(F.month("date"), "open")
+    assert rows_of(prices) == rows_of([(1, None), (2, 10.0), (6, 5.0), (10, None)])
